@@ -1,0 +1,171 @@
+"""Parquet tables that change together or not at all.
+
+A job that lends a book must add the loan and record the decision in one step, or a restart would
+lend it twice. So every write goes to a new folder, and one small JSON file per commit then names
+the folders that make up each table. A job that stops early leaves only folders that nothing names.
+
+A store has one writer at a time. It never deletes: ``unused_folders`` lists what may be expired.
+"""
+
+from __future__ import annotations
+
+import copy
+import json
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
+from uuid import uuid4
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lendlake.sources import files
+from lendlake.sources.workspace import new_folder
+
+# Upserts are kept beside a table and merged when it is read. After this many the table is rewritten.
+MAX_PENDING_UPSERTS = 16
+
+_LOG = "_commits"
+_VERSION = "written"
+
+
+class TableStore:
+    """The tables under ``root`` as of the last commit, with the progress marks that jobs left."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/") if root else new_folder(spark, "store")
+        self._state = {"version": 0, "tables": {}, "marks": {}}
+        commits = [name for name in files.list_names(spark, f"{self.root}/{_LOG}") if name.endswith(".json")]
+        if commits:
+            self._state = json.loads(files.read_text(spark, f"{self.root}/{_LOG}/{commits[-1]}"))
+
+    @staticmethod
+    def exists_at(spark: SparkSession, root: str) -> bool:
+        return files.exists(spark, f"{root}/{_LOG}")
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._state["tables"]
+
+    def mark(self, name: str, default: Any = None) -> Any:
+        """The value that a commit last recorded under ``name``."""
+        return self._state["marks"].get(name, default)
+
+    def read(self, name: str) -> DataFrame:
+        """The table as it is now. Later commits do not change the returned frame."""
+        if name not in self:
+            raise KeyError(f"no table {name} in {self.root}")
+        table = self._state["tables"][name]
+        rows = self._scan(name, table["folders"]).drop(_VERSION)
+        if not table["upserts"]:
+            return rows
+        key = table["key"]
+        changed = self._scan(name, table["upserts"])
+        if len(table["upserts"]) > 1:
+            latest = F.max_by(F.struct(*rows.columns), _VERSION).alias("latest")
+            changed = changed.groupBy(*key).agg(latest).select("latest.*")
+        kept = rows.join(changed, [rows[column].eqNullSafe(changed[column]) for column in key], "left_anti")
+        return kept.unionByName(changed.drop(_VERSION))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced versions and of interrupted commits."""
+        unused = []
+        for name, table in self._state["tables"].items():
+            used = {folder.split("/")[0] for folder in table["folders"] + table["upserts"]}
+            found = files.list_names(self.spark, f"{self.root}/{name}")
+            unused += [f"{self.root}/{name}/{folder}" for folder in found if folder not in used]
+        return unused
+
+    def replace(self, **tables: DataFrame) -> None:
+        """Replace the named tables in one commit."""
+        with self.commit() as commit:
+            for name, rows in tables.items():
+                commit.replace(name, rows)
+
+    @contextmanager
+    def commit(self) -> Iterator[Commit]:
+        """Collect changes. When the block ends they are written side by side and then published."""
+        state = copy.deepcopy(self._state)
+        state["version"] += 1
+        commit = Commit(self, state)
+        yield commit
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            in_this_job_group = inheritable_thread_target(self.spark)
+            for write in [pool.submit(in_this_job_group(write)) for write in commit.writes]:
+                write.result()
+        files.create_text(self.spark, f"{self.root}/{_LOG}/{state['version']:012d}.json", json.dumps(state))
+        self._state = state
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        base = f"{self.root}/{name}"
+        schema = StructType.fromJson(self._state["tables"][name]["schema"]).add(_VERSION, "string")
+        reader = self.spark.read.schema(schema)
+        if not folders:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", base).parquet(*[f"{base}/{f}" for f in folders]).select(*schema.names)
+
+
+class Commit:
+    """The changes of one ``TableStore.commit`` block. Each table takes at most one write."""
+
+    def __init__(self, store: TableStore, state: dict) -> None:
+        self._store = store
+        self._state = state
+        self._folder = f"{_VERSION}={state['version']:012d}-{uuid4().hex[:8]}"
+        self.writes: list[Callable[[], None]] = []
+
+    def mark(self, name: str, value: Any) -> None:
+        """Record progress along with the data, so that a restarted job knows what is done."""
+        self._state["marks"][name] = value
+
+    def create(self, name: str, schema: StructType) -> None:
+        """Drop the table if it exists and make it anew, empty."""
+        self._state["tables"][name] = {"schema": schema.jsonValue(), "folders": [], "upserts": []}
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        self.create(name, rows.schema)
+        self.append(name, rows)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows, matching columns by name. A table that does not exist takes their schema."""
+        table, rows = self._prepare(name, rows)
+        table["folders"].append(self._folder)
+        self.writes.append(lambda: rows.write.parquet(self._path(name)))
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add or replace rows, at most one per ``key``. Only these rows are written."""
+        table, rows = self._prepare(name, rows)
+        if not table["folders"]:
+            self.append(name, rows)
+        elif len(table["upserts"]) >= MAX_PENDING_UPSERTS:
+            stored, changed = self._store.read(name).alias("stored"), rows.alias("changed")
+            same = [F.col(f"stored.{column}").eqNullSafe(F.col(f"changed.{column}")) for column in key]
+            self.replace(name, stored.join(changed, same, "left_anti").unionByName(rows))
+        else:
+            table["key"] = list(key)
+            table["upserts"].append(self._folder)
+            self.writes.append(lambda: rows.write.parquet(self._path(name)))
+
+    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
+        """Write one folder per value of ``column``. Values that ``rows`` lack keep their folder."""
+        table, rows = self._prepare(name, rows)
+
+        def write() -> None:
+            rows.write.partitionBy(column).parquet(self._path(name))
+            fresh = [part for part in files.list_names(self._store.spark, self._path(name)) if "=" in part]
+            kept = [folder for folder in table["folders"] if folder.split("/")[-1] not in fresh]
+            table["folders"] = kept + [f"{self._folder}/{part}" for part in fresh]
+
+        self.writes.append(write)
+
+    def _path(self, name: str) -> str:
+        return f"{self._store.root}/{name}/{self._folder}"
+
+    def _prepare(self, name: str, rows: DataFrame) -> tuple[dict, DataFrame]:
+        if name not in self._state["tables"]:
+            self.create(name, rows.schema)
+        table = self._state["tables"][name]
+        return table, rows.select(*StructType.fromJson(table["schema"]).names)
