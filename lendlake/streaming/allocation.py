@@ -80,7 +80,7 @@ class LiveAllocation(StreamJob):
             (F.max("n_returns") + F.count_if("is_return")).alias("n_returns"),
         )
         commit.append("allocation_actions", actions.where(F.isnotnull("action_ts")))
-        commit.replace("waiting_requests", line.where(F.isnull("granted_at")))
+        commit.replace("waiting_requests", line.where(F.isnull("granted_at")).select(*requests.columns))
         commit.append("counted_returns", returns)
         commit.upsert("book_counters", counters, ["book_id"])
 

@@ -84,10 +84,11 @@ class MonthlyChart(StreamJob):
         return monthly_book_counts(loans)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        contenders = batch.unionByName(self.store.read("monthly_chart").select(*batch.columns))
+        stored = self.store.read("monthly_chart")
+        contenders = batch.unionByName(stored.select(*batch.columns))
         counts = contenders.groupBy("month", "book_id").agg(F.max("count").alias("count"))
         chart = with_book(monthly_chart(counts, "book_id", self.k), self.books, "title")
-        commit.replace("monthly_chart", chart.withColumn("date", month_label("month")))
+        commit.replace("monthly_chart", chart.withColumn("date", month_label("month")).select(*stored.columns))
 
 
 class HourlyDemand(StreamJob):
