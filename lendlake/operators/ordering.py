@@ -29,6 +29,8 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 # Bounds the sample, and the broadcast carry-over at two rows per slice, whatever the size of the data.
 MAX_SLICES = 32_768
+# An input up to this size is not worth a sample: Spark would merge its slices into one task anyway.
+ONE_TASK_BYTES = 2**20
 
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -41,40 +43,47 @@ class _Sliced:
     split_rows: DataFrame | None
 
 
-def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Sliced:
-    partitions = shuffle_partitions(rows.sparkSession)
-    sample_size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
-    group = F.xxhash64(*by) if by else F.lit(0)
-    position = F.struct(group.alias("_group"), *order)
+def _suits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark knows the rows to be tiny. Switching broadcasts off also switches this shortcut off."""
+    limit = min(ONE_TASK_BYTES, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
+
+def _choose_cuts(positions: DataFrame) -> dict[int, list[str]]:
+    """For each ``_group`` that is larger than a slice, the positions at which to cut it, as JSON."""
+    size = min(shuffle_partitions(positions.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
     # The row with the lowest hash in each of a fixed number of cells: a uniform sample in one pass.
     sample = (
-        rows.select(group.alias("_group"), *order, F.xxhash64(*by, *order).alias("_hash"))
-        .groupBy(F.pmod("_hash", F.lit(sample_size)))
-        .agg(F.struct(*[F.min_by(name, "_hash").alias(name) for name in ("_group", *order)]).alias("position"))
-        .select("position")
+        positions.withColumn("_hash", F.xxhash64(*positions.columns))
+        .groupBy(F.pmod("_hash", F.lit(size)))
+        .agg(F.struct(*[F.min_by(name, "_hash").alias(name) for name in positions.columns]).alias("position"))
+        .orderBy("position")
+        .limit(size)
+        .select("position._group", F.to_json("position", _JSON))
+        .collect()
     )
-    ordered = sample.orderBy("position").limit(sample_size)
-    cuts, split_groups = [], []
-    sampled = ordered.select("position._group", F.to_json("position", _JSON)).collect()
-    for group_hash, members in groupby(sampled, key=lambda row: row[0]):
-        own_cuts = [row[1] for row in members][SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-        if own_cuts:
-            cuts += own_cuts
-            split_groups.append(group_hash)
-    if not cuts:
+    by_group = {group: [row[1] for row in members] for group, members in groupby(sample, key=lambda row: row[0])}
+    step = SAMPLES_PER_SLICE
+    return {group: sampled[step::step] for group, sampled in by_group.items() if len(sampled) > step}
+
+
+def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Sliced:
+    group = F.xxhash64(*by) if by else F.lit(0)
+    positions = rows.select(group.alias("_group"), *order)
+    split_groups = {} if _suits_one_task(rows) else _choose_cuts(positions)
+    if not split_groups:
         return _Sliced(rows.withColumn("_slice", F.lit(0)), None)
 
     # Binary search for the number of cuts at or before each row, unrolled so that it compiles.
-    cut_type = ArrayType(sample.schema["position"].dataType)
-    cut_array = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _JSON))
+    cuts = [cut for own_cuts in split_groups.values() for cut in own_cuts]
+    cut_array = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema), _JSON))
     found = F.col("_slice")
-    sliced = rows.withColumns({"_position": position, "_slice": F.lit(0)})
+    sliced = rows.withColumns({"_position": F.struct(group.alias("_group"), *order), "_slice": F.lit(0)})
     for bit in reversed(range(len(cuts).bit_length())):
         passed = F.get(cut_array, found + (2**bit - 1)) <= F.col("_position")
         sliced = sliced.withColumn("_slice", F.when(passed, found + 2**bit).otherwise(found))
     sliced = sliced.drop("_position")
-    return _Sliced(sliced, sliced.where(group.isin(split_groups)))
+    return _Sliced(sliced, sliced.where(group.isin(*split_groups)))
 
 
 def _scan(
