@@ -85,7 +85,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         raise ValueError("damping must lie between 0 and 1, and tolerance between 1e-9 and 1")
     flows = materialize(_flows(nodes, links, damping))
     scores = flows.where(F.isnotnull("shards")).selectExpr("target AS node", "1D AS score", "shards")
-    count, stranded = scores.agg(F.count("*"), F.count_if(F.col("shards") == 0)).first()
+    count, stranded, most_shards = scores.agg(F.count("*"), F.count_if(F.col("shards") == 0), F.max("shards")).first()
     if count == 0:
         return scores.drop("shards")
 
@@ -93,15 +93,16 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     # over which any score can still matter. Half of the tolerance is left for the final scaling.
     horizon = math.log(count / (1 - damping) ** 2) / -math.log(damping) + 1
     total, change = float(count), math.inf
+    keys = ["source", "shard"] if most_shards > 1 else ["source"]
     # The cache spares the links a shuffle in every step. Lost blocks are rebuilt from the written table.
-    flows = flows.repartition(shuffle_partitions(nodes.sparkSession), "source", "shard").persist()
+    flows = flows.repartition(shuffle_partitions(nodes.sparkSession), *keys).persist()
     try:
         while change > tolerance / (2 * horizon):
             # Scores are kept at a mean of 1. Any even share leads to the same scores up to scale.
             even_share = 1 - damping + damping * stranded / total
             scores = scores.withColumn("score", F.col("score") * (count / total))
             for _ in range(RANK_STEPS_PER_PASS):
-                scores = _pass_scores_on(scores, flows, even_share)
+                scores = _pass_scores_on(scores, flows, keys, even_share)
             scores = materialize(scores)
             total, stranded, change = scores.agg(
                 F.sum("score"),
@@ -129,10 +130,10 @@ def _flows(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     return shares.unionByName(loops, allowMissingColumns=True)
 
 
-def _pass_scores_on(scores: DataFrame, flows: DataFrame, even_share: float) -> DataFrame:
+def _pass_scores_on(scores: DataFrame, flows: DataFrame, keys: list[str], even_share: float) -> DataFrame:
     senders = scores.selectExpr("node AS source", "score", "explode(sequence(0, greatest(shards - 1, 0))) AS shard")
     return (
-        flows.join(senders.hint("shuffle_hash"), ["source", "shard"])
+        flows.join(senders.hint("shuffle_hash"), keys)
         .groupBy(F.col("target").alias("node"))
         .agg(
             (F.expr("sum(score * share)") + even_share).alias("score"),

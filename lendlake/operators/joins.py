@@ -7,12 +7,14 @@ these helpers keep the plan in a shape where it can.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.sizing import will_be_broadcast
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -28,13 +30,13 @@ def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     return rows.join(categories.select("category_id", "category_name"), "category_id", "left")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a frame that was itself grouped or joined by ``keys``.
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a frame that was itself grouped or joined by ``key``.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
-    summary is already laid out by its keys and would get none, so that layout is given up first.
+    summary is already laid out by its key and would get none, so that layout is given up first.
     """
-    return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+    return rows.join(summary if will_be_broadcast(summary) else summary.hint("rebalance"), key, how)
 
 
 def lookup_optional(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:

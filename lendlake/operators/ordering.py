@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lendlake.functions.columns import ColumnOrName, or_zero
+from lendlake.operators.sizing import suits_one_task
 from lendlake.session import shuffle_partitions
 from lendlake.settings import require_count
 
@@ -29,8 +30,6 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 # Bounds the sample, and the broadcast carry-over at two rows per slice, whatever the size of the data.
 MAX_SLICES = 32_768
-# An input up to this size is not worth a sample: Spark would merge its slices into one task anyway.
-ONE_TASK_BYTES = 2**20
 
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -43,12 +42,6 @@ class _Sliced:
     split_rows: DataFrame | None
 
 
-def _suits_one_task(rows: DataFrame) -> bool:
-    """Whether Spark knows the rows to be tiny. Switching broadcasts off also switches this shortcut off."""
-    limit = min(ONE_TASK_BYTES, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _choose_cuts(positions: DataFrame) -> dict[int, list[str]]:
     """For each ``_group`` that is larger than a slice, the positions at which to cut it, as JSON."""
     size = min(shuffle_partitions(positions.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
@@ -70,7 +63,7 @@ def _choose_cuts(positions: DataFrame) -> dict[int, list[str]]:
 def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Sliced:
     group = F.xxhash64(*by) if by else F.lit(0)
     positions = rows.select(group.alias("_group"), *order)
-    split_groups = {} if _suits_one_task(rows) else _choose_cuts(positions)
+    split_groups = {} if suits_one_task(rows) else _choose_cuts(positions)
     if not split_groups:
         return _Sliced(rows.withColumn("_slice", F.lit(0)), None)
 

@@ -66,7 +66,7 @@ def build_database(
             commit.mark("tables_to_build", list(STORED))
     while store.mark("tables_to_build"):
         name, *remaining = store.mark("tables_to_build")
-        screened = screen_against(store, STORED[name], batches[name]())
+        screened = materialize(screen_against(store, STORED[name], batches[name]()))
         with store.commit() as commit:
             commit.append(name, screened.where(passes_screening()))
             commit.replace(quarantine_of(name), screened.where(~passes_screening()))

@@ -59,15 +59,15 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick this table's columns by name, in order, or raise ``SchemaMismatch``."""
-        found = {column.name: column.dataType for column in rows.schema}
+        found = dict(rows.dtypes)
         problems = [
-            f"{name} is {found[name].simpleString() if name in found else 'missing'}, expected {kind.simpleString()}"
+            f"{name} is {found.get(name, 'missing')}, expected {kind.simpleString()}"
             for name, kind in self.columns.items()
-            if found.get(name) != kind
+            if found.get(name) != kind.simpleString()
         ]
         if problems:
             raise SchemaMismatch(f"{self.name}: {'; '.join(problems)}")
-        return rows.select(*self.columns)
+        return rows if rows.columns == list(self.columns) else rows.select(*self.columns)
 
 
 LIBRARIES = Table("libraries", {"library_id": _ID, "library_name": _TEXT}, also_unique=("library_name",))

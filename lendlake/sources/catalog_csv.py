@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -30,15 +32,19 @@ def write_catalog(catalog: DataFrame, folder: str) -> None:
     RAW_CATALOG.conform(catalog).write.options(**options).csv(folder)
 
 
-def read_catalog(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder as ``raw_catalog``, with missing-value markers turned into nulls.
 
     Columns are matched by their header, which all files must share. Further columns are skipped,
     and ``reviews`` and ``blurb`` may be absent. Without a ``src_pos`` column the records are
     numbered from 0 by file name and place in the file. A malformed record fails the read.
     """
-    options = {**_DIALECT, "lineSep": line_end, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    header = spark.read.options(**options).csv(path).columns
+    first_line = (spark.read.text(path, lineSep="\n").first() or [""])[0]
+    header = next(csv.reader([first_line.removesuffix("\r")]))
+    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    if not first_line.endswith("\r"):
+        # Left to detect the line ending, the parser would also rewrite the line breaks inside cells.
+        options["lineSep"] = "\n"
     absent = [name for name in RAW_CATALOG.texts if name not in header]
     if absent:
         raise SchemaMismatch(f"the catalog at {path} lacks the columns {absent}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.constraints import breaks, passes_screening, screen
 from lendlake.operators.history import with_default_start, with_due_date
+from lendlake.operators.joins import join_summary
 from lendlake.schema import LOANS, STORED, Table
 from lendlake.settings import DEFAULT_POLICY, Policy
 from lendlake.sources.store import Commit, TableStore
@@ -23,10 +24,12 @@ class BatchRefused(ValueError):
         good_rows: the rest, which may be offered again.
     """
 
-    def __init__(self, table: Table, screened: DataFrame) -> None:
+    def __init__(self, table: Table, batch: DataFrame, bad_rows: DataFrame) -> None:
         super().__init__(f"a batch for {table.name} breaks constraints; see bad_rows")
-        self.bad_rows = screened.where(~passes_screening())
-        self.good_rows = table.conform(screened.where(passes_screening()))
+        self.bad_rows = bad_rows
+        # Rows that lack an id or share one are all bad, so the id tells good from bad.
+        bad_ids = bad_rows.select(table.key).distinct()
+        self.good_rows = join_summary(batch.where(F.isnotnull(table.key)), bad_ids, table.key, "left_anti")
 
 
 def quarantine_of(name: str) -> str:
@@ -43,15 +46,16 @@ def reset_tables(commit: Commit) -> None:
 def screen_against(store: TableStore, table: Table, batch: DataFrame) -> DataFrame:
     """The batch with ``broken_rules``, judged together with the rows that the store already holds."""
     stored = {name: store.read(name) for name in (table.name, *table.parents.values())}
-    return materialize(screen(table, batch, stored))
+    return screen(table, batch, stored)
 
 
 def checked_batch(store: TableStore, table: Table, batch: DataFrame) -> DataFrame:
     """The batch, ready to append. Raises ``BatchRefused`` if any of its rows breaks a constraint."""
-    screened = screen_against(store, table, table.conform(batch))
-    if not screened.where(~passes_screening()).isEmpty():
-        raise BatchRefused(table, screened)
-    return table.conform(screened)
+    batch = table.conform(batch)
+    bad_rows = materialize(screen_against(store, table, batch).where(~passes_screening()))
+    if not bad_rows.isEmpty():
+        raise BatchRefused(table, batch, bad_rows)
+    return batch
 
 
 def insert_loans(

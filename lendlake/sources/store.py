@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendlake.schema import Table
 from lendlake.sources import files
 from lendlake.sources.workspace import new_folder
 
@@ -149,14 +150,15 @@ class Commit:
             table["upserts"].append(self._folder)
             self.writes.append(lambda: rows.write.parquet(self._path(name)))
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Write one folder per value of ``column``. Values that ``rows`` lack keep their folder."""
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, emptied: Sequence[str] = ()) -> None:
+        """Write one folder per value of ``column``. Values that ``rows`` lack keep theirs, unless ``emptied``."""
         table, rows = self._prepare(name, rows)
 
         def write() -> None:
             rows.write.partitionBy(column).parquet(self._path(name))
             fresh = [part for part in files.list_names(self._store.spark, self._path(name)) if "=" in part]
-            kept = [folder for folder in table["folders"] if folder.split("/")[-1] not in fresh]
+            replaced = {*fresh, *[f"{column}={value}" for value in emptied]}
+            kept = [folder for folder in table["folders"] if folder.split("/")[-1] not in replaced]
             table["folders"] = kept + [f"{self._folder}/{part}" for part in fresh]
 
         self.writes.append(write)
@@ -168,4 +170,5 @@ class Commit:
         if name not in self._state["tables"]:
             self.create(name, rows.schema)
         table = self._state["tables"][name]
-        return table, rows.select(*StructType.fromJson(table["schema"]).names)
+        columns = {column.name: column.dataType for column in StructType.fromJson(table["schema"])}
+        return table, Table(name, columns).conform(rows)

@@ -19,6 +19,9 @@ from lendlake.sources.workspace import materialize, temporary_steps
 # How far out of ``received_at`` order the first delivery of an event may reach the feed.
 ARRIVAL_SLACK = "1 day"
 
+_BEFORE_ANY_EVENT = datetime.min.isoformat()
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Each desk event once, with state for the last ``ARRIVAL_SLACK`` only.
@@ -64,7 +67,14 @@ class StreamJob(ABC):
         """Run a batch at intervals such as ``"1 minute"``, or else handle what has arrived and stop."""
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}").start()
+        # No job here emits anything when only the watermark moves. A query copies the settings as it starts.
+        settings = streams[0].sparkSession.conf
+        before = settings.get(_EMPTY_BATCHES)
+        settings.set(_EMPTY_BATCHES, "false")
+        try:
+            return writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}").start()
+        finally:
+            settings.set(_EMPTY_BATCHES, before)
 
     def _handle(self, batch: DataFrame, number: int) -> None:
         with temporary_steps(self.store.spark):
@@ -76,9 +86,12 @@ class StreamJob(ABC):
                     self.apply(batch, commit)
                     commit.mark(f"{self.name}:batch", number)
 
+    def _clock(self, clock: str) -> datetime:
+        """The latest time that earlier batches saw on a feed."""
+        return datetime.fromisoformat(self.store.mark(f"{self.name}:{clock}", _BEFORE_ANY_EVENT))
+
     def _advance_clock(self, commit: Commit, clock: str, seen: datetime | None) -> datetime:
-        """Record and return the latest time seen on a feed so far."""
-        known = datetime.fromisoformat(self.store.mark(f"{self.name}:{clock}", datetime.min.isoformat()))
-        latest = max(known, seen or known)
+        """Move a clock on to the time ``seen`` in this batch, never back, and return it."""
+        latest = max(self._clock(clock), seen or datetime.min)
         commit.mark(f"{self.name}:{clock}", latest.isoformat())
         return latest

@@ -6,15 +6,17 @@ from pathlib import Path
 import pytest
 
 from lendlake import build_session
+from lendlake.sources import files
 from tests.messy import messy_database
-from tests.support import write_database
+from tests.support import configured, write_database
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, so that every test shows that results do not depend on it.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -48,3 +50,30 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_database(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Treat no table as small, so that tiny inputs take the sliced scans and the shuffled joins."""
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Stop a job once, at the first commit whose text contains ``marker``: just before it, or just after."""
+
+    def arrange(marker: str, published: bool = False) -> None:
+        create_text = files.create_text
+
+        def stopping(spark, path, text):
+            if marker not in text:
+                return create_text(spark, path, text)
+            monkeypatch.setattr(files, "create_text", create_text)
+            if published:
+                create_text(spark, path, text)
+            raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(files, "create_text", stopping)
+
+    return arrange

@@ -1,0 +1,85 @@
+from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
+
+import pytest
+from pyspark.sql import functions as F
+
+from lendlake import TableStore
+from lendlake.sources import store as store_module
+from lendlake.sources.workspace import materialize, new_folder, temporary_steps
+from tests.support import rows_of
+
+
+@pytest.fixture
+def pairs(spark):
+    return lambda *rows: spark.sql(f"SELECT bigint(col1) AS key, col2 AS value FROM VALUES {', '.join(rows)}")
+
+
+def test_a_failed_commit_changes_no_table(spark, out_dir, pairs):
+    store = TableStore(spark, out_dir)
+    store.replace(first=pairs("(1, 'old')"))
+    with pytest.raises(Exception, match="cannot go on"):
+        store.replace(first=pairs("(1, 'new')"), second=spark.range(1).select(F.raise_error("cannot go on").cast("int")))
+    reopened = TableStore(spark, out_dir)
+    assert rows_of(reopened.read("first")) == [(1, "old")]
+    assert "second" not in reopened
+    assert len(reopened.unused_folders()) == 1
+
+
+def test_append_matches_columns_by_name(spark, pairs):
+    store = TableStore(spark)
+    store.replace(table=pairs("(1, 'a')"))
+    earlier = store.read("table")
+    with store.commit() as commit:
+        commit.append("table", pairs("(2, 'b')").select("value", "key"))
+    assert rows_of(store.read("table")) == [(1, "a"), (2, "b")]
+    assert rows_of(earlier) == [(1, "a")]
+
+
+def test_a_mistyped_column_is_refused_before_anything_is_written(spark, pairs):
+    store = TableStore(spark)
+    store.replace(table=pairs("(1, 'a')"))
+    with pytest.raises(ValueError, match="value is int, expected string"), store.commit() as commit:
+        commit.append("table", pairs("(2, 2)"))
+    assert store.unused_folders() == []
+
+
+def test_the_latest_upsert_wins_before_and_after_the_table_is_rewritten(spark, monkeypatch, pairs):
+    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    store = TableStore(spark)
+    store.replace(table=pairs("(NULL, 'first')", "(0, 'kept')"))
+    for step in (1, 2, 3, 4):
+        with store.commit() as commit:
+            commit.upsert("table", pairs(f"(NULL, 'v{step}')", f"({step}, 'added')"), ["key"])
+        added = [(key, "added") for key in range(1, step + 1)]
+        assert rows_of(store.read("table")) == [(None, f"v{step}"), (0, "kept"), *added]
+
+
+def test_a_writer_that_missed_a_commit_is_turned_away(spark, out_dir, pairs):
+    one, other = TableStore(spark, out_dir), TableStore(spark, out_dir)
+    one.replace(table=pairs("(1, 'one')"))
+    with pytest.raises(FileExistsError):
+        other.replace(table=pairs("(1, 'other')"))
+    assert rows_of(TableStore(spark, out_dir).read("table")) == [(1, "one")]
+
+
+def test_only_the_steps_of_a_block_are_removed(spark):
+    def is_there(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    outside = materialize(spark.range(3))
+    with temporary_steps(spark):
+        inside = materialize(outside)
+        assert is_there(inside)
+    assert is_there(outside) and not is_there(inside)
+
+
+def test_the_workspace_is_the_clusters_shared_folder_or_nothing():
+    def cluster(settings: dict) -> SimpleNamespace:
+        context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    assert new_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "step").startswith("hdfs:///shared/lendlake")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(cluster({}), "step")
