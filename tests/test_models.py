@@ -21,7 +21,7 @@ def judge(data_dir: str, predicted, sql: str) -> tuple:
     """One row computed by DuckDB from the tables and the view ``predicted``."""
     with duckdb_over(data_dir) as connection:
         connection.register("predicted", predicted.toArrow())
-        return connection.sql(sql).fetchone()
+        return connection.sql(sql).fetchall()[0]
 
 
 def test_suggestions_beat_the_most_popular_books(spark, sample_dir, out_dir):
