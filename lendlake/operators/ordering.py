@@ -67,16 +67,17 @@ def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Sliced:
     if not split_groups:
         return _Sliced(rows.withColumn("_slice", F.lit(0)), None)
 
-    # Binary search for the number of cuts at or before each row, unrolled so that it compiles.
+    position_type = positions.schema.toNullable()
+    position = F.struct(group, *order).cast(position_type)
+    sliced = rows.withColumns({"_group": group, "_position": position, "_slice": F.lit(0)})
     cuts = [cut for own_cuts in split_groups.values() for cut in own_cuts]
-    cut_array = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema), _JSON))
-    found = F.col("_slice")
-    sliced = rows.withColumns({"_position": F.struct(group.alias("_group"), *order), "_slice": F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        passed = F.get(cut_array, found + (2**bit - 1)) <= F.col("_position")
-        sliced = sliced.withColumn("_slice", F.when(passed, found + 2**bit).otherwise(found))
-    sliced = sliced.drop("_position")
-    return _Sliced(sliced, sliced.where(group.isin(*split_groups)))
+    # A binary search as one projection per level of the search tree, which compiles where a loop would not.
+    for height in reversed(range(len(cuts).bit_length())):
+        level = ",".join(cuts[2**height - 1 :: 2 ** (height + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{level}]"), ArrayType(position_type), _JSON), "_slice")
+        sliced = sliced.withColumn("_slice", F.expr("2 * _slice") + F.when(cut <= F.col("_position"), 1).otherwise(0))
+    split_rows = sliced.where(f"_group IN ({', '.join(map(str, split_groups))})")
+    return _Sliced(sliced.drop("_group", "_position"), split_rows)
 
 
 def _scan(
