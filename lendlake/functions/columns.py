@@ -34,6 +34,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def as_counts(conditions: Mapping[str, Column]) -> dict[str, Column]:
+    """Each condition as 1 where it is true and 0 elsewhere, ready to be summed."""
+    return {name: F.when(condition, 1).otherwise(0) for name, condition in conditions.items()}
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition is true. A null condition counts as false."""
     return F.array_compact(F.array(*[F.when(condition, label) for label, condition in conditions.items()]))

@@ -20,7 +20,9 @@ def constant_model(**outputs: float) -> PipelineModel:
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")])
 
 
-def publish(store: TableStore, name: str, metrics: Mapping[str, float | None], model: PipelineModel | None = None) -> None:
+def publish(
+    store: TableStore, name: str, metrics: Mapping[str, float | None], model: PipelineModel | None = None
+) -> None:
     """Log the metrics, keep them as the mark ``<name>:metrics``, and make ``model`` the current one."""
     log.info("%s: %s", name, dict(metrics))
     with store.commit() as commit:

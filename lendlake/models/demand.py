@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import or_zero
 from lendlake.operators.events import distinct_requests
+from lendlake.operators.joins import sum_by_book_column
 
 HISTORY_WEEKS = 52
 # A week counts towards the level half as much as the one this many weeks after it.
@@ -21,8 +22,8 @@ BASELINE_DAYS = 28
 def daily_demand(events: DataFrame, books: DataFrame) -> DataFrame:
     """``requests`` per category and ``day``, for the days that had any."""
     requests = distinct_requests(events.where(F.isnotnull("ts")))
-    per_book = requests.groupBy("book_id", F.to_date("ts").alias("day")).count()
-    return per_book.join(books, "book_id").groupBy("category_id", "day").agg(F.sum("count").alias("requests"))
+    dated = requests.withColumns({"day": F.to_date("ts"), "requests": F.lit(1)})
+    return sum_by_book_column(dated, books, "category_id", ["day"], ["requests"]).where(F.isnotnull("category_id"))
 
 
 def forecast(demand: DataFrame, categories: DataFrame, first_day: date, days: int) -> DataFrame:

@@ -12,7 +12,7 @@ from lendlake.operators.readership import Readership
 from lendlake.sources.workspace import materialize
 
 # The size of the nearest-neighbour model: each book votes for this many others.
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 # Added to a book's borrowers, so that a coincidence among its few readers does not count as a rule.
 SHRINKAGE = 10
 POPULARITY_WEIGHT = 0.3

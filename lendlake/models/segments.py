@@ -11,8 +11,8 @@ from lendlake.functions.columns import exact_mean
 from lendlake.functions.times import MICROS_PER_DAY, elapsed_micros
 from lendlake.settings import require_count
 
-# K-means can settle in a poor local optimum, so it runs from several starts and the best one counts.
-STARTS = 3
+# K-means can settle in a poor local optimum, so it runs from more than one start and the best one counts.
+STARTS = 2
 # Centres that move by less than this, in standard deviations, have settled.
 TOLERANCE = 0.01
 MAX_PASSES = 100
@@ -50,5 +50,7 @@ def assign_segments(habits: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
 def describe_segments(segmented: DataFrame) -> DataFrame:
     """Each segment's size and mean habits."""
     return segmented.groupBy("segment").agg(
-        F.count("*").alias("users"), *[F.avg(name).alias(name) for name in ("n_loans", "avg_days", "hold_share")]
+        F.count("*").alias("users"),
+        F.avg(F.log("n_loans")).alias("log_loans"),
+        *[F.avg(name).alias(name) for name in ("n_loans", "avg_days", "hold_share")],
     )

@@ -117,7 +117,7 @@ def stock_ledger(books: DataFrame, loans: DataFrame) -> DataFrame:
 def classify_requests(
     requests: DataFrame, books: DataFrame, loans: DataFrame, queues: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Judge each request on its own against the loans and holds recorded strictly before it.
+    """Decide each request on its own against the loans and holds recorded strictly before it.
 
     A request comes before a return at the same instant. One that lacks its time, its user or a known
     book is ``invalid``. The others are ``cancelled``, ``queued`` or ``loaned``.

@@ -10,7 +10,7 @@ from lendlake.functions.times import days
 from lendlake.operators.circulation import book_availability, eligible_holds, user_eligibility
 from lendlake.operators.events import EVENT_ORDER
 from lendlake.operators.history import with_due_date
-from lendlake.operators.joins import join_summary
+from lendlake.operators.joins import join_summary, narrowed
 from lendlake.operators.ordering import assign_dense_ids, highest_id, running, top_per_group
 from lendlake.schema import LOANS, QUEUES
 from lendlake.settings import DEFAULT_POLICY, Policy
@@ -97,7 +97,7 @@ def match_returns(returns: DataFrame, loans: DataFrame) -> DataFrame:
     """Each return beside its loan. ``problem`` is ``unknown_loan``, ``outside_term`` or null."""
     in_term = F.coalesce(F.col("ts").between(F.col("loan_start"), F.col("loan_due")), F.lit(False))
     problem = first_label({"unknown_loan": F.isnull("loan_start"), "outside_term": ~in_term})
-    return returns.join(loans, "loan_id", "left").withColumn("problem", problem)
+    return returns.join(narrowed(loans, returns, "loan_id"), "loan_id", "left").withColumn("problem", problem)
 
 
 def rejected_returns(matched: DataFrame) -> DataFrame:

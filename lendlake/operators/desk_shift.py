@@ -12,15 +12,15 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.columns import first_label, or_zero
+from lendlake.functions.columns import or_zero
 from lendlake.operators.allocation import grant_copies
 from lendlake.operators.circulation import book_availability, holds_waiting, loans_out, open_counts
 from lendlake.operators.desk import new_loans
-from lendlake.operators.events import is_request, is_return
-from lendlake.operators.joins import join_summary, union_all
+from lendlake.operators.events import EVENT_ORDER, is_request, is_return
+from lendlake.operators.joins import join_summary, narrowed, union_all
 from lendlake.operators.ordering import assign_dense_ids, dedup_keep_first, highest_id, running, top_per_group
 from lendlake.schema import LOANS, QUEUES
 from lendlake.settings import Policy
@@ -36,6 +36,7 @@ class Shift(NamedTuple):
 
 
 def require_separable(policy: Policy) -> None:
+    """Refuse a policy under which admission would depend on whether earlier requests had to wait."""
     if policy.hold_cap < policy.loan_cap:
         raise ValueError("the live desk needs a hold cap of at least the loan cap; decide_requests takes any")
 
@@ -46,34 +47,48 @@ def run_shift(
     """Decide distinct desk events against the current loans and holds.
 
     The journal has one row per event, whose ``action`` is ``loaned``, ``queued``, ``cancelled``,
-    ``returned`` or ``invalid``, and one ``handed_over`` row per served hold. No new loan overdraws a
-    book or takes a user over the cap, even where the stored tables already do.
+    ``returned``, ``unmatched_return`` or ``invalid``, and one ``handed_over`` row per served hold.
+    No new loan overdraws a book or takes a user over the cap, even where the stored tables already do.
     """
     require_separable(policy)
-    requests = (
-        events.where(is_request())
-        .join(users, "user_id", "left_semi")
-        .join(books, "book_id", "left_semi")
-        .selectExpr("event_id", "user_id", "book_id", "received_at AS ts", "false AS is_return")
-    )
     standing = open_counts(loans, queues)
-    valid = requests.unionByName(_closings(events, loans), allowMissingColumns=True)
+    valid = _known_requests(events, users, books).unionByName(_closings(events, loans), allowMissingColumns=True)
     valid = materialize(join_summary(valid, standing, "user_id", "left"))
     closings = valid.where("is_return")
 
-    admitted = _admitted(valid, policy).select("event_id", "user_id", "book_id", "ts")
-    opened_at = events.agg(F.min("received_at")).scalar()
-    holds = _servable_holds(queues, standing, policy).withColumn("ts", opened_at)
-    line = _serve_line(holds, admitted, closings, book_availability(books, loans), highest_id(queues, "queue_id"))
+    holds = _servable_holds(queues, standing, policy).withColumn("ts", events.agg(F.min("received_at")).scalar())
+    claims = materialize(holds.unionByName(_with_admission(valid, policy), allowMissingColumns=True))
+    stock = book_availability(narrowed(books, claims, "book_id"), loans)
+    line = _serve_line(claims.where("admitted"), closings, stock, highest_id(queues, "queue_id"))
 
     served = line.where(F.isnotnull("granted_at")).withColumnRenamed("granted_at", "loan_start")
-    lent = assign_dense_ids(served, ["loan_start", "queue_id", "event_id"], "loan_id", after=highest_id(loans, "loan_id"))
-    lent = materialize(lent)
-    changed_holds = line.where(F.isnotnull("queue_id") & (F.isnotnull("event_id") | F.isnotnull("granted_at")))
+    last_loan_id = highest_id(loans, "loan_id")
+    lent = materialize(assign_dense_ids(served, ["loan_start", "queue_id", "event_id"], "loan_id", after=last_loan_id))
+
+    is_hold, is_new = F.isnotnull("queue_id"), F.isnotnull("event_id")
+    changed_holds = line.where(is_hold & (is_new | F.isnotnull("granted_at")))
+    refusal = F.when(is_return(), "unmatched_return").otherwise("invalid")
+    journal = [
+        _entries(lent.where(~is_hold), "loaned"),
+        _entries(line.where(is_hold & is_new), "queued"),
+        _entries(claims.where("NOT admitted"), "cancelled"),
+        _entries(closings.drop("queue_id"), "returned"),
+        _entries(lent.where(is_hold).drop("event_id").withColumn("ts", F.col("loan_start")), "handed_over"),
+        _entries(events.join(valid, "event_id", "left_anti").withColumn("ts", F.col("received_at")), refusal),
+    ]
     return Shift(
         loans=new_loans(lent, policy).unionByName(LOANS.conform(closings)),
         holds=QUEUES.conform(changed_holds.withColumnRenamed("granted_at", "queue_end")),
-        journal=_journal(events, valid, line, lent),
+        journal=union_all(journal),
+    )
+
+
+def _known_requests(events: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:
+    return (
+        events.where(is_request())
+        .join(users.select("user_id"), "user_id")
+        .join(books.select("book_id"), "book_id")
+        .select("event_id", "user_id", "book_id", F.col("received_at").alias("ts"), F.lit(False).alias("is_return"))
     )
 
 
@@ -88,11 +103,11 @@ def _closings(events: DataFrame, loans: DataFrame) -> DataFrame:
         .where(F.expr(LOANS.checks["loan_end"]) & (F.coalesce("named_book", "book_id") == F.col("book_id")))
         .drop("named_book")
     )
-    return dedup_keep_first(fitting, ["loan_id"], ["ts", "event_id"]).withColumn("is_return", F.lit(True))
+    return dedup_keep_first(fitting, ["loan_id"], EVENT_ORDER).withColumn("is_return", F.lit(True))
 
 
-def _admitted(valid: DataFrame, policy: Policy) -> DataFrame:
-    """The requests whose user has room at that moment.
+def _with_admission(valid: DataFrame, policy: Policy) -> DataFrame:
+    """The requests, ``admitted`` if their user has room at that moment.
 
     If every request were admitted, a user's room would sink below 0 at times. A request is refused
     exactly when it would take that room to a new low.
@@ -103,45 +118,32 @@ def _admitted(valid: DataFrame, policy: Policy) -> DataFrame:
     room = F.greatest(policy.loan_cap - or_zero(F.col("n_loans") + F.col("n_holds")) + F.col("returned"), F.lit(0))
     requests = counted.where("NOT is_return").withColumn("room", room - F.col("asked"))
     lows = running(requests, order, ["user_id"], minima={"low": F.struct("room", "asked")})
-    return lows.where((F.col("room") >= 0) | (F.col("low.asked") < F.col("asked")))
+    admitted = (F.col("room") >= 0) | (F.col("low.asked") < F.col("asked"))
+    return lows.select("event_id", "user_id", "book_id", "ts", admitted.alias("admitted"))
 
 
 def _servable_holds(queues: DataFrame, standing: DataFrame, policy: Policy) -> DataFrame:
     """Each user's oldest waiting holds, as many as fit under the loan cap at the start of the shift."""
     oldest = top_per_group(holds_waiting(queues), ["user_id"], ["queue_id"], policy.loan_cap).join(standing, "user_id")
     fitting = oldest.where(F.col("n_loans") + F.col("rank") <= policy.loan_cap)
-    return fitting.select("queue_id", "user_id", "book_id", "queue_start")
+    return fitting.select("queue_id", "user_id", "book_id", "queue_start", F.lit(True).alias("admitted"))
 
 
-def _serve_line(
-    holds: DataFrame, admitted: DataFrame, closings: DataFrame, stock: DataFrame, last_queue_id: int
-) -> DataFrame:
-    """Stored holds and then new requests, each with ``granted_at``, and a ``queue_id`` unless lent at once."""
-    line = holds.unionByName(admitted, allowMissingColumns=True)
-    line = materialize(join_summary(line, stock.select("book_id", "available"), "book_id"))
+def _serve_line(claims: DataFrame, closings: DataFrame, stock: DataFrame, last_queue_id: int) -> DataFrame:
+    """Add ``granted_at`` to stored holds and new requests, and a ``queue_id`` to the requests that must wait."""
     # Stored holds have the shift's first instant and no event, so they come first.
-    line = assign_dense_ids(line, ["ts", "event_id", "queue_id"], "nth", by=["book_id"])
-    freed = assign_dense_ids(closings.select("book_id", "ts", "event_id"), ["ts", "event_id"], "turn", by=["book_id"])
-    line = materialize(grant_copies(line.withColumn("turn", F.col("nth") - F.col("available")), freed))
-
-    joins_line = F.isnotnull("event_id") & (F.col("status") == "queued")
-    queued = assign_dense_ids(line.where(joins_line), ["ts", "event_id"], "queue_id", after=last_queue_id)
-    return queued.withColumn("queue_start", F.col("ts")).unionByName(line.where(~joins_line))
-
-
-def _journal(events: DataFrame, valid: DataFrame, line: DataFrame, lent: DataFrame) -> DataFrame:
-    def entries(rows: DataFrame, step: int, action: str, ts: str, loan: str = "NULL", hold: str = "NULL") -> DataFrame:
-        ids = [f"bigint({loan}) AS loan_id", f"bigint({hold}) AS queue_id"]
-        return rows.selectExpr("event_id", f"'{action}' AS action", "user_id", "book_id", f"{ts} AS ts", *ids, f"{step} AS step")
-
-    # An event's entry is that of the furthest step that it reached.
-    steps = [
-        entries(lent.where("queue_id IS NULL"), 0, "loaned", "ts", loan="loan_id"),
-        entries(line.where("event_id IS NOT NULL AND queue_id IS NOT NULL"), 0, "queued", "ts", hold="queue_id"),
-        entries(valid.where("is_return"), 0, "returned", "ts", loan="loan_id"),
-        entries(valid.where("NOT is_return"), 1, "cancelled", "ts"),
-        entries(events, 2, "invalid", "received_at", loan="loan_id"),
-    ]
-    handovers = entries(lent.where("queue_id IS NOT NULL"), 0, "handed_over", "loan_start", "loan_id", "queue_id")
-    handovers = handovers.withColumn("event_id", F.lit(None).cast("long"))
-    return dedup_keep_first(union_all(steps), ["event_id"], ["step"]).unionByName(handovers).drop("step")
+    line = assign_dense_ids(claims, [*EVENT_ORDER, "queue_id"], "nth", by=["book_id"])
+    line = join_summary(line, stock, "book_id").withColumn("turn", F.col("nth") - F.col("available"))
+    freed = assign_dense_ids(closings.select("book_id", *EVENT_ORDER), EVENT_ORDER, "turn", by=["book_id"])
+    line = materialize(grant_copies(line, freed).select(*claims.columns, "status", "granted_at"))
+
+    must_wait = F.isnotnull("event_id") & (F.col("status") == "queued")
+    queued = assign_dense_ids(line.where(must_wait), EVENT_ORDER, "queue_id", after=last_queue_id)
+    return materialize(queued.withColumn("queue_start", F.col("ts")).unionByName(line.where(~must_wait)))
+
+
+def _entries(rows: DataFrame, action: str | Column) -> DataFrame:
+    """Journal rows. Ids that ``rows`` lack are null."""
+    absent = [name for name in ("event_id", "loan_id", "queue_id") if name not in rows.columns]
+    entries = rows.withColumns({"action": F.lit(action), **dict.fromkeys(absent, F.lit(None).cast("long"))})
+    return entries.select("event_id", "action", "user_id", "book_id", "ts", "loan_id", "queue_id")

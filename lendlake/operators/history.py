@@ -7,10 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.columns import or_zero
 from lendlake.functions.times import calendar_days, days, elapsed_micros, instant, month_label, month_of
 from lendlake.operators.intervals import all_spans
-from lendlake.operators.joins import lookup_optional, with_book, with_category
+from lendlake.operators.joins import lookup_optional, sum_by_book_column, with_category
 from lendlake.operators.ordering import assign_dense_ids
 from lendlake.schema import LOANS, QUEUES
 from lendlake.settings import DEFAULT_POLICY, Policy
@@ -137,15 +136,14 @@ def monthly_total_changes(loans: DataFrame, books: DataFrame, since: datetime |
     start, end = F.col("loan_start"), F.col("loan_end")
     # An end that lies before its start becomes known along with the loan.
     started, returned = is_news(start), end.isNotNull() & is_news(F.greatest(start, end))
-    per_book = (
-        # The first filter follows from the second, but is the one that reaches the scan.
-        loans.where(is_news(start) | is_news(end))
-        .where(started | returned)
-        .groupBy(month_of(start).alias("month"), "book_id")
-        .agg(
-            F.count_if(started).alias("n_loans"),
-            (F.count_if(started) - F.count_if(returned)).alias("open_loans"),
-            or_zero(F.sum(F.when(returned, calendar_days(start, end)))).alias("total_days"),
-        )
+    # The first filter follows from the second, but is the one that reaches the scan.
+    changed = loans.where(is_news(start) | is_news(end)).where(started | returned)
+    changes = changed.select(
+        month_of(start).alias("month"),
+        "book_id",
+        started.cast("int").alias("n_loans"),
+        (started.cast("int") - returned.cast("int")).alias("open_loans"),
+        F.when(returned, calendar_days(start, end)).otherwise(0).alias("total_days"),
     )
-    return sum_monthly_totals(with_book(per_book, books, "library_id")).withColumn("month", month_label("month"))
+    totals = sum_by_book_column(changes, books, "library_id", ["month"], _MONTHLY_MEASURES)
+    return totals.withColumn("month", month_label("month"))

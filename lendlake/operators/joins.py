@@ -7,24 +7,59 @@ these helpers keep the plan in a shape where it can.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.sizing import will_be_broadcast
+from lendlake.sources.workspace import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """A large table cut down to the keys of a small batch that is about to look it up. Otherwise the table.
+
+    Spark cannot broadcast the left side of a left or anti join, and would shuffle the whole table.
+    """
+    wanted = rows.select(*keys)
+    if will_be_broadcast(table) or not will_be_broadcast(wanted):
+        return table
+    return table.join(wanted, list(keys), "left_semi")
+
+
 def with_book(rows: DataFrame, books: DataFrame, *columns: str) -> DataFrame:
     """Add columns of each row's book, null if it is unknown."""
     return rows.join(books.select("book_id", *columns), "book_id", "left")
 
 
+def describe_chart(chart: DataFrame, books: DataFrame, *columns: str) -> DataFrame:
+    """``with_book`` for the few rows of a top-k result, without shuffling the catalog."""
+    books = books.select("book_id", *columns)
+    if not will_be_broadcast(books):
+        chart = materialize(chart)
+        books = narrowed(books, chart, "book_id")
+    return chart.join(books, "book_id", "left")
+
+
+def sum_by_book_column(
+    rows: DataFrame, books: DataFrame, column: str, by: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Sum ``measures`` per ``by`` and a column of each row's book, which is null for unknown books.
+
+    Unless the books can be broadcast, the rows are summed per book first, so that a best-seller
+    reaches the join as a few rows.
+    """
+    sums = [F.sum(name).alias(name) for name in measures]
+    if not will_be_broadcast(books.select("book_id", column)):
+        rows = rows.groupBy(*by, "book_id").agg(*sums)
+    return with_book(rows, books, column).groupBy(*by, column).agg(*sums)
+
+
 def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Add each row's ``category_name``, null if the category is unknown."""
     return rows.join(categories.select("category_id", "category_name"), "category_id", "left")

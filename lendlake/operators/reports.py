@@ -1,6 +1,6 @@
 """The fifteen standard reports.
 
-Loans are counted per book before any join, so a best-seller travels as one row. Loans of unknown
+Loans are counted before any shuffle, so a best-seller leaves each task as one row. Loans of unknown
 books are not lost: they form a group with a null name.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import exact_mean
 from lendlake.functions.times import calendar_days, elapsed_micros, month_label, month_of
-from lendlake.operators.joins import union_all, with_book, with_category
+from lendlake.operators.joins import describe_chart, sum_by_book_column, union_all, with_category
 from lendlake.operators.ordering import assign_dense_ids, top_per_group
 from lendlake.settings import require_count
 from lendlake.sources.workspace import materialize
@@ -48,6 +48,10 @@ def database_overview(
     return figures.agg(*[F.max(F.when(F.col("figure") == name, F.col("count"))).alias(name) for name in counts])
 
 
+def _loans_per(loans: DataFrame, books: DataFrame, book_column: str, *by: str) -> DataFrame:
+    return sum_by_book_column(loans.withColumn("count", F.lit(1)), books, book_column, by, ["count"])
+
+
 def _leaders(rows: DataFrame, name: str, total: str, k: int) -> DataFrame:
     """The ``k`` names with the highest summed ``count``. Ties go to the lower name, null last."""
     require_count("k", k)
@@ -56,14 +60,13 @@ def _leaders(rows: DataFrame, name: str, total: str, k: int) -> DataFrame:
 
 def top_categories(loans: DataFrame, books: DataFrame, categories: DataFrame, k: int = 5) -> DataFrame:
     """The category names with the most loans, open or closed."""
-    per_book = with_book(loans.groupBy("book_id").count(), books, "category_id")
-    per_category = per_book.groupBy("category_id").agg(F.sum("count").alias("count"))
-    return _leaders(with_category(per_category, categories), "category_name", "loan_count", k)
+    per_category = with_category(_loans_per(loans, books, "category_id"), categories)
+    return _leaders(per_category, "category_name", "loan_count", k)
 
 
 def top_authors(loans: DataFrame, books: DataFrame, k: int = 5) -> DataFrame:
     """The authors with the most loans, open or closed."""
-    return _leaders(with_book(loans.groupBy("book_id").count(), books, "author"), "author", "loan_count", k)
+    return _leaders(_loans_per(loans, books, "author"), "author", "loan_count", k)
 
 
 def largest_categories(books: DataFrame, categories: DataFrame, k: int = 5) -> DataFrame:
@@ -101,7 +104,7 @@ def longest_borrowed_books(loans: DataFrame, books: DataFrame, k: int = 10) -> D
         .orderBy(*longest_first)
         .limit(k)
     )
-    described = with_book(leaders, books, "title", "author")
+    described = describe_chart(leaders, books, "title", "author")
     return described.select("book_id", "title", "author", "avg_loan_duration").orderBy(*longest_first).limit(k)
 
 
@@ -117,14 +120,13 @@ def monthly_chart(counts: DataFrame, key: str, k: int) -> DataFrame:
 
 def monthly_top_book(loans: DataFrame, books: DataFrame) -> DataFrame:
     """The most borrowed book of each month with loans."""
-    winners = with_book(monthly_chart(monthly_book_counts(loans), "book_id", 1), books, "title")
+    winners = describe_chart(monthly_chart(monthly_book_counts(loans), "book_id", 1), books, "title")
     return winners.select(month_label("month").alias("date"), "title", "count").orderBy("date")
 
 
 def monthly_top_category(loans: DataFrame, books: DataFrame, categories: DataFrame) -> DataFrame:
     """The most borrowed category of each month with loans."""
-    per_book = with_book(monthly_book_counts(loans), books, "category_id")
-    per_category = per_book.groupBy("month", "category_id").agg(F.sum("count").alias("count"))
+    per_category = _loans_per(loans.withColumn("month", month_of("loan_start")), books, "category_id", "month")
     winners = with_category(monthly_chart(per_category, "category_id", 1), categories)
     return winners.select(month_label("month").alias("date"), "category_name", "count").orderBy("date")
 

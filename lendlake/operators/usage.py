@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.columns import exact_mean, or_zero
+from lendlake.functions.columns import as_counts, exact_mean, or_zero
 from lendlake.functions.times import (
     MICROS_PER_HOUR,
     calendar_days,
@@ -17,7 +17,7 @@ from lendlake.functions.times import (
 )
 from lendlake.operators.events import distinct_requests
 from lendlake.operators.intervals import all_spans, forward, hold_spans, level_changes, loan_spans, totals_before
-from lendlake.operators.joins import join_summary, union_all, with_book
+from lendlake.operators.joins import join_summary, sum_by_book_column, union_all, with_book
 from lendlake.operators.ordering import assign_dense_ids, running_levels
 from lendlake.settings import DEFAULT_PERIOD, Period
 from lendlake.sources.workspace import materialize
@@ -36,12 +36,8 @@ def daily_circulation(
         "holds_placed": F.col("n_holds") > 0,
         "holds_ended": F.col("n_holds") < 0,
     }
-    activity = (
-        level_changes(all_spans(loans, queues))
-        .join(books.select("book_id", "library_id"), "book_id")
-        .groupBy("library_id", F.greatest(F.to_date("ts"), eve).alias("day"))
-        .agg(*[F.count_if(move).alias(name) for name, move in moves.items()])
-    )
+    changes = level_changes(all_spans(loans, queues)).withColumn("day", F.greatest(F.to_date("ts"), eve))
+    activity = sum_by_book_column(changes.withColumns(as_counts(moves)), books, "library_id", ["day"], list(moves))
     calendar = libraries.select("library_id", F.explode(F.sequence(eve, last_day)).alias("day"))
     # One row per day, so this window is as small as the period.
     so_far = Window.partitionBy("library_id").orderBy("day")
@@ -221,20 +217,15 @@ def request_outcomes(events: DataFrame, loans: DataFrame, queues: DataFrame, boo
         union_all(rows.toDF("user_id", "book_id", "ts", "what") for rows in (requests, direct_loans, holds))
         .groupBy("user_id", "book_id", "ts")
         .agg(
-            F.count_if(what == "request").alias("asked"),
+            F.count_if(what == "request").alias("requests"),
             F.max(what == "loan").alias("has_loan"),
             F.max(what == "hold").alias("has_hold"),
         )
-        .where(F.col("asked") > 0)
+        .where(F.col("requests") > 0)
     )
     has_loan, has_hold = F.col("has_loan"), F.col("has_hold")
     outcomes = {"loaned": has_loan, "queued": ~has_loan & has_hold, "unrecorded": ~has_loan & ~has_hold}
-    return (
-        with_book(moments, books, "library_id")
-        .groupBy(month_of("ts").alias("month"), "library_id")
-        .agg(
-            F.sum("asked").alias("requests"),
-            *[F.sum(F.when(applies, F.col("asked")).otherwise(0)).alias(name) for name, applies in outcomes.items()],
-        )
-        .withColumn("month", month_label("month"))
-    )
+    counts = {name: F.col("requests") * applies for name, applies in as_counts(outcomes).items()}
+    counted = moments.withColumns({"month": month_of("ts"), **counts})
+    totals = sum_by_book_column(counted, books, "library_id", ["month"], ["requests", *outcomes])
+    return totals.withColumn("month", month_label("month"))

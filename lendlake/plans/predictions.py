@@ -89,11 +89,14 @@ def forecast_category_demand(
 
 
 def predict_catalog_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn categories from the stored books, and suggest one for each raw listing that has a title."""
+    """Learn categories from the stored books, and suggest one for each raw listing that has a title.
+
+    If no stored book has a known category, there is none to suggest and the result is empty.
+    """
     books, categories, raw_catalog = read_tables(spark, data_dir, "books", "categories", "raw_catalog")
     examples = books.join(categories, "category_id", "left_semi")
     if examples.isEmpty():
-        raise ValueError("no stored book has a known category, so there is nothing to learn from")
+        return spark.createDataFrame([], "src_pos bigint, category_id bigint, confidence double")
     model = category_model.train(examples)
     predicted = materialize(category_model.predict(model, project_catalog(raw_catalog).where(F.isnotnull("title"))))
     metrics = category_model.evaluate(model, predicted, books, categories)

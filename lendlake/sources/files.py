@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The path in a folder with the highest name that fits a glob pattern, if there is one."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    system, location = resolve(spark, f"{literal_folder}/{pattern}")
+    matches = system.globStatus(location)
+    return matches[-1].getPath().toString() if len(matches) else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = resolve(spark, path)
     stream = system.open(location)

@@ -40,9 +40,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "store")
         self._state = {"version": 0, "tables": {}, "marks": {}}
-        commits = [name for name in files.list_names(spark, f"{self.root}/{_LOG}") if name.endswith(".json")]
-        if commits:
-            self._state = json.loads(files.read_text(spark, f"{self.root}/{_LOG}/{commits[-1]}"))
+        if last_commit := files.last_match(spark, f"{self.root}/{_LOG}", "*.json"):
+            self._state = json.loads(files.read_text(spark, last_commit))
 
     @staticmethod
     def exists_at(spark: SparkSession, root: str) -> bool:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.times import days, instant
 from lendlake.operators.allocation import counted_returns, grant_copies, shelf_copies
 from lendlake.operators.events import EVENT_ORDER, GRACE_DAYS, is_late, is_request, is_return
-from lendlake.operators.joins import join_summary
+from lendlake.operators.joins import join_summary, narrowed
 from lendlake.operators.ordering import assign_dense_ids
 from lendlake.sources.store import Commit, TableStore
 from lendlake.sources.workspace import materialize, temporary_steps
@@ -73,8 +73,11 @@ class LiveAllocation(StreamJob):
         waiting = self.store.read("waiting_requests").withColumn("is_new", F.lit(False))
         line = grant_copies(requests.withColumn("is_new", F.lit(True)).unionByName(waiting), returns)
 
-        news = "stack(2, status, IF(is_new, ts, NULL), 'granted', IF(status = 'queued', granted_at, NULL))"
-        actions = line.selectExpr("event_id", "book_id", f"{news} AS (action, action_ts)")
+        is_new = F.col("is_new")
+        decided_at = F.when(is_new, F.col("ts"))
+        granted_at = F.when(~is_new | (F.col("status") == "queued"), F.col("granted_at"))
+        news = F.stack(F.lit(2), "status", decided_at, F.lit("granted"), granted_at).alias("action", "action_ts")
+        actions = line.select("event_id", "book_id", news)
         counters = numbered.groupBy("book_id").agg(
             (F.max("n_requests") + F.count_if(~F.col("is_return"))).alias("n_requests"),
             (F.max("n_returns") + F.count_if("is_return")).alias("n_returns"),
@@ -86,9 +89,11 @@ class LiveAllocation(StreamJob):
 
     def _number(self, events: DataFrame) -> DataFrame:
         """The requests and first returns of known books, numbered per book and kind, beside the book's counters."""
-        returns = counted_returns(events).join(self.store.read("counted_returns"), ["book_id", "loan_id"], "left_anti")
+        counted_before = narrowed(self.store.read("counted_returns"), events, "book_id", "loan_id")
+        returns = counted_returns(events).join(counted_before, ["book_id", "loan_id"], "left_anti")
         requests = events.where(is_request()).select(*returns.columns)
         moves = requests.withColumn("is_return", F.lit(False)).unionByName(returns.withColumn("is_return", F.lit(True)))
-        state = shelf_copies(self.books).join(self.store.read("book_counters"), "book_id", "left").fillna(0)
+        counters = narrowed(self.store.read("book_counters"), events, "book_id")
+        state = narrowed(shelf_copies(self.books), events, "book_id").join(counters, "book_id", "left").fillna(0)
         moves = materialize(join_summary(moves, state, "book_id"))
         return materialize(assign_dense_ids(moves, EVENT_ORDER, "nth", by=["book_id", "is_return"]))

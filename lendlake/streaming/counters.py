@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.times import hour_of, month_label
+from lendlake.functions.columns import as_counts
+from lendlake.functions.times import hour_of, instant, month_label
 from lendlake.operators.circulation import can_request
 from lendlake.operators.events import is_late, is_request, is_return
-from lendlake.operators.joins import with_book
+from lendlake.operators.joins import describe_chart, sum_by_book_column
 from lendlake.operators.reports import monthly_book_counts, monthly_chart
 from lendlake.settings import DEFAULT_POLICY, Policy, require_count
 from lendlake.sources.store import Commit, TableStore
@@ -87,7 +88,7 @@ class MonthlyChart(StreamJob):
         stored = self.store.read("monthly_chart")
         contenders = batch.unionByName(stored.select(*batch.columns))
         counts = contenders.groupBy("month", "book_id").agg(F.max("count").alias("count"))
-        chart = with_book(monthly_chart(counts, "book_id", self.k), self.books, "title")
+        chart = describe_chart(monthly_chart(counts, "book_id", self.k), self.books, "title")
         commit.replace("monthly_chart", chart.withColumn("date", month_label("month")).select(*stored.columns))
 
 
@@ -113,15 +114,12 @@ class HourlyDemand(StreamJob):
         return first_deliveries(timed).select("kind", "ts", "book_id", is_late().alias("late"))
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        key = ["hour_start", "library_id"]
-        per_book = (
-            batch.where("NOT late")
-            .groupBy(hour_of("ts").alias("hour_start"), "book_id")
-            .agg(F.count_if(is_request()).alias("n_requests"), F.count_if(is_return()).alias("n_returns"))
-        )
-        added = with_book(per_book, self.books, "library_id").drop("book_id")
-        touched_hours = batch.where("NOT late").select(hour_of("ts").alias("hour_start")).distinct()
-        so_far = self.store.read("hourly_demand").join(touched_hours, "hour_start", "left_semi")
-        totals = [F.sum(name).alias(name) for name in ("n_requests", "n_returns")]
-        commit.upsert("hourly_demand", added.unionByName(so_far).groupBy(*key).agg(*totals), key)
-        commit.mark(f"{self.name}:late_events", self.late_events + batch.where("late").count())
+        key, counts = ["hour_start", "library_id"], as_counts({"n_requests": is_request(), "n_returns": is_return()})
+        on_time = batch.where("NOT late").withColumns({"hour_start": hour_of("ts"), **counts})
+        added = sum_by_book_column(on_time, self.books, "library_id", ["hour_start"], list(counts))
+        earliest, late = batch.agg(F.min(F.when(~F.col("late"), F.col("ts"))), F.count_if("late")).first()
+        commit.mark(f"{self.name}:late_events", self.late_events + late)
+        if earliest is not None:
+            so_far = self.store.read("hourly_demand").where(F.col("hour_start") >= hour_of(instant(earliest)))
+            totals = added.unionByName(so_far).groupBy(*key).agg(*[F.sum(name).alias(name) for name in counts])
+            commit.upsert("hourly_demand", totals, key)

@@ -25,8 +25,9 @@ def near(estimate: int, exact: int, scale: int) -> bool:
 
 
 def test_distinct_borrowers(spark, data_dir):
-    reads = "SELECT category_id, strftime(loan_start, '%Y-%m'), list(user_id) FROM loans LEFT JOIN books USING (book_id)"
-    expected = exactly(data_dir, f"{reads} GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2")
+    reads = """SELECT category_id, strftime(loan_start, '%Y-%m'), list(user_id)
+               FROM loans LEFT JOIN books USING (book_id) GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2"""
+    expected = exactly(data_dir, reads)
     found = rows_of(estimates.approx_distinct_borrowers(spark, data_dir))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     so_far = defaultdict(set)

@@ -99,7 +99,7 @@ def test_a_request_goes_before_a_return_at_the_same_instant(spark, tmp_path):
         (1, "returned", 1, 1, None),
         (2, "cancelled", 1, None, None),
         (3, "queued", 2, None, 2),
-        (4, "invalid", None, 2, None),
+        (4, "unmatched_return", None, 2, None),
     ]
 
 

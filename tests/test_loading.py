@@ -84,7 +84,8 @@ def test_an_omitted_start_is_filled_in_but_a_null_one_is_refused(spark):
     assert rows_of(store.read("loans")) == [loan(1, 1, 1, 0), loan(2, 1, 1, 9)]
 
     current = insert_loans(TableStore(spark), loans.select("loan_id", "book_id", "user_id")).first()
-    assert abs(current.loan_start - datetime.now()) < timedelta(days=1) and current.loan_due == current.loan_start + TERM
+    assert abs(current.loan_start - datetime.now()) < timedelta(days=1)
+    assert current.loan_due == current.loan_start + TERM
 
 
 def test_exporting_a_month_again_leaves_the_other_months(spark, tmp_path, out_dir):
@@ -126,8 +127,8 @@ def test_reconciling_gives_a_verdict(spark, tmp_path, messy_dir, out_dir):
 
 def test_a_password_is_never_shown(tmp_path):
     # These credentials are made up for the test.
-    settings = tmp_path / "database.ini"
-    settings.write_text("[jdbc]\nurl = jdbc:postgresql://localhost:5432/lending\nuser = clerk\npassword = 100%made-up\n")
+    settings, url = tmp_path / "database.ini", "jdbc:postgresql://localhost:5432/lending"
+    settings.write_text(f"[jdbc]\nurl = {url}\nuser = clerk\npassword = 100%made-up\n")
     for database in (Database.from_file(str(settings)), Database.postgresql("lending", "clerk", "100%made-up")):
-        assert database.url == "jdbc:postgresql://localhost:5432/lending"
+        assert database.url == url
         assert database.options["password"] == "100%made-up" and "made-up" not in repr(database)

@@ -17,7 +17,7 @@ from tests.support import TICK, day, duckdb_over, rows_of, write_database
 MESSY = messy_database(seed=1)
 
 
-def judge(data_dir: str, predicted, sql: str) -> tuple:
+def measure(data_dir: str, predicted, sql: str) -> tuple:
     """One row computed by DuckDB from the tables and the view ``predicted``."""
     with duckdb_over(data_dir) as connection:
         connection.register("predicted", predicted.toArrow())
@@ -30,11 +30,12 @@ def test_suggestions_beat_the_most_popular_books(spark, sample_dir, out_dir):
         later AS (SELECT user_id, book_id FROM loans WHERE loan_start >= '2015-10-01'),
         chart AS (SELECT book_id, count(*) AS n FROM earlier SEMI JOIN books USING (book_id) GROUP BY 1),
         baseline AS (
-            SELECT * FROM (FROM (SELECT DISTINCT user_id FROM earlier), chart) ANTI JOIN earlier USING (user_id, book_id)
+            SELECT * FROM (FROM (SELECT DISTINCT user_id FROM earlier), chart)
+            ANTI JOIN earlier USING (user_id, book_id)
             QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, book_id) <= 10)
         SELECT (SELECT count(*) FROM predicted SEMI JOIN later USING (user_id, book_id)),
                (SELECT count(*) FROM baseline SEMI JOIN later USING (user_id, book_id))"""
-    model, baseline = judge(sample_dir, predictions.recommend_books(spark, sample_dir, out_dir), hits)
+    model, baseline = measure(sample_dir, predictions.recommend_books(spark, sample_dir, out_dir), hits)
     assert model > 1.25 * baseline
     assert TableStore(spark, out_dir).mark("recommender:metrics") == {"model_hits": model, "baseline_hits": baseline}
 
@@ -42,7 +43,8 @@ def test_suggestions_beat_the_most_popular_books(spark, sample_dir, out_dir):
 def test_suggestions_are_full_unread_and_blind_to_later_loans(spark, messy_dir, tmp_path):
     earlier = [row for row in MESSY["loans"] if row[4] < datetime(2015, 10, 1)]
     suggestions = rows_of(predictions.recommend_books(spark, messy_dir))
-    assert suggestions == rows_of(predictions.recommend_books(spark, write_database(tmp_path, {**MESSY, "loans": earlier})))
+    without_later = write_database(tmp_path, {**MESSY, "loans": earlier})
+    assert suggestions == rows_of(predictions.recommend_books(spark, without_later))
 
     candidates = {row[1] for row in earlier} & {row[0] for row in MESSY["books"]}
     assert {row[0] for row in suggestions} <= {row[2] for row in earlier}
@@ -61,7 +63,7 @@ def test_predicted_waits_beat_the_median_and_the_saved_model_repeats_them(spark,
                avg(abs(waited - (SELECT median(waited) FROM waits WHERE queue_end < '2015-09-01')))
         FROM predicted JOIN waits USING (queue_id)"""
     predicted = predictions.predict_hold_wait(spark, sample_dir, out_dir)
-    model, baseline = judge(sample_dir, predicted, errors)
+    model, baseline = measure(sample_dir, predicted, errors)
     assert model <= 0.6 * baseline
 
     store = TableStore(spark, out_dir)
@@ -77,7 +79,7 @@ def test_full_term_loans_rank_above_the_others(spark, sample_dir, out_dir):
             SELECT probability, loan_end >= loan_start + INTERVAL 14 DAY AS kept
             FROM predicted JOIN loans USING (loan_id) WHERE loan_start < '2015-11-11')
         SELECT avg((sign(a.probability - b.probability) + 1) / 2) FROM judged a, judged b WHERE a.kept AND NOT b.kept"""
-    (exact,) = judge(sample_dir, predictions.predict_full_term_loans(spark, sample_dir, out_dir), area)
+    (exact,) = measure(sample_dir, predictions.predict_full_term_loans(spark, sample_dir, out_dir), area)
     assert exact >= 0.8
     assert TableStore(spark, out_dir).mark("full_term:metrics")["area_under_roc"] == pytest.approx(exact, abs=0.002)
 
@@ -113,7 +115,7 @@ def test_the_forecast_beats_the_recent_mean(spark, data_root, out_dir):
         SELECT sum(abs(coalesce(n, 0) - forecast)), sum(abs(coalesce(n, 0) - coalesce(mean, 0)))
         FROM predicted LEFT JOIN demand USING (category_id, day) LEFT JOIN recent USING (category_id)"""
     data_dir = str(data_root / "sf0.1")
-    model, baseline = judge(data_dir, predictions.forecast_category_demand(spark, data_dir, out_dir), errors)
+    model, baseline = measure(data_dir, predictions.forecast_category_demand(spark, data_dir, out_dir), errors)
     assert model <= 0.7 * baseline
     metrics = TableStore(spark, out_dir).mark("demand:metrics")
     assert (metrics["model_error"], metrics["baseline_error"]) == pytest.approx((model, baseline))
@@ -136,7 +138,7 @@ def test_suggested_categories_beat_the_commonest(spark, sample_dir, out_dir):
                avg((c.category_id = (SELECT mode(category_id) FROM books))::INT)
         FROM predicted p JOIN raw_catalog r USING (src_pos) JOIN categories c USING (category_name)
         WHERE r.title NOT IN (SELECT title FROM books)"""
-    model, baseline = judge(sample_dir, predictions.predict_catalog_category(spark, sample_dir, out_dir), accuracy)
+    model, baseline = measure(sample_dir, predictions.predict_catalog_category(spark, sample_dir, out_dir), accuracy)
     assert model >= baseline + 0.25
     metrics = TableStore(spark, out_dir).mark("catalog_category:metrics")
     assert (metrics["model_accuracy"], metrics["baseline_accuracy"]) == pytest.approx((model, baseline))
@@ -174,8 +176,15 @@ def test_every_odd_row_gets_a_prediction_in_range(spark, messy_dir):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["recommend_books", "predict_hold_wait", "predict_full_term_loans", "forecast_category_demand", "segment_borrowers"],
+    "job",
+    [
+        predictions.recommend_books,
+        predictions.predict_hold_wait,
+        predictions.predict_full_term_loans,
+        predictions.forecast_category_demand,
+        predictions.predict_catalog_category,
+        predictions.segment_borrowers,
+    ],
 )
-def test_no_history_gives_no_rows(spark, empty_dir, name):
-    assert getattr(predictions, name)(spark, empty_dir).isEmpty()
+def test_no_history_gives_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).isEmpty()

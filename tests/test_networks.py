@@ -57,7 +57,8 @@ def test_influence_is_within_a_thousandth_of_the_exact_solution(spark, tmp_path,
         if earlier[2] == later[2] and earlier[1] != later[1]:
             moves[books.index(later[1]), books.index(earlier[1])] += 1
     moves[:, moves.sum(axis=0) == 0] = 1
-    exact = np.linalg.solve(np.eye(len(books)) - 0.85 * moves / moves.sum(axis=0), np.full(len(books), 0.15 / len(books)))
+    moves /= moves.sum(axis=0)
+    exact = np.linalg.solve(np.eye(len(books)) - 0.85 * moves, np.full(len(books), 0.15 / len(books)))
 
     monkeypatch.setattr(graphs, "LINKS_PER_SHARD", 7)
     scores = dict(book_influence_rank(spark, write_database(tmp_path, {"loans": loans})).collect())

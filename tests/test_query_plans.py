@@ -1,10 +1,12 @@
 """The physical plans have the properties that the jobs count on for large data."""
 
+import re
+
 import pytest
 
 from lendlake.jobs import all_jobs
-from lendlake.operators.joins import join_summary, lookup_optional
-from tests.support import configured
+from lendlake.operators.joins import describe_chart, join_summary, lookup_optional
+from tests.support import configured, rows_of
 
 
 def executed_plan(result) -> str:
@@ -57,3 +59,11 @@ def test_null_keys_do_not_pile_up_in_one_task(spark):
     per_task = joined.selectExpr("spark_partition_id() AS task", "value").groupBy("task").count().collect()
     assert max(count for _, count in per_task) < 500
     assert joined.where("NOT (key <=> value)").isEmpty()
+
+
+def test_a_chart_gets_its_titles_without_a_shuffle_of_a_large_catalog(spark):
+    books = spark.range(2_000_000).selectExpr("id AS book_id", "string(id) AS title")
+    chart = spark.range(-1, 2).toDF("book_id").join(spark.range(-1, 3_000_000).toDF("book_id"), "book_id")
+    described = describe_chart(chart, books, "title")
+    assert rows_of(described) == [(-1, None), (0, "0"), (1, "1")]
+    assert re.search("BroadcastHashJoin .* LeftSemi", executed_plan(described))

@@ -48,7 +48,8 @@ def test_a_sample_holds_its_users_whole_history_and_what_that_names(spark, messy
     loans = [row for row in MESSY["loans"] if row[2] in chosen]
     holds = [row for row in MESSY["queues"] if row[3] in chosen]
     books = [row for row in MESSY["books"] if row[0] in {row[1] for row in loans} | {row[4] for row in holds}]
-    assert counted == [(key, sum(row[2] == key for row in loans), sum(row[3] == key for row in holds)) for key in chosen]
+    n_loans, n_holds = Counter(row[2] for row in loans), Counter(row[3] for row in holds)
+    assert counted == [(key, n_loans[key], n_holds[key]) for key in chosen]
 
     categories = [row for row in MESSY["categories"] if row[0] in {book[3] for book in books}]
     libraries = [row for row in MESSY["libraries"] if row[0] in {book[4] for book in books}]

@@ -19,8 +19,9 @@ def pairs(spark):
 def test_a_failed_commit_changes_no_table(spark, out_dir, pairs):
     store = TableStore(spark, out_dir)
     store.replace(first=pairs("(1, 'old')"))
+    failing = spark.range(1).select(F.raise_error("cannot go on").cast("int"))
     with pytest.raises(Exception, match="cannot go on"):
-        store.replace(first=pairs("(1, 'new')"), second=spark.range(1).select(F.raise_error("cannot go on").cast("int")))
+        store.replace(first=pairs("(1, 'new')"), second=failing)
     reopened = TableStore(spark, out_dir)
     assert rows_of(reopened.read("first")) == [(1, "old")]
     assert "second" not in reopened
@@ -80,6 +81,7 @@ def test_the_workspace_is_the_clusters_shared_folder_or_nothing():
         context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert new_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "step").startswith("hdfs:///shared/lendlake")
+    folder = new_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "step")
+    assert folder.startswith("hdfs:///shared/lendlake-app/step-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(cluster({}), "step")

@@ -36,7 +36,7 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", BACKFILLS)
-def test_a_backfill_stopped_after_and_before_a_commit_loses_and_repeats_nothing(spark, messy_dir, out_dir, stop_at, name):
+def test_stops_just_after_and_just_before_a_commit_change_nothing(spark, messy_dir, out_dir, stop_at, name):
     job = all_jobs()[name]
     for batch, published in ((0, True), (1, False)):
         stop_at(f':batch": {batch}', published)
@@ -61,7 +61,8 @@ def test_an_earlier_return_that_arrives_later_moves_only_the_feeds_own_closings(
     deliver(job, [give_back(1, 1, 1, 8), give_back(2, 7, 1, 8)])
     deliver(job, [give_back(3, 1, 1, 5), give_back(4, 2, 1, 5), give_back(5, 1, 1, -1), give_back(2, 7, 1, 8)])
     assert rows_of(store.read("loans")) == [loan(1, 1, 1, 0, 5), loan(2, 1, 1, 0, 9)]
-    assert rows_of(store.read("returns_quarantine"), "event_id", "problem") == [(2, "unknown_loan"), (5, "outside_term")]
+    quarantined = store.read("returns_quarantine")
+    assert rows_of(quarantined, "event_id", "problem") == [(2, "unknown_loan"), (5, "outside_term")]
 
 
 def test_a_fast_device_clock_does_not_make_other_events_late(spark, deliver):
