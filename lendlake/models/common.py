@@ -26,16 +26,14 @@ def publish(
     """Log the metrics, keep them as the mark ``<name>:metrics``, and make ``model`` the current one."""
     log.info("%s: %s", name, dict(metrics))
     with store.commit() as commit:
-        commit.mark(f"{name}:metrics", dict(metrics))
+        commit.marks[f"{name}:metrics"] = dict(metrics)
         if model is not None:
             folder = f"_models/{name}-{uuid4().hex[:8]}"
             model.save(f"{store.root}/{folder}")
-            commit.mark(f"{name}:model", folder)
+            commit.marks[f"{name}:model"] = folder
 
 
 def load_model(store: TableStore, name: str) -> PipelineModel:
     """The model last published under ``name``."""
-    folder = store.mark(f"{name}:model")
-    if folder is None:
-        raise KeyError(f"no model {name} in {store.root}")
+    folder = store.marks[f"{name}:model"]
     return PipelineModel.load(f"{store.root}/{folder}")

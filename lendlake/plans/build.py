@@ -59,18 +59,18 @@ def build_database(
     }
 
     settings = repr((data_dir, period, policy, seed))
-    if store.mark("build_settings") != settings or not store.mark("tables_to_build"):
+    if store.marks.get("build_settings") != settings or not store.marks.get("tables_to_build"):
         with store.commit() as commit:
             reset_tables(commit)
-            commit.mark("build_settings", settings)
-            commit.mark("tables_to_build", list(STORED))
-    while store.mark("tables_to_build"):
-        name, *remaining = store.mark("tables_to_build")
+            commit.marks["build_settings"] = settings
+            commit.marks["tables_to_build"] = list(STORED)
+    while store.marks["tables_to_build"]:
+        name, *remaining = store.marks["tables_to_build"]
         screened = materialize(screen_against(store, STORED[name], batches[name]()))
         with store.commit() as commit:
             commit.append(name, screened.where(passes_screening()))
             commit.replace(quarantine_of(name), screened.where(~passes_screening()))
-            commit.mark("tables_to_build", remaining)
+            commit.marks["tables_to_build"] = remaining
     return union_all(_count_loaded(store, name) for name in STORED)
 
 

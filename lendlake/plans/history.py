@@ -54,7 +54,7 @@ def refresh_monthly_totals(
 
 
 def _refresh(store: TableStore, loans: DataFrame, books: DataFrame, until: datetime) -> None:
-    since = datetime.fromisoformat(store.mark("current_to")) if "monthly_totals" in store else None
+    since = datetime.fromisoformat(store.marks["current_to"]) if "monthly_totals" in store else None
     if since is not None and until <= since:
         return
     totals = history.monthly_total_changes(loans, books, since, until)
@@ -62,7 +62,7 @@ def _refresh(store: TableStore, loans: DataFrame, books: DataFrame, until: datet
         totals = history.sum_monthly_totals(totals.unionByName(store.read("monthly_totals")))
     with store.commit() as commit:
         commit.replace("monthly_totals", totals)
-        commit.mark("current_to", until.isoformat())
+        commit.marks["current_to"] = until.isoformat()
 
 
 def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ class CheckFailed(Exception):
 def _give_verdict(store: TableStore, check: str, findings: DataFrame, must_pass: bool) -> None:
     passed = findings.isEmpty()
     with store.commit() as commit:
-        commit.mark(f"{check}_passed", passed)
+        commit.marks[f"{check}_passed"] = passed
     log.log(logging.INFO if passed else logging.WARNING, "%s %s", check, "passed" if passed else "failed")
     if must_pass and not passed:
         raise CheckFailed(check, findings)

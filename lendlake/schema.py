@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 MAX_TEXT_LENGTH = 256
@@ -57,6 +57,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind.simpleString()}" for name, kind in self.columns.items())
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, in a form that lets the optimizer drop the joins and unions that they enter."""
+        nulls = [f"CAST(NULL AS {kind.simpleString()}) AS `{name}`" for name, kind in self.columns.items()]
+        return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick this table's columns by name, in order, or raise ``SchemaMismatch``."""
         found = dict(rows.dtypes)

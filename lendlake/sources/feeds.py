@@ -40,13 +40,13 @@ def replay(store: TableStore, name: str, start: Callable[..., StreamingQuery], b
     """
     require_count("batches", batches)
     spark, home = store.spark, f"{store.root}/_feeds/{name}"
-    if store.mark(f"{name}:replay") is None:
+    if f"{name}:replay" not in store.marks:
         staged = f"staged-{uuid4().hex[:8]}"
         _stage(f"{home}/{staged}", batches, feeds)
         with store.commit() as commit:
-            commit.mark(f"{name}:replay", [staged, batches])
+            commit.marks[f"{name}:replay"] = [staged, batches]
 
-    staged, batches = store.mark(f"{name}:replay")
+    staged, batches = store.marks[f"{name}:replay"]
     for feed in feeds:
         files.make_folder(spark, f"{home}/{feed.table.name}")
     streams = [read_feed(spark, f"{home}/{feed.table.name}", feed.table) for feed in feeds]

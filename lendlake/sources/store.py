@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import copy
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -50,9 +50,10 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
 
-    def mark(self, name: str, default: Any = None) -> Any:
-        """The value that a commit last recorded under ``name``."""
-        return self._state["marks"].get(name, default)
+    @property
+    def marks(self) -> Mapping[str, Any]:
+        """The progress and results that jobs have recorded, by name."""
+        return self._state["marks"]
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later commits do not change the returned frame."""
@@ -67,8 +68,7 @@ class TableStore:
         if len(table["upserts"]) > 1:
             latest = F.max_by(F.struct(*rows.columns), _VERSION).alias("latest")
             changed = changed.groupBy(*key).agg(latest).select("latest.*")
-        kept = rows.join(changed, [rows[column].eqNullSafe(changed[column]) for column in key], "left_anti")
-        return kept.unionByName(changed.drop(_VERSION))
+        return _overlay(rows, changed.drop(_VERSION), key)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of interrupted commits."""
@@ -102,25 +102,25 @@ class TableStore:
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         base = f"{self.root}/{name}"
         schema = StructType.fromJson(self._state["tables"][name]["schema"]).add(_VERSION, "string")
-        reader = self.spark.read.schema(schema)
         if not folders:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", base).parquet(*[f"{base}/{f}" for f in folders]).select(*schema.names)
+            return _as_table(name, schema).empty(self.spark)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*schema.names)
 
 
 class Commit:
-    """The changes of one ``TableStore.commit`` block. Each table takes at most one write."""
+    """The changes of one ``TableStore.commit`` block. Each table takes at most one write.
+
+    Values set in ``marks`` are published along with the data, so that a restarted job knows what is done.
+    """
 
     def __init__(self, store: TableStore, state: dict) -> None:
         self._store = store
         self._state = state
         self._folder = f"{_VERSION}={state['version']:012d}-{uuid4().hex[:8]}"
+        self.marks: dict[str, Any] = state["marks"]
         self.writes: list[Callable[[], None]] = []
 
-    def mark(self, name: str, value: Any) -> None:
-        """Record progress along with the data, so that a restarted job knows what is done."""
-        self._state["marks"][name] = value
-
     def create(self, name: str, schema: StructType) -> None:
         """Drop the table if it exists and make it anew, empty."""
         self._state["tables"][name] = {"schema": schema.jsonValue(), "folders": [], "upserts": []}
@@ -141,9 +141,7 @@ class Commit:
         if not table["folders"]:
             self.append(name, rows)
         elif len(table["upserts"]) >= MAX_PENDING_UPSERTS:
-            stored, changed = self._store.read(name).alias("stored"), rows.alias("changed")
-            same = [F.col(f"stored.{column}").eqNullSafe(F.col(f"changed.{column}")) for column in key]
-            self.replace(name, stored.join(changed, same, "left_anti").unionByName(rows))
+            self.replace(name, _overlay(self._store.read(name), rows, key))
         else:
             table["key"] = list(key)
             table["upserts"].append(self._folder)
@@ -169,5 +167,14 @@ class Commit:
         if name not in self._state["tables"]:
             self.create(name, rows.schema)
         table = self._state["tables"][name]
-        columns = {column.name: column.dataType for column in StructType.fromJson(table["schema"])}
-        return table, Table(name, columns).conform(rows)
+        return table, _as_table(name, StructType.fromJson(table["schema"])).conform(rows)
+
+
+def _as_table(name: str, schema: StructType) -> Table:
+    return Table(name, {column.name: column.dataType for column in schema})
+
+
+def _overlay(rows: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changed rows, and those of ``rows`` whose key is not among them."""
+    same_key = [F.col(f"stored.{column}").eqNullSafe(F.col(f"changed.{column}")) for column in key]
+    return rows.alias("stored").join(changed.alias("changed"), same_key, "left_anti").unionByName(changed)

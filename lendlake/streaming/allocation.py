@@ -16,10 +16,10 @@ from lendlake.operators.joins import join_summary, narrowed
 from lendlake.operators.ordering import assign_dense_ids
 from lendlake.sources.store import Commit, TableStore
 from lendlake.sources.workspace import materialize, temporary_steps
-from lendlake.streaming.base import StreamJob, first_deliveries
+from lendlake.streaming.base import DeskFeedJob
 
 
-class LiveAllocation(StreamJob):
+class LiveAllocation(DeskFeedJob):
     """Appends to ``allocation_actions`` when a request is ``loaned``, ``queued`` or later ``granted``.
 
     Events take effect in the order in which they happened. So each is held back until no earlier
@@ -41,16 +41,14 @@ class LiveAllocation(StreamJob):
 
     @property
     def late_events(self) -> int:
-        return self.store.mark(f"{self.name}:late_events", 0)
+        return self.store.marks.get(f"{self.name}:late_events", 0)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        timed = events.where((is_request() | is_return()) & F.isnotnull("ts"))
-        return first_deliveries(timed.drop("user_id", "wanted_hours"))
+        return events.where((is_request() | is_return()) & F.isnotnull("ts")).drop("user_id", "wanted_hours")
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        last_received, late = batch.agg(F.max("received_at"), F.count_if(is_late())).first()
-        commit.mark(f"{self.name}:late_events", self.late_events + late)
-        is_settled = F.col("ts") < instant(self._advance_clock(commit, "received", last_received)) - days(GRACE_DAYS)
+        commit.marks[f"{self.name}:late_events"] = self.late_events + batch.where(is_late()).count()
+        is_settled = F.col("ts") < instant(self._clock(commit, "received")) - days(GRACE_DAYS)
         events = self.store.read("held_back_events").unionByName(batch.where(~is_late()).drop("received_at"))
         commit.replace("held_back_events", events.where(~is_settled))
         self._allocate(events.where(is_settled), commit)

@@ -12,28 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lendlake.functions.times import EPOCH, elapsed_micros, instant
+from lendlake.functions.times import instant
 from lendlake.sources.store import Commit, TableStore
 from lendlake.sources.workspace import materialize, temporary_steps
 
-# How far out of ``received_at`` order the first delivery of an event may reach the feed.
-ARRIVAL_SLACK = "1 day"
-
-_BEFORE_ANY_EVENT = datetime.min.isoformat()
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
-
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Each desk event once, with state for the last ``ARRIVAL_SLACK`` only.
-
-    The watermark follows the desk's own clock, because a device's clock may run ahead. A copy has
-    the ``received_at`` of its original, so it is dropped either as known or as behind the watermark.
-    """
-    # A watermark needs an instant rather than a wall-clock time.
-    arrival = F.timestamp_micros(elapsed_micros(instant(EPOCH), "received_at"))
-    timed = events.withColumn("_arrival", arrival).withWatermark("_arrival", ARRIVAL_SLACK)
-    return timed.dropDuplicates(["event_id", "_arrival"]).drop("_arrival")
-
 
 class StreamJob(ABC):
     """A stream whose batches change a ``TableStore``.
@@ -45,7 +27,6 @@ class StreamJob(ABC):
     name: ClassVar[str]
     # The tables that the job creates when they do not exist, with their columns.
     tables: ClassVar[Mapping[str, str]]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, store: TableStore) -> None:
         self.store = store
@@ -57,41 +38,60 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The part of the job that runs as a streaming query."""
+        """The part of the job that runs as a streaming query. An aggregate passes on its changed rows."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        """Enter one non-empty batch of ``transform``'s output into the store."""
+        """Enter one batch of ``transform``'s output into the store."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at intervals such as ``"1 minute"``, or else handle what has arrived and stop."""
-        writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
+        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self._handle)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        # No job here emits anything when only the watermark moves. A query copies the settings as it starts.
-        settings = streams[0].sparkSession.conf
-        before = settings.get(_EMPTY_BATCHES)
-        settings.set(_EMPTY_BATCHES, "false")
-        try:
-            return writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}").start()
-        finally:
-            settings.set(_EMPTY_BATCHES, before)
+        return writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}").start()
 
     def _handle(self, batch: DataFrame, number: int) -> None:
-        with temporary_steps(self.store.spark):
-            # Even a known batch must run, so that Spark's own state advances. Going on in the store's
-            # session restores adaptive execution, which a stateful stream switches off.
-            batch = materialize(batch, self.store.spark)
-            if number > self.store.mark(f"{self.name}:batch", -1) and not batch.isEmpty():
-                with self.store.commit() as commit:
-                    self.apply(batch, commit)
-                    commit.mark(f"{self.name}:batch", number)
-
-    def _clock(self, clock: str) -> datetime:
-        """The latest time that earlier batches saw on a feed."""
-        return datetime.fromisoformat(self.store.mark(f"{self.name}:{clock}", _BEFORE_ANY_EVENT))
+        if number <= self.store.marks.get(f"{self.name}:batch", -1):
+            # Even a known batch must run, so that Spark's own state advances.
+            batch.write.format("noop").mode("append").save()
+            return
+        with temporary_steps(self.store.spark), self.store.commit() as commit:
+            self._enter(batch, commit)
+            commit.marks[f"{self.name}:batch"] = number
+
+    def _enter(self, batch: DataFrame, commit: Commit) -> None:
+        # Going on in the store's session restores adaptive execution, which a stateful stream switches off.
+        self.apply(materialize(batch, self.store.spark), commit)
+
+    def _clock(self, commit: Commit, clock: str) -> datetime:
+        """The latest time seen on a feed so far."""
+        return datetime.fromisoformat(commit.marks.get(f"{self.name}:{clock}", datetime.min.isoformat()))
 
     def _advance_clock(self, commit: Commit, clock: str, seen: datetime | None) -> datetime:
         """Move a clock on to the time ``seen`` in this batch, never back, and return it."""
-        latest = max(self._clock(clock), seen or datetime.min)
-        commit.mark(f"{self.name}:{clock}", latest.isoformat())
+        latest = max(self._clock(commit, clock), seen or datetime.min)
+        commit.marks[f"{self.name}:{clock}"] = latest.isoformat()
         return latest
+
+
+class DeskFeedJob(StreamJob):
+    """A job that is given each desk event once, however often and however late it is delivered.
+
+    A copy has the ``received_at`` of its original. So only a batch that reaches back before the
+    feed's clock can hold old copies, and only that span of the receipts need be read to find them.
+    ``dropDuplicates`` would send a flood of copies through one task, and its watermark would
+    silently lose an original that was held up on the way.
+    """
+
+    def _enter(self, batch: DataFrame, commit: Commit) -> None:
+        events = materialize(batch.distinct(), self.store.spark)
+        first, last = events.agg(F.min("received_at"), F.max("received_at")).first()
+        if first is None:
+            return
+        receipts = f"{self.name}_receipts"
+        if first <= self._clock(commit, "received"):
+            known = self.store.read(receipts).where(F.col("received_at").between(instant(first), instant(last)))
+            events = materialize(events.join(known, "event_id", "left_anti"))
+        self._advance_clock(commit, "received", last)
+        commit.append(receipts, events.select("event_id", "received_at"))
+        self.apply(events, commit)

@@ -13,7 +13,7 @@ from lendlake.operators.joins import describe_chart, sum_by_book_column
 from lendlake.operators.reports import monthly_book_counts, monthly_chart
 from lendlake.settings import DEFAULT_POLICY, Policy, require_count
 from lendlake.sources.store import Commit, TableStore
-from lendlake.streaming.base import StreamJob, first_deliveries
+from lendlake.streaming.base import DeskFeedJob, StreamJob
 
 
 def _net(opening: str, closing: str) -> Column:
@@ -25,7 +25,6 @@ class Availability(StreamJob):
 
     name = "availability"
     tables = {"availability": "book_id bigint, available bigint, last_event_ts timestamp_ntz"}
-    output_mode = "update"
 
     def __init__(self, store: TableStore, books: DataFrame) -> None:
         super().__init__(store)
@@ -48,7 +47,6 @@ class UserLimits(StreamJob):
 
     name = "user_limits"
     tables = {"user_limits": "user_id bigint, n_loans bigint, n_holds bigint, can_request boolean"}
-    output_mode = "update"
 
     def __init__(self, store: TableStore, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(store)
@@ -73,7 +71,6 @@ class MonthlyChart(StreamJob):
 
     name = "monthly_chart"
     tables = {"monthly_chart": "month date, date string, rank int, book_id bigint, title string, count bigint"}
-    output_mode = "update"
 
     def __init__(self, store: TableStore, books: DataFrame, k: int = 10) -> None:
         require_count("k", k)
@@ -92,10 +89,11 @@ class MonthlyChart(StreamJob):
         commit.replace("monthly_chart", chart.withColumn("date", month_label("month")).select(*stored.columns))
 
 
-class HourlyDemand(StreamJob):
+class HourlyDemand(DeskFeedJob):
     """Counts the desk's requests and returns per hour and library in ``hourly_demand``.
 
-    Late events are left out, and counted in ``late_events``.
+    Late events are left out, and counted in ``late_events``. Each event is late or not by its own two
+    times. A watermark on ``ts`` would let one device with a fast clock make all the others late.
     """
 
     name = "hourly_demand"
@@ -107,18 +105,18 @@ class HourlyDemand(StreamJob):
 
     @property
     def late_events(self) -> int:
-        return self.store.mark(f"{self.name}:late_events", 0)
+        return self.store.marks.get(f"{self.name}:late_events", 0)
 
     def transform(self, events: DataFrame) -> DataFrame:
         timed = events.where((is_request() | is_return()) & F.isnotnull("ts"))
-        return first_deliveries(timed).select("kind", "ts", "book_id", is_late().alias("late"))
+        return timed.select("event_id", "received_at", "kind", "ts", "book_id", is_late().alias("late"))
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         key, counts = ["hour_start", "library_id"], as_counts({"n_requests": is_request(), "n_returns": is_return()})
         on_time = batch.where("NOT late").withColumns({"hour_start": hour_of("ts"), **counts})
         added = sum_by_book_column(on_time, self.books, "library_id", ["hour_start"], list(counts))
         earliest, late = batch.agg(F.min(F.when(~F.col("late"), F.col("ts"))), F.count_if("late")).first()
-        commit.mark(f"{self.name}:late_events", self.late_events + late)
+        commit.marks[f"{self.name}:late_events"] = self.late_events + late
         if earliest is not None:
             so_far = self.store.read("hourly_demand").where(F.col("hour_start") >= hour_of(instant(earliest)))
             totals = added.unionByName(so_far).groupBy(*key).agg(*[F.sum(name).alias(name) for name in counts])

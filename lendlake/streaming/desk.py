@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from lendlake.operators.desk_shift import require_separable, run_shift
 from lendlake.settings import DEFAULT_POLICY, Policy
 from lendlake.sources.store import Commit, TableStore
-from lendlake.streaming.base import StreamJob, first_deliveries
+from lendlake.streaming.base import DeskFeedJob
 
 
-class LendingDesk(StreamJob):
+class LendingDesk(DeskFeedJob):
     """Decides requests, takes returns and hands copies on, keeping the store's ``loans`` and ``queues`` current.
 
     Each batch is one shift of ``operators.desk_shift``, and ``desk_journal`` records what it did.
@@ -30,7 +30,7 @@ class LendingDesk(StreamJob):
         self.policy = policy
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return first_deliveries(events)
+        return events.drop("wanted_hours")
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         loans, queues = self.store.read("loans"), self.store.read("queues")

@@ -5,21 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.times import instant
 from lendlake.operators.desk import apply_returns, match_returns, rejected_returns
 from lendlake.operators.events import distinct_returns, event_status, is_return
 from lendlake.schema import DESK_EVENTS
 from lendlake.sources.store import Commit
 from lendlake.sources.workspace import materialize
-from lendlake.streaming.base import StreamJob
+from lendlake.streaming.base import DeskFeedJob, StreamJob
 
 
-class EventIngest(StreamJob):
-    """Lands each desk event once: usable ones in ``desk_events``, the rest in its quarantine.
-
-    These tables are the record of what arrived, so no watermark may drop anything. Copies are
-    recognised by looking at what has landed, within the span of receipt that a batch reaches back to.
-    """
+class EventIngest(DeskFeedJob):
+    """Lands each desk event once: usable ones in ``desk_events``, the rest in its quarantine."""
 
     name = "event_ingest"
     tables = dict.fromkeys(["desk_events", "desk_events_quarantine"], f"{DESK_EVENTS.ddl}, status string")
@@ -28,16 +23,9 @@ class EventIngest(StreamJob):
         return events.withColumn("status", event_status())
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
-        fresh = batch.distinct()
-        if first <= self._clock("received"):
-            known = self.landed().where(F.col("received_at").between(instant(first), instant(last)))
-            fresh = fresh.join(known, "event_id", "left_anti")
-        self._advance_clock(commit, "received", last)
-
         usable = F.col("status").isin("ok", "late")
-        commit.append("desk_events", fresh.where(usable))
-        commit.append("desk_events_quarantine", fresh.where(~usable))
+        commit.append("desk_events", batch.where(usable))
+        commit.append("desk_events_quarantine", batch.where(~usable))
 
     def landed(self) -> DataFrame:
         """Every event so far with its status, from both tables."""

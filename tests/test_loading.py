@@ -119,10 +119,10 @@ def test_validation_fails_on_a_mistyped_column(spark, tmp_path):
 def test_reconciling_gives_a_verdict(spark, tmp_path, messy_dir, out_dir):
     settled = write_database(tmp_path / "settled", {"books": [book(1)], "loans": [loan(1, 1, 1, 0, 1)]})
     assert quality.reconcile(spark, settled, out_dir, must_pass=True).isEmpty()
-    assert TableStore(spark, out_dir).mark("reconciliation_passed") is True
+    assert TableStore(spark, out_dir).marks["reconciliation_passed"] is True
     with pytest.raises(quality.CheckFailed):
         quality.reconcile(spark, messy_dir, out_dir, must_pass=True)
-    assert TableStore(spark, out_dir).mark("reconciliation_passed") is False
+    assert TableStore(spark, out_dir).marks["reconciliation_passed"] is False
 
 
 def test_a_password_is_never_shown(tmp_path):

@@ -37,7 +37,7 @@ def test_suggestions_beat_the_most_popular_books(spark, sample_dir, out_dir):
                (SELECT count(*) FROM baseline SEMI JOIN later USING (user_id, book_id))"""
     model, baseline = measure(sample_dir, predictions.recommend_books(spark, sample_dir, out_dir), hits)
     assert model > 1.25 * baseline
-    assert TableStore(spark, out_dir).mark("recommender:metrics") == {"model_hits": model, "baseline_hits": baseline}
+    assert TableStore(spark, out_dir).marks["recommender:metrics"] == {"model_hits": model, "baseline_hits": baseline}
 
 
 def test_suggestions_are_full_unread_and_blind_to_later_loans(spark, messy_dir, tmp_path):
@@ -67,7 +67,7 @@ def test_predicted_waits_beat_the_median_and_the_saved_model_repeats_them(spark,
     assert model <= 0.6 * baseline
 
     store = TableStore(spark, out_dir)
-    assert store.mark("hold_wait:metrics")["model_error_hours"] == pytest.approx(model)
+    assert store.marks["hold_wait:metrics"]["model_error_hours"] == pytest.approx(model)
     holds = hold_wait.hold_features(*[read_table(spark, sample_dir, name) for name in ("queues", "loans", "books")])
     again = hold_wait.predict(load_model(store, "hold_wait"), holds)
     assert set(rows_of(predicted)) < set(rows_of(again, "queue_id", "predicted_hours"))
@@ -81,7 +81,7 @@ def test_full_term_loans_rank_above_the_others(spark, sample_dir, out_dir):
         SELECT avg((sign(a.probability - b.probability) + 1) / 2) FROM judged a, judged b WHERE a.kept AND NOT b.kept"""
     (exact,) = measure(sample_dir, predictions.predict_full_term_loans(spark, sample_dir, out_dir), area)
     assert exact >= 0.8
-    assert TableStore(spark, out_dir).mark("full_term:metrics")["area_under_roc"] == pytest.approx(exact, abs=0.002)
+    assert TableStore(spark, out_dir).marks["full_term:metrics"]["area_under_roc"] == pytest.approx(exact, abs=0.002)
 
 
 def test_features_use_nothing_from_their_own_instant_or_later(spark, messy_dir):
@@ -117,7 +117,7 @@ def test_the_forecast_beats_the_recent_mean(spark, data_root, out_dir):
     data_dir = str(data_root / "sf0.1")
     model, baseline = measure(data_dir, predictions.forecast_category_demand(spark, data_dir, out_dir), errors)
     assert model <= 0.7 * baseline
-    metrics = TableStore(spark, out_dir).mark("demand:metrics")
+    metrics = TableStore(spark, out_dir).marks["demand:metrics"]
     assert (metrics["model_error"], metrics["baseline_error"]) == pytest.approx((model, baseline))
 
 
@@ -140,7 +140,7 @@ def test_suggested_categories_beat_the_commonest(spark, sample_dir, out_dir):
         WHERE r.title NOT IN (SELECT title FROM books)"""
     model, baseline = measure(sample_dir, predictions.predict_catalog_category(spark, sample_dir, out_dir), accuracy)
     assert model >= baseline + 0.25
-    metrics = TableStore(spark, out_dir).mark("catalog_category:metrics")
+    metrics = TableStore(spark, out_dir).marks["catalog_category:metrics"]
     assert (metrics["model_accuracy"], metrics["baseline_accuracy"]) == pytest.approx((model, baseline))
 
 

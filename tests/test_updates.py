@@ -97,7 +97,7 @@ def test_a_refresh_takes_in_only_what_changed_since_the_last(spark, tmp_path, ou
     changes = loan(2, 1, 1, 9, 20), loan(3, 2, 1, 40)
     assert refresh("second", *changes) == [("2015-01", 1, 2, 0, 14), ("2015-02", None, 1, 1, 0)]
     assert refresh("again", *changes) == [("2015-01", 1, 2, 0, 14), ("2015-02", None, 1, 1, 0)]
-    assert TableStore(spark, out_dir).mark("current_to") == day(40).isoformat()
+    assert TableStore(spark, out_dir).marks["current_to"] == day(40).isoformat()
 
 
 def test_renumbered_tables_keep_their_links(spark, tmp_path, out_dir):
