@@ -38,15 +38,11 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root.rstrip("/") if root else new_folder(spark, "store")
+        self.root = str(root).rstrip("/") if root else new_folder(spark, "store")
         self._state = {"version": 0, "tables": {}, "marks": {}}
         if last_commit := files.last_match(spark, f"{self.root}/{_LOG}", "*.json"):
             self._state = json.loads(files.read_text(spark, last_commit))
 
-    @staticmethod
-    def exists_at(spark: SparkSession, root: str) -> bool:
-        return files.exists(spark, f"{root}/{_LOG}")
-
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
 

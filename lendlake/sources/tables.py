@@ -1,6 +1,6 @@
 """Reading the declared tables from a data folder.
 
-A data folder holds either one ``<name>.parquet`` per table or a ``TableStore``. So every job can
+A data folder holds each table either as ``<name>.parquet`` or in a ``TableStore``. So every job can
 run on an export as well as on what another job wrote.
 """
 
@@ -10,7 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.schema import STORED, TABLES
+from lendlake.schema import STORED, TABLES, Table
 from lendlake.sources.store import TableStore
 
 
@@ -20,12 +20,15 @@ def read_named(spark: SparkSession, data_dir: str, names: Iterable[str], strict:
     With ``strict`` the files' own schema is looked up first, and a missing or mistyped column
     raises ``SchemaMismatch`` at once. Otherwise no file is opened until the rows are needed.
     """
-    if TableStore.exists_at(spark, data_dir):
-        store = TableStore(spark, data_dir)
-        return {name: TABLES[name].conform(store.read(name)) for name in names}
-    if strict:
-        return {name: TABLES[name].conform(spark.read.parquet(f"{data_dir}/{name}.parquet")) for name in names}
-    return {name: spark.read.schema(TABLES[name].struct).parquet(f"{data_dir}/{name}.parquet") for name in names}
+    store = TableStore(spark, data_dir)
+
+    def read(table: Table) -> DataFrame:
+        if table.name in store:
+            return table.conform(store.read(table.name))
+        path = f"{data_dir}/{table.name}.parquet"
+        return table.conform(spark.read.parquet(path)) if strict else spark.read.schema(table.struct).parquet(path)
+
+    return {name: read(TABLES[name]) for name in names}
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

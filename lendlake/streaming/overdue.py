@@ -48,8 +48,10 @@ class OverdueAlerts(StreamJob):
         # The latest start of a loan that a return can clear.
         reach = F.least("ts", F.col("received_at") + days(GRACE_DAYS))
         in_time = (F.col("ts") <= F.col("loan_due")) & (F.col("received_at") <= F.col("alert_at"))
-        cleared = returns.join(loans, "loan_id").where((F.col("loan_start") <= reach) & in_time)
-        uncleared = materialize(loans.join(cleared.select("loan_id").distinct(), "loan_id", "left_anti"))
+        clearing = returns.join(loans, "loan_id").where((F.col("loan_start") <= reach) & in_time)
+        # With nothing after it that relies on its layout, the join can split an often-reported loan.
+        cleared = materialize(clearing.select("loan_id"))
+        uncleared = loans.join(cleared.distinct(), "loan_id", "left_anti")
 
         commit.append("overdue_alerts", uncleared.where(F.col("alert_at") < feed_reached))
         commit.replace("watched_loans", uncleared.where(F.col("alert_at") >= feed_reached))

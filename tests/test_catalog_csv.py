@@ -9,7 +9,8 @@ from lendlake.sources.workspace import new_folder
 from tests.support import frame, rows_of
 
 # Deliberately garbled cells, made up for the test from everything that CSV gives a meaning to.
-CELLS = st.none() | st.sampled_from(MISSING_MARKERS) | st.text(alphabet="\",\\\n\r\t #'aé📚﻿ ", max_size=6)
+ALPHABET = "\",\\\n\r\t\0 #'aé📚\ufeff\u2028"
+CELLS = st.none() | st.sampled_from(MISSING_MARKERS) | st.text(ALPHABET, max_size=6)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
