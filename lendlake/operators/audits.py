@@ -12,7 +12,7 @@ from lendlake.functions.times import instant
 from lendlake.operators.circulation import holds_waiting, loans_out
 from lendlake.operators.events import is_return
 from lendlake.operators.intervals import all_spans, level_changes
-from lendlake.operators.joins import union_all
+from lendlake.operators.joins import join_summary, union_all
 from lendlake.operators.ordering import running, running_levels
 from lendlake.settings import DEFAULT_POLICY, Policy
 
@@ -34,6 +34,20 @@ def audit_user_limits(loans: DataFrame, queues: DataFrame, policy: Policy = DEFA
     return levels.where(over).select("user_id", "ts", "n_loans", "n_holds")
 
 
+def audit_double_entries(loans: DataFrame) -> DataFrame:
+    """Loans with the user, book and start of one with a lower id, each with the id of the first such loan.
+
+    They take a copy and a place under the user's cap that were never really used.
+    """
+    entries = loans.select("loan_id", F.struct("user_id", "book_id", "loan_start").alias("entry"))
+    repeated = entries.groupBy("entry").agg(F.min("loan_id").alias("first_loan_id"), F.count("*").alias("entries"))
+    return (
+        join_summary(entries, repeated.where(F.col("entries") > 1), "entry")
+        .where(F.col("loan_id") > F.col("first_loan_id"))
+        .select("loan_id", "first_loan_id", "entry.*")
+    )
+
+
 def _loans_per_hold(loans: DataFrame) -> DataFrame:
     return loans.where(F.isnotnull("queue_id")).groupBy("queue_id").agg(F.count("*").alias("n_loans"))
 

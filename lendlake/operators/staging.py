@@ -16,7 +16,7 @@ from lendlake.functions.text import null_if_marker
 from lendlake.functions.times import add_micros, hours_to_micros, hours_to_timestamp, instant
 from lendlake.operators.history import snapshot_as_of, with_due_date
 from lendlake.operators.ordering import assign_dense_ids, attach_by_position, dedup_keep_first, running
-from lendlake.operators.synthetic import BOOK_SEED, with_drawn_library
+from lendlake.operators.synthetic import BOOK_SEED, with_drawn_id
 from lendlake.schema import LOANS, QUEUES, RAW_CATALOG, USERS
 from lendlake.settings import DEFAULT_PERIOD, DEFAULT_POLICY, Period, Policy
 from lendlake.sources.workspace import materialize
@@ -62,7 +62,8 @@ def stage_books(
     """
     stock = shift_ids(raw_stock.withColumnsRenamed({"src_pos": "book_id", "available_quantity": "total_quantity"}))
     stocked = attach_by_position(catalog, "src_pos", stock, "book_id")
-    return with_drawn_library(encode_dimension(stocked, categories, "category_name"), libraries, "src_pos", seed)
+    encoded = encode_dimension(stocked, categories, "category_name")
+    return with_drawn_id(encoded, "src_pos", libraries, "library_id", seed)
 
 
 def stage_users(raw_users: DataFrame) -> DataFrame:

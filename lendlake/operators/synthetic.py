@@ -1,13 +1,16 @@
-"""Seeded stand-ins for what a catalog does not bring: owners, stock and users."""
+"""Seeded stand-ins for what a catalog does not bring: owners, stock, users and their requests."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.draws import draw_choice, draw_index, draw_integer
-from lendlake.operators.ordering import assign_dense_ids
-from lendlake.settings import require_count
+from lendlake.functions.draws import draw_choice, draw_fraction, draw_index, draw_integer
+from lendlake.functions.times import add_micros, hours_to_micros, instant
+from lendlake.operators.ordering import assign_dense_ids, running
+from lendlake.settings import Period, require_count
 
 BOOK_SEED = 15
 USER_SEED = 42
@@ -25,10 +28,10 @@ _FAMILY_ENDINGS = ("brook", "by", "combe", "dale", "field", "ford", "gate", "hol
 _DOMAINS = ("example.com", "example.net", "example.org")
 
 
-def with_drawn_library(books: DataFrame, libraries: DataFrame, key: str, seed: int = BOOK_SEED) -> DataFrame:
-    """Add a ``library_id`` drawn evenly from ``libraries``, null if there are none."""
-    choices = assign_dense_ids(libraries.select("library_id"), ["library_id"], "_choice", after=-1)
-    drawn = books.withColumn("_choice", draw_index(key, max(libraries.count(), 1), seed, "library"))
+def with_drawn_id(rows: DataFrame, key: str, table: DataFrame, id_column: str, seed: int) -> DataFrame:
+    """Add an ``id_column`` drawn evenly from the ids in ``table``, null if it has none."""
+    choices = assign_dense_ids(table.select(id_column), [id_column], "_choice", after=-1)
+    drawn = rows.withColumn("_choice", draw_index(key, max(table.count(), 1), seed, id_column))
     return drawn.join(choices, "_choice", "left").drop("_choice")
 
 
@@ -41,7 +44,7 @@ def drawn_quantity(key: str, seed: int = BOOK_SEED, fewest: int = 3, most: int =
 
 def assign_library_and_stock(books: DataFrame, libraries: DataFrame, seed: int = BOOK_SEED) -> DataFrame:
     """Give each book a drawn ``library_id`` and ``total_quantity``, in place of any it has."""
-    owned = with_drawn_library(books.drop("library_id", "total_quantity"), libraries, "book_id", seed)
+    owned = with_drawn_id(books.drop("library_id", "total_quantity"), "book_id", libraries, "library_id", seed)
     return owned.withColumn("total_quantity", drawn_quantity("book_id", seed))
 
 
@@ -49,7 +52,7 @@ def synthesize_users(spark: SparkSession, count: int, seed: int = USER_SEED) ->
     """``count`` invented users. Each email holds the user's id, so none can repeat."""
     require_count("count", count, minimum=0)
 
-    def drawn_name(spell) -> list[Column]:
+    def drawn_name(spell: Callable[[str], str]) -> list[Column]:
         parts = {"given name": _GIVEN_NAMES, "family stem": _FAMILY_STEMS, "family ending": _FAMILY_ENDINGS}
         given, stem, ending = (draw_choice("id", list(map(spell, words)), seed, part) for part, words in parts.items())
         return [given, F.concat(stem, ending)]
@@ -60,3 +63,37 @@ def synthesize_users(spark: SparkSession, count: int, seed: int = USER_SEED) ->
         F.concat_ws("@", mailbox, draw_choice("id", _DOMAINS, seed, "domain")).alias("email"),
         F.concat_ws(" ", *drawn_name(str)).alias("user_name"),
     )
+
+
+def synthesize_requests(
+    users: DataFrame,
+    books: DataFrame,
+    period: Period,
+    per_user: int,
+    seed: int = USER_SEED,
+    wanted_days: tuple[int, int] = (1, 20),
+) -> DataFrame:
+    """Invented desk events: ``per_user`` requests for each user on average, spread over the period's horizon.
+
+    Arrivals form a Poisson process. Each has an evenly drawn user, book and wanted length.
+    """
+    require_count("per_user", per_user)
+    shortest, longest = wanted_days
+    if not 0 <= shortest <= longest:
+        raise ValueError(f"wanted_days must be a range of days from 0 up, not {wanted_days!r}")
+    count = users.count() * per_user
+    mean_gap_hours = period.horizon_days * 24 / max(count, 1)
+    gap = hours_to_micros(-F.log1p(-draw_fraction("event_id", seed, "gap")) * mean_gap_hours)
+    arrivals = running(users.sparkSession.range(1, count + 1).toDF("event_id"), ["event_id"], sums={"offset": gap})
+    asked = with_drawn_id(arrivals, "event_id", users, "user_id", seed)
+    arrived_at = add_micros(instant(period.origin), "offset")
+    return with_drawn_id(asked, "event_id", books, "book_id", seed).select(
+        "event_id",
+        F.lit("request").alias("kind"),
+        arrived_at.alias("ts"),
+        arrived_at.alias("received_at"),
+        "user_id",
+        "book_id",
+        F.lit(None).cast("long").alias("loan_id"),
+        ((shortest + draw_fraction("event_id", seed, "length") * (longest - shortest)) * 24).alias("wanted_hours"),
+    )

@@ -105,6 +105,11 @@ def audit_user_limits(spark: SparkSession, data_dir: str, policy: Policy = DEFAU
     return audits.audit_user_limits(*read_tables(spark, data_dir, "loans", "queues"), policy)
 
 
+def audit_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the loans that were entered a second time under a new id."""
+    return audits.audit_double_entries(read_table(spark, data_dir, "loans"))
+
+
 def audit_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the holds and loans that disagree about a hand-over."""
     return audits.audit_handovers(*read_tables(spark, data_dir, "loans", "queues"))

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a best-seller's join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The larger jobs have more stages than the default of 100, and would compile them again in each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

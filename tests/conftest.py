@@ -18,7 +18,6 @@ def spark():
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny stages, in which compiling costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, so that every test shows that results do not depend on it.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -1,13 +1,19 @@
 import math
 import re
 from collections import Counter
+from datetime import timedelta
+from itertools import pairwise
+from statistics import mean, stdev
+
+import pytest
 
 from lendlake import TableStore
 from lendlake.operators import synthetic
 from lendlake.plans import synthetic as jobs
 from lendlake.plans.transfers import sample_borrowers
+from lendlake.schema import DESK_EVENTS
 from tests.messy import messy_database
-from tests.support import in_order, rows_of
+from tests.support import configured, in_order, rows_of
 
 MESSY = messy_database(seed=1)
 
@@ -42,6 +48,23 @@ def test_invented_users_are_unique_and_repeatable(spark, messy_dir, empty_dir):
     assert jobs.synthesize_users(spark, empty_dir).isEmpty()
 
 
+def test_invented_requests_arrive_at_random_and_name_stored_users_and_books(spark, messy_dir, empty_dir):
+    requests = jobs.synthesize_requests(spark, messy_dir, per_user=200)
+    assert requests.dtypes == DESK_EVENTS.empty(spark).dtypes
+    rows = sorted(requests.collect())
+    assert [row.event_id for row in rows] == list(range(1, 200 * len(MESSY["users"]) + 1))
+    assert {row.user_id for row in rows} == {row[0] for row in MESSY["users"]}
+    assert {row.book_id for row in rows} == {row[0] for row in MESSY["books"]}
+    assert all(24 <= row.wanted_hours < 480 for row in rows)
+
+    # Exponential gaps have a standard deviation equal to their mean.
+    gaps = [(later.ts - earlier.ts) / timedelta(days=365) * len(rows) for earlier, later in pairwise(rows)]
+    assert min(gaps) >= 0 and (mean(gaps), stdev(gaps)) == pytest.approx((1, 1), abs=0.05)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sorted(jobs.synthesize_requests(spark, messy_dir, per_user=200).collect()) == rows
+    assert jobs.synthesize_requests(spark, empty_dir).isEmpty()
+
+
 def test_a_sample_holds_its_users_whole_history_and_what_that_names(spark, messy_dir, out_dir):
     counted = rows_of(sample_borrowers(spark, messy_dir, out_dir, rate=0.3))
     chosen = [row[0] for row in counted]
