@@ -51,6 +51,9 @@ def run_shift(
     No new loan overdraws a book or takes a user over the cap, even where the stored tables already do.
     """
     require_separable(policy)
+    last_loan_id, last_queue_id = highest_id(loans, "loan_id"), highest_id(queues, "queue_id")
+    # From here on only the open rows matter, so the long history is not scanned again.
+    loans, queues = materialize(loans_out(loans)), materialize(holds_waiting(queues))
     standing = open_counts(loans, queues)
     valid = _known_requests(events, users, books).unionByName(_closings(events, loans), allowMissingColumns=True)
     valid = materialize(join_summary(valid, standing, "user_id", "left"))
@@ -59,10 +62,9 @@ def run_shift(
     holds = _servable_holds(queues, standing, policy).withColumn("ts", events.agg(F.min("received_at")).scalar())
     claims = materialize(holds.unionByName(_with_admission(valid, policy), allowMissingColumns=True))
     stock = book_availability(narrowed(books, claims, "book_id"), loans)
-    line = _serve_line(claims.where("admitted"), closings, stock, highest_id(queues, "queue_id"))
+    line = _serve_line(claims.where("admitted"), closings, stock, last_queue_id)
 
     served = line.where(F.isnotnull("granted_at")).withColumnRenamed("granted_at", "loan_start")
-    last_loan_id = highest_id(loans, "loan_id")
     lent = materialize(assign_dense_ids(served, ["loan_start", "queue_id", "event_id"], "loan_id", after=last_loan_id))
 
     is_hold, is_new = F.isnotnull("queue_id"), F.isnotnull("event_id")

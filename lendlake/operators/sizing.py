@@ -4,20 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Adaptive execution merges a shuffle of this size into one task anyway.
-ONE_TASK_BYTES = 2**20
 
-
-def _within(rows: DataFrame, limit: float) -> bool:
+def is_small(rows: DataFrame, max_bytes: float) -> bool:
+    """Whether the rows are within ``max_bytes`` and could be broadcast. Never, if broadcasts are off."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= min(limit, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+    return size <= min(max_bytes, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _within(rows, float("inf"))
-
-
-def suits_one_task(rows: DataFrame) -> bool:
-    """Whether the rows are too few to be worth spreading. Never, if broadcasts are switched off."""
-    return _within(rows, ONE_TASK_BYTES)
+    return is_small(rows, float("inf"))
