@@ -54,6 +54,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: str, def
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, and one for ad hoc SQL."""
     parser = argparse.ArgumentParser(prog="lendlake", description="Run a job over a lending library's tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in {**all_jobs(), "sql": sql}.items():

@@ -17,6 +17,7 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def or_zero(value: ColumnOrName) -> Column:
+    """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 
@@ -31,6 +32,7 @@ def exact_mean(whole_numbers: ColumnOrName) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """True if one of the conditions is, and false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 

@@ -25,6 +25,7 @@ def days(count: int) -> Column:
 
 
 def microsecond() -> Column:
+    """The smallest step between two timestamps, as an interval."""
     return F.expr("INTERVAL '0.000001' SECOND")
 
 
@@ -38,6 +39,7 @@ def elapsed_micros(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def elapsed_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Hours from ``start`` to ``end``, with their fraction."""
     return elapsed_micros(start, end) / MICROS_PER_HOUR
 
 
@@ -67,6 +69,7 @@ def hours_to_micros(hours: ColumnOrName) -> Column:
 
 
 def add_micros(moment: ColumnOrName, micros: ColumnOrName) -> Column:
+    """The time a whole number of microseconds later."""
     return as_column(moment) + microsecond() * as_column(micros)
 
 

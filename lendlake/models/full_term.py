@@ -23,6 +23,7 @@ _FEATURES = ["user_log_odds", "user_term_used", "book_log_odds", "book_term_used
 
 
 def is_full_term(policy: Policy) -> Column:
+    """Whether a loan came back no sooner than a whole term after its start. Null while it is open."""
     return F.col("loan_end") >= F.col("loan_start") + days(policy.term_days)
 
 

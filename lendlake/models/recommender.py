@@ -9,6 +9,8 @@ from lendlake.operators.joins import join_summary
 from lendlake.operators.networks import co_borrowed_books
 from lendlake.operators.ordering import assign_dense_ids, top_per_group
 from lendlake.operators.readership import Readership
+from lendlake.operators.sizing import will_be_broadcast
+from lendlake.session import shuffle_partitions
 from lendlake.sources.workspace import materialize
 
 # The size of the nearest-neighbour model: each book votes for this many others.
@@ -56,11 +58,13 @@ class Recommender:
         """
         candidates = self._borrowers.join(self._books, "book_id", "left_semi")
         candidates = materialize(candidates.withColumn("behind", -F.col("borrowers")))
-        chart = assign_dense_ids(candidates, ["behind", "book_id"], "place")
+        chart = materialize(assign_dense_ids(candidates, ["behind", "book_id"], "place"))
+        # Spark sizes the places as if they had not been exploded, and must not pick them to broadcast.
+        chart = chart.hint("broadcast" if will_be_broadcast(chart) else "merge")
         shelves = self._reads.groupBy("user_id").agg((F.count("*") + self.k).alias("last"))
         places = (
             shelves.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_ROW))))
-            .repartition("user_id", "first")
+            .repartition(shuffle_partitions(chart.sparkSession), "user_id", "first")
             .withColumn("place", F.explode(F.sequence("first", F.least("last", F.col("first") + _PLACES_PER_ROW - 1))))
         )
         share_of_users = F.col("borrowers") / max(shelves.count(), 1)

@@ -27,10 +27,12 @@ def can_request(policy: Policy) -> Column:
 
 
 def loans_out(loans: DataFrame) -> DataFrame:
+    """The loans without an end."""
     return loans.where(F.isnull("loan_end"))
 
 
 def holds_waiting(queues: DataFrame) -> DataFrame:
+    """The holds without an end."""
     return queues.where(F.isnull("queue_end"))
 
 

@@ -165,4 +165,5 @@ def screen(table: Table, batch: DataFrame, stored: Mapping[str, DataFrame]) -> D
 
 
 def passes_screening() -> Column:
+    """Whether a row of ``screen`` breaks no rule."""
     return F.size("broken_rules") == 0

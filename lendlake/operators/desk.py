@@ -101,6 +101,7 @@ def match_returns(returns: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def rejected_returns(matched: DataFrame) -> DataFrame:
+    """The rows of ``match_returns`` that belong in quarantine, with their ``problem``."""
     return matched.where(F.isnotnull("problem")).select("event_id", "loan_id", "ts", "problem")
 
 

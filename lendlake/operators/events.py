@@ -27,6 +27,7 @@ def is_return() -> Column:
 
 
 def is_late() -> Column:
+    """Whether an event reached the desk more than ``GRACE_DAYS`` after it happened."""
     return F.col("received_at") > F.col("ts") + days(GRACE_DAYS)
 
 

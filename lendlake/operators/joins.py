@@ -18,6 +18,7 @@ from lendlake.sources.workspace import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -19,12 +19,16 @@ from lendlake.sources.workspace import materialize
 
 
 class CatalogMerge(NamedTuple):
+    """The rows to append to the categories, to upsert into the books and to quarantine."""
+
     new_categories: DataFrame
     changed_books: DataFrame
     rejected: DataFrame
 
 
 class UserMerge(NamedTuple):
+    """The rows to upsert into the users and to quarantine."""
+
     changed_users: DataFrame
     rejected: DataFrame
 

@@ -42,6 +42,8 @@ class Readership:
     """
 
     def __init__(self, loans: DataFrame, ordinary_reader_books: int = ORDINARY_READER_BOOKS) -> None:
+        # Pairing makes far more rows than it reads, so its tasks must not be sized by their input.
+        self._tasks = shuffle_partitions(loans.sparkSession)
         reads = loans.select("user_id", "book_id").distinct()
         reads = materialize(join_summary(reads, reads.groupBy("user_id").agg(F.count("*").alias("shelf")), "user_id"))
         is_heavy = F.col("shelf") > ordinary_reader_books
@@ -79,25 +81,35 @@ class Readership:
         ``other_book_id`` in ``also``. Each comes once, with the lower id first.
         """
         ends = ["book_id", "other_book_id"]
-        shelves = self._ordinary_reads.groupBy("user_id").agg(F.collect_list("book_id").alias("books"))
-        ordinary = shelves.select(F.explode("books").alias("book_id"), "books").select(
-            "book_id", F.explode("books").alias("other_book_id"), F.lit(1).alias("shared")
-        )
-        asked = also.select(F.least(*ends), F.greatest(*ends), F.lit(0)).toDF(*ordinary.columns)
+        asked = also.select(F.least(*ends), F.greatest(*ends), F.lit(0), F.lit(True))
         pairs = (
-            ordinary.unionByName(asked)
+            self._ordinary_pairs()
+            .union(asked)
             .where(F.col("book_id") < F.col("other_book_id"))
             .groupBy(*ends)
-            .agg(F.sum("shared").alias("shared"))
+            .agg(F.sum("shared").alias("shared"), F.max("both_grouped").alias("both_grouped"))
+            # Most pairs have one reader in common and no chance of a second, and go no further.
+            .where((F.col("shared") >= 2) | F.col("both_grouped"))
             .join(self.books, "book_id")
             .join(as_other(self.books), "other_book_id")
-            .where((F.col("shared") >= 2) | (F.isnotnull("heaviest") & F.isnotnull("other_heaviest")))
             .join(self._lighter_overlap, ["group_id", "other_group_id"], "left")
             .withColumn("shared", F.col("shared") + or_zero("lighter"))
         )
         either = F.col("borrowers") + F.col("other_borrowers") - F.col("shared")
         return self._add_heaviest(pairs).where(F.col("shared") >= 2).select(*ends, "shared", either.alias("either"))
 
+    def _ordinary_pairs(self) -> DataFrame:
+        """One row per ordinary reader and two of their books, and whether both books have heavy readers too."""
+        flagged = self._ordinary_reads.join(self.books.withColumn("grouped", F.isnotnull("heaviest")), "book_id")
+        return (
+            flagged.repartition(self._tasks, "user_id")
+            .groupBy("user_id")
+            .agg(F.collect_list(F.struct("book_id", "grouped")).alias("books"))
+            .select(F.inline("books"), "books")
+            .select("book_id", "grouped", F.inline("books").alias("other_book_id", "other_grouped"))
+            .selectExpr("book_id", "other_book_id", "1 AS shared", "grouped AND other_grouped AS both_grouped")
+        )
+
     def _match_groups(self) -> DataFrame:
         """Per pair of groups, the number of common heavy readers who are the heaviest of neither."""
         members = (
@@ -114,9 +126,7 @@ class Readership:
             F.explode(F.sequence(F.lit(0), F.col("bands") - 1)).alias("any_band"),
         )
         tile = ["user_id", "tile_row", "tile_column"]
-        # The join makes far more rows than it reads, so its tasks must not be sized by their input.
-        partitions = shuffle_partitions(members.sparkSession)
-        left = spread.toDF("user_id", "group_id", "tile_row", "tile_column").repartition(partitions, *tile)
+        left = spread.toDF("user_id", "group_id", "tile_row", "tile_column").repartition(self._tasks, *tile)
         right = spread.toDF("user_id", "other_group_id", "tile_column", "tile_row")
         return left.join(right, tile).groupBy("group_id", "other_group_id").agg(F.count("*").alias("lighter"))
 

@@ -18,6 +18,7 @@ from lendlake.sources.workspace import materialize
 
 
 def count_rows(table: DataFrame) -> DataFrame:
+    """The size of a table, as one row with a ``count``."""
     return table.agg(F.count("*").alias("count"))
 
 

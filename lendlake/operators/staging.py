@@ -67,6 +67,7 @@ def stage_books(
 
 
 def stage_users(raw_users: DataFrame) -> DataFrame:
+    """The raw users under their stored ids, with texts unchanged."""
     return USERS.conform(shift_ids(raw_users.withColumnRenamed("src_pos", "user_id")))
 
 

@@ -37,6 +37,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table under its declared schema."""
     return read_named(spark, data_dir, [name])[name]
 
 

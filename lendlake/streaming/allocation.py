@@ -22,8 +22,9 @@ from lendlake.streaming.base import DeskFeedJob
 class LiveAllocation(DeskFeedJob):
     """Appends to ``allocation_actions`` when a request is ``loaned``, ``queued`` or later ``granted``.
 
-    Events take effect in the order in which they happened. So each is held back until no earlier
-    one can still arrive on time. Late events are left out, and counted in ``late_events``.
+    The feed is in the order of receipt, but events take effect in the order in which they happened.
+    So each is held back until no earlier one can still arrive on time. Late events are left out,
+    and counted in ``late_events``.
     """
 
     name = "live_allocation"

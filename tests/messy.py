@@ -15,7 +15,7 @@ from tests.support import TERM, TICK, day
 NAN, INFINITY = float("nan"), float("inf")
 # Days around the origin, a change of daylight saving time, mid-year and the export.
 _DAYS = [*range(-2, 5), 51, 52, *range(178, 186), 289, 290, *range(310, 332)]
-_TEXTS = ["Dune", "dune", " Dune", "Du  ne", "Du\tne", "Café", "Café", 'a "b", c', "x\ny", "x\r\ny", "a\\", "Na"]
+_TEXTS = ["Dune", "dune", " Dune", "Du  ne", "Du\tne", "Café", "Cafe\u0301", 'a "b", c', "x\ny", "x\r\ny", "a\\", "Na"]
 _LONG_TEXTS = ["📚" * 256, "é" * 257]
 _MISSING = [None, "", "NA", "null", "#N/A N/A"]
 

@@ -37,7 +37,7 @@ def test_text_rules(spark):
     cells = [null_if_marker(F.lit(cell)) for cell in ("NA", "", "Na", " NA")]
     assert evaluate(spark, *cells) == (None, None, "Na", " NA")
     assert evaluate(spark, too_long(F.lit("📚" * 256)), too_long(F.lit("a" * 257))) == (False, True)
-    assert evaluate(spark, canonical_spelling(F.lit(" CAFÉ \t\n Noir "))) == ("café noir",)
+    assert evaluate(spark, canonical_spelling(F.lit(" CAFE\u0301 \t\n Noir "))) == ("café noir",)
 
 
 def test_the_default_period_keeps_whole_days():

@@ -7,10 +7,10 @@ from pyspark.errors import StreamingQueryException
 from lendlake import TableStore
 from lendlake.jobs import all_jobs
 from lendlake.plans.sql import definitions
-from lendlake.schema import BOOKS, DESK_EVENTS, LOANS
+from lendlake.schema import ACTIVITY_EVENTS, BOOKS, DESK_EVENTS, LOANS
 from lendlake.sources.feeds import read_feed
 from lendlake.streaming.allocation import LiveAllocation
-from lendlake.streaming.counters import HourlyDemand
+from lendlake.streaming.counters import HourlyDemand, UserLimits
 from lendlake.streaming.ingest import EventIngest, ReturnUpserts
 from lendlake.streaming.overdue import OverdueAlerts
 from tests.support import arrow_table, assert_matches_sql, book, day, frame, give_back, loan, request, rows_of
@@ -45,6 +45,21 @@ def test_stops_just_after_and_just_before_a_commit_change_nothing(spark, messy_d
     assert_matches_sql(job(spark, messy_dir, out_dir, batches=2), definitions()[name], messy_dir)
 
 
+def test_a_running_job_takes_up_files_as_they_appear(spark, tmp_path):
+    job = UserLimits(TableStore(spark))
+    query = job.start(read_feed(spark, str(tmp_path), ACTIVITY_EVENTS), every="200 milliseconds")
+    try:
+        for kinds, expected in ((["loan", "hold"], (7, 1, 1, False)), (["return"], (7, 0, 1, True))):
+            events = frame(spark, ACTIVITY_EVENTS, [(1, kind, day(0), 7, 1) for kind in kinds])
+            events.write.mode("append").parquet(str(tmp_path))
+            # The first wait may end on a listing that began before the files were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(job.store.read("user_limits")) == [expected]
+    finally:
+        query.stop()
+
+
 def test_an_event_lands_once_however_late_it_or_its_copy_comes(spark, deliver):
     job = EventIngest(TableStore(spark))
     deliver(job, [request(1, 1, 1, 0), request(1, 1, 1, 0), request(2, None, 1, 50)])
