@@ -16,11 +16,10 @@ from lendlake.operators.ordering import first_n
 from lendlake.operators.synthetic import BOOK_SEED
 from lendlake.schema import BOOKS, CATEGORIES, LOANS, QUEUES, RAW_CATALOG, STORED, USERS, Table
 from lendlake.settings import DEFAULT_PERIOD, DEFAULT_POLICY, Period, Policy, require_count
-from lendlake.sources import files
 from lendlake.sources.catalog_csv import read_catalog, write_catalog
 from lendlake.sources.loading import quarantine_of, reset_tables, screen_against
 from lendlake.sources.store import TableStore
-from lendlake.sources.tables import read_named, read_table, read_tables
+from lendlake.sources.tables import has_csv_catalog, read_named, read_table, read_tables
 from lendlake.sources.workspace import materialize, new_folder
 
 _OPEN_WHILE_NULL = {"queues": "queue_end", "loans": "loan_end"}
@@ -90,11 +89,12 @@ def read_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     The catalog is ``raw_catalog.csv`` in the data folder, a file or a folder of files. One that came
     as a table is first written as CSV to the workspace, so that every catalog meets the same reader.
     """
-    path = f"{data_dir}/raw_catalog.csv"
-    if not files.exists(spark, path):
-        path = new_folder(spark, "catalog")
-        write_catalog(read_table(spark, data_dir, "raw_catalog"), path)
-    return read_catalog(spark, path)
+    catalog = read_table(spark, data_dir, "raw_catalog")
+    if has_csv_catalog(spark, data_dir):
+        return catalog
+    folder = new_folder(spark, "catalog")
+    write_catalog(catalog, folder)
+    return read_catalog(spark, folder)
 
 
 def catalog_first_n(spark: SparkSession, data_dir: str, n: int = 300) -> DataFrame:

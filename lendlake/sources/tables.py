@@ -10,9 +10,18 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.schema import STORED, TABLES, Table
+from lendlake.schema import RAW_CATALOG, STORED, TABLES, Table
+from lendlake.sources import files
+from lendlake.sources.catalog_csv import read_catalog
 from lendlake.sources.store import TableStore
 
+_CSV_CATALOG = "raw_catalog.csv"
+
+
+def has_csv_catalog(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the raw catalog was delivered as ``raw_catalog.csv``, a file or a folder of files."""
+    return files.exists(spark, f"{data_dir}/{_CSV_CATALOG}")
+
 
 def read_named(spark: SparkSession, data_dir: str, names: Iterable[str], strict: bool = False) -> dict[str, DataFrame]:
     """Tables by name, under their declared schemas.
@@ -25,6 +34,8 @@ def read_named(spark: SparkSession, data_dir: str, names: Iterable[str], strict:
     def read(table: Table) -> DataFrame:
         if table.name in store:
             return table.conform(store.read(table.name))
+        if table is RAW_CATALOG and has_csv_catalog(spark, data_dir):
+            return read_catalog(spark, f"{data_dir}/{_CSV_CATALOG}")
         path = f"{data_dir}/{table.name}.parquet"
         return table.conform(spark.read.parquet(path)) if strict else spark.read.schema(table.struct).parquet(path)
 

@@ -3,6 +3,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from lendlake.functions.text import MISSING_MARKERS
+from lendlake.plans import build
 from lendlake.schema import RAW_CATALOG, SchemaMismatch
 from lendlake.sources.catalog_csv import read_catalog, write_catalog
 from lendlake.sources.workspace import new_folder
@@ -35,6 +36,12 @@ def test_a_suppliers_files_are_numbered_in_file_order(spark, tmp_path):
     ]
 
 
+def test_jobs_take_the_catalog_as_csv(spark, tmp_path):
+    (tmp_path / "raw_catalog.csv").write_text("title,author,category_name\nFirst,,Maps\nFirst,Ames,Poems\n")
+    assert rows_of(build.catalog_first_n(spark, str(tmp_path))) == [(1, 1, "Ames", "First", "Poems")]
+    assert build.read_catalog_csv(spark, str(tmp_path)).count() == 2
+
+
 def test_a_catalog_without_a_needed_column_is_refused(spark, tmp_path):
     (tmp_path / "catalog.csv").write_text("title,author\nFirst,Ames\n")
     with pytest.raises(SchemaMismatch, match="category_name"):

@@ -9,7 +9,7 @@ from lendlake.functions.text import MISSING_MARKERS
 from lendlake.plans import build, quality, reports, transfers
 from lendlake.plans.sql import definitions
 from lendlake.schema import LOANS, USERS, SchemaMismatch
-from lendlake.sources.jdbc import Database
+from lendlake.sources.jdbc import Database, embedded_database
 from lendlake.sources.loading import BatchRefused, checked_batch, insert_loans
 from tests.messy import messy_database
 from tests.support import TERM, assert_matches_sql, book, day, frame, loan, rows_of, user, write_database
@@ -98,6 +98,7 @@ def test_exporting_a_month_again_leaves_the_other_months(spark, tmp_path, out_di
 
     nothing_left = write_database(tmp_path / "third", {})
     assert rows_of(transfers.export_loan_facts(spark, nothing_left, out_dir, months=["2015-01"]), "loan_id") == [(2,)]
+    assert transfers.export_loan_facts(spark, nothing_left, out_dir).isEmpty()
 
 
 def test_named_reports_replace_their_earlier_results(spark, messy_dir, empty_dir, out_dir):
@@ -125,6 +126,16 @@ def test_reconciling_gives_a_verdict(spark, tmp_path, messy_dir, out_dir):
     assert TableStore(spark, out_dir).marks["reconciliation_passed"] is False
 
 
+def test_rows_that_a_retried_task_added_twice_do_not_stay_in_the_database(spark):
+    users = frame(spark, USERS, [user(1), user(2**40)])
+    with embedded_database(spark) as database:
+        database.recreate(spark, USERS)
+        # What a task leaves behind when its executor is lost right after the commit.
+        database.append(USERS, users.where("user_id = 1"))
+        database.fill(USERS, users)
+        assert rows_of(database.read(spark, USERS)) == [user(1), user(2**40)]
+
+
 def test_a_password_is_never_shown(tmp_path):
     # These credentials are made up for the test.
     settings, url = tmp_path / "database.ini", "jdbc:postgresql://localhost:5432/lending"
