@@ -44,7 +44,7 @@ class OverdueAlerts(StreamJob):
             stored = self.store.read(table)
             return stored.unionByName(batch.select(*stored.columns).dropna())
 
-        loans, returns = with_news("watched_loans"), with_news("early_returns")
+        loans, returns = with_news("watched_loans"), with_news("early_returns").distinct()
         # The latest start of a loan that a return can clear.
         reach = F.least("ts", F.col("received_at") + days(GRACE_DAYS))
         in_time = (F.col("ts") <= F.col("loan_due")) & (F.col("received_at") <= F.col("alert_at"))
