@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.columns import or_zero
 from lendlake.operators.joins import join_summary, union_all
 from lendlake.session import shuffle_partitions
-from lendlake.sources.workspace import materialize
+from lendlake.sources.workspace import materialize, release, supersede
 
 # A node with more outgoing links than this has them spread over several tasks.
 LINKS_PER_SHARD = 50_000
@@ -32,10 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where(F.col("high") != F.col("low")))
     while not _is_star_forest(edges):
         lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-        edges = join_summary(edges, lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+        large = join_summary(edges, lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
         moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        edges = join_summary(edges, _lowest_neighbours(edges), "high").select(moved, "lowest").toDF("high", "low")
-        edges = materialize(edges.distinct())
+        small = join_summary(large, _lowest_neighbours(large), "high").select(moved, "lowest").toDF("high", "low")
+        edges = supersede(edges, small.distinct())
     return edges.toDF("node", "component")
 
 
@@ -83,7 +83,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 < damping < 1 or not 1e-9 <= tolerance < 1:
         raise ValueError("damping must lie between 0 and 1, and tolerance between 1e-9 and 1")
-    flows = materialize(_flows(nodes, links, damping))
+    flows = written_flows = materialize(_flows(nodes, links, damping))
     scores = flows.where(F.isnotnull("shards")).selectExpr("target AS node", "1D AS score", "shards")
     count, stranded, most_shards = scores.agg(F.count("*"), F.count_if(F.col("shards") == 0), F.max("shards")).first()
     if count == 0:
@@ -100,10 +100,10 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         while change > tolerance / (2 * horizon):
             # Scores are kept at a mean of 1. Any even share leads to the same scores up to scale.
             even_share = 1 - damping + damping * stranded / total
-            scores = scores.withColumn("score", F.col("score") * (count / total))
+            moved = scores.withColumn("score", F.col("score") * (count / total))
             for _ in range(RANK_STEPS_PER_PASS):
-                scores = _pass_scores_on(scores, flows, keys, even_share)
-            scores = materialize(scores)
+                moved = _pass_scores_on(moved, flows, keys, even_share)
+            scores = supersede(scores, moved)
             total, stranded, change = scores.agg(
                 F.sum("score"),
                 or_zero(F.sum(F.when(F.col("shards") == 0, F.col("score")))),
@@ -111,6 +111,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
             ).first()
     finally:
         flows.unpersist()
+        release(written_flows)
     return scores.select("node", (F.col("score") / total).alias("score"))
 
 

@@ -35,22 +35,30 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if len(matches) else None
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read(spark: SparkSession, path: str) -> bytes:
     system, location = resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    return read(spark, path).decode()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create(spark, path, text.encode())
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a small file that appears whole or not at all. Raises ``FileExistsError`` if it is there."""
     system, location = resolve(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

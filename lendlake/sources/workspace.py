@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
+from tempfile import TemporaryDirectory
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.session import is_local
 from lendlake.sources import files
 
-_temporary_steps: ContextVar[list[str] | None] = ContextVar("temporary_steps", default=None)
+_temporary_steps: ContextVar[list[DataFrame] | None] = ContextVar("temporary_steps", default=None)
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+@cache
+def _local_root() -> TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return TemporaryDirectory(prefix="lendlake-", ignore_cleanup_errors=True)
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendlake-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_root().name}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -41,20 +48,39 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
+    step = spark.read.schema(rows.schema).parquet(folder)
+    _step_folders[step] = folder
     if (steps := _temporary_steps.get()) is not None:
-        steps.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+        steps.append(step)
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the folders that ``materialize`` made for these frames. Any other frame is left alone."""
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            system, location = files.resolve(step.sparkSession, folder)
+            system.delete(location, True)
+
+
+def supersede(step: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop, and release the pass before it."""
+    following = materialize(rows)
+    release(step)
+    return following
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, remove the folders that ``materialize`` made within it, and nothing else."""
-    steps: list[str] = []
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """At the end of the block, release what ``materialize`` made within it, and nothing else.
+
+    The block gets a function that materializes a result which is to outlive it.
+    """
+    outside = copy_context()
+    steps: list[DataFrame] = []
     token = _temporary_steps.set(steps)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _temporary_steps.reset(token)
-        for folder in steps:
-            system, location = files.resolve(spark, folder)
-            system.delete(location, True)
+        release(*steps)

@@ -58,7 +58,7 @@ class LiveAllocation(DeskFeedJob):
         """Apply the events still held back. Call this once the feed has ended and the stream has stopped."""
         held_back = self.store.read("held_back_events")
         if not held_back.isEmpty():
-            with temporary_steps(self.store.spark), self.store.commit() as commit:
+            with temporary_steps(), self.store.commit() as commit:
                 commit.create("held_back_events", held_back.schema)
                 self._allocate(held_back, commit)
 

@@ -55,7 +55,7 @@ class StreamJob(ABC):
             # Even a known batch must run, so that Spark's own state advances.
             batch.write.format("noop").mode("append").save()
             return
-        with temporary_steps(self.store.spark), self.store.commit() as commit:
+        with temporary_steps(), self.store.commit() as commit:
             self._enter(batch, commit)
             commit.marks[f"{self.name}:batch"] = number
 

@@ -70,7 +70,7 @@ def test_only_the_steps_of_a_block_are_removed(spark):
         return Path(urlparse(rows.inputFiles()[0]).path).exists()
 
     outside = materialize(spark.range(3))
-    with temporary_steps(spark):
+    with temporary_steps():
         inside = materialize(outside)
         assert is_there(inside)
     assert is_there(outside) and not is_there(inside)
