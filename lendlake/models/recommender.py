@@ -9,7 +9,6 @@ from lendlake.operators.joins import join_summary
 from lendlake.operators.networks import co_borrowed_books
 from lendlake.operators.ordering import assign_dense_ids, top_per_group
 from lendlake.operators.readership import Readership
-from lendlake.operators.sizing import will_be_broadcast
 from lendlake.session import shuffle_partitions
 from lendlake.sources.workspace import materialize
 
@@ -60,7 +59,7 @@ class Recommender:
         candidates = materialize(candidates.withColumn("behind", -F.col("borrowers")))
         chart = materialize(assign_dense_ids(candidates, ["behind", "book_id"], "place"))
         # Spark sizes the places as if they had not been exploded, and must not pick them to broadcast.
-        chart = chart.hint("broadcast" if will_be_broadcast(chart) else "merge")
+        chart = chart.hint("merge")
         shelves = self._reads.groupBy("user_id").agg((F.count("*") + self.k).alias("last"))
         places = (
             shelves.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_ROW))))

@@ -20,7 +20,7 @@ from lendlake.operators.allocation import grant_copies
 from lendlake.operators.circulation import book_availability, holds_waiting, loans_out, open_counts
 from lendlake.operators.desk import new_loans
 from lendlake.operators.events import EVENT_ORDER, is_request, is_return
-from lendlake.operators.joins import join_summary, narrowed, union_all
+from lendlake.operators.joins import join_summary, union_all
 from lendlake.operators.ordering import assign_dense_ids, dedup_keep_first, highest_id, running, top_per_group
 from lendlake.schema import LOANS, QUEUES
 from lendlake.settings import Policy
@@ -61,7 +61,7 @@ def run_shift(
 
     holds = _servable_holds(queues, standing, policy).withColumn("ts", events.agg(F.min("received_at")).scalar())
     claims = materialize(holds.unionByName(_with_admission(valid, policy), allowMissingColumns=True))
-    stock = book_availability(narrowed(books, claims, "book_id"), loans)
+    stock = book_availability(books, loans)
     line = _serve_line(claims.where("admitted"), closings, stock, last_queue_id)
 
     served = line.where(F.isnotnull("granted_at")).withColumnRenamed("granted_at", "loan_start")

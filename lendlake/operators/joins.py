@@ -1,8 +1,8 @@
 """Joins onto a key that is unique on the right and may be very frequent on the left.
 
-Nothing here forces a broadcast, since books and users grow with the loans. Spark broadcasts a side
-that it measures to be small. Otherwise adaptive execution splits a frequent key's partition, and
-these helpers keep the plan in a shape where it can.
+Only top-k charts are broadcast by force, since books and users grow with the loans. Spark broadcasts
+any other side that it measures to be small. Otherwise adaptive execution splits a frequent key's
+partition, and these helpers keep the plan in a shape where it can.
 """
 
 from __future__ import annotations
@@ -13,38 +13,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.sizing import will_be_broadcast
-from lendlake.sources.workspace import materialize
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 
-def narrowed(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
-    """A large table cut down to the keys of a small batch that is about to look it up. Otherwise the table.
-
-    Spark cannot broadcast the left side of a left or anti join, and would shuffle the whole table.
-    """
-    wanted = rows.select(*keys)
-    if will_be_broadcast(table) or not will_be_broadcast(wanted):
-        return table
-    return table.join(wanted, list(keys), "left_semi")
-
-
 def with_book(rows: DataFrame, books: DataFrame, *columns: str) -> DataFrame:
     """Add columns of each row's book, null if it is unknown."""
     return rows.join(books.select("book_id", *columns), "book_id", "left")
 
 
 def describe_chart(chart: DataFrame, books: DataFrame, *columns: str) -> DataFrame:
-    """``with_book`` for the few rows of a top-k result, without shuffling the catalog."""
-    books = books.select("book_id", *columns)
-    if not will_be_broadcast(books):
-        chart = materialize(chart)
-        books = narrowed(books, chart, "book_id")
-    return chart.join(books, "book_id", "left")
+    """``with_book`` without shuffling the catalog, for a chart: at most ``k`` rows, in all or per month."""
+    charted = books.join(F.broadcast(chart.select("book_id")), "book_id", "left_semi")
+    return with_book(chart, F.broadcast(charted), *columns)
 
 
 def sum_by_book_column(
@@ -52,13 +35,11 @@ def sum_by_book_column(
 ) -> DataFrame:
     """Sum ``measures`` per ``by`` and a column of each row's book, which is null for unknown books.
 
-    Unless the books can be broadcast, the rows are summed per book first, so that a best-seller
-    reaches the join as a few rows.
+    The rows are summed per book first, so that a best-seller reaches the join as a few rows.
     """
     sums = [F.sum(name).alias(name) for name in measures]
-    if not will_be_broadcast(books.select("book_id", column)):
-        rows = rows.groupBy(*by, "book_id").agg(*sums)
-    return with_book(rows, books, column).groupBy(*by, column).agg(*sums)
+    per_book = rows.groupBy(*by, "book_id").agg(*sums)
+    return with_book(per_book, books, column).groupBy(*by, column).agg(*sums)
 
 
 def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
@@ -72,7 +53,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
     summary is already laid out by its key and would get none, so that layout is given up first.
     """
-    return rows.join(summary if will_be_broadcast(summary) else summary.hint("rebalance"), key, how)
+    return rows.join(summary.hint("rebalance"), key, how)
 
 
 def lookup_optional(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lendlake.functions.columns import ColumnOrName, or_zero
-from lendlake.operators.sizing import is_small
 from lendlake.session import shuffle_partitions
 from lendlake.settings import require_count
 
@@ -30,9 +29,6 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 # Bounds the sample, and the broadcast carry-over at two rows per slice, whatever the size of the data.
 MAX_SLICES = 32_768
-# Inputs up to these sizes skip the sample. Without groups, that leaves all rows to a single task.
-SMALL_GROUPED_BYTES = 2**20
-SMALL_GLOBAL_BYTES = 2**15
 
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -66,7 +62,7 @@ def _choose_cuts(positions: DataFrame) -> dict[int, list[str]]:
 def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Sliced:
     group = F.xxhash64(*by) if by else F.lit(0)
     positions = rows.select(group.alias("_group"), *order)
-    split_groups = {} if is_small(rows, SMALL_GROUPED_BYTES if by else SMALL_GLOBAL_BYTES) else _choose_cuts(positions)
+    split_groups = _choose_cuts(positions)
     if not split_groups:
         return _Sliced(rows.withColumn("_slice", F.lit(0)), None)
 

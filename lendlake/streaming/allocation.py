@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.times import days, instant
 from lendlake.operators.allocation import counted_returns, grant_copies, shelf_copies
 from lendlake.operators.events import EVENT_ORDER, GRACE_DAYS, is_late, is_request, is_return
-from lendlake.operators.joins import join_summary, narrowed
+from lendlake.operators.joins import join_summary
 from lendlake.operators.ordering import assign_dense_ids
 from lendlake.sources.store import Commit, TableStore
 from lendlake.sources.workspace import materialize, temporary_steps
@@ -88,11 +88,11 @@ class LiveAllocation(DeskFeedJob):
 
     def _number(self, events: DataFrame) -> DataFrame:
         """The requests and first returns of known books, numbered per book and kind, beside the book's counters."""
-        counted_before = narrowed(self.store.read("counted_returns"), events, "book_id", "loan_id")
+        counted_before = self.store.read("counted_returns")
         returns = counted_returns(events).join(counted_before, ["book_id", "loan_id"], "left_anti")
         requests = events.where(is_request()).select(*returns.columns)
         moves = requests.withColumn("is_return", F.lit(False)).unionByName(returns.withColumn("is_return", F.lit(True)))
-        counters = narrowed(self.store.read("book_counters"), events, "book_id")
-        state = narrowed(shelf_copies(self.books), events, "book_id").join(counters, "book_id", "left").fillna(0)
+        counters = self.store.read("book_counters")
+        state = shelf_copies(self.books).join(counters, "book_id", "left").fillna(0)
         moves = materialize(join_summary(moves, state, "book_id"))
         return materialize(assign_dense_ids(moves, EVENT_ORDER, "nth", by=["book_id", "is_return"]))
