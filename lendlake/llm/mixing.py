@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from lendlake.functions.columns import or_zero
 from lendlake.functions.draws import draw_fraction, draw_index
 from lendlake.llm.expressions import WORD, repeat_rows, sha256, whole_text
-from lendlake.llm.workers import ship_library
 from lendlake.operators.joins import union_all
 from lendlake.operators.ordering import assign_dense_ids
 from lendlake.settings import require_count
+from lendlake.sources.shipping import ship_library
 from lendlake.sources.workspace import materialize, temporary_steps
 
 

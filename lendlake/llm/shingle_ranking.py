@@ -25,9 +25,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lendlake.functions.columns import or_zero
 from lendlake.llm.expressions import sha256, whole_text
 from lendlake.llm.words import shingle_sets
-from lendlake.llm.workers import ship_library, slices
+from lendlake.llm.workers import slices
 from lendlake.session import shuffle_partitions
 from lendlake.settings import require_count
+from lendlake.sources.shipping import ship_library
 
 BLOCK_BYTES = 4 * 2**20
 PARITY_WORDS = 4

@@ -23,7 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from lendlake.llm import warc_records
 from lendlake.llm.html_text import Page, read_page
 from lendlake.llm.warc_records import END_OF_RECORD, Message, contradicts, format_record, labelled_digest
-from lendlake.llm.workers import SLICE_BYTES, map_slices, ship_library
+from lendlake.llm.workers import SLICE_BYTES, map_slices
+from lendlake.sources.shipping import ship_library
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _RECORD_START = b"WARC/1."

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 
 from lendlake.llm.expressions import whole_text
 from lendlake.llm.words import Words, scramble
-from lendlake.llm.workers import ship_library, slices
+from lendlake.llm.workers import slices
 from lendlake.settings import require_count
+from lendlake.sources.shipping import ship_library
 
 # Kinds of bytes. All others, which are the ASCII symbols, make one more kind.
 _BYTE_KINDS = (ascii_lowercase.encode(), ascii_uppercase.encode(), digits.encode(), b".,;:'\"()-", range(128, 256))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import io
 import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
-from zipfile import ZIP_DEFLATED, ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -15,29 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import lendlake
 from lendlake.sources import files
-from lendlake.sources.workspace import new_folder
+from lendlake.sources.shipping import ship_library
 
 # Working arrays take some 30 times the size of their text, so a batch is handled in slices of about this size.
 SLICE_BYTES = 2**20
 
-_ARCHIVE = "lendlake.zip"
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless ``--py-files`` or an earlier call already has."""
-    package = Path(lendlake.__file__).parent
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w", ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{new_folder(spark, 'code')}/{_ARCHIVE}"
-    files.create(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-
 
 def read_tokenizer_file(spark: SparkSession, path: str) -> bytes:
     """A tokenizer's file from any file system that Spark reads. A bare name is looked up in ``$TOKENIZER_DIR``."""
