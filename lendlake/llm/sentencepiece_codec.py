@@ -8,9 +8,8 @@ operators are maps over whole texts and shuffle nothing.
 
 from __future__ import annotations
 
+import operator
 import os
-import re
-from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import pairwise
@@ -28,10 +27,11 @@ from lendlake.settings import require_count
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_WORDS = re.compile(" *[^ ]+| +")
-_WHOLE = re.compile(".+", re.DOTALL)
-_CACHE_BYTES = 80 * 2**20
-_BYTES_PER_CACHED_WORD = 128
+_CACHE_BYTES = 48 * 2**20
+# The remembered words are hashed again for each slice, which pays only for large slices.
+_SLICE_BYTES = 4 * 2**20
+_WORDS_PER_BATCH = 8192
+_ENCODED_WORDS = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.int32()), "disputed": pa.bool_()})
 # Appended to a model file, this normalizer_spec turns off the character map, the prefix and the space rule.
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # Whole texts on which a rebuilt model must agree with sentencepiece before it is used.
@@ -45,25 +45,30 @@ class PieceCodec:
         model = PieceModel.parse(model_file)
         self._normalizer, self._encoder, self._decoder = model.normalizer(), model.encoder(), model.decoder()
         self._prefix = " " if model.adds_prefix else ""
-        self._units = _WORDS if model.splits_at_words else _WHOLE
+        self._splits_at_words = model.splits_at_words
         self._original = SentencePieceProcessor(model_proto=model_file)
         self._original_for_words = SentencePieceProcessor(model_proto=model_file + _NO_NORMALIZATION)
-        self._forget()
+        self._known = self._encode_words([])
         if self.encode(_PROBES)[0].to_pylist() != self._original.encode(list(_PROBES), num_threads=1):
             raise ValueError("the rebuilt model does not encode as sentencepiece does")
 
     def encode(self, texts: Sequence[str]) -> tuple[pa.ListArray, list[bool]]:
         """Each text's ids, and whether ``sentencepiece`` normalises it and encodes each of its words alike."""
-        if self._cached_bytes > _CACHE_BYTES:
-            self._forget()
+        if self._known.nbytes > _CACHE_BYTES:
+            self._known = self._encode_words([])
         normalized = [self._normalize(text) for text in texts]
-        words = [self._units.findall(text) for text in normalized]
-        self._learn([word for word in set().union(*words) if word not in self._packed_ids])
-
-        packed = [b"".join(map(self._packed_ids.__getitem__, own)) for own in words]
-        offsets = np.cumsum([0, *map(len, packed)]) // np.dtype(np.intc).itemsize
-        ids = pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.intc))
-        return ids, list(map(self._agrees, texts, normalized, words))
+        words, bounds = self._cut(normalized)
+        # Words are numbered as they first appear, so the known ones keep their rows and the new ones follow.
+        n_known = len(self._known)
+        numbered = pa.concat_arrays([self._known["word"], words]).dictionary_encode()
+        new = numbered.dictionary[n_known:]
+        portions = (new[at : at + _WORDS_PER_BATCH].to_pylist() for at in range(0, len(new), _WORDS_PER_BATCH))
+        self._known = pa.concat_batches([self._known, *map(self._encode_words, portions)])
+
+        per_word = self._known.select(["ids", "disputed"]).take(numbered.indices[n_known:])
+        ids = pa.ListArray.from_arrays(per_word["ids"].offsets.take(bounds), per_word["ids"].values)
+        disputed = np.diff(np.searchsorted(np.flatnonzero(per_word["disputed"]), bounds))
+        return ids, [not count and self._normalized_alike(*pair) for count, *pair in zip(disputed, texts, normalized)]
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids. Neither lists nor ids may be null."""
@@ -75,24 +80,25 @@ class PieceCodec:
         text = self._normalizer.normalize_str(text) if self._normalizer else text
         return self._prefix + text.replace(MARKER, " ") if text else ""
 
-    def _learn(self, words: list[str]) -> None:
-        encodings = self._encoder.encode_batch_fast(words, add_special_tokens=False)
-        for word, encoding, expected in zip(words, encodings, self._original_for_words.encode(words, num_threads=1)):
-            ids = encoding.ids
-            self._packed_ids[word] = packed = array("i", ids).tobytes()
-            self._cached_bytes += _BYTES_PER_CACHED_WORD + len(word) + len(packed)
-            if ids != expected:
-                self._disputed.add(word)
+    def _normalized_alike(self, text: str, normalized: str) -> bool:
+        return not self._normalizer or self._original.normalize(text).replace(MARKER, " ") == normalized
 
-    def _agrees(self, text: str, normalized: str, words: list[str]) -> bool:
-        if self._normalizer and self._original.normalize(text).replace(MARKER, " ") != normalized:
-            return False
-        return not self._disputed or self._disputed.isdisjoint(words)
+    def _cut(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """All words with their leading spaces, or else the whole texts, and where each text's begin and end."""
+        _, offsets, data = pa.array(texts, pa.large_string()).buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+        is_cut = np.zeros(offsets[-1] + 1, bool)
+        if self._splits_at_words:
+            is_space = np.frombuffer(data, np.uint8, offsets[-1]) == ord(" ")
+            is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, offsets)
 
-    def _forget(self) -> None:
-        self._packed_ids: dict[str, bytes] = {}
-        self._disputed: set[str] = set()
-        self._cached_bytes = 0
+    def _encode_words(self, words: list[str]) -> pa.RecordBatch:
+        ids = [encoding.ids for encoding in self._encoder.encode_batch_fast(words, add_special_tokens=False)]
+        disputed = list(map(operator.ne, ids, self._original_for_words.encode(words, num_threads=1)))
+        return pa.record_batch([words, ids, disputed], schema=_ENCODED_WORDS)
 
 
 def encode_texts(docs: DataFrame, model: str = DEFAULT_MODEL, threads: int = 2) -> DataFrame:
@@ -115,7 +121,8 @@ def encode_texts(docs: DataFrame, model: str = DEFAULT_MODEL, threads: int = 2)
         round_trip = [decoded == text for decoded, text in zip(codec.decode(ids), texts)]
         return pa.StructArray.from_arrays([ids, parity, round_trip], ["ids", "parity", "round_trip"])
 
-    encoded = map_slices(spark, whole_text(), encode, "ids array<int>, parity boolean, round_trip boolean")
+    result_type = "ids array<int>, parity boolean, round_trip boolean"
+    encoded = map_slices(spark, whole_text(), encode, result_type, _SLICE_BYTES)
     checks = {name: encoded[name] for name in ("parity", "round_trip")}
     return docs.withColumns({"ids": encoded["ids"], "n_tokens": F.size(encoded["ids"]).cast("long"), **checks})
 

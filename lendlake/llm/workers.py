@@ -29,23 +29,27 @@ def read_tokenizer_file(spark: SparkSession, path: str) -> bytes:
     return files.read(spark, path)
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``SLICE_BYTES`` bytes or items. A longer value is never cut."""
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``size`` bytes or items. A longer value is never cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     ends = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
     for start, end in pairwise([*starts, len(values)]):
         yield values[start:end]
 
 
 def map_slices(
-    spark: SparkSession, values: Column, compute: Callable[[pa.Array], pa.Array], result_type: str
+    spark: SparkSession,
+    values: Column,
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    size: int = SLICE_BYTES,
 ) -> Column:
     """The column that ``compute`` makes of strings, bytes or arrays, slice by slice, without a shuffle."""
     ship_library(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, slices(batch))
+            yield from map(compute, slices(batch, size))
 
     return F.arrow_udf(over_slices, result_type)(values)

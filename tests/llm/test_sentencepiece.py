@@ -68,7 +68,7 @@ def test_odd_rows_come_back_from_their_ids(spark, library):
 def test_ids_that_no_text_gives_have_a_defined_text(spark, library):
     valid = [[], [1, *library.encode("a b"), 2], [3 + 0xC3]]
     rows = spark.createDataFrame([(ids,) for ids in [*valid, None, [None], [-1], [32_000]]], "ids array<bigint>")
-    assert [row.decoded for row in decode_ids(rows.coalesce(1)).collect()] == ["", "a b", "\ufffd", None, None, None, None]
+    assert [row.decoded for row in decode_ids(rows.coalesce(1)).collect()] == ["", "a b", "\ufffd", *[None] * 4]
 
 
 @settings(max_examples=400, deadline=None)

@@ -18,10 +18,9 @@ def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(hashes)) == len(set(expected)) == len(set(zip(hashes, expected)))
 
 
-def test_slices_cover_every_value_once_and_cut_none(monkeypatch):
-    monkeypatch.setattr(workers, "SLICE_BYTES", 4)
+def test_slices_cover_every_value_once_and_cut_none():
     values = ["ab", None, "c" * 9, "", "def", "g"]
-    parts = [part.to_pylist() for part in workers.slices(pa.array(values))]
+    parts = [part.to_pylist() for part in workers.slices(pa.array(values), size=4)]
     assert len(parts) > 1 and sum(parts, []) == values
     assert not list(workers.slices(pa.array([], pa.string())))
 
