@@ -68,7 +68,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 def _fit(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
     """Minimise log loss with Adam, at a rate that falls to zero."""
     random = np.random.default_rng(seed)
-    centre, spread = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 1e-3
+    centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
     inputs, width = (features - centre) / spread, features.shape[1]
     hidden_weights, hidden_bias = random.normal(0, width**-0.5, (width, HIDDEN_UNITS)), np.zeros(HIDDEN_UNITS)
     output_weights, output_bias = random.normal(0, HIDDEN_UNITS**-0.5, HIDDEN_UNITS), np.zeros(1)

@@ -81,12 +81,12 @@ def train_quality_model(
         # Rows that repeat an id could exceed the bound again.
         .orderBy(*drawn, "pooled")
         .limit(max_labelled_rows)
-        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "pooled", "label"))))
-        .first()[0]
+        .toArrow()
+        .sort_by([("doc_id", "ascending"), ("pooled", "ascending")])
     )
-    table.unpersist()
-    features = np.frombuffer(b"".join(example.pooled for example in examples), np.float32).reshape(-1, POOLED_WIDTH)
-    return QualityModel(word_vectors, fit_calibrated(features, np.array([example.label for example in examples]), seed))
+    table.destroy()
+    features = np.frombuffer(b"".join(examples["pooled"].to_pylist()), np.float32).reshape(-1, POOLED_WIDTH)
+    return QualityModel(word_vectors, fit_calibrated(features, examples["label"].to_numpy(), seed))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, accepted_from: float = ACCEPTED_FROM) -> DataFrame:

@@ -60,10 +60,10 @@ def learn_word_vectors(docs: DataFrame, window: int = 2, seed: int = 0) -> np.nd
     )
     totals = partial_sums.repartition("block").mapInArrow(_add_blocks, partial_sums.schema)
 
-    sums = np.zeros((TABLE_ROWS, HALF_WIDTH))
+    sums = np.zeros((TABLE_ROWS, HALF_WIDTH), np.float32)
     for block, packed in totals.collect():
         sums.reshape(-1, _BLOCK_CELLS)[block] = _unpack(packed)
-    return np.concatenate([_standardize(view) for view in np.split(sums, [SPELLING_ROWS])]).astype(np.float32)
+    return np.concatenate([_standardize(view) for view in np.split(sums, [SPELLING_ROWS])])
 
 
 def pool(table: np.ndarray, texts: pa.Array) -> np.ndarray:
