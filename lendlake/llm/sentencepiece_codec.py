@@ -16,21 +16,23 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lendlake.llm.expressions import whole_text
 from lendlake.llm.sentencepiece_model import MARKER, PieceModel
-from lendlake.llm.workers import map_slices, read_tokenizer_file
+from lendlake.llm.workers import map_slices, read_tokenizer_file, slices
 from lendlake.settings import require_count
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _CACHE_BYTES = 48 * 2**20
 # The remembered words are hashed again for each slice, which pays only for large slices.
-_SLICE_BYTES = 4 * 2**20
-_WORDS_PER_BATCH = 8192
+_SLICE_BYTES = 2 * 2**20
+_WORDS_PER_BATCH = 2**13
+_IDS_PER_BATCH = 2**17
 _ENCODED_WORDS = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.int32()), "disputed": pa.bool_()})
 # Appended to a model file, this normalizer_spec turns off the character map, the prefix and the space rule.
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
@@ -48,33 +50,27 @@ class PieceCodec:
         self._splits_at_words = model.splits_at_words
         self._original = SentencePieceProcessor(model_proto=model_file)
         self._original_for_words = SentencePieceProcessor(model_proto=model_file + _NO_NORMALIZATION)
-        self._known = self._encode_words([])
+        self._known = _ENCODED_WORDS.empty_table()
         if self.encode(_PROBES)[0].to_pylist() != self._original.encode(list(_PROBES), num_threads=1):
             raise ValueError("the rebuilt model does not encode as sentencepiece does")
 
     def encode(self, texts: Sequence[str]) -> tuple[pa.ListArray, list[bool]]:
         """Each text's ids, and whether ``sentencepiece`` normalises it and encodes each of its words alike."""
-        if self._known.nbytes > _CACHE_BYTES:
-            self._known = self._encode_words([])
         normalized = [self._normalize(text) for text in texts]
         words, bounds = self._cut(normalized)
-        # Words are numbered as they first appear, so the known ones keep their rows and the new ones follow.
-        n_known = len(self._known)
-        numbered = pa.concat_arrays([self._known["word"], words]).dictionary_encode()
-        new = numbered.dictionary[n_known:]
-        portions = (new[at : at + _WORDS_PER_BATCH].to_pylist() for at in range(0, len(new), _WORDS_PER_BATCH))
-        self._known = pa.concat_batches([self._known, *map(self._encode_words, portions)])
-
-        per_word = self._known.select(["ids", "disputed"]).take(numbered.indices[n_known:])
+        numbered = words.dictionary_encode()
+        per_word = self._look_up(numbered.dictionary).take(numbered.indices)
         ids = pa.ListArray.from_arrays(per_word["ids"].offsets.take(bounds), per_word["ids"].values)
         disputed = np.diff(np.searchsorted(np.flatnonzero(per_word["disputed"]), bounds))
         return ids, [not count and self._normalized_alike(*pair) for count, *pair in zip(disputed, texts, normalized)]
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids. Neither lists nor ids may be null."""
-        offsets = ids.offsets.to_numpy()
-        flat = ids.flatten().to_numpy().tolist()
-        return self._decoder.decode_batch([flat[start:end] for start, end in pairwise(offsets - offsets[0])])
+        texts = []
+        for portion in slices(ids, _IDS_PER_BATCH):
+            flat, offsets = portion.flatten().to_numpy().tolist(), portion.offsets.to_numpy()
+            texts += self._decoder.decode_batch([flat[start:end] for start, end in pairwise(offsets - offsets[0])])
+        return texts
 
     def _normalize(self, text: str) -> str:
         text = self._normalizer.normalize_str(text) if self._normalizer else text
@@ -95,10 +91,26 @@ class PieceCodec:
         cuts = np.flatnonzero(is_cut)
         return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, offsets)
 
-    def _encode_words(self, words: list[str]) -> pa.RecordBatch:
+    def _look_up(self, distinct: pa.Array) -> pa.RecordBatch:
+        """``ids`` and ``disputed`` for each of some distinct words, from the cache or else newly encoded."""
+        if self._known.get_total_buffer_size() > _CACHE_BYTES:
+            self._known = _ENCODED_WORDS.empty_table()
+        # The cache probes the far fewer words at hand, so no hash table of its own size is ever built.
+        places = pc.index_in(self._known["word"], distinct)
+        known_at = places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(distinct)), known_at)
+        portions = (distinct.take(new_at[at : at + _WORDS_PER_BATCH]) for at in range(0, len(new_at), _WORDS_PER_BATCH))
+        new = pa.Table.from_batches(map(self._encode_words, portions), _ENCODED_WORDS)
+        found = pa.concat_tables([self._known.filter(places.is_valid()), new])
+        self._known = pa.concat_tables([self._known, new.combine_chunks()])
+        in_order = np.argsort(np.concatenate([known_at, new_at]))
+        return pa.record_batch({name: found[name].combine_chunks().take(in_order) for name in ("ids", "disputed")})
+
+    def _encode_words(self, portion: pa.Array) -> pa.RecordBatch:
+        words = portion.to_numpy(zero_copy_only=False).tolist()
         ids = [encoding.ids for encoding in self._encoder.encode_batch_fast(words, add_special_tokens=False)]
         disputed = list(map(operator.ne, ids, self._original_for_words.encode(words, num_threads=1)))
-        return pa.record_batch([words, ids, disputed], schema=_ENCODED_WORDS)
+        return pa.record_batch([portion, ids, disputed], schema=_ENCODED_WORDS)
 
 
 def encode_texts(docs: DataFrame, model: str = DEFAULT_MODEL, threads: int = 2) -> DataFrame:

@@ -51,5 +51,7 @@ def map_slices(
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch, size))
+            # Workers are reused by later stages, and would otherwise keep their largest size.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, result_type)(values)
