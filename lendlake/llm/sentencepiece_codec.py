@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding on the ``tokenizers`` library, checked against ``sentencepiece``.
 
-The model file is broadcast, and each worker rebuilds it once. Where no piece spans two words, the
-words that a worker has not met lately are encoded in multithreaded batches, and texts are put together
+Each task rebuilds the model from its file. Where no piece spans two words, the distinct
+words that the task has not met lately are encoded in multithreaded batches, and texts are put together
 from their ids. That leaves time to verify every word of every text, not just a sample. Both
 operators are maps over whole texts and shuffle nothing.
 """
@@ -11,7 +11,8 @@ from __future__ import annotations
 import operator
 import os
 from collections.abc import Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -113,6 +114,20 @@ class PieceCodec:
         return pa.record_batch([portion, ids, disputed], schema=_ENCODED_WORDS)
 
 
+@dataclass(frozen=True)
+class _TaskCodec:
+    """What a task needs to build its codec, which then goes with the task instead of staying in a reused worker."""
+
+    model_file: bytes
+    threads: int
+
+    @cached_property
+    def codec(self) -> PieceCodec:
+        # The library sizes its thread pool from this variable when a process first encodes a batch.
+        os.environ.setdefault("RAYON_NUM_THREADS", str(self.threads))
+        return PieceCodec(self.model_file)
+
+
 def encode_texts(docs: DataFrame, model: str = DEFAULT_MODEL, threads: int = 2) -> DataFrame:
     """Every row with the ``ids`` of its whole ``text``, ``n_tokens``, ``parity`` and ``round_trip``.
 
@@ -125,10 +140,10 @@ def encode_texts(docs: DataFrame, model: str = DEFAULT_MODEL, threads: int = 2)
     """
     require_count("threads", threads)
     spark = docs.sparkSession
-    model_file = spark.sparkContext.broadcast(read_tokenizer_file(spark, model))
+    task = _TaskCodec(read_tokenizer_file(spark, model), threads)
 
     def encode(batch: pa.Array) -> pa.Array:
-        codec, texts = _worker_codec(model_file.value, threads), batch.to_pylist()
+        codec, texts = task.codec, batch.to_pylist()
         ids, parity = codec.encode(texts)
         round_trip = [decoded == text for decoded, text in zip(codec.decode(ids), texts)]
         return pa.StructArray.from_arrays([ids, parity, round_trip], ["ids", "parity", "round_trip"])
@@ -147,19 +162,12 @@ def decode_ids(rows: DataFrame, model: str = DEFAULT_MODEL, threads: int = 2) ->
     """
     require_count("threads", threads)
     spark = rows.sparkSession
-    model_file = spark.sparkContext.broadcast(read_tokenizer_file(spark, model))
-    last_id = len(PieceModel.parse(model_file.value).pieces) - 1
+    task = _TaskCodec(read_tokenizer_file(spark, model), threads)
+    last_id = len(PieceModel.parse(task.model_file).pieces) - 1
 
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array(_worker_codec(model_file.value, threads).decode(ids), pa.string())
+        return pa.array(task.codec.decode(ids), pa.string())
 
     valid = F.forall("ids", lambda piece_id: piece_id.between(0, last_id))
     usable = F.when(valid, F.col("ids")).otherwise(F.array()).cast("array<int>")
     return rows.withColumn("decoded", F.when(valid, map_slices(spark, usable, decode, "string")))
-
-
-@lru_cache(maxsize=1)
-def _worker_codec(model_file: bytes, threads: int) -> PieceCodec:
-    # The library sizes its thread pool from this variable when a process first encodes a batch.
-    os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-    return PieceCodec(model_file)

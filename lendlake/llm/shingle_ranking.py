@@ -25,15 +25,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lendlake.functions.columns import or_zero
 from lendlake.llm.expressions import sha256, whole_text
 from lendlake.llm.words import shingle_sets
-from lendlake.llm.workers import slices
+from lendlake.llm.workers import prepare_workers, slices
 from lendlake.session import shuffle_partitions
 from lendlake.settings import require_count
-from lendlake.sources.shipping import ship_library
 
 BLOCK_BYTES = 4 * 2**20
 PARITY_WORDS = 4
 
 _ROW_BYTES = 64
+_REMEMBERED_TEXTS = 2**17
 _LOW_BITS = 2**32 - 1
 _COUNTS = "block long, bucket long, codes array<int>, counts array<long>"
 _RANKED = pa.schema(
@@ -77,7 +77,7 @@ def ranked_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     shared shingle flips one bit.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     total_bytes = docs.agg(or_zero(F.sum(F.octet_length(whole_text()).cast("long") + _ROW_BYTES))).first()[0]
     parts = max(shuffle_partitions(spark), math.ceil(total_bytes / BLOCK_BYTES))
 
@@ -99,11 +99,21 @@ def ranked_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of the equal texts in each batch, the one with the smallest id."""
+    """Leave out each text that this task has lately passed on with an id as small."""
+    lowest: dict[bytes, float] = {}
+
+    def is_needed(digest: bytes, doc_id: int | None) -> bool:
+        rank = math.inf if doc_id is None else doc_id
+        if digest in lowest and lowest[digest] <= rank:
+            return False
+        lowest[digest] = rank
+        return True
+
     for batch in batches:
-        by_id = pc.sort_indices(batch["first_id"]).to_numpy()
-        texts = pc.dictionary_encode(batch["digest"]).indices.to_numpy()
-        yield batch.take(by_id[np.unique(texts[by_id], return_index=True)[1]])
+        if len(lowest) > _REMEMBERED_TEXTS:
+            lowest.clear()
+        batch = batch.sort_by("first_id")
+        yield batch.filter(list(map(is_needed, batch["digest"].to_pylist(), batch["first_id"].to_pylist())))
 
 
 def _sets_of(block: pa.Table, similarity: Similarity) -> list[np.ndarray]:

@@ -23,8 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from lendlake.llm import warc_records
 from lendlake.llm.html_text import Page, read_page
 from lendlake.llm.warc_records import END_OF_RECORD, Message, contradicts, format_record, labelled_digest
-from lendlake.llm.workers import SLICE_BYTES, map_slices
-from lendlake.sources.shipping import ship_library
+from lendlake.llm.workers import SLICE_BYTES, map_slices, prepare_workers
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _RECORD_START = b"WARC/1."
@@ -75,7 +74,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     a place inside its block, an archive within an archive, is joined again by its declared length. Only if
     Spark splits a large plain file just there does it stay in pieces, of which the first is malformed.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     pieces = spark.read.option("lineSep", (END_OF_RECORD + _RECORD_START).decode()).text(path)
     located = pieces.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
     return located.mapInArrow(_join_pieces, "file string, record binary")

@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame
 
 from lendlake.llm.expressions import whole_text
 from lendlake.llm.words import Words, scramble
-from lendlake.llm.workers import slices
+from lendlake.llm.workers import prepare_workers, slices
 from lendlake.settings import require_count
-from lendlake.sources.shipping import ship_library
 
 # Kinds of bytes. All others, which are the ASCII symbols, make one more kind.
 _BYTE_KINDS = (ascii_lowercase.encode(), ascii_uppercase.encode(), digits.encode(), b".,;:'\"()-", range(128, 256))
@@ -54,7 +53,7 @@ def learn_word_vectors(docs: DataFrame, window: int = 2, seed: int = 0) -> np.nd
     a neighbour falls into are zero, as is the whole table for a corpus without words.
     """
     require_count("window", window)
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial_sums = docs.select(whole_text()).mapInArrow(
         lambda batches: _sum_contexts(batches, window, seed), "block int, sums binary"
     )

@@ -19,6 +19,19 @@ from lendlake.sources.shipping import ship_library
 # Working arrays take some 30 times the size of their text, so a batch is handled in slices of about this size.
 SLICE_BYTES = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and limit Arrow batches to 4 MB unless the session has a limit of its own.
+
+    Several copies of a batch lie outside the heap on either side. With Spark's default of 64 MB, which
+    long texts reach, that is more than a small executor has to spare.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def read_tokenizer_file(spark: SparkSession, path: str) -> bytes:
     """A tokenizer's file from any file system that Spark reads. A bare name is looked up in ``$TOKENIZER_DIR``."""
@@ -46,12 +59,12 @@ def map_slices(
     size: int = SLICE_BYTES,
 ) -> Column:
     """The column that ``compute`` makes of strings, bytes or arrays, slice by slice, without a shuffle."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch, size))
-            # Workers are reused by later stages, and would otherwise keep their largest size.
-            pa.default_memory_pool().release_unused()
+        # Workers are reused by later stages, and would otherwise keep their largest size.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, result_type)(values)
