@@ -30,6 +30,7 @@ from lendlake.settings import require_count
 from lendlake.sources.workspace import materialize, release, temporary_steps
 
 _DIGEST_WORDS = 4
+_MAX_FILTER_WORDS = 2**20
 _SHARD = pa.schema(
     {
         "shard": pa.int64(),
@@ -121,14 +122,31 @@ def _groups(docs: DataFrame, rows: DataFrame, history: History | None) -> DataFr
 
 def _confirm(hits: DataFrame, docs: DataFrame, earlier: DataFrame) -> DataFrame:
     """Per ``digest``, whether its text in ``docs`` has the ``same_bytes`` as the earlier row at its ``locator``."""
-    at_locator = earlier.select(F.col("doc_id").alias("locator"), whole_text().alias("earlier_text"))
-    fetched = at_locator.join(materialize(hits.select("digest", "locator")), "locator")
-    texts = docs.select(_digest(docs.sparkSession), whole_text().alias("text")).dropDuplicates(["digest"])
+    hits = materialize(hits.select("digest", "locator", "largest_id"))
+    is_wanted = _may_be_among(hits.select(F.explode(F.array("locator", "largest_id")).alias("doc_id")))
+    at_locator = earlier.where(is_wanted).select(F.col("doc_id").alias("locator"), whole_text().alias("earlier_text"))
+    fetched = at_locator.join(hits, "locator")
+    texts = docs.where(is_wanted).select(_digest(docs.sparkSession), whole_text().alias("text"))
+    texts = texts.dropDuplicates(["digest"])
     now, before = (F.translate(name, ascii_uppercase, ascii_lowercase) for name in ("text", "earlier_text"))
     same = (F.col("text") == F.col("earlier_text")) | (now == before)
     return texts.join(fetched, "digest").groupBy("digest").agg(F.bool_or(same).alias("same_bytes"))
 
 
+def _may_be_among(ids: DataFrame) -> Column:
+    """True for every ``doc_id`` in ``ids`` and for few others, so that unwanted texts stay out of the shuffle.
+
+    This is a bitmap of at most 8 MB. With too many ids it lets more rows through, and the join still decides.
+    """
+    n_words = min(ids.count() // 2 + 1, _MAX_FILTER_WORDS)
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * n_words)).cast("int")
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    marks = ids.sparkSession.range(n_words).toDF("word").withColumn("bits", F.lit(0)).union(ids.select(word, bit))
+    words = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return F.get(bitmap, word).bitwiseAND(bit) != 0
+
+
 def _digest(spark: SparkSession) -> Column:
     def digest(texts: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(text.lower()).digest() for text in texts.to_pylist()], pa.binary())
