@@ -11,7 +11,6 @@ from lendlake.functions.columns import or_zero
 from lendlake.operators.events import distinct_requests
 from lendlake.operators.joins import sum_by_book_column
 
-HISTORY_WEEKS = 52
 # A week counts towards the level half as much as the one this many weeks after it.
 LEVEL_HALF_LIFE_WEEKS = 2
 # A category's weekly rhythm is blended with everyone's, which weighs as much as this many requests.
@@ -32,7 +31,7 @@ def forecast(demand: DataFrame, categories: DataFrame, first_day: date, days: in
     All windows here have a row per category and weekday.
     """
     age = F.datediff(F.lit(first_day), "day") - 1
-    history = demand.where(age.between(0, 7 * HISTORY_WEEKS - 1))
+    history = demand.where(age >= 0)
     decay = 0.5 ** (1 / LEVEL_HALF_LIFE_WEEKS)
     # Days without requests have no row, but do count from the first day on record.
     days_on_record = (history.agg(F.max(age)).first()[0] or 0) + 1

@@ -15,7 +15,8 @@ from lendlake.settings import require_count
 STARTS = 2
 # Centres that move by less than this, in standard deviations, have settled.
 TOLERANCE = 0.01
-MAX_PASSES = 100
+# Spark wants a limit on the passes. This one is never reached, so a fit ends only when it has settled.
+_NO_LIMIT = 2**31 - 1
 
 
 def borrowing_habits(loans: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def assign_segments(habits: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     scaled = [(value - mean) / sd if varies else F.lit(0.0) for value, (mean, sd, varies) in zip(measures, spreads)]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    clustering = KMeans(k=k, tol=TOLERANCE, maxIter=MAX_PASSES, predictionCol="segment")
+    clustering = KMeans(k=k, tol=TOLERANCE, maxIter=_NO_LIMIT, predictionCol="segment")
     fits = [clustering.fit(points, {clustering.seed: seed + start}) for start in range(STARTS)]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
 
