@@ -1,73 +1,77 @@
-"""Book suggestions from what the readers of a user's books also borrowed."""
+"""Book suggestions from each user's taste in categories and authors.
+
+Every book stands on three shelves: all books, its category and its author. A user turns to a shelf
+as often as they have so far, and picks from it as everyone does. A book's score is its best chance
+over its shelves. So a user's best unread books are among the best unread of some shelf of theirs,
+and they are found exactly, with no pairs of books and no cut in the evidence.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import join_summary
-from lendlake.operators.networks import co_borrowed_books
+from lendlake.operators.joins import join_summary, with_book
 from lendlake.operators.ordering import assign_dense_ids, top_per_group
-from lendlake.operators.readership import Readership
 from lendlake.session import shuffle_partitions
 from lendlake.sources.workspace import materialize
 
-# The size of the nearest-neighbour model: each book votes for this many others.
-NEIGHBOURS = 10
-# Added to a book's borrowers, so that a coincidence among its few readers does not count as a rule.
-SHRINKAGE = 10
-POPULARITY_WEIGHT = 0.3
+# How much each kind of shelf counts.
+SHELF_WEIGHTS = {"all": 0.5, "category": 1.0, "author": 0.3}
+# Added to a shelf's borrowers, so that the only book of a little-read author does not look certain.
+SHRINKAGE = 20
+
+_SHELF = ["kind", "shelf"]
 _PLACES_PER_ROW = 1_000
 
 
 class Recommender:
-    """An item-to-item model of some loans. Candidates are the known books that occur in them."""
+    """A model of some loans. Candidates are the known books that occur in them."""
 
     def __init__(self, loans: DataFrame, books: DataFrame, k: int = 10) -> None:
         self.k = k
-        self._books = books
-        self._reads = materialize(loans.select("user_id", "book_id").distinct())
-        self._borrowers = self._reads.groupBy("book_id").agg(F.count("*").alias("borrowers"))
-        self.most_popular = materialize(self._most_popular())
+        reads = with_book(loans.select("user_id", "book_id").distinct(), books, "category_id", "author")
+        self._reads = materialize(reads)
+        shelves = "stack(3, 'all', '', 'category', string(category_id), 'author', author) AS (kind, shelf)"
+        self._shelved = self._reads.selectExpr("*", shelves).where(F.isnotnull("shelf"))
+        self._charts = materialize(self._chart_shelves())
 
     def suggestions(self) -> DataFrame:
-        """Each user's ``k`` best unread candidates, or all if fewer: user_id, rank, book_id, score.
+        """Each user's ``k`` best unread candidates, or all if fewer: user_id, rank, book_id, score."""
+        offers = self._offers(self._shelved)
+        return self._best_unread(offers.groupBy("user_id", "book_id").agg(F.max("score").alias("score")))
 
-        Every book that a user has read votes for its neighbours with the share of its borrowers who
-        read them too. The most popular unread books join in, so that every list is full.
-        """
-        neighbours = (
-            co_borrowed_books(Readership(self._reads), NEIGHBOURS)
-            .join(self._borrowers, "book_id")
-            .join(self._books.select(F.col("book_id").alias("other_book_id")), "other_book_id", "left_semi")
-            .select("book_id", "other_book_id", (F.col("shared") / (F.col("borrowers") + SHRINKAGE)).alias("score"))
-        )
-        votes = join_summary(self._reads, neighbours, "book_id").select("user_id", "other_book_id", "score")
-        popular = self.most_popular.select("user_id", "book_id", (F.col("score") * POPULARITY_WEIGHT).alias("score"))
-        # Summed as whole billionths, so that equal votes tie whatever order they come in.
-        total = F.sum(F.ceil(F.col("score") * 1e9)) / 1e9
-        scored = popular.union(votes).groupBy("user_id", "book_id").agg(total.alias("score"))
-        return self._best_unread(scored)
+    @property
+    def most_popular(self) -> DataFrame:
+        """The baseline: each user's ``k`` unread candidates with the most borrowers."""
+        return self._best_unread(self._offers(self._shelved.where(F.col("kind") == "all")))
 
-    def _most_popular(self) -> DataFrame:
-        """The baseline: each user's ``k`` unread candidates with the most borrowers.
+    def _chart_shelves(self) -> DataFrame:
+        """Each candidate's ``place`` on each of its shelves, and its ``share`` of that shelf's borrowers."""
+        counts = self._shelved.where(F.isnotnull("author")).groupBy(*_SHELF, "book_id").count()
+        counts = materialize(counts.withColumn("behind", -F.col("count")))
+        totals = counts.groupBy(*_SHELF).agg((F.sum("count") + SHRINKAGE).alias("total")).hint("rebalance")
+        placed = assign_dense_ids(counts, ["behind", "book_id"], "place", by=_SHELF).join(totals, _SHELF)
+        return placed.select(*_SHELF, "place", "book_id", (F.col("count") / F.col("total")).alias("share"))
 
-        Someone who has read n books finds them within the first n + ``k`` places of the chart. Places
+    def _offers(self, shelved: DataFrame) -> DataFrame:
+        """Scored books that include each user's ``k`` best unread ones of each shelf.
+
+        Someone who has read n books of a shelf finds them within its first n + ``k`` places. Places
         are dealt out in two steps, so that a heavy reader's long list is spread over tasks.
         """
-        candidates = self._borrowers.join(self._books, "book_id", "left_semi")
-        candidates = materialize(candidates.withColumn("behind", -F.col("borrowers")))
-        chart = materialize(assign_dense_ids(candidates, ["behind", "book_id"], "place"))
-        # Spark sizes the places as if they had not been exploded, and must not pick them to broadcast.
-        chart = chart.hint("merge")
-        shelves = self._reads.groupBy("user_id").agg((F.count("*") + self.k).alias("last"))
+        tastes = shelved.groupBy("user_id", *_SHELF).agg(F.count("*").alias("n_read"))
+        tastes = join_summary(tastes, self._reads.groupBy("user_id").count(), "user_id")
+        last = F.col("n_read") + self.k
         places = (
-            shelves.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_ROW))))
-            .repartition(shuffle_partitions(chart.sparkSession), "user_id", "first")
-            .withColumn("place", F.explode(F.sequence("first", F.least("last", F.col("first") + _PLACES_PER_ROW - 1))))
+            tastes.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+            .repartition(shuffle_partitions(shelved.sparkSession), "user_id", *_SHELF, "first")
+            .withColumn("place", F.explode(F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_ROW - 1))))
         )
-        share_of_users = F.col("borrowers") / max(shelves.count(), 1)
-        return self._best_unread(places.join(chart, "place").withColumn("score", share_of_users))
+        weight = F.coalesce(*[F.when(F.col("kind") == kind, weight) for kind, weight in SHELF_WEIGHTS.items()])
+        # Spark sizes the places as if they had not been exploded, and must not pick them to broadcast.
+        offers = places.join(self._charts.hint("merge"), [*_SHELF, "place"])
+        return offers.withColumn("score", weight * F.col("n_read") / F.col("count") * F.col("share"))
 
     def _best_unread(self, scored: DataFrame) -> DataFrame:
         unread = scored.join(self._reads, ["user_id", "book_id"], "left_anti")
