@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from lendlake.functions.columns import or_zero
 from lendlake.operators.graphs import chain_roots, connected_components, page_rank
 from lendlake.operators.joins import join_summary
 from lendlake.operators.ordering import assign_dense_ids, dedup_keep_first, top_per_group
-from lendlake.operators.readership import Readership, as_other
+from lendlake.operators.readership import Readership, Tile, as_other
 from lendlake.sources.workspace import materialize
 
 # Two books are linked if at least one in this many of the borrowers of either has borrowed both.
@@ -23,7 +26,9 @@ def co_borrowed_books(readership: Readership, k: int = 5) -> DataFrame:
     by heavy readers alone. Those are the same for a whole group; one more is kept for the book itself.
     """
     most_shared = F.desc("shared")
-    closest = top_per_group(readership.linked_groups(), ["group_id"], [most_shared, "other_group_id"], k + 1)
+    groups = readership.grouped_books.where(F.col("book_id") == F.col("group_id"))
+    closest = readership.linked_groups(groups, lambda tile: _closest(tile, k + 1))
+    closest = top_per_group(closest, ["group_id"], [most_shared, "other_group_id"], k + 1)
     members = readership.grouped_books.select("group_id", "book_id")
     first_members = top_per_group(members, ["group_id"], ["book_id"], k + 1).drop("rank")
     options = join_summary(closest, as_other(first_members), "other_group_id")
@@ -47,8 +52,12 @@ def book_communities(readership: Readership) -> DataFrame:
     easiest to link to, connect the same books as all such links would.
     """
     members = readership.grouped_books.select("group_id", "book_id", "borrowers")
-    anchors = dedup_keep_first(members, ["group_id"], ["borrowers", "book_id"])
-    targets = materialize(join_summary(readership.linked_groups(), as_other(anchors), "other_group_id"))
+    anchors = materialize(dedup_keep_first(readership.grouped_books, ["group_id"], ["borrowers", "book_id"]))
+    # Heavy readers alone cannot link a book of whose borrowers they are too small a share.
+    linkable = anchors.where(F.col("heavy_readers") * LINK_ONE_IN >= F.col("borrowers"))
+    spanning = readership.linked_groups(linkable, _spanning_links)
+    anchors = anchors.select(*members.columns)
+    targets = materialize(join_summary(spanning, as_other(anchors), "other_group_id"))
     # A link needs borrowers + other_borrowers - shared <= LINK_ONE_IN * shared.
     hurdle = F.col("other_borrowers") - F.col("shared") * (LINK_ONE_IN + 1)
     easiest = top_per_group(targets, ["group_id"], [hurdle, "other_book_id"], 1).drop("rank")
@@ -64,6 +73,26 @@ def book_communities(readership: Readership) -> DataFrame:
     return sized.select("book_id", "community_id", "community_size")
 
 
+def _closest(tile: Tile, k: int) -> Iterator[tuple[int, int, int]]:
+    """Each group's ``k`` partners with the most readers in common. Lower ids win ties."""
+    for group, partners, shared in tile.overlaps():
+        yield from ((group, partners[at], shared[at]) for at in np.argsort(-shared, kind="stable")[:k])
+
+
+def _spanning_links(tile: Tile) -> Iterator[tuple[int, int, int]]:
+    """Each anchor's easiest link, and as few more as connect the same anchors as all of the tile's links."""
+    component = np.arange(len(tile.ids))
+    for group, partners, shared in tile.overlaps():
+        slack = shared * (LINK_ONE_IN + 1) - tile.borrowers[partners] - tile.borrowers[group]
+        if slack.max() < 0:
+            continue
+        apart = np.flatnonzero((slack >= 0) & (component[partners] != component[group]))
+        reached, first = np.unique(component[partners[apart]], return_index=True)
+        if len(reached):
+            component[np.isin(component, reached)] = component[group]
+        yield from ((group, partners[at], shared[at]) for at in {slack.argmax(), *apart[first]})
+
+
 def reading_moves(loans: DataFrame) -> DataFrame:
     """How often (``weight``) a user's loan of ``source`` was followed by one of another book, ``target``."""
     history = loans.select("user_id", "loan_start", "loan_id", "book_id")

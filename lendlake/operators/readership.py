@@ -5,26 +5,34 @@ shared account may have most of the catalog, and is never expanded into pairs of
 
 * Books with the same set of heavy readers form a *group*. Towards heavy readers its books are
   interchangeable, so a caller needs to look at only a few of them.
-* Two groups that share two heavy readers share one who is the heaviest of neither. So groups are
-  matched without their heaviest reader, who is added back by one lookup per pair. The heaviest
-  account of all produces no pairs.
-* What is left to match is cut into tiles, so that no task gets all of one reader.
+* Groups are hashed into bands, and each pair of bands is a *tile* that one task matches. A pair's
+  count is complete within its tile, so the tile is reduced at once to the few pairs that can matter.
+  No other pair is ever shuffled or written.
+* Two groups that share two heavy readers share one who is not a group's heaviest. So partners are
+  found through the others, and the heaviest account of all produces no pairs.
 
 Every reader counts in full. The limit below only chooses how.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import or_zero
 from lendlake.operators.joins import join_summary
 from lendlake.session import shuffle_partitions
+from lendlake.sources.shipping import ship_library
 from lendlake.sources.workspace import materialize
 
 ORDINARY_READER_BOOKS = 64
-TILE_SIDE = 1_000
+READS_PER_BAND = 1_000_000
 
 
 def as_other(rows: DataFrame) -> DataFrame:
@@ -32,6 +40,31 @@ def as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[f"other_{name}" for name in rows.columns])
 
 
+class Tile:
+    """The heavy reads of two bands. Groups are numbered in the order of their ``ids``, and have ``borrowers``."""
+
+    def __init__(self, reads: pd.DataFrame) -> None:
+        reads = reads.sort_values("group_id")
+        self.ids, first, number = np.unique(reads["group_id"], return_index=True, return_inverse=True)
+        self.borrowers = reads["borrowers"].to_numpy()[first]
+        self._shelves = {key: number[rows] for key, rows in reads.groupby(["user_id", "band"]).indices.items()}
+        self._reads = reads.assign(number=number)
+
+    def overlaps(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each group, the groups of the other band with which it shares 2 or more readers, in order, and how many."""
+        for group, reads in groupby(self._reads.itertuples(), lambda read: read.number):
+            lighter, heaviest = [], []
+            for read in reads:
+                (heaviest if read.is_heaviest else lighter).append(self._shelves[read.user_id, read.other_band])
+            if len(lighter) + len(heaviest) < 2:
+                continue
+            partners, shared = np.unique(np.concatenate(lighter), return_counts=True)
+            for shelf in heaviest:
+                shared += shelf[np.searchsorted(shelf, partners).clip(max=len(shelf) - 1)] == partners
+            if shared.max() >= 2:
+                yield group, partners[shared >= 2], shared[shared >= 2]
+
+
 class Readership:
     """Who borrowed what, prepared for counting shared borrowers.
 
@@ -54,6 +87,7 @@ class Readership:
         fingerprint = F.struct(*[F.bit_xor(F.when(is_heavy, F.xxhash64(F.lit(half), "user_id"))) for half in (0, 1)])
         books = reads.groupBy("book_id").agg(
             F.count("*").alias("borrowers"),
+            F.count_if(is_heavy).alias("heavy_readers"),
             F.max(F.when(is_heavy, F.struct("shelf", "user_id"))).alias("heaviest"),
             fingerprint.alias("readers"),
         )
@@ -62,17 +96,34 @@ class Readership:
         alone = books.where(F.isnull("heaviest")).withColumn("group_id", F.col("book_id"))
         self.books = materialize(grouped.unionByName(alone).drop("readers"))
         self.grouped_books = self.books.where(F.isnotnull("heaviest"))
-        self._groups = self.grouped_books.where(F.col("book_id") == F.col("group_id")).select("group_id", "heaviest")
-        self._lighter_overlap = materialize(self._match_groups())
 
-    def linked_groups(self) -> DataFrame:
-        """``group_id``, ``other_group_id`` and ``shared`` where that is 2 or more heavy readers.
+    def linked_groups(self, groups: DataFrame, choose: Callable[[Tile], Iterable[tuple[int, int, int]]]) -> DataFrame:
+        """``group_id``, ``other_group_id`` and ``shared`` heavy readers of the pairs that ``choose`` keeps per tile.
 
-        Each pair comes in both orders, and a group is paired with itself too.
+        ``groups`` has one book of each group to match, as in ``grouped_books``.
         """
-        pairs = self._lighter_overlap.join(self._groups, "group_id").join(as_other(self._groups), "other_group_id")
-        linked = self._add_heaviest(pairs.withColumnRenamed("lighter", "shared")).where(F.col("shared") >= 2)
-        return linked.select("group_id", "other_group_id", "shared")
+        ship_library(groups.sparkSession)
+        groups = groups.where(F.col("heavy_readers") >= 2)
+        n_reads = groups.agg(or_zero(F.sum("heavy_readers"))).first()[0]
+        n_bands = max(math.isqrt(2 * self._tasks), math.ceil(n_reads / READS_PER_BAND))
+        reads = self._heavy_reads.withColumnRenamed("book_id", "group_id").join(groups, "group_id").select(
+            "group_id",
+            "borrowers",
+            "user_id",
+            (F.col("user_id") == F.col("heaviest.user_id")).alias("is_heaviest"),
+            F.pmod(F.xxhash64("group_id"), F.lit(n_bands)).alias("band"),
+        )
+        # A read goes only to the tiles in whose other band its reader has a group too.
+        spread = join_summary(reads, reads.select("user_id", F.col("band").alias("other_band")).distinct(), "user_id")
+        tiles = spread.withColumn("tile", F.least("band", "other_band") * n_bands + F.greatest("band", "other_band"))
+
+        def match(rows: pd.DataFrame) -> pd.DataFrame:
+            tile = Tile(rows)
+            one, other, shared = np.array(list(choose(tile)), np.int64).reshape(-1, 3).T
+            return pd.DataFrame({"group_id": tile.ids[one], "other_group_id": tile.ids[other], "shared": shared})
+
+        by_tile = tiles.repartition(self._tasks, "tile").groupBy("tile")
+        return by_tile.applyInPandas(match, "group_id long, other_group_id long, shared long")
 
     def shared_borrowers(self, also: DataFrame) -> DataFrame:
         """Pairs with 2 or more ``shared`` borrowers, and the number who borrowed ``either``.
@@ -92,11 +143,19 @@ class Readership:
             .where((F.col("shared") >= 2) | F.col("both_grouped"))
             .join(self.books, "book_id")
             .join(as_other(self.books), "other_book_id")
-            .join(self._lighter_overlap, ["group_id", "other_group_id"], "left")
-            .withColumn("shared", F.col("shared") + or_zero("lighter"))
         )
-        either = F.col("borrowers") + F.col("other_borrowers") - F.col("shared")
-        return self._add_heaviest(pairs).where(F.col("shared") >= 2).select(*ends, "shared", either.alias("either"))
+        has_fewer = F.col("heavy_readers") <= F.col("other_heavy_readers")
+        pairs = pairs.withColumn("sides", F.when(has_fewer, F.array(*ends)).otherwise(F.array(*reversed(ends))))
+        pairs = pairs.withColumn("total", F.col("borrowers") + F.col("other_borrowers"))
+        pairs = materialize(pairs.select(*ends, "total", "shared", "sides", "both_grouped"))
+
+        # Each heavy reader of the book that has fewer is looked up among those of the other.
+        sides = pairs.where("both_grouped").selectExpr(*ends, "total", "sides[0] AS fewer", "sides[1] AS more")
+        heavy = sides.join(self._heavy_reads.toDF("fewer", "user_id"), "fewer")
+        heavy = heavy.join(self._heavy_reads.toDF("more", "user_id"), ["more", "user_id"], "left_semi")
+        counts = pairs.select(*ends, "total", "shared").union(heavy.select(*ends, "total", F.lit(1)))
+        summed = counts.groupBy(*ends, "total").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= 2)
+        return summed.select(*ends, "shared", (F.col("total") - F.col("shared")).alias("either"))
 
     def _ordinary_pairs(self) -> DataFrame:
         """One row per ordinary reader and two of their books, and whether both books have heavy readers too."""
@@ -109,33 +168,3 @@ class Readership:
             .select("book_id", "grouped", F.inline("books").alias("other_book_id", "other_grouped"))
             .selectExpr("book_id", "other_book_id", "1 AS shared", "grouped AND other_grouped AS both_grouped")
         )
-
-    def _match_groups(self) -> DataFrame:
-        """Per pair of groups, the number of common heavy readers who are the heaviest of neither."""
-        members = (
-            self._heavy_reads.withColumnRenamed("book_id", "group_id")
-            .join(self._groups, "group_id")
-            .where(F.col("user_id") != F.col("heaviest.user_id"))
-            .select("user_id", "group_id")
-        )
-        bands = members.groupBy("user_id").agg(F.ceil(F.count("*") / TILE_SIDE).alias("bands"))
-        spread = join_summary(members, bands, "user_id").select(
-            "user_id",
-            "group_id",
-            F.pmod(F.xxhash64("group_id"), "bands").alias("own_band"),
-            F.explode(F.sequence(F.lit(0), F.col("bands") - 1)).alias("any_band"),
-        )
-        tile = ["user_id", "tile_row", "tile_column"]
-        left = spread.toDF("user_id", "group_id", "tile_row", "tile_column").repartition(self._tasks, *tile)
-        right = spread.toDF("user_id", "other_group_id", "tile_column", "tile_row")
-        return left.join(right, tile).groupBy("group_id", "other_group_id").agg(F.count("*").alias("lighter"))
-
-    def _add_heaviest(self, pairs: DataFrame) -> DataFrame:
-        """Add the one reader to ``shared`` whom matching may have left out: the lighter of the two heaviest."""
-        probe = F.when(
-            F.col("heaviest") <= F.col("other_heaviest"),
-            F.struct(F.col("other_group_id").alias("book_id"), "heaviest.user_id"),
-        ).otherwise(F.struct(F.col("group_id").alias("book_id"), "other_heaviest.user_id"))
-        found = self._heavy_reads.select(F.struct("book_id", "user_id").alias("probe"), F.lit(1).alias("found"))
-        probed = pairs.withColumn("probe", probe).join(found, "probe", "left")
-        return probed.withColumn("shared", F.col("shared") + or_zero("found"))

@@ -23,7 +23,7 @@ def test_heavy_readers_count_in_full(spark, tmp_path, monkeypatch, ordinary_read
     reads = [(book, user) for user, shelf in enumerate(shelves) for book in shelf]
     data_dir = write_database(tmp_path, {"loans": [loan(key, *read, 0) for key, read in enumerate(reads + reads[:30])]})
 
-    monkeypatch.setattr(readership, "TILE_SIDE", 4)
+    monkeypatch.setattr(readership, "READS_PER_BAND", 60)
     readers = Readership(read_table(spark, data_dir, "loans"), ordinary_reader_books)
     assert_matches_sql(networks.co_borrowed_books(readers), definitions()["co_borrowed_books"], data_dir)
     assert_matches_sql(networks.book_communities(readers), definitions()["book_communities"], data_dir)
@@ -37,6 +37,24 @@ def test_accounts_that_borrowed_everything_are_not_expanded_into_pairs(spark):
     assert rows_of(networks.book_communities(readers).drop("book_id").distinct()) == [(0, 50_000)]
 
 
+def test_many_overlapping_accounts_give_pairs_in_step_with_the_books(spark, tmp_path, monkeypatch):
+    rng, n_books, kept = random.Random(0), 600, []
+    reads = [(book, user) for user in range(30) for book in range(n_books) if rng.random() < 0.3]
+    data_dir = write_database(tmp_path, {"loans": [loan(key, *read, 0) for key, read in enumerate(reads)]})
+    linked_groups = Readership.linked_groups
+
+    def counting(*arguments):
+        pairs = linked_groups(*arguments)
+        kept.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(Readership, "linked_groups", counting)
+    readers = Readership(read_table(spark, data_dir, "loans"))
+    assert_matches_sql(networks.co_borrowed_books(readers), definitions()["co_borrowed_books"], data_dir)
+    assert_matches_sql(networks.book_communities(readers), definitions()["book_communities"], data_dir)
+    assert max(kept) <= 12 * n_books
+
+
 def test_long_paths_are_followed_to_their_end(spark):
     nodes = random.Random(1).sample(range(-50, 1_000), 140)
     paths = nodes[:130], nodes[130:]
