@@ -2,7 +2,7 @@
 
 from lendlake.session import build_session
 from lendlake.settings import Period, Policy
-from lendlake.sources.store import TableStore
+from lendlake.sources.outputs import OutputFolder
 from lendlake.sources.tables import read_table, register_views
 
-__all__ = ["Period", "Policy", "TableStore", "build_session", "read_table", "register_views"]
+__all__ = ["Period", "Policy", "OutputFolder", "build_session", "read_table", "register_views"]

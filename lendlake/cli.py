@@ -61,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="a folder of <table>.parquet, or a store that another job wrote")
+        command.add_argument("data_dir", help="a folder of <table>.parquet, or another job's output folder")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print otherwise")
         for parameter in _parameters(job):

@@ -1,57 +1,78 @@
-"""A listing's likely category, by naive Bayes over the words of its title and author."""
+"""A listing's likely category, by naive Bayes over the words of its title and author.
+
+The model is two tables and is applied by a join, so every word counts however rare it is.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.columns import or_zero
 from lendlake.operators.joins import join_summary
+from lendlake.sources.outputs import OutputFolder
 
-# Every task holds the model, so it weighs the most widespread words only.
-VOCABULARY_SIZE = 2**18
 SMOOTHING = 0.1
 
 
-def _with_text(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("text", F.concat_ws(" ", "title", "author"))
+class CategoryModel(NamedTuple):
+    """How many books of each category have each ``word``, and each category's ``n_books`` and ``n_words``."""
+
+    category_words: DataFrame
+    category_sizes: DataFrame
+
+    @classmethod
+    def load(cls, output: OutputFolder) -> CategoryModel:
+        return cls(*map(output.read, cls._fields))
+
+
+def _words() -> Column:
+    text = F.lower(F.concat_ws(" ", "title", "author"))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
 
+def train(books: DataFrame) -> CategoryModel:
+    """Count the words in the titles and authors of each ``category_id``."""
+    counts = books.select("category_id", F.explode(_words()).alias("word")).groupBy("word", "category_id").count()
+    by_category = F.map_from_entries(F.collect_list(F.struct("category_id", "count")))
+    sizes = books.groupBy("category_id").agg(F.count("*").alias("n_books"), F.sum(F.size(_words())).alias("n_words"))
+    return CategoryModel(counts.groupBy("word").agg(by_category.alias("books")), sizes)
 
-def train(books: DataFrame) -> PipelineModel:
-    """Fit on the title, author and ``category_id`` of at least one book."""
-    stages = [
-        StringIndexer(inputCol="known_category", outputCol="label"),
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+", gaps=False),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        NaiveBayes(smoothing=SMOOTHING),
-    ]
-    examples = _with_text(books).withColumn("known_category", F.col("category_id").cast("string"))
-    return Pipeline(stages=stages).fit(examples)
 
+def predict(model: CategoryModel, listings: DataFrame) -> DataFrame:
+    """Add the suggested ``category_id`` and the model's ``confidence`` in it to listings with a unique ``src_pos``."""
+    vocabulary = max(model.category_words.count(), 1)
+    categories = model.category_sizes.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+    known = listings.select("src_pos", F.posexplode(_words()).alias("at", "word")).join(model.category_words, "word")
+    # Summed in the order of the words, so that equal listings get equal answers.
+    in_order = F.array_sort(F.collect_list(F.struct("at", "books")), lambda one, other: one["at"] - other["at"])
+    evidence = known.groupBy("src_pos").agg(in_order.alias("words"))
 
-def _category_ids(model: PipelineModel) -> list[int]:
-    """The categories seen in training in the order of the model's labels, the commonest first."""
-    return [int(label) for label in model.stages[0].labelsArray[0]]
+    def log_likelihood(category: Column) -> Column:
+        def add(total: Column, word: Column) -> Column:
+            seen = or_zero(F.try_element_at(word["books"], category["category_id"]))
+            return total + F.log((seen + SMOOTHING) / (category["n_words"] + SMOOTHING * vocabulary))
 
+        return F.aggregate(F.coalesce("words", F.array()), F.log(category["n_books"]), add)
 
-def predict(model: PipelineModel, listings: DataFrame) -> DataFrame:
-    """Add the suggested ``category_id`` and the model's ``confidence`` in it."""
-    category_id = F.get(F.lit(_category_ids(model)).cast("array<bigint>"), F.col("prediction").cast("int"))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    scored = PipelineModel(model.stages[1:]).transform(_with_text(listings))
-    return scored.select(*listings.columns, category_id.alias("category_id"), confidence.alias("confidence"))
+    rows = listings.join(evidence, "src_pos", "left").withColumn("categories", categories)
+    rows = rows.withColumn("scores", F.transform("categories", log_likelihood))
+    rows = rows.withColumn("best", F.array_max("scores"))
+    best = F.get("categories", (F.array_position("scores", F.col("best")) - 1).cast("int"))["category_id"]
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("best")))
+    return rows.select(*listings.columns, best.alias("category_id"), (1 / odds).alias("confidence"))
 
 
 def evaluate(
-    model: PipelineModel, predicted: DataFrame, books: DataFrame, categories: DataFrame
+    model: CategoryModel, predicted: DataFrame, books: DataFrame, categories: DataFrame
 ) -> dict[str, float | None]:
     """Accuracy on the new titles that name a stored category, beside that of always naming the commonest."""
     named = categories.groupBy("category_name").agg(F.collect_set("category_id").alias("right_ids"))
     new_titles = join_summary(predicted, books.select("title").distinct(), "title", "left_anti")
     judged = join_summary(new_titles, named, "category_name")
+    commonest = model.category_sizes.orderBy(F.desc("n_books"), "category_id").first().category_id
 
     def accuracy(suggestion):
         return F.avg(F.array_contains("right_ids", suggestion).cast("double"))
@@ -59,6 +80,6 @@ def evaluate(
     scores = judged.agg(
         F.count("*").alias("judged_listings"),
         accuracy(F.col("category_id")).alias("model_accuracy"),
-        accuracy(_category_ids(model)[0]).alias("baseline_accuracy"),
+        accuracy(commonest).alias("baseline_accuracy"),
     )
     return scores.first().asDict()

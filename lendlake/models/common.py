@@ -1,4 +1,4 @@
-"""Keeping trained models and their evaluations in a store."""
+"""Keeping trained models and their evaluations in an output folder."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
-from lendlake.sources.store import TableStore
+from lendlake.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -21,19 +21,19 @@ def constant_model(**outputs: float) -> PipelineModel:
 
 
 def publish(
-    store: TableStore, name: str, metrics: Mapping[str, float | None], model: PipelineModel | None = None
+    output: OutputFolder, name: str, metrics: Mapping[str, float | None], model: PipelineModel | None = None
 ) -> None:
     """Log the metrics, keep them as the mark ``<name>:metrics``, and make ``model`` the current one."""
     log.info("%s: %s", name, dict(metrics))
-    with store.commit() as commit:
-        commit.marks[f"{name}:metrics"] = dict(metrics)
+    with output.step() as step:
+        step.marks[f"{name}:metrics"] = dict(metrics)
         if model is not None:
             folder = f"_models/{name}-{uuid4().hex[:8]}"
-            model.save(f"{store.root}/{folder}")
-            commit.marks[f"{name}:model"] = folder
+            model.save(f"{output.root}/{folder}")
+            step.marks[f"{name}:model"] = folder
 
 
-def load_model(store: TableStore, name: str) -> PipelineModel:
+def load_model(output: OutputFolder, name: str) -> PipelineModel:
     """The model last published under ``name``."""
-    folder = store.marks[f"{name}:model"]
-    return PipelineModel.load(f"{store.root}/{folder}")
+    folder = output.marks[f"{name}:model"]
+    return PipelineModel.load(f"{output.root}/{folder}")

@@ -6,6 +6,7 @@ return k - q. Numbering both sides turns the line into a join on a unique key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,16 @@ def counted_returns(events: DataFrame) -> DataFrame:
     return dedup_keep_first(returns, ["book_id", "loan_id"], EVENT_ORDER)
 
 
+def number_both(claims: DataFrame, returns: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a line with their ``turn`` within their book, numbered in one scan."""
+    sides = claims.withColumn("_side", F.lit(0)).unionByName(returns.withColumn("_side", F.lit(1)), True)
+    numbered = assign_dense_ids(materialize(sides), order, "turn", by=["book_id", "_side"])
+    return (
+        numbered.where("_side = 0").select(*claims.columns, "turn"),
+        numbered.where("_side = 1").select(*returns.columns, "turn"),
+    )
+
+
 def grant_copies(requests: DataFrame, returns: DataFrame) -> DataFrame:
     """Add ``status`` and ``granted_at`` to requests.
 
@@ -50,10 +61,9 @@ def grant_copies(requests: DataFrame, returns: DataFrame) -> DataFrame:
 
 def allocate_copies(events: DataFrame, books: DataFrame) -> DataFrame:
     """Whether each request for a known book is loaned or queued, and when it gets its copy."""
-    requests = materialize(distinct_requests(events.where(F.isnotnull("ts"))).join(shelf_copies(books), "book_id"))
-    requests = assign_dense_ids(requests, EVENT_ORDER, "nth", by=["book_id"])
-    returns = assign_dense_ids(materialize(counted_returns(events)), EVENT_ORDER, "turn", by=["book_id"])
-    granted = grant_copies(requests.withColumn("turn", F.col("nth") - F.col("copies")), returns)
+    requests = distinct_requests(events.where(F.isnotnull("ts"))).join(shelf_copies(books), "book_id")
+    requests, returns = number_both(requests, counted_returns(events), EVENT_ORDER)
+    granted = grant_copies(requests.withColumn("turn", F.col("turn") - F.col("copies")), returns)
     return granted.select("event_id", "book_id", "user_id", "ts", "status", "granted_at")
 
 

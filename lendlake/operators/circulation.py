@@ -57,12 +57,12 @@ def open_holds(queues: DataFrame, users: DataFrame | None = None) -> DataFrame:
     )
 
 
-def open_counts(loans: DataFrame, queues: DataFrame) -> DataFrame:
-    """``n_loans`` and ``n_holds`` of every user who has anything open."""
+def open_counts(loans: DataFrame, queues: DataFrame, key: str = "user_id") -> DataFrame:
+    """``n_loans`` and ``n_holds`` of every user, or book, that has anything open."""
     is_loan = F.col("source") == "loan"
     return (
         all_spans(loans_out(loans), holds_waiting(queues))
-        .groupBy("user_id")
+        .groupBy(key)
         .agg(F.count_if(is_loan).alias("n_loans"), F.count_if(~is_loan).alias("n_holds"))
     )
 

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import first_label
 from lendlake.functions.times import days
-from lendlake.operators.circulation import book_availability, eligible_holds, user_eligibility
+from lendlake.operators.allocation import number_both
+from lendlake.operators.circulation import book_availability, holds_waiting, open_counts, user_eligibility
 from lendlake.operators.events import EVENT_ORDER
 from lendlake.operators.history import with_due_date
 from lendlake.operators.joins import join_summary
-from lendlake.operators.ordering import assign_dense_ids, highest_id, running, top_per_group
+from lendlake.operators.ordering import assign_dense_ids, running, top_per_group
+from lendlake.operators.waiting_lines import is_tight, serve_tight_holds
 from lendlake.schema import LOANS, QUEUES
 from lendlake.settings import DEFAULT_POLICY, Policy
-from lendlake.sources.workspace import materialize
+from lendlake.sources.workspace import materialize, supersede
 
 
 def decide_requests(
@@ -23,6 +25,8 @@ def decide_requests(
     books: DataFrame,
     loans: DataFrame,
     queues: DataFrame,
+    last_loan_id: int,
+    last_queue_id: int,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Decide a batch as if one by one in time order, each request seeing the earlier decisions.
@@ -42,7 +46,7 @@ def decide_requests(
     numbered = assign_dense_ids(admitted.select(*EVENT_ORDER, "waits"), EVENT_ORDER, "nth", by=["waits"])
 
     waits = F.col("waits")
-    last_id = F.when(waits, highest_id(queues, "queue_id")).otherwise(highest_id(loans, "loan_id"))
+    last_id = F.when(waits, last_queue_id).otherwise(last_loan_id)
     status = first_label({"invalid": ~is_valid, "cancelled": waits.isNull(), "queued": waits, "loaned": ~waits})
     return requests.join(numbered.drop("ts"), "event_id", "left").select(
         "event_id",
@@ -72,7 +76,8 @@ def _admit(candidates: DataFrame, policy: Policy) -> DataFrame:
         if policy.hold_cap >= policy.loan_cap:
             return materialize(judged)
         fits = F.col("n_holds") + F.count_if("waits").over(earlier) < policy.hold_cap
-        candidates = materialize(judged.withColumns({"changed": fits != F.col("admitted"), "admitted": fits}))
+        judged = judged.withColumns({"changed": fits != F.col("admitted"), "admitted": fits})
+        candidates = supersede(candidates, judged)
         if candidates.where("changed").isEmpty():
             return candidates.where("admitted")
 
@@ -114,19 +119,27 @@ def apply_returns(matched: DataFrame) -> DataFrame:
     )
 
 
-def hand_over(closed: DataFrame, queues: DataFrame, loans: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Pair each book's nth newly closed loan with its nth eligible hold.
+def hand_over(
+    closed: DataFrame, queues: DataFrame, loans: DataFrame, last_loan_id: int, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Give each newly closed loan's copy to its book's oldest hold whose user has room at that moment.
 
-    Eligibility goes by ``loans`` as they were before the closing. One row per served hold, with the
-    ``loan_id`` that freed its copy, ``handed_at`` and the ``new_loan_id``.
+    ``queues`` and ``loans`` are as they were before the closings, which apply in the order of their
+    time and id. One row per served hold, with the ``loan_id`` that freed its copy, ``handed_at`` and
+    the ``new_loan_id``.
     """
-    freed = closed.select("book_id", "loan_end", "loan_id")
-    freed = assign_dense_ids(freed, ["loan_end", "loan_id"], "turn", by=["book_id"])
-    eligible = materialize(eligible_holds(queues, loans, policy).drop("queue_end"))
-    line = assign_dense_ids(eligible, ["queue_id"], "turn", by=["book_id"])
-    served = line.join(freed, ["book_id", "turn"]).withColumn("handed_at", F.greatest("loan_end", "queue_start"))
-    served = materialize(served.drop("turn", "loan_end"))
-    return assign_dense_ids(served, ["handed_at", "queue_id"], "new_loan_id", after=highest_id(loans, "loan_id"))
+    closings = closed.select("book_id", "user_id", F.col("loan_end").alias("ts"), F.col("loan_id").alias("closing_id"))
+    holds = join_summary(holds_waiting(queues), closings.select("book_id").distinct(), "book_id", "left_semi")
+    holds = materialize(join_summary(holds, open_counts(loans, holds), "user_id").withColumn("debt", F.lit(0)))
+    out_of_turn = serve_tight_holds(holds, closings, policy)
+
+    left_over = closings.join(out_of_turn, "closing_id", "left_anti").drop("user_id")
+    line, freed = number_both(holds.where(~is_tight(policy)), left_over, ["queue_id", "ts", "closing_id"])
+    tight = out_of_turn.join(holds, "queue_id").join(closings.select("closing_id", "ts"), "closing_id")
+    served = line.join(freed, ["book_id", "turn"]).drop("turn").unionByName(tight)
+    served = served.withColumns({"handed_at": F.greatest("ts", "queue_start"), "loan_id": F.col("closing_id")})
+    served = materialize(served.select("queue_id", "queue_start", "user_id", "book_id", "loan_id", "handed_at"))
+    return assign_dense_ids(served, ["handed_at", "queue_id"], "new_loan_id", after=last_loan_id)
 
 
 def record_handovers(served: DataFrame, policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:

@@ -1,11 +1,14 @@
-"""A stretch of mixed requests and returns, decided as if one by one but without a loop.
+"""A stretch of mixed requests and returns, decided as if one by one but without a loop over events.
 
 A hand-over turns a hold into a loan and leaves its user's total unchanged. So whether a request is
 admitted depends on that user's own requests and returns alone, and what an admitted request gets
 depends on that book's alone. The desk falls apart into one scan per user and one per book.
 
-Events take effect when the desk receives them, requests before returns. A loan's id is given out
-at the end of its shift, so a return can only name a loan of an earlier one.
+A return may name a loan of the same shift. So the shift is decided again with the returns that its
+new loans explain, until those no longer change. Each decision depends on earlier ones only, so the
+outcome is the one-by-one outcome, wherever the feed is cut into shifts.
+
+Events take effect when the desk receives them, requests before returns. Holds are served at returns only.
 """
 
 from __future__ import annotations
@@ -16,16 +19,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import or_zero
-from lendlake.operators.allocation import grant_copies
-from lendlake.operators.circulation import book_availability, holds_waiting, loans_out, open_counts
 from lendlake.operators.desk import new_loans
 from lendlake.operators.events import EVENT_ORDER, is_request, is_return
-from lendlake.operators.joins import join_summary, union_all
-from lendlake.operators.ordering import assign_dense_ids, dedup_keep_first, highest_id, running, top_per_group
+from lendlake.operators.history import with_due_date
+from lendlake.operators.joins import join_summary, overlay, same_rows, union_all
+from lendlake.operators.ordering import assign_dense_ids, dedup_keep_first, running
+from lendlake.operators.waiting_lines import is_tight, serve_tight_holds
 from lendlake.schema import LOANS, QUEUES
 from lendlake.settings import Policy
 from lendlake.sources.workspace import materialize
 
+_IN_TIME = ["ts", "is_return", "event_id"]
+_CAUSE = "struct<ts: timestamp_ntz, is_return: boolean, event_id: bigint>"
+
+
+class DeskState(NamedTuple):
+    """What a shift needs to know of the time before it.
+
+    Attributes:
+        loans: the open loans that its returns name.
+        holds: the waiting holds of its known books, with their book's ``available`` copies.
+        standing: ``n_loans`` and ``n_holds`` of the users in all these and in the events.
+        stock: the ``available`` copies of its known books.
+    """
+
+    loans: DataFrame
+    holds: DataFrame
+    standing: DataFrame
+    stock: DataFrame
+    last_loan_id: int
+    last_queue_id: int
+
 
 class Shift(NamedTuple):
     """New and changed loans and holds, and a journal of what the desk did."""
@@ -41,71 +65,85 @@ def require_separable(policy: Policy) -> None:
         raise ValueError("the live desk needs a hold cap of at least the loan cap; decide_requests takes any")
 
 
-def run_shift(
-    events: DataFrame, users: DataFrame, books: DataFrame, loans: DataFrame, queues: DataFrame, policy: Policy
-) -> Shift:
-    """Decide distinct desk events against the current loans and holds.
+def run_shift(events: DataFrame, users: DataFrame, state: DeskState, policy: Policy) -> Shift:
+    """Decide distinct desk events.
 
     The journal has one row per event, whose ``action`` is ``loaned``, ``queued``, ``cancelled``,
     ``returned``, ``unmatched_return`` or ``invalid``, and one ``handed_over`` row per served hold.
     No new loan overdraws a book or takes a user over the cap, even where the stored tables already do.
     """
     require_separable(policy)
-    last_loan_id, last_queue_id = highest_id(loans, "loan_id"), highest_id(queues, "queue_id")
-    # From here on only the open rows matter, so the long history is not scanned again.
-    loans, queues = materialize(loans_out(loans)), materialize(holds_waiting(queues))
-    standing = open_counts(loans, queues)
-    valid = _known_requests(events, users, books).unionByName(_closings(events, loans), allowMissingColumns=True)
-    valid = materialize(join_summary(valid, standing, "user_id", "left"))
-    closings = valid.where("is_return")
-
-    holds = _servable_holds(queues, standing, policy).withColumn("ts", events.agg(F.min("received_at")).scalar())
-    claims = materialize(holds.unionByName(_with_admission(valid, policy), allowMissingColumns=True))
-    stock = book_availability(books, loans)
-    line = _serve_line(claims.where("admitted"), closings, stock, last_queue_id)
-
-    served = line.where(F.isnotnull("granted_at")).withColumnRenamed("granted_at", "loan_start")
-    lent = materialize(assign_dense_ids(served, ["loan_start", "queue_id", "event_id"], "loan_id", after=last_loan_id))
-
-    is_hold, is_new = F.isnotnull("queue_id"), F.isnotnull("event_id")
-    changed_holds = line.where(is_hold & (is_new | F.isnotnull("granted_at")))
+    requests = _known_requests(events, users, state.stock)
+    holds = join_summary(state.holds, state.standing, "user_id").drop("queue_end")
+    holds = materialize(holds.withColumn("debt", F.greatest(-F.col("available"), F.lit(0))))
+    stored = state.loans.withColumn("cause", F.lit(None).cast(_CAUSE))
+    closings = materialize(_closings(events, stored))
+    while True:
+        moves = requests.unionByName(closings.select(*requests.drop("available").columns), allowMissingColumns=True)
+        judged = materialize(_with_admission(materialize(moves.join(state.standing, "user_id", "left")), policy))
+        line = materialize(_serve_line(judged.where("admitted"), holds, closings, policy))
+        served = line.where(F.isnotnull("cause")).withColumn("loan_start", F.col("cause.ts"))
+        lent = materialize(assign_dense_ids(served, ["cause"], "loan_id", after=state.last_loan_id))
+        explained = materialize(_closings(events, stored.unionByName(with_due_date(lent, policy), True)))
+        if same_rows(closings, explained):
+            break
+        closings = explained
+
+    must_wait = F.isnotnull("event_id") & F.coalesce("cause.is_return", F.lit(True))
+    queued = assign_dense_ids(line.where(must_wait), EVENT_ORDER, "queue_id", after=state.last_queue_id)
+    queued = materialize(queued.withColumn("queue_start", F.col("ts")))
+    waited = lent.where(must_wait).drop("queue_id").join(queued.select("event_id", "queue_id"), "event_id")
+    lent = lent.where(~must_wait).unionByName(waited)
+    started = new_loans(lent, policy)
+    ended = started.unionByName(state.loans).drop("loan_end").join(closings.select("loan_id", "loan_end"), "loan_id")
+    changed_holds = queued.unionByName(line.where(F.isnull("event_id") & F.isnotnull("cause")))
+
+    refused = events.join(judged.select("event_id").union(closings.select("event_id")), "event_id", "left_anti")
     refusal = F.when(is_return(), "unmatched_return").otherwise("invalid")
     journal = [
-        _entries(lent.where(~is_hold), "loaned"),
-        _entries(line.where(is_hold & is_new), "queued"),
-        _entries(claims.where("NOT admitted"), "cancelled"),
-        _entries(closings.drop("queue_id"), "returned"),
-        _entries(lent.where(is_hold).drop("event_id").withColumn("ts", F.col("loan_start")), "handed_over"),
-        _entries(events.join(valid, "event_id", "left_anti").withColumn("ts", F.col("received_at")), refusal),
+        _entries(lent.where("NOT cause.is_return"), "loaned"),
+        _entries(queued, "queued"),
+        _entries(judged.where("NOT admitted"), "cancelled"),
+        _entries(closings, "returned"),
+        _entries(lent.where("cause.is_return").drop("event_id").withColumn("ts", F.col("loan_start")), "handed_over"),
+        _entries(refused.withColumn("ts", F.col("received_at")), refusal),
     ]
     return Shift(
-        loans=new_loans(lent, policy).unionByName(LOANS.conform(closings)),
-        holds=QUEUES.conform(changed_holds.withColumnRenamed("granted_at", "queue_end")),
-        journal=union_all(journal),
+        loans=materialize(overlay(started, ended, ["loan_id"])),
+        holds=QUEUES.conform(changed_holds.withColumn("queue_end", F.col("cause.ts"))),
+        journal=materialize(union_all(journal)),
     )
 
 
-def _known_requests(events: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:
-    return (
-        events.where(is_request())
-        .join(users.select("user_id"), "user_id")
-        .join(books.select("book_id"), "book_id")
-        .select("event_id", "user_id", "book_id", F.col("received_at").alias("ts"), F.lit(False).alias("is_return"))
-    )
+def count_changes(journal: DataFrame, key: str) -> DataFrame:
+    """What each journal row adds to the ``n_loans`` and ``n_holds`` of its user or book."""
+
+    def count(*actions: str) -> Column:
+        return F.col("action").isin(*actions).cast("long")
+
+    n_loans, n_holds = count("loaned", "handed_over") - count("returned"), count("queued") - count("handed_over")
+    return journal.select(key, n_loans.alias("n_loans"), n_holds.alias("n_holds")).where("n_loans <> 0 OR n_holds <> 0")
+
+
+def _known_requests(events: DataFrame, users: DataFrame, stock: DataFrame) -> DataFrame:
+    known = events.where(is_request()).join(users.select("user_id"), "user_id").join(stock, "book_id")
+    return known.selectExpr("event_id", "user_id", "book_id", "available", "received_at AS ts", "false AS is_return")
 
 
 def _closings(events: DataFrame, loans: DataFrame) -> DataFrame:
-    """Each open loan's first return that names its book, if any, and lies within its term."""
+    """Each open loan's first return that follows its ``cause``, names its book, if any, and lies within its term."""
     # A device's clock may run ahead, but a book cannot come back after the desk has heard of it.
     returns = events.where(is_return()).selectExpr(
         "event_id", "loan_id", "book_id AS named_book", "received_at AS ts", "least(ts, received_at) AS loan_end"
     )
     fitting = (
-        returns.join(loans_out(loans).drop("loan_end"), "loan_id")
+        returns.withColumn("is_return", F.lit(True))
+        .join(loans.select("loan_id", "user_id", "book_id", "loan_start", "loan_due", "cause"), "loan_id")
         .where(F.expr(LOANS.checks["loan_end"]) & (F.coalesce("named_book", "book_id") == F.col("book_id")))
-        .drop("named_book")
+        .where(F.isnull("cause") | (F.col("cause") < F.struct(*_IN_TIME)))
+        .select("loan_id", "user_id", "book_id", "loan_end", *_IN_TIME)
     )
-    return dedup_keep_first(fitting, ["loan_id"], EVENT_ORDER).withColumn("is_return", F.lit(True))
+    return dedup_keep_first(fitting, ["loan_id"], EVENT_ORDER)
 
 
 def _with_admission(valid: DataFrame, policy: Policy) -> DataFrame:
@@ -114,14 +152,13 @@ def _with_admission(valid: DataFrame, policy: Policy) -> DataFrame:
     If every request were admitted, a user's room would sink below 0 at times. A request is refused
     exactly when it would take that room to a new low.
     """
-    order = ["ts", "is_return", "event_id"]
     returned = F.col("is_return").cast("int")
-    counted = running(valid, order, ["user_id"], sums={"returned": returned, "asked": 1 - returned})
+    counted = running(valid, _IN_TIME, ["user_id"], sums={"returned": returned, "asked": 1 - returned})
     room = F.greatest(policy.loan_cap - or_zero(F.col("n_loans") + F.col("n_holds")) + F.col("returned"), F.lit(0))
     requests = counted.where("NOT is_return").withColumn("room", room - F.col("asked"))
-    lows = running(requests, order, ["user_id"], minima={"low": F.struct("room", "asked")})
+    lows = running(requests, _IN_TIME, ["user_id"], minima={"low": F.struct("room", "asked")})
     admitted = (F.col("room") >= 0) | (F.col("low.asked") < F.col("asked"))
-    return lows.select("event_id", "user_id", "book_id", "ts", admitted.alias("admitted"))
+    return lows.select("event_id", "user_id", "book_id", "available", "ts", admitted.alias("admitted"))
 
 
 def _servable_holds(queues: DataFrame, standing: DataFrame, policy: Policy) -> DataFrame:
@@ -131,17 +168,27 @@ def _servable_holds(queues: DataFrame, standing: DataFrame, policy: Policy) -> D
     return fitting.select("queue_id", "user_id", "book_id", "queue_start", F.lit(True).alias("admitted"))
 
 
-def _serve_line(claims: DataFrame, closings: DataFrame, stock: DataFrame, last_queue_id: int) -> DataFrame:
-    """Add ``granted_at`` to stored holds and new requests, and a ``queue_id`` to the requests that must wait."""
-    # Stored holds have the shift's first instant and no event, so they come first.
-    line = assign_dense_ids(claims, [*EVENT_ORDER, "queue_id"], "nth", by=["book_id"])
-    line = join_summary(line, stock, "book_id").withColumn("turn", F.col("nth") - F.col("available"))
-    freed = assign_dense_ids(closings.select("book_id", *EVENT_ORDER), EVENT_ORDER, "turn", by=["book_id"])
-    line = materialize(grant_copies(line, freed).select(*claims.columns, "status", "granted_at"))
+def _serve_line(admitted: DataFrame, holds: DataFrame, closings: DataFrame, policy: Policy) -> DataFrame:
+    """Stored holds and admitted requests, with the event that gives each its copy as ``cause``, if any does."""
+    freed = closings.select("book_id", "user_id", *_IN_TIME, F.col("event_id").alias("closing_id"))
+    out_of_turn = serve_tight_holds(holds, freed, policy)
+    tight = out_of_turn.join(holds, "queue_id").join(freed.select("closing_id", _as_cause()), "closing_id")
+
+    # Stored holds have no time, so they come first. The copies on the shelf go to the first requests.
+    claims = holds.where(~is_tight(policy)).unionByName(admitted, True).withColumn("is_return", F.lit(False))
+    sides = materialize(claims.unionByName(freed.join(out_of_turn, "closing_id", "left_anti"), True))
+    counts = {"nth": F.lit(1), "asked": F.isnotnull("event_id").cast("int")}
+    sides = running(sides, [*EVENT_ORDER, "queue_id"], ["book_id", "is_return"], sums=counts)
+    turn = "CASE WHEN event_id IS NULL THEN nth + debt WHEN asked > available THEN nth - available ELSE -nth END"
+    offers = sides.where("is_return").select("book_id", F.col("nth").alias("turn"), _as_cause())
+    line = sides.where("NOT is_return").withColumn("turn", F.expr(turn)).join(offers, ["book_id", "turn"], "left")
+    at_once = (F.col("turn") < 0) | (F.col("cause.ts") < F.col("ts"))
+    line = line.withColumn("cause", F.when(at_once, _as_cause()).otherwise(F.col("cause"))).unionByName(tight, True)
+    return line.select("event_id", "ts", "queue_id", "queue_start", "user_id", "book_id", "cause")
+
 
-    must_wait = F.isnotnull("event_id") & (F.col("status") == "queued")
-    queued = assign_dense_ids(line.where(must_wait), EVENT_ORDER, "queue_id", after=last_queue_id)
-    return materialize(queued.withColumn("queue_start", F.col("ts")).unionByName(line.where(~must_wait)))
+def _as_cause() -> Column:
+    return F.struct(*_IN_TIME).alias("cause")
 
 
 def _entries(rows: DataFrame, action: str | Column) -> DataFrame:

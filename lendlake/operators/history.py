@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.times import calendar_days, days, elapsed_micros, instant, month_label, month_of
+from lendlake.functions.columns import or_zero
+from lendlake.functions.times import calendar_days, days, elapsed_micros, instant, month_label
 from lendlake.operators.intervals import all_spans
-from lendlake.operators.joins import lookup_optional, sum_by_book_column, with_category
+from lendlake.operators.joins import lookup_optional, with_book, with_category
 from lendlake.operators.ordering import assign_dense_ids
 from lendlake.schema import LOANS, QUEUES
 from lendlake.settings import DEFAULT_POLICY, Policy
@@ -121,29 +122,23 @@ def loan_facts(
     )
 
 
-def sum_monthly_totals(rows: DataFrame) -> DataFrame:
-    """Add up summary rows, or changes to them, per month and library."""
-    return rows.groupBy("month", "library_id").agg(*[F.sum(name).alias(name) for name in _MONTHLY_MEASURES])
-
-
-def monthly_total_changes(loans: DataFrame, books: DataFrame, since: datetime | None, until: datetime) -> DataFrame:
-    """What the starts and returns after ``since`` and up to ``until`` add to the monthly summary."""
+def changed_contributions(loans: DataFrame, books: DataFrame, counted: DataFrame) -> DataFrame:
+    """What a loan adds to the monthly summary, ``new``, wherever that is not what was ``counted`` for it, ``old``."""
+    new = F.struct(
+        "loan_id",
+        month_label("loan_start").alias("month"),
+        "library_id",
+        F.lit(1).cast("long").alias("n_loans"),
+        F.isnull("loan_end").cast("long").alias("open_loans"),
+        or_zero(calendar_days("loan_start", "loan_end")).cast("long").alias("total_days"),
+    )
+    offered = with_book(loans, books, "library_id").select("loan_id", new.alias("new"))
+    both = offered.join(counted.select("loan_id", F.struct("*").alias("old")), "loan_id", "left")
+    return both.where(~F.col("new").eqNullSafe(F.col("old")))
 
-    def is_news(moment: Column) -> Column:
-        known = moment <= instant(until)
-        return known if since is None else known & (moment > instant(since))
 
-    start, end = F.col("loan_start"), F.col("loan_end")
-    # An end that lies before its start becomes known along with the loan.
-    started, returned = is_news(start), end.isNotNull() & is_news(F.greatest(start, end))
-    # The first filter follows from the second, but is the one that reaches the scan.
-    changed = loans.where(is_news(start) | is_news(end)).where(started | returned)
-    changes = changed.select(
-        month_of(start).alias("month"),
-        "book_id",
-        started.cast("int").alias("n_loans"),
-        (started.cast("int") - returned.cast("int")).alias("open_loans"),
-        F.when(returned, calendar_days(start, end)).otherwise(0).alias("total_days"),
-    )
-    totals = sum_by_book_column(changes, books, "library_id", ["month"], _MONTHLY_MEASURES)
-    return totals.withColumn("month", month_label("month"))
+def adjust_monthly_totals(totals: DataFrame, added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The summary per month and library with some contributions added and others withdrawn."""
+    withdrawn = withdrawn.withColumns({name: -F.col(name) for name in _MONTHLY_MEASURES})
+    rows = totals.unionByName(added.unionByName(withdrawn).drop("loan_id")).groupBy("month", "library_id")
+    return rows.agg(*[F.sum(name).alias(name) for name in _MONTHLY_MEASURES]).where(F.col("n_loans") > 0)

@@ -19,6 +19,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def overlay(rows: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changed rows, and those of ``rows`` whose key is not among them."""
+    same_key = [F.col(f"stored.{column}").eqNullSafe(F.col(f"changed.{column}")) for column in key]
+    kept = rows.alias("stored").join(changed.alias("changed"), same_key, "left_anti")
+    return kept.unionByName(changed.select(*rows.columns))
+
+
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two frames without repeated rows are equal."""
+    return one.unionByName(other).groupBy(*one.columns).count().where("count = 1").isEmpty()
+
+
 def with_book(rows: DataFrame, books: DataFrame, *columns: str) -> DataFrame:
     """Add columns of each row's book, null if it is unknown."""
     return rows.join(books.select("book_id", *columns), "book_id", "left")

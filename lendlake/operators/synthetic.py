@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.draws import draw_choice, draw_fraction, draw_index, draw_integer
-from lendlake.functions.times import add_micros, hours_to_micros, instant
-from lendlake.operators.ordering import assign_dense_ids, running
-from lendlake.settings import Period, require_count
+from lendlake.functions.draws import draw_choice, draw_index, draw_integer
+from lendlake.operators.events import is_request
+from lendlake.operators.ordering import assign_dense_ids
+from lendlake.settings import require_count
 
 BOOK_SEED = 15
 USER_SEED = 42
@@ -65,35 +65,10 @@ def synthesize_users(spark: SparkSession, count: int, seed: int = USER_SEED) ->
     )
 
 
-def synthesize_requests(
-    users: DataFrame,
-    books: DataFrame,
-    period: Period,
-    per_user: int,
-    seed: int = USER_SEED,
-    wanted_days: tuple[int, int] = (1, 20),
-) -> DataFrame:
-    """Invented desk events: ``per_user`` requests for each user on average, spread over the period's horizon.
+def synthesize_requests(events: DataFrame, users: DataFrame, seed: int = USER_SEED) -> DataFrame:
+    """The feed's distinct requests, each moved to an evenly drawn user.
 
-    Arrivals form a Poisson process. Each has an evenly drawn user, book and wanted length.
+    Times, books and wanted lengths stay, so the load and its skew are the real ones, but nobody's reading shows.
     """
-    require_count("per_user", per_user)
-    shortest, longest = wanted_days
-    if not 0 <= shortest <= longest:
-        raise ValueError(f"wanted_days must be a range of days from 0 up, not {wanted_days!r}")
-    count = users.count() * per_user
-    mean_gap_hours = period.horizon_days * 24 / max(count, 1)
-    gap = hours_to_micros(-F.log1p(-draw_fraction("event_id", seed, "gap")) * mean_gap_hours)
-    arrivals = running(users.sparkSession.range(1, count + 1).toDF("event_id"), ["event_id"], sums={"offset": gap})
-    asked = with_drawn_id(arrivals, "event_id", users, "user_id", seed)
-    arrived_at = add_micros(instant(period.origin), "offset")
-    return with_drawn_id(asked, "event_id", books, "book_id", seed).select(
-        "event_id",
-        F.lit("request").alias("kind"),
-        arrived_at.alias("ts"),
-        arrived_at.alias("received_at"),
-        "user_id",
-        "book_id",
-        F.lit(None).cast("long").alias("loan_id"),
-        ((shortest + draw_fraction("event_id", seed, "length") * (longest - shortest)) * 24).alias("wanted_hours"),
-    )
+    requests = events.where(is_request()).drop("user_id").distinct()
+    return with_drawn_id(requests, "event_id", users, "user_id", seed).select(*events.columns)

@@ -1,6 +1,6 @@
 """Runnable jobs.
 
 Every public function in these modules takes a session and a data folder and returns a DataFrame.
-Jobs that write also take ``out_dir``, the folder of a ``TableStore``. Without it they write to a
+Jobs that write also take ``out_dir``, the folder of an ``OutputFolder``. Without it they write to a
 new folder in the shared workspace. No job changes its input folder.
 """

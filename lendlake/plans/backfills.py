@@ -15,8 +15,8 @@ from lendlake.operators.history import hold_events, loan_events
 from lendlake.schema import ACTIVITY_EVENTS, DESK_EVENTS, LOANS
 from lendlake.settings import DEFAULT_POLICY, EXPORTED_AT, Policy
 from lendlake.sources.feeds import History, replay
-from lendlake.sources.store import TableStore
-from lendlake.sources.tables import read_table, read_tables, working_copy
+from lendlake.sources.outputs import OutputFolder
+from lendlake.sources.tables import read_table, read_tables
 from lendlake.streaming.allocation import LiveAllocation
 from lendlake.streaming.base import StreamJob
 from lendlake.streaming.counters import Availability, HourlyDemand, MonthlyChart, UserLimits
@@ -28,7 +28,7 @@ BATCHES = 3
 
 
 def _backfill(job: StreamJob, batches: int, *feeds: History) -> None:
-    replay(job.store, job.name, job.start, batches, *feeds)
+    replay(job.output, job.name, job.start, batches, *feeds)
 
 
 def _desk_history(spark: SparkSession, data_dir: str) -> History:
@@ -43,7 +43,7 @@ def stream_ingest_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Land every desk event exactly once, sorted into usable, late and unusable."""
-    job = EventIngest(TableStore(spark, out_dir))
+    job = EventIngest(OutputFolder(spark, out_dir))
     _backfill(job, batches, _desk_history(spark, data_dir))
     return job.landed().select("event_id", "kind", "ts", "status")
 
@@ -52,7 +52,7 @@ def stream_apply_returns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Merge the feed's returns into a copy of the loans, and tell which loans they closed."""
-    job = ReturnUpserts(working_copy(spark, data_dir, out_dir, "loans"))
+    job = ReturnUpserts(OutputFolder(spark, out_dir), data_dir)
     _backfill(job, batches, _desk_history(spark, data_dir))
     return job.loans().select("loan_id", "loan_end", "closed_by_feed")
 
@@ -62,9 +62,9 @@ def stream_availability(
 ) -> DataFrame:
     """Follow each book's free copies as its loans start and end."""
     loans, books = read_tables(spark, data_dir, "loans", "books")
-    job = Availability(TableStore(spark, out_dir), books)
+    job = Availability(OutputFolder(spark, out_dir), books)
     _backfill(job, batches, History(ACTIVITY_EVENTS, loan_events(loans), "ts"))
-    return job.store.read("availability")
+    return job.output.read("availability")
 
 
 def stream_user_limits(
@@ -76,49 +76,49 @@ def stream_user_limits(
 ) -> DataFrame:
     """Follow each user's open loans and holds, and whether they may ask for more."""
     loans, queues = read_tables(spark, data_dir, "loans", "queues")
-    job = UserLimits(TableStore(spark, out_dir), policy)
+    job = UserLimits(OutputFolder(spark, out_dir), policy)
     _backfill(job, batches, History(ACTIVITY_EVENTS, loan_events(loans).unionByName(hold_events(queues)), "ts"))
-    return job.store.read("user_limits")
+    return job.output.read("user_limits")
 
 
 def stream_monthly_top_books(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES, k: int = 10
 ) -> DataFrame:
     """Keep each month's chart of most borrowed books as loans come in."""
-    job = MonthlyChart(TableStore(spark, out_dir), read_table(spark, data_dir, "books"), k)
+    job = MonthlyChart(OutputFolder(spark, out_dir), read_table(spark, data_dir, "books"), k)
     _backfill(job, batches, _loan_history(spark, data_dir))
-    return job.store.read("monthly_chart").drop("month")
+    return job.output.read("monthly_chart").drop("month")
 
 
 def stream_hourly_demand(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each library's requests and returns per hour as events come in."""
-    job = HourlyDemand(TableStore(spark, out_dir), read_table(spark, data_dir, "books"))
+    job = HourlyDemand(OutputFolder(spark, out_dir), read_table(spark, data_dir, "books"))
     _backfill(job, batches, _desk_history(spark, data_dir))
-    return job.store.read("hourly_demand")
+    return job.output.read("hourly_demand")
 
 
 def stream_allocation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES, feed_ends: bool = True
 ) -> DataFrame:
     """Announce each request as loaned, queued and granted. Unset ``feed_ends`` if the job is to go on live."""
-    job = LiveAllocation(TableStore(spark, out_dir), read_table(spark, data_dir, "books"))
+    job = LiveAllocation(OutputFolder(spark, out_dir), read_table(spark, data_dir, "books"))
     _backfill(job, batches, _desk_history(spark, data_dir))
     if feed_ends:
         job.finish()
-    return job.store.read("allocation_actions")
+    return job.output.read("allocation_actions")
 
 
 def stream_overdue_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES, feed_ends: bool = True
 ) -> DataFrame:
     """Raise an alert for each loan not reported back in time. Unset ``feed_ends`` if the job is to go on live."""
-    job = OverdueAlerts(TableStore(spark, out_dir))
+    job = OverdueAlerts(OutputFolder(spark, out_dir))
     _backfill(job, batches, _loan_history(spark, data_dir), _desk_history(spark, data_dir))
     if feed_ends:
         job.finish()
-    return job.store.read("overdue_alerts")
+    return job.output.read("overdue_alerts")
 
 
 def stream_lending_desk(
@@ -131,8 +131,8 @@ def stream_lending_desk(
 ) -> DataFrame:
     """Run the desk on a copy of the loans and holds from the export onwards, and return its journal."""
     events, users, books = read_tables(spark, data_dir, "desk_events", "users", "books")
-    job = LendingDesk(working_copy(spark, data_dir, out_dir, "loans", "queues"), users, books, policy)
-    # What happened up to the export is in the tables already.
-    unseen = events.where(F.coalesce("ts", "received_at") > instant(after))
+    job = LendingDesk(OutputFolder(spark, out_dir), users, books, policy, data_dir)
+    # What the old desk had received by the export is in the tables already, whatever the devices' clocks said.
+    unseen = events.where(F.col("received_at") > instant(after))
     _backfill(job, batches, History(DESK_EVENTS, unseen, "received_at"))
-    return job.store.read("desk_journal")
+    return job.output.read("desk_journal")

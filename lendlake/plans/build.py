@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +15,13 @@ from lendlake.operators.joins import union_all
 from lendlake.operators.ordering import first_n
 from lendlake.operators.synthetic import BOOK_SEED
 from lendlake.schema import BOOKS, CATEGORIES, LOANS, QUEUES, RAW_CATALOG, STORED, USERS, Table
+from lendlake.session import side_by_side
 from lendlake.settings import DEFAULT_PERIOD, DEFAULT_POLICY, Period, Policy, require_count
 from lendlake.sources.catalog_csv import read_catalog, write_catalog
 from lendlake.sources.loading import quarantine_of, reset_tables, screen_against
-from lendlake.sources.store import TableStore
+from lendlake.sources.outputs import OutputFolder
 from lendlake.sources.tables import has_csv_catalog, read_named, read_table, read_tables
-from lendlake.sources.workspace import materialize, new_folder
+from lendlake.sources.workspace import materialize, new_folder, release
 
 _OPEN_WHILE_NULL = {"queues": "queue_end", "loans": "loan_end"}
 
@@ -43,7 +44,7 @@ def build_database(
     if out_dir and out_dir.rstrip("/") == data_dir.rstrip("/"):
         raise ValueError("the output folder must differ from the input folder")
     raw = read_named(spark, data_dir, ["libraries", "raw_stock", "raw_users", "raw_holds", "raw_loans"])
-    store = TableStore(spark, out_dir)
+    output = OutputFolder(spark, out_dir)
 
     # Staged on demand, so that a resumed build skips the work for the tables it already has.
     catalog = cache(lambda: materialize(staging.clean_catalog(read_catalog_csv(spark, data_dir))))
@@ -51,34 +52,40 @@ def build_database(
     batches: dict[str, Callable[[], DataFrame]] = {
         "categories": categories,
         "libraries": lambda: raw["libraries"],
-        "books": lambda: staging.stage_books(catalog(), categories(), raw["raw_stock"], store.read("libraries"), seed),
+        "books": lambda: staging.stage_books(catalog(), categories(), raw["raw_stock"], output.read("libraries"), seed),
         "users": lambda: staging.stage_users(raw["raw_users"]),
         "queues": lambda: staging.stage_holds(raw["raw_holds"], period),
         "loans": lambda: staging.stage_loans(raw["raw_loans"], period, policy),
     }
 
     settings = repr((data_dir, period, policy, seed))
-    if store.marks.get("build_settings") != settings or not store.marks.get("tables_to_build"):
-        with store.commit() as commit:
-            reset_tables(commit)
-            commit.marks["build_settings"] = settings
-            commit.marks["tables_to_build"] = list(STORED)
-    while store.marks["tables_to_build"]:
-        name, *remaining = store.marks["tables_to_build"]
-        screened = materialize(screen_against(store, STORED[name], batches[name]()))
-        with store.commit() as commit:
-            commit.append(name, screened.where(passes_screening()))
-            commit.replace(quarantine_of(name), screened.where(~passes_screening()))
-            commit.marks["tables_to_build"] = remaining
-    return union_all(_count_loaded(store, name) for name in STORED)
-
-
-def _count_loaded(store: TableStore, name: str) -> DataFrame:
+    if output.marks.get("build_settings") != settings or not output.marks.get("tables_to_build"):
+        with output.step() as step:
+            reset_tables(spark, step)
+            step.marks["build_settings"] = settings
+            step.marks["tables_to_build"] = list(STORED)
+
+    def screened(name: str) -> DataFrame:
+        return materialize(screen_against(output, STORED[name], batches[name]()))
+
+    while remaining := output.marks["tables_to_build"]:
+        ready = [name for name in remaining if not set(STORED[name].parents.values()) & set(remaining)]
+        verdicts = side_by_side(spark, [partial(screened, name) for name in ready])
+        with output.step() as step:
+            for name, rows in zip(ready, verdicts):
+                step.replace(name, STORED[name].conform(rows.where(passes_screening())))
+                step.replace(quarantine_of(name), rows.where(~passes_screening()))
+            step.marks["tables_to_build"] = [name for name in remaining if name not in ready]
+        release(*verdicts)
+    return union_all(_count_loaded(output, name) for name in STORED)
+
+
+def _count_loaded(output: OutputFolder, name: str) -> DataFrame:
     is_open = F.isnull(_OPEN_WHILE_NULL[name]) if name in _OPEN_WHILE_NULL else F.lit(False)
-    return store.read(name).agg(
+    return output.read(name).agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("loaded"),
-        store.read(quarantine_of(name)).agg(F.count("*")).scalar().alias("rejected"),
+        output.read(quarantine_of(name)).agg(F.count("*")).scalar().alias("rejected"),
         F.count_if(is_open).alias("open_rows"),
     )
 
@@ -105,9 +112,9 @@ def catalog_first_n(spark: SparkSession, data_dir: str, n: int = 300) -> DataFra
 def _publish(table: Table, judged: DataFrame, accepted: Column, out_dir: str | None) -> DataFrame:
     """Store the accepted rows as the table and the others as its quarantine, and return them all."""
     judged = materialize(judged)
-    with TableStore(judged.sparkSession, out_dir).commit() as commit:
-        commit.replace(table.name, table.conform(judged.where(accepted)))
-        commit.replace(quarantine_of(table.name), judged.where(~accepted))
+    with OutputFolder(judged.sparkSession, out_dir).step() as step:
+        step.replace(table.name, table.conform(judged.where(accepted)))
+        step.replace(quarantine_of(table.name), judged.where(~accepted))
     return judged
 
 

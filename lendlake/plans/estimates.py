@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators import sketches
-from lendlake.sources.store import TableStore
+from lendlake.sources.outputs import OutputFolder
 from lendlake.sources.tables import read_table, read_tables
 
 
 def approx_distinct_borrowers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sketch of each category's borrowers per month, and estimate from the stored sketches."""
-    store = TableStore(spark, out_dir)
-    store.replace(borrower_sketches=sketches.borrower_sketches(*read_tables(spark, data_dir, "loans", "books")))
-    return sketches.estimate_borrowers(store.read("borrower_sketches"))
+    output = OutputFolder(spark, out_dir)
+    output.replace(borrower_sketches=sketches.borrower_sketches(*read_tables(spark, data_dir, "loans", "books")))
+    return sketches.estimate_borrowers(output.read("borrower_sketches"))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ from lendlake.operators import history
 from lendlake.operators.intervals import all_spans
 from lendlake.operators.ordering import latest_time
 from lendlake.settings import Period
-from lendlake.sources.store import TableStore
+from lendlake.sources.outputs import OutputFolder
+from lendlake.sources.state import StateTable
 from lendlake.sources.tables import read_tables
+from lendlake.sources.workspace import materialize, temporary_steps
 
 FIRST_HALF = Period(kept_ratio=0.5)
 
@@ -22,18 +24,18 @@ def snapshot_as_of(
 ) -> DataFrame:
     """Write the loans and holds as they were known at the period's cut-off, and list both together."""
     loans, queues = read_tables(spark, data_dir, "loans", "queues")
-    store = TableStore(spark, out_dir)
-    store.replace(
+    output = OutputFolder(spark, out_dir)
+    output.replace(
         loans=history.snapshot_as_of(loans, "loan_start", "loan_end", period.cutoff),
         queues=history.snapshot_as_of(queues, "queue_start", "queue_end", period.cutoff),
     )
-    return all_spans(store.read("loans"), store.read("queues"))
+    return all_spans(output.read("loans"), output.read("queues"))
 
 
 def renumber_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the loans and holds with gap-free ids in time order, and map each loan to its new ids."""
     loans, queues = history.renumber_history(*read_tables(spark, data_dir, "loans", "queues"))
-    TableStore(spark, out_dir).replace(loans=loans.drop("old_id"), queues=queues.drop("old_id"))
+    OutputFolder(spark, out_dir).replace(loans=loans.drop("old_id"), queues=queues.drop("old_id"))
     return loans.select("old_id", "loan_id", "queue_id").toDF("loan_id", "new_loan_id", "new_queue_id")
 
 
@@ -42,27 +44,29 @@ def refresh_monthly_totals(
 ) -> DataFrame:
     """Bring the stored summary of loans per month and library up to date, and return it.
 
-    A new store begins with the summary as of ``first_cutoff``. From then on only the loans that
-    started or ended since the recorded ``current_to`` count, so entries must not be backdated past it.
+    A new folder begins with the summary as of ``first_cutoff``. ``counted_loans`` keeps what each loan
+    has added, and a refresh adds new less old for the loans that differ. So backdated entries and
+    corrections count, and loans that are no longer offered stay. ``current_to`` is the latest start counted.
     """
     loans, books = read_tables(spark, data_dir, "loans", "books")
-    store = TableStore(spark, out_dir)
-    if "monthly_totals" not in store:
-        _refresh(store, loans, books, first_cutoff)
-    _refresh(store, loans, books, latest_time(loans, F.greatest("loan_start", "loan_end")) or first_cutoff)
-    return store.read("monthly_totals")
-
-
-def _refresh(store: TableStore, loans: DataFrame, books: DataFrame, until: datetime) -> None:
-    since = datetime.fromisoformat(store.marks["current_to"]) if "monthly_totals" in store else None
-    if since is not None and until <= since:
-        return
-    totals = history.monthly_total_changes(loans, books, since, until)
-    if since is not None:
-        totals = history.sum_monthly_totals(totals.unionByName(store.read("monthly_totals")))
-    with store.commit() as commit:
-        commit.replace("monthly_totals", totals)
-        commit.marks["current_to"] = until.isoformat()
+    output = OutputFolder(spark, out_dir)
+    if "monthly_totals" not in output:
+        _refresh(output, history.snapshot_as_of(loans, "loan_start", "loan_end", first_cutoff), books)
+    _refresh(output, loans, books)
+    return output.read("monthly_totals")
+
+
+def _refresh(output: OutputFolder, loans: DataFrame, books: DataFrame) -> None:
+    totals = "month string, library_id bigint, n_loans bigint, open_loans bigint, total_days bigint"
+    output.declare("monthly_totals", totals)
+    counted = StateTable(output, "counted_loans", f"loan_id bigint, {totals}", started=F.col("month"))
+    latest = latest_time(loans, "loan_start") or datetime.min
+    with temporary_steps(), output.step() as step:
+        changes = materialize(history.changed_contributions(loans, books, counted.read()))
+        new, old = changes.select("new.*"), changes.where(F.isnotnull("old")).select("old.*")
+        step.replace("monthly_totals", history.adjust_monthly_totals(output.read("monthly_totals"), new, old))
+        counted.upsert(step, new, ["loan_id"], counted.folders_of(old))
+        step.marks["current_to"] = max(step.marks.get("current_to", ""), latest.isoformat())
 
 
 def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that learn from the earlier history and are measured on what followed.
 
-Each logs its evaluation and keeps it in the store at ``out_dir``, as the mark ``<model>:metrics``.
+Each logs its evaluation and keeps it in the folder ``out_dir``, as the mark ``<model>:metrics``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from lendlake.models.common import publish
 from lendlake.models.recommender import Recommender, count_hits
 from lendlake.operators.staging import project_catalog
 from lendlake.settings import DEFAULT_POLICY, EXPORTED_AT, Policy, require_count
-from lendlake.sources.store import TableStore
+from lendlake.sources.outputs import OutputFolder
 from lendlake.sources.tables import read_table, read_tables
 from lendlake.sources.workspace import materialize
 
@@ -30,11 +30,11 @@ def recommend_books(
     loans, books = read_tables(spark, data_dir, "loans", "books")
     is_earlier = F.col("loan_start") < instant(split)
     recommender = Recommender(loans.where(is_earlier), books, k)
-    store = TableStore(spark, out_dir)
-    store.replace(suggestions=recommender.suggestions())
-    lists = {"model_hits": store.read("suggestions"), "baseline_hits": recommender.most_popular}
-    publish(store, "recommender", {name: count_hits(rows, loans.where(~is_earlier)) for name, rows in lists.items()})
-    return store.read("suggestions")
+    output = OutputFolder(spark, out_dir)
+    output.replace(suggestions=recommender.suggestions())
+    lists = {"model_hits": output.read("suggestions"), "baseline_hits": recommender.most_popular}
+    publish(output, "recommender", {name: count_hits(rows, loans.where(~is_earlier)) for name, rows in lists.items()})
+    return output.read("suggestions")
 
 
 def predict_hold_wait(
@@ -45,7 +45,7 @@ def predict_hold_wait(
     examples = holds.where((F.col("queue_end") < instant(split)) & F.isnotnull("hours"))
     model = hold_wait.train(examples)
     predicted = hold_wait.predict(model, holds.where(F.col("queue_start") >= instant(split)))
-    publish(TableStore(spark, out_dir), "hold_wait", hold_wait.evaluate(predicted, examples), model)
+    publish(OutputFolder(spark, out_dir), "hold_wait", hold_wait.evaluate(predicted, examples), model)
     return predicted.select("queue_id", "predicted_hours")
 
 
@@ -67,7 +67,7 @@ def predict_full_term_loans(
     model = full_term.train(loans.where((term_over < instant(split)) & (F.col("loan_end") < instant(split))))
     predicted = model.transform(loans.where(F.col("loan_start") >= instant(split)))
     metrics = full_term.evaluate(predicted.where(term_over < instant(now)))
-    publish(TableStore(spark, out_dir), "full_term", metrics, model)
+    publish(OutputFolder(spark, out_dir), "full_term", metrics, model)
     return predicted.select("loan_id", "probability")
 
 
@@ -82,10 +82,10 @@ def forecast_category_demand(
     require_count("horizon_days", horizon_days)
     events, books, categories = read_tables(spark, data_dir, "desk_events", "books", "categories")
     daily = materialize(demand.daily_demand(events, books))
-    store = TableStore(spark, out_dir)
-    store.replace(demand_forecast=demand.forecast(daily, categories, first_day, horizon_days))
-    publish(store, "demand", demand.evaluate(store.read("demand_forecast"), daily, first_day))
-    return store.read("demand_forecast")
+    output = OutputFolder(spark, out_dir)
+    output.replace(demand_forecast=demand.forecast(daily, categories, first_day, horizon_days))
+    publish(output, "demand", demand.evaluate(output.read("demand_forecast"), daily, first_day))
+    return output.read("demand_forecast")
 
 
 def predict_catalog_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,10 +97,12 @@ def predict_catalog_category(spark: SparkSession, data_dir: str, out_dir: str |
     examples = books.join(categories, "category_id", "left_semi")
     if examples.isEmpty():
         return spark.createDataFrame([], "src_pos bigint, category_id bigint, confidence double")
-    model = category_model.train(examples)
+    output = OutputFolder(spark, out_dir)
+    output.replace(**category_model.train(examples)._asdict())
+    model = category_model.CategoryModel.load(output)
     predicted = materialize(category_model.predict(model, project_catalog(raw_catalog).where(F.isnotnull("title"))))
     metrics = category_model.evaluate(model, predicted, books, categories)
-    publish(TableStore(spark, out_dir), "catalog_category", metrics, model)
+    publish(output, "catalog_category", metrics)
     return predicted.select("src_pos", "category_id", "confidence")
 
 
@@ -110,5 +112,5 @@ def segment_borrowers(
     """Sort the borrowers into segments of like habits, and store each segment's size and means."""
     habits = materialize(segments.borrowing_habits(read_table(spark, data_dir, "loans")))
     segmented = segments.assign_segments(habits, k, seed)
-    TableStore(spark, out_dir).replace(segments=segments.describe_segments(segmented))
+    OutputFolder(spark, out_dir).replace(segments=segments.describe_segments(segmented))
     return segmented

@@ -12,7 +12,7 @@ from lendlake.operators.joins import union_all
 from lendlake.operators.staging import project_catalog
 from lendlake.schema import RAW, STORED, TABLES
 from lendlake.settings import DEFAULT_POLICY, EXPORTED_AT, Policy
-from lendlake.sources.store import TableStore
+from lendlake.sources.outputs import OutputFolder
 from lendlake.sources.tables import read_named, read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -26,10 +26,10 @@ class CheckFailed(Exception):
         self.findings = findings
 
 
-def _give_verdict(store: TableStore, check: str, findings: DataFrame, must_pass: bool) -> None:
+def _give_verdict(output: OutputFolder, check: str, findings: DataFrame, must_pass: bool) -> None:
     passed = findings.isEmpty()
-    with store.commit() as commit:
-        commit.marks[f"{check}_passed"] = passed
+    with output.step() as step:
+        step.marks[f"{check}_passed"] = passed
     log.log(logging.INFO if passed else logging.WARNING, "%s %s", check, "passed" if passed else "failed")
     if must_pass and not passed:
         raise CheckFailed(check, findings)
@@ -41,26 +41,26 @@ def validate_tables(
     """Count the violations of every constraint of the six tables, and store the report.
 
     A missing or mistyped column raises ``SchemaMismatch``. The verdict is logged and kept as the
-    store's mark ``validation_passed``. With ``must_pass``, any violation raises ``CheckFailed``.
+    folder's mark ``validation_passed``. With ``must_pass``, any violation raises ``CheckFailed``.
     """
     tables = read_named(spark, data_dir, STORED, strict=True)
-    store = TableStore(spark, out_dir)
-    store.replace(validation=constraints.count_violations(tables).hint("rebalance"))
-    report = store.read("validation")
-    _give_verdict(store, "validation", report.where("violations > 0"), must_pass)
+    output = OutputFolder(spark, out_dir)
+    output.replace(validation=constraints.count_violations(tables).hint("rebalance"))
+    report = output.read("validation")
+    _give_verdict(output, "validation", report.where("violations > 0"), must_pass)
     return report
 
 
 def reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = None, must_pass: bool = False) -> DataFrame:
     """List and store what is still outstanding. With no findings the library is settled.
 
-    The verdict is logged and kept as the store's mark ``reconciliation_passed``. With ``must_pass``,
+    The verdict is logged and kept as the folder's mark ``reconciliation_passed``. With ``must_pass``,
     any finding raises ``CheckFailed``.
     """
-    store = TableStore(spark, out_dir)
-    store.replace(reconciliation=audits.reconcile(*read_tables(spark, data_dir, "books", "loans", "queues")))
-    findings = store.read("reconciliation")
-    _give_verdict(store, "reconciliation", findings, must_pass)
+    output = OutputFolder(spark, out_dir)
+    output.replace(reconciliation=audits.reconcile(*read_tables(spark, data_dir, "books", "loans", "queues")))
+    findings = output.read("reconciliation")
+    _give_verdict(output, "reconciliation", findings, must_pass)
     return findings
 
 

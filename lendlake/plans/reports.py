@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators import reports
 from lendlake.operators.joins import union_all
-from lendlake.sources.store import TableStore
+from lendlake.sources.outputs import OutputFolder
 from lendlake.sources.tables import read_table, read_tables, register_views
 
 
@@ -44,7 +44,7 @@ def report_suite(
 ) -> DataFrame:
     """Publish all standard reports, or the named ones, and give each one's size and headline figure.
 
-    Each report gets its own folder in the store, and all replace their earlier results together.
+    Each report gets its own Parquet folder, and all replace their earlier results together.
     The tables that were read stay available to ``spark.sql`` by name.
     """
     unknown = sorted(set(names) - set(_SUITE))
@@ -52,10 +52,10 @@ def report_suite(
         raise ValueError(f"unknown reports {unknown}; choose one or more of {list(_SUITE)}")
     chosen = {name: _SUITE[name] for name in names}
     tables = register_views(spark, data_dir, {table for report in chosen.values() for table in report.tables})
-    store = TableStore(spark, out_dir)
-    store.replace(**{name: report.operator(*map(tables.get, report.tables)) for name, report in chosen.items()})
+    output = OutputFolder(spark, out_dir)
+    output.replace(**{name: report.operator(*map(tables.get, report.tables)) for name, report in chosen.items()})
     return union_all(
-        store.read(name).agg(
+        output.read(name).agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
             F.expr(report.headline).cast("double").alias("headline"),

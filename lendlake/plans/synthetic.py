@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators import synthetic
-from lendlake.settings import DEFAULT_PERIOD, Period
 from lendlake.sources.tables import read_table, read_tables
 
 
@@ -20,12 +19,6 @@ def synthesize_users(spark: SparkSession, data_dir: str, seed: int = synthetic.U
     return synthetic.synthesize_users(spark, read_table(spark, data_dir, "users").count(), seed)
 
 
-def synthesize_requests(
-    spark: SparkSession,
-    data_dir: str,
-    per_user: int = 8,
-    period: Period = DEFAULT_PERIOD,
-    seed: int = synthetic.USER_SEED,
-) -> DataFrame:
-    """Invent a feed of borrow requests by the stored users for the stored books, to load-test the desk."""
-    return synthetic.synthesize_requests(*read_tables(spark, data_dir, "users", "books"), period, per_user, seed)
+def synthesize_requests(spark: SparkSession, data_dir: str, seed: int = synthetic.USER_SEED) -> DataFrame:
+    """Give the feed's requests to randomly drawn users, to load-test the desk without anyone's reading history."""
+    return synthetic.synthesize_requests(*read_tables(spark, data_dir, "desk_events", "users"), seed)

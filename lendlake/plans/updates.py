@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from lendlake.functions.times import instant
 from lendlake.operators import desk, merges
 from lendlake.operators.events import distinct_requests, distinct_returns
+from lendlake.operators.joins import overlay
 from lendlake.operators.synthetic import BOOK_SEED
+from lendlake.schema import LOANS, QUEUES
 from lendlake.settings import DEFAULT_POLICY, EXPORTED_AT, Policy
 from lendlake.sources.loading import quarantine_of
-from lendlake.sources.tables import read_table, read_tables, working_copy
+from lendlake.sources.outputs import OutputFolder
+from lendlake.sources.state import Ledger
+from lendlake.sources.tables import read_table, read_tables
 from lendlake.sources.workspace import materialize
 
 
@@ -29,20 +33,21 @@ def process_requests(
     Decisions are stored along with their effects, and a request that has one is not decided again.
     """
     events, users, books = read_tables(spark, data_dir, "desk_events", "users", "books")
-    store = working_copy(spark, data_dir, out_dir, "loans", "queues")
+    output = OutputFolder(spark, out_dir)
+    loans, holds = Ledger.open(output, data_dir, LOANS, QUEUES)
     requests = distinct_requests(events.where(F.col("ts") > instant(after)))
-    if "decisions" in store:
-        requests = requests.join(store.read("decisions"), "event_id", "left_anti")
+    if "decisions" in output:
+        requests = requests.join(output.read("decisions"), "event_id", "left_anti")
 
-    decisions = desk.decide_requests(requests, users, books, store.read("loans"), store.read("queues"), policy)
-    decisions = materialize(decisions)
-    loans, holds = desk.record_decisions(decisions, policy)
-    with store.commit() as commit:
-        commit.append("loans", loans)
-        commit.append("queues", holds)
-        commit.append("decisions", decisions)
-        commit.append(quarantine_of("requests"), decisions.where("status = 'invalid'").drop("new_id", "loan_due"))
-    return store.read("decisions")
+    state = loans.open_rows(), holds.open_rows(), loans.last_id, holds.last_id
+    decisions = materialize(desk.decide_requests(requests, users, books, *state, policy))
+    new_loans, new_holds = desk.record_decisions(decisions, policy)
+    with output.step() as step:
+        loans.record(step, new_loans)
+        holds.record(step, new_holds)
+        step.append("decisions", decisions)
+        step.append(quarantine_of("requests"), decisions.where("status = 'invalid'").drop("new_id", "loan_due"))
+    return output.read("decisions")
 
 
 def process_returns(
@@ -53,44 +58,50 @@ def process_returns(
     Each return event is handled once. Otherwise a rerun could take the return of a loan that was
     unknown at first for that of a hand-over loan which has got the same id since.
     """
-    store = working_copy(spark, data_dir, out_dir, "loans", "queues")
+    output = OutputFolder(spark, out_dir)
+    loans, holds = Ledger.open(output, data_dir, LOANS, QUEUES)
     returns = distinct_returns(read_table(spark, data_dir, "desk_events"))
-    if "handled_returns" in store:
-        returns = returns.join(store.read("handled_returns"), "event_id", "left_anti")
+    if "handled_returns" in output:
+        returns = returns.join(output.read("handled_returns"), "event_id", "left_anti")
 
-    loans = store.read("loans")
-    matched = materialize(desk.match_returns(returns, loans))
+    matched = materialize(desk.match_returns(returns, loans.read()))
     closed = materialize(desk.apply_returns(matched))
-    served = materialize(desk.hand_over(closed, store.read("queues"), loans, policy))
+    served = materialize(desk.hand_over(closed, holds.open_rows(), loans.open_rows(), loans.last_id, policy))
     started, ended_holds = desk.record_handovers(served, policy)
     handovers = served.select("loan_id", "queue_id", F.col("user_id").alias("next_user_id"), "handed_at", "new_loan_id")
-    with store.commit() as commit:
-        commit.upsert("loans", closed.unionByName(started), ["loan_id"])
-        commit.upsert("queues", ended_holds, ["queue_id"])
-        commit.append("closings", closed.select("loan_id", "book_id", "loan_end").join(handovers, "loan_id", "left"))
-        commit.append("handled_returns", matched.select("event_id"))
-        commit.append(quarantine_of("returns"), desk.rejected_returns(matched))
-    return store.read("closings")
+    with output.step() as step:
+        loans.record(step, closed.unionByName(started))
+        holds.record(step, ended_holds)
+        step.append("closings", closed.select("loan_id", "book_id", "loan_end").join(handovers, "loan_id", "left"))
+        step.append("handled_returns", matched.select("event_id"))
+        step.append(quarantine_of("returns"), desk.rejected_returns(matched))
+    return output.read("closings")
+
+
+def _current(output: OutputFolder, data_dir: str, name: str) -> DataFrame:
+    return output.read(name) if name in output else read_table(output.spark, data_dir, name)
 
 
 def merge_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = BOOK_SEED) -> DataFrame:
     """Merge a catalog delivery into the books and categories, and tell what happened to each book."""
     raw_catalog, libraries = read_tables(spark, data_dir, "raw_catalog", "libraries")
-    store = working_copy(spark, data_dir, out_dir, "categories", "books")
-    merge = merges.merge_catalog(raw_catalog, store.read("books"), store.read("categories"), libraries, seed)
-    with store.commit() as commit:
-        commit.append("categories", merge.new_categories)
-        commit.upsert("books", merge.changed_books, ["book_id"])
-        commit.replace(quarantine_of("raw_catalog"), merge.rejected)
-    merged = store.read("books").select("book_id", "title", "author", "category_id")
+    output = OutputFolder(spark, out_dir)
+    books, categories = (_current(output, data_dir, name) for name in ("books", "categories"))
+    merge = merges.merge_catalog(raw_catalog, books, categories, libraries, seed)
+    with output.step() as step:
+        step.replace("categories", categories.unionByName(merge.new_categories))
+        step.replace("books", overlay(books, merge.changed_books, ["book_id"]))
+        step.replace(quarantine_of("raw_catalog"), merge.rejected)
+    merged = output.read("books").select("book_id", "title", "author", "category_id")
     return merges.with_action(merged, merge.changed_books, "book_id")
 
 
 def register_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge a delivered user list into the users, and tell what happened to each user."""
-    store = working_copy(spark, data_dir, out_dir, "users")
-    merge = merges.merge_users(read_table(spark, data_dir, "raw_users"), store.read("users"))
-    with store.commit() as commit:
-        commit.upsert("users", merge.changed_users, ["user_id"])
-        commit.replace(quarantine_of("raw_users"), merge.rejected)
-    return merges.with_action(store.read("users"), merge.changed_users, "user_id")
+    output = OutputFolder(spark, out_dir)
+    users = _current(output, data_dir, "users")
+    merge = merges.merge_users(read_table(spark, data_dir, "raw_users"), users)
+    with output.step() as step:
+        step.replace("users", overlay(users, merge.changed_users, ["user_id"]))
+        step.replace(quarantine_of("raw_users"), merge.rejected)
+    return merges.with_action(output.read("users"), merge.changed_users, "user_id")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -31,6 +33,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, tasks: Iterable[Callable]) -> list:
+    """The results of independent Spark jobs, run at the same time within the caller's job group."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [task.result() for task in started]
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one JVM."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -1 +1 @@
-"""Readers and writers: Parquet tables, catalog CSV, JDBC, file feeds and the table store."""
+"""Readers and writers: Parquet tables, catalog CSV, JDBC, file feeds and output folders."""

@@ -16,7 +16,7 @@ from lendlake.operators.joins import union_all
 from lendlake.schema import Table
 from lendlake.settings import require_count
 from lendlake.sources import files
-from lendlake.sources.store import TableStore
+from lendlake.sources.outputs import OutputFolder
 
 
 class History(NamedTuple):
@@ -32,21 +32,23 @@ def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.struct).option("recursiveFileLookup", True).parquet(folder)
 
 
-def replay(store: TableStore, name: str, start: Callable[..., StreamingQuery], batches: int, *feeds: History) -> None:
+def replay(
+    output: OutputFolder, name: str, start: Callable[..., StreamingQuery], batches: int, *feeds: History
+) -> None:
     """Put stored history through a streaming job, to backfill its tables before it goes live.
 
     The history is cut into ``batches`` equal spans of time. These are delivered one by one, and after
     each ``start`` is called with one stream per feed and awaited. A stopped replay goes on where it was.
     """
     require_count("batches", batches)
-    spark, home = store.spark, f"{store.root}/_feeds/{name}"
-    if f"{name}:replay" not in store.marks:
+    spark, home = output.spark, f"{output.root}/_feeds/{name}"
+    if f"{name}:replay" not in output.marks:
         staged = f"staged-{uuid4().hex[:8]}"
         _stage(f"{home}/{staged}", batches, feeds)
-        with store.commit() as commit:
-            commit.marks[f"{name}:replay"] = [staged, batches]
+        with output.step() as step:
+            step.marks[f"{name}:replay"] = [staged, batches]
 
-    staged, batches = store.marks[f"{name}:replay"]
+    staged, batches = output.marks[f"{name}:replay"]
     for feed in feeds:
         files.make_folder(spark, f"{home}/{feed.table.name}")
     streams = [read_feed(spark, f"{home}/{feed.table.name}", feed.table) for feed in feeds]

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's ``FileSystem`` and ``Path`` for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -71,6 +71,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:
-    system, location = resolve(spark, path)
-    if not system.rename(location, resolve(spark, target)[1]):
+    """Rename a file or folder to a path that does not exist yet."""
+    (system, location), destination = resolve(spark, path), resolve(spark, target)[1]
+    if not system.exists(destination.getParent()):
+        system.mkdirs(destination.getParent())
+    if not system.rename(location, destination):
         raise OSError(f"cannot move {path} to {target}")
+
+
+def move_contents(spark: SparkSession, folder: str, target: str) -> None:
+    """Move a folder's data files into another, partition by partition."""
+    for name in list_names(spark, folder):
+        if not exists(spark, f"{target}/{name}"):
+            move(spark, f"{folder}/{name}", f"{target}/{name}")
+        elif "=" in name:
+            move_contents(spark, f"{folder}/{name}", f"{target}/{name}")
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    system, location = resolve(spark, own_folder)
+    system.delete(location, True)

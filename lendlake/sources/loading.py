@@ -1,18 +1,21 @@
-"""Loading the six tables into a store so that every constraint holds."""
+"""Loading the six tables into an output folder so that every constraint holds."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.constraints import breaks, passes_screening, screen
-from lendlake.operators.history import with_default_start, with_due_date
+from lendlake.operators.inserts import judge_inserts, link_new_holds, with_defaults
 from lendlake.operators.joins import join_summary
-from lendlake.schema import LOANS, STORED, Table
+from lendlake.schema import LOANS, QUEUES, STORED, Table
 from lendlake.settings import DEFAULT_POLICY, Policy
-from lendlake.sources.store import Commit, TableStore
+from lendlake.sources.outputs import OutputFolder, Step
+from lendlake.sources.state import Ledger
+from lendlake.sources.tables import read_named
 from lendlake.sources.workspace import materialize
 
 
@@ -37,39 +40,79 @@ def quarantine_of(name: str) -> str:
     return f"{name}_quarantine"
 
 
-def reset_tables(commit: Commit) -> None:
-    """Drop the six tables and recreate them empty under their declared schemas."""
-    for name, table in STORED.items():
-        commit.create(name, table.struct)
+def reset_tables(spark: SparkSession, step: Step, names: Iterable[str] = tuple(STORED)) -> None:
+    """Replace the six tables, or the named ones, with empty ones under their declared schemas."""
+    for name in names:
+        step.replace(name, STORED[name].empty(spark))
 
 
-def screen_against(store: TableStore, table: Table, batch: DataFrame) -> DataFrame:
-    """The batch with ``broken_rules``, judged together with the rows that the store already holds."""
-    stored = {name: store.read(name) for name in (table.name, *table.parents.values())}
+def delivery_id(rows: DataFrame) -> str:
+    """What identifies a batch by its content, whatever its path, its files or the order of its rows."""
+    digest = F.xxhash64(*[part for name in sorted(rows.columns) for part in (F.isnull(name), name)])
+    return "-".join(map(str, rows.agg(F.count("*"), F.sum(digest.cast("decimal(38,0)"))).first()))
+
+
+def screen_against(output: OutputFolder, table: Table, batch: DataFrame) -> DataFrame:
+    """The batch with ``broken_rules``, judged together with the rows that the folder already holds."""
+    stored = {name: output.read(name) for name in (table.name, *table.parents.values())}
     return screen(table, batch, stored)
 
 
-def checked_batch(store: TableStore, table: Table, batch: DataFrame) -> DataFrame:
+def checked_batch(output: OutputFolder, table: Table, batch: DataFrame) -> DataFrame:
     """The batch, ready to append. Raises ``BatchRefused`` if any of its rows breaks a constraint."""
     batch = table.conform(batch)
-    bad_rows = materialize(screen_against(store, table, batch).where(~passes_screening()))
+    bad_rows = materialize(screen_against(output, table, batch).where(~passes_screening()))
     if not bad_rows.isEmpty():
         raise BatchRefused(table, batch, bad_rows)
     return batch
 
 
 def insert_loans(
-    store: TableStore, batch: DataFrame, now: datetime | None = None, policy: Policy = DEFAULT_POLICY
+    output: OutputFolder, batch: DataFrame, now: datetime | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Append loans, filling in what a batch may omit, and return the batch with an ``accepted`` flag.
 
     Without a ``loan_start`` column the loans start ``now``. ``loan_due`` is always generated, and a
     batch that brings one raises ``ValueError``. Rows with a null in a required column are refused.
+    No other constraint is checked here; ``insert_activity`` checks them all.
     """
-    omitted = {name: F.lit(None).cast(LOANS.columns[name]) for name in LOANS.optional if name not in batch.columns}
-    completed = with_due_date(with_default_start(batch.withColumns(omitted), "loan_start", now), policy)
+    completed = with_defaults(LOANS, batch, now, policy)
     # Materialized, so that what is stored and what is returned see the same current time.
     judged = materialize(LOANS.conform(completed).withColumn("accepted", ~breaks(LOANS, "not_null")))
-    with store.commit() as commit:
-        commit.append("loans", LOANS.conform(judged.where("accepted")))
+    with output.step() as step:
+        step.append("loans", LOANS.conform(judged.where("accepted")))
     return judged
+
+
+def insert_activity(
+    output: OutputFolder,
+    data_dir: str,
+    holds: DataFrame,
+    loans: DataFrame,
+    now: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> tuple[DataFrame, DataFrame]:
+    """Insert holds and then loans into the folder's copy of the tables of ``data_dir``, under all constraints.
+
+    Both batches are as ``operators.inserts`` describes, and both come back with their ids and verdicts.
+    Rejected rows go to quarantine. The same delivery again changes nothing and gets the same answer.
+    """
+    batches = {"queues": with_defaults(QUEUES, holds, now), "loans": with_defaults(LOANS, loans, now, policy)}
+    delivery = f"{delivery_id(holds)}+{delivery_id(loans)}"
+    if f"inserted:{delivery}" not in output.marks:
+        stored = read_named(output.spark, data_dir, ["users", "books"])
+        ledgers = Ledger.open(output, data_dir, QUEUES, LOANS)
+        with output.step() as step:
+            for table, ledger in zip((QUEUES, LOANS), ledgers):
+                stored[table.name] = ledger.read()
+                judged = judge_inserts(table, batches[table.name], stored, ledger.last_id)
+                accepted = judged.where(F.isnull("reject_reason"))
+                ledger.record(step, accepted)
+                step.append(quarantine_of(f"{table.name}_inserts"), judged.where(F.isnotnull("reject_reason")))
+                step.append(f"{table.name}_inserts", judged.withColumn("delivery", F.lit(delivery)))
+                if table is QUEUES:
+                    stored["queues"] = stored["queues"].unionByName(QUEUES.conform(accepted))
+                    batches["loans"] = link_new_holds(batches["loans"], accepted)
+            step.marks[f"inserted:{delivery}"] = True
+    logs = (output.read(f"{name}_inserts") for name in batches)
+    return tuple(log.where(F.col("delivery") == delivery).drop("delivery") for log in logs)

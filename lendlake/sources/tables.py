@@ -1,6 +1,6 @@
 """Reading the declared tables from a data folder.
 
-A data folder holds each table either as ``<name>.parquet`` or in a ``TableStore``. So every job can
+A data folder holds each table either as ``<name>.parquet`` or as a folder ``<name>``. So every job can
 run on an export as well as on what another job wrote.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.schema import RAW_CATALOG, STORED, TABLES, Table
 from lendlake.sources import files
 from lendlake.sources.catalog_csv import read_catalog
-from lendlake.sources.store import TableStore
 
 _CSV_CATALOG = "raw_catalog.csv"
 
@@ -29,15 +28,13 @@ def read_named(spark: SparkSession, data_dir: str, names: Iterable[str], strict:
     With ``strict`` the files' own schema is looked up first, and a missing or mistyped column
     raises ``SchemaMismatch`` at once. Otherwise no file is opened until the rows are needed.
     """
-    store = TableStore(spark, data_dir)
 
     def read(table: Table) -> DataFrame:
-        if table.name in store:
-            return table.conform(store.read(table.name))
         if table is RAW_CATALOG and has_csv_catalog(spark, data_dir):
             return read_catalog(spark, f"{data_dir}/{_CSV_CATALOG}")
-        path = f"{data_dir}/{table.name}.parquet"
-        return table.conform(spark.read.parquet(path)) if strict else spark.read.schema(table.struct).parquet(path)
+        written = f"{data_dir}/{table.name}"
+        reader = spark.read if strict else spark.read.schema(table.struct)
+        return table.conform(reader.parquet(written if files.exists(spark, written) else f"{written}.parquet"))
 
     return {name: read(TABLES[name]) for name in names}
 
@@ -58,12 +55,3 @@ def register_views(spark: SparkSession, data_dir: str, names: Iterable[str] = tu
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return tables
-
-
-def working_copy(spark: SparkSession, data_dir: str, out_dir: str | None, *names: str) -> TableStore:
-    """The store at ``out_dir``, with any of the named tables that it lacks copied in from ``data_dir``."""
-    store = TableStore(spark, out_dir)
-    missing = [name for name in names if name not in store]
-    if missing:
-        store.replace(**read_named(spark, data_dir, missing))
-    return store

@@ -59,8 +59,7 @@ def release(*steps: DataFrame) -> None:
     """Remove the folders that ``materialize`` made for these frames. Any other frame is left alone."""
     for step in steps:
         if folder := _step_folders.pop(step, None):
-            system, location = files.resolve(step.sparkSession, folder)
-            system.delete(location, True)
+            files.remove(step.sparkSession, folder)
 
 
 def supersede(step: DataFrame, rows: DataFrame) -> DataFrame:

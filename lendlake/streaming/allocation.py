@@ -1,7 +1,8 @@
 """Every book's waiting line, run live.
 
 A best-seller's line can be millions long, so it is not one value in Spark's state store. The state
-is a few tables, and each batch continues the numbering of ``operators.allocation`` from them.
+is a few tables, and each batch continues the numbering of ``operators.allocation`` from them. A
+return calls one turn of one line, so only the bucket of that turn is read and rewritten.
 """
 
 from __future__ import annotations
@@ -9,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.times import days, instant
+from lendlake.functions.times import days, hour_of, instant
 from lendlake.operators.allocation import counted_returns, grant_copies, shelf_copies
 from lendlake.operators.events import EVENT_ORDER, GRACE_DAYS, is_late, is_request, is_return
-from lendlake.operators.joins import join_summary
 from lendlake.operators.ordering import assign_dense_ids
-from lendlake.sources.store import Commit, TableStore
+from lendlake.sources.outputs import OutputFolder, Step
 from lendlake.sources.workspace import materialize, temporary_steps
 from lendlake.streaming.base import DeskFeedJob
 
@@ -28,48 +28,52 @@ class LiveAllocation(DeskFeedJob):
     """
 
     name = "live_allocation"
-    tables = {
-        "allocation_actions": "event_id bigint, action string, book_id bigint, action_ts timestamp_ntz",
-        "held_back_events": "event_id bigint, kind string, ts timestamp_ntz, book_id bigint, loan_id bigint",
-        "waiting_requests": "event_id bigint, book_id bigint, ts timestamp_ntz, turn bigint",
-        "counted_returns": "book_id bigint, loan_id bigint",
-        "book_counters": "book_id bigint, n_requests bigint, n_returns bigint",
-    }
-
-    def __init__(self, store: TableStore, books: DataFrame) -> None:
-        super().__init__(store)
+    tables = {"allocation_actions": "event_id bigint, action string, book_id bigint, action_ts timestamp_ntz"}
+
+    def __init__(self, output: OutputFolder, books: DataFrame) -> None:
+        super().__init__(output)
         self.books = books
+        event = "event_id bigint, ts timestamp_ntz, book_id bigint"
+        self.held_back = self._state("held_back_events", f"{event}, kind string, loan_id bigint", hour_of("ts"))
+        self.waiting = self._state("waiting_requests", f"{event}, turn bigint", "book_id", "turn")
+        self.counted = self._state("counted_returns", "book_id bigint, loan_id bigint", "loan_id")
+        self.counters = self._state("book_counters", "book_id bigint, n_requests bigint, n_returns bigint", "book_id")
 
     @property
     def late_events(self) -> int:
-        return self.store.marks.get(f"{self.name}:late_events", 0)
+        return self.output.marks.get(f"{self.name}:late_events", 0)
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.where((is_request() | is_return()) & F.isnotnull("ts")).drop("user_id", "wanted_hours")
 
-    def apply(self, batch: DataFrame, commit: Commit) -> None:
-        commit.marks[f"{self.name}:late_events"] = self.late_events + batch.where(is_late()).count()
-        is_settled = F.col("ts") < instant(self._clock(commit, "received")) - days(GRACE_DAYS)
-        events = self.store.read("held_back_events").unionByName(batch.where(~is_late()).drop("received_at"))
-        commit.replace("held_back_events", events.where(~is_settled))
-        self._allocate(events.where(is_settled), commit)
+    def apply(self, batch: DataFrame, step: Step) -> None:
+        step.marks[f"{self.name}:late_events"] = self.late_events + batch.where(is_late()).count()
+        is_settled = F.col("ts") < instant(self._clock(step, "received")) - days(GRACE_DAYS)
+        settling = self.held_back.folders_of(self.held_back.read().where(is_settled))
+        events = self.held_back.read(settling).unionByName(batch.where(~is_late()).drop("received_at"))
+        self.held_back.write(step, events.where(~is_settled), settling)
+        self._allocate(events.where(is_settled), step)
 
     def finish(self) -> None:
         """Apply the events still held back. Call this once the feed has ended and the stream has stopped."""
-        held_back = self.store.read("held_back_events")
+        held_back = self.held_back.read()
         if not held_back.isEmpty():
-            with temporary_steps(), self.store.commit() as commit:
-                commit.create("held_back_events", held_back.schema)
-                self._allocate(held_back, commit)
-
-    def _allocate(self, events: DataFrame, commit: Commit) -> None:
-        numbered = self._number(events)
+            with temporary_steps(), self.output.step() as step:
+                self.held_back.replace(step, held_back.limit(0))
+                self._allocate(held_back, step)
+
+    def _allocate(self, events: DataFrame, step: Step) -> None:
+        if not (book_folders := self.counters.folders_of(events)):
+            return
+        return_folders = self.counted.folders_of(events.where(is_return()))
+        numbered = self._number(events, self.counted.read(return_folders), self.counters.read(book_folders))
         returns = numbered.where("is_return").withColumn("turn", F.col("n_returns") + F.col("nth"))
         turn = F.col("n_requests") + F.col("nth") - F.col("copies")
         # A return from an earlier batch has left its copy on the shelf.
         turn = F.when(turn <= F.col("n_returns"), turn - F.col("n_returns")).otherwise(turn)
         requests = numbered.where("NOT is_return").select("event_id", "book_id", "ts", turn.alias("turn"))
-        waiting = self.store.read("waiting_requests").withColumn("is_new", F.lit(False))
+        called = self.waiting.folders_of(returns)
+        waiting = self.waiting.read(called).withColumn("is_new", F.lit(False))
         line = grant_copies(requests.withColumn("is_new", F.lit(True)).unionByName(waiting), returns)
 
         is_new = F.col("is_new")
@@ -81,18 +85,16 @@ class LiveAllocation(DeskFeedJob):
             (F.max("n_requests") + F.count_if(~F.col("is_return"))).alias("n_requests"),
             (F.max("n_returns") + F.count_if("is_return")).alias("n_returns"),
         )
-        commit.append("allocation_actions", actions.where(F.isnotnull("action_ts")))
-        commit.replace("waiting_requests", line.where(F.isnull("granted_at")).select(*requests.columns))
-        commit.append("counted_returns", returns)
-        commit.upsert("book_counters", counters, ["book_id"])
+        step.append("allocation_actions", actions.where(F.isnotnull("action_ts")))
+        self.waiting.write(step, line.where(F.isnull("granted_at")), called)
+        self.counted.add(step, returns, return_folders)
+        self.counters.upsert(step, counters, ["book_id"], book_folders)
 
-    def _number(self, events: DataFrame) -> DataFrame:
+    def _number(self, events: DataFrame, counted_before: DataFrame, counters: DataFrame) -> DataFrame:
         """The requests and first returns of known books, numbered per book and kind, beside the book's counters."""
-        counted_before = self.store.read("counted_returns")
         returns = counted_returns(events).join(counted_before, ["book_id", "loan_id"], "left_anti")
         requests = events.where(is_request()).select(*returns.columns)
         moves = requests.withColumn("is_return", F.lit(False)).unionByName(returns.withColumn("is_return", F.lit(True)))
-        counters = self.store.read("book_counters")
-        state = shelf_copies(self.books).join(counters, "book_id", "left").fillna(0)
-        moves = materialize(join_summary(moves, state, "book_id"))
+        moves = moves.join(shelf_copies(self.books), "book_id").hint("rebalance").join(counters, "book_id", "left")
+        moves = materialize(moves.fillna(0, ["n_requests", "n_returns"]))
         return materialize(assign_dense_ids(moves, EVENT_ORDER, "nth", by=["book_id", "is_return"]))

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: exactly-once commits to a store, and dropping redelivered events."""
+"""What all streaming jobs share: entering each batch exactly once, and dropping redelivered events."""
 
 from __future__ import annotations
 
@@ -10,67 +10,71 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from lendlake.functions.columns import ColumnOrName
 from lendlake.functions.times import instant
-from lendlake.sources.store import Commit, TableStore
+from lendlake.sources.outputs import OutputFolder, Step
+from lendlake.sources.state import StateTable, bucket_of
 from lendlake.sources.workspace import materialize, temporary_steps
 
+_RECEIPT = "event_id bigint, received_at timestamp_ntz"
+
 
 class StreamJob(ABC):
-    """A stream whose batches change a ``TableStore``.
+    """A stream whose batches change an ``OutputFolder``.
 
-    A batch's changes are committed together with its number. After a restart Spark may offer the
+    A batch's changes appear together with its number. After a restart Spark may offer the
     last batch again, and the number then shows that it is already in.
     """
 
     name: ClassVar[str]
-    # The tables that the job creates when they do not exist, with their columns.
+    # The tables that the job appends to or replaces whole, with their columns.
     tables: ClassVar[Mapping[str, str]]
 
-    def __init__(self, store: TableStore) -> None:
-        self.store = store
-        absent = [name for name in self.tables if name not in store]
-        if absent:
-            with store.commit() as commit:
-                for name in absent:
-                    commit.create(name, StructType.fromDDL(self.tables[name]))
+    def __init__(self, output: OutputFolder) -> None:
+        self.output = output
+        for name, columns in self.tables.items():
+            output.declare(name, columns)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming query. An aggregate passes on its changed rows."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, commit: Commit) -> None:
-        """Enter one batch of ``transform``'s output into the store."""
+    def apply(self, batch: DataFrame, step: Step) -> None:
+        """Enter one batch of ``transform``'s output into the tables."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at intervals such as ``"1 minute"``, or else handle what has arrived and stop."""
         writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self._handle)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}").start()
+        return writer.option("checkpointLocation", f"{self.output.root}/_checkpoints/{self.name}").start()
+
+    def _state(self, name: str, columns: str, *key: ColumnOrName) -> StateTable:
+        """A table of this job's that is kept in buckets of ``key``."""
+        return StateTable(self.output, name, columns, bucket=bucket_of(self.output, *key))
 
     def _handle(self, batch: DataFrame, number: int) -> None:
-        if number <= self.store.marks.get(f"{self.name}:batch", -1):
+        if number <= self.output.marks.get(f"{self.name}:batch", -1):
             # Even a known batch must run, so that Spark's own state advances.
             batch.write.format("noop").mode("append").save()
             return
-        with temporary_steps(), self.store.commit() as commit:
-            self._enter(batch, commit)
-            commit.marks[f"{self.name}:batch"] = number
+        with temporary_steps(), self.output.step() as step:
+            self._enter(batch, step)
+            step.marks[f"{self.name}:batch"] = number
 
-    def _enter(self, batch: DataFrame, commit: Commit) -> None:
-        # Going on in the store's session restores adaptive execution, which a stateful stream switches off.
-        self.apply(materialize(batch, self.store.spark), commit)
+    def _enter(self, batch: DataFrame, step: Step) -> None:
+        # Going on in the folder's session restores adaptive execution, which a stateful stream switches off.
+        self.apply(materialize(batch, self.output.spark), step)
 
-    def _clock(self, commit: Commit, clock: str) -> datetime:
+    def _clock(self, step: Step, clock: str) -> datetime:
         """The latest time seen on a feed so far."""
-        return datetime.fromisoformat(commit.marks.get(f"{self.name}:{clock}", datetime.min.isoformat()))
+        return datetime.fromisoformat(step.marks.get(f"{self.name}:{clock}", datetime.min.isoformat()))
 
-    def _advance_clock(self, commit: Commit, clock: str, seen: datetime | None) -> datetime:
+    def _advance_clock(self, step: Step, clock: str, seen: datetime | None) -> datetime:
         """Move a clock on to the time ``seen`` in this batch, never back, and return it."""
-        latest = max(self._clock(commit, clock), seen or datetime.min)
-        commit.marks[f"{self.name}:{clock}"] = latest.isoformat()
+        latest = max(self._clock(step, clock), seen or datetime.min)
+        step.marks[f"{self.name}:{clock}"] = latest.isoformat()
         return latest
 
 
@@ -78,20 +82,22 @@ class DeskFeedJob(StreamJob):
     """A job that is given each desk event once, however often and however late it is delivered.
 
     A copy has the ``received_at`` of its original. So only a batch that reaches back before the
-    feed's clock can hold old copies, and only that span of the receipts need be read to find them.
+    feed's clock can hold old copies, and only those weeks of the receipts need be read to find them.
     ``dropDuplicates`` would send a flood of copies through one task, and its watermark would
     silently lose an original that was held up on the way.
     """
 
-    def _enter(self, batch: DataFrame, commit: Commit) -> None:
-        events = materialize(batch.distinct(), self.store.spark)
+    def _enter(self, batch: DataFrame, step: Step) -> None:
+        events = materialize(batch.distinct(), self.output.spark)
         first, last = events.agg(F.min("received_at"), F.max("received_at")).first()
         if first is None:
             return
-        receipts = f"{self.name}_receipts"
-        if first <= self._clock(commit, "received"):
-            known = self.store.read(receipts).where(F.col("received_at").between(instant(first), instant(last)))
+        week = F.floor(F.unix_date(F.to_date("received_at")) / 7)
+        receipts = StateTable(self.output, f"{self.name}_receipts", _RECEIPT, week=week)
+        if first <= (clock := self._clock(step, "received")):
+            known = receipts.read(receipts.folders_of(events.where(F.col("received_at") <= instant(clock))))
+            known = known.where(F.col("received_at").between(instant(first), instant(last)))
             events = materialize(events.join(known, "event_id", "left_anti"))
-        self._advance_clock(commit, "received", last)
-        commit.append(receipts, events.select("event_id", "received_at"))
-        self.apply(events, commit)
+        self._advance_clock(step, "received", last)
+        receipts.write(step, events)
+        self.apply(events, step)

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import as_counts
-from lendlake.functions.times import hour_of, instant, month_label
+from lendlake.functions.times import hour_of, month_label, month_of
 from lendlake.operators.circulation import can_request
 from lendlake.operators.events import is_late, is_request, is_return
 from lendlake.operators.joins import describe_chart, sum_by_book_column
 from lendlake.operators.reports import monthly_book_counts, monthly_chart
 from lendlake.settings import DEFAULT_POLICY, Policy, require_count
-from lendlake.sources.store import Commit, TableStore
+from lendlake.sources.outputs import OutputFolder, Step
+from lendlake.sources.state import StateTable
 from lendlake.streaming.base import DeskFeedJob, StreamJob
 
 
@@ -26,9 +27,10 @@ class Availability(StreamJob):
     name = "availability"
     tables = {"availability": "book_id bigint, available bigint, last_event_ts timestamp_ntz"}
 
-    def __init__(self, store: TableStore, books: DataFrame) -> None:
-        super().__init__(store)
+    def __init__(self, output: OutputFolder, books: DataFrame) -> None:
+        super().__init__(output)
         self.books = books
+        self.table = self._state(self.name, self.tables[self.name], "book_id")
 
     def transform(self, activity: DataFrame) -> DataFrame:
         return (
@@ -37,9 +39,9 @@ class Availability(StreamJob):
             .agg(_net("loan", "return").alias("n_loans"), F.max("ts").alias("last_event_ts"))
         )
 
-    def apply(self, batch: DataFrame, commit: Commit) -> None:
+    def apply(self, batch: DataFrame, step: Step) -> None:
         stocked = batch.join(self.books, "book_id").withColumn("available", F.col("total_quantity") - F.col("n_loans"))
-        commit.upsert("availability", stocked, ["book_id"])
+        self.table.upsert(step, stocked, ["book_id"], self.table.folders_of(batch))
 
 
 class UserLimits(StreamJob):
@@ -48,9 +50,10 @@ class UserLimits(StreamJob):
     name = "user_limits"
     tables = {"user_limits": "user_id bigint, n_loans bigint, n_holds bigint, can_request boolean"}
 
-    def __init__(self, store: TableStore, policy: Policy = DEFAULT_POLICY) -> None:
-        super().__init__(store)
+    def __init__(self, output: OutputFolder, policy: Policy = DEFAULT_POLICY) -> None:
+        super().__init__(output)
         self.policy = policy
+        self.table = self._state(self.name, self.tables[self.name], "user_id")
 
     def transform(self, activity: DataFrame) -> DataFrame:
         return (
@@ -59,8 +62,8 @@ class UserLimits(StreamJob):
             .withColumn("can_request", can_request(self.policy))
         )
 
-    def apply(self, batch: DataFrame, commit: Commit) -> None:
-        commit.upsert("user_limits", batch, ["user_id"])
+    def apply(self, batch: DataFrame, step: Step) -> None:
+        self.table.upsert(step, batch, ["user_id"])
 
 
 class MonthlyChart(StreamJob):
@@ -72,21 +75,21 @@ class MonthlyChart(StreamJob):
     name = "monthly_chart"
     tables = {"monthly_chart": "month date, date string, rank int, book_id bigint, title string, count bigint"}
 
-    def __init__(self, store: TableStore, books: DataFrame, k: int = 10) -> None:
+    def __init__(self, output: OutputFolder, books: DataFrame, k: int = 10) -> None:
         require_count("k", k)
-        super().__init__(store)
+        super().__init__(output)
         self.books = books
         self.k = k
 
     def transform(self, loans: DataFrame) -> DataFrame:
         return monthly_book_counts(loans)
 
-    def apply(self, batch: DataFrame, commit: Commit) -> None:
-        stored = self.store.read("monthly_chart")
+    def apply(self, batch: DataFrame, step: Step) -> None:
+        stored = self.output.read("monthly_chart")
         contenders = batch.unionByName(stored.select(*batch.columns))
         counts = contenders.groupBy("month", "book_id").agg(F.max("count").alias("count"))
         chart = describe_chart(monthly_chart(counts, "book_id", self.k), self.books, "title")
-        commit.replace("monthly_chart", chart.withColumn("date", month_label("month")).select(*stored.columns))
+        step.replace("monthly_chart", chart.withColumn("date", month_label("month")).select(*stored.columns))
 
 
 class HourlyDemand(DeskFeedJob):
@@ -99,25 +102,24 @@ class HourlyDemand(DeskFeedJob):
     name = "hourly_demand"
     tables = {"hourly_demand": "hour_start timestamp_ntz, library_id bigint, n_requests bigint, n_returns bigint"}
 
-    def __init__(self, store: TableStore, books: DataFrame) -> None:
-        super().__init__(store)
+    def __init__(self, output: OutputFolder, books: DataFrame) -> None:
+        super().__init__(output)
         self.books = books
+        self.table = StateTable(output, self.name, self.tables[self.name], month=F.unix_date(month_of("hour_start")))
 
     @property
     def late_events(self) -> int:
-        return self.store.marks.get(f"{self.name}:late_events", 0)
+        return self.output.marks.get(f"{self.name}:late_events", 0)
 
     def transform(self, events: DataFrame) -> DataFrame:
         timed = events.where((is_request() | is_return()) & F.isnotnull("ts"))
         return timed.select("event_id", "received_at", "kind", "ts", "book_id", is_late().alias("late"))
 
-    def apply(self, batch: DataFrame, commit: Commit) -> None:
+    def apply(self, batch: DataFrame, step: Step) -> None:
         key, counts = ["hour_start", "library_id"], as_counts({"n_requests": is_request(), "n_returns": is_return()})
         on_time = batch.where("NOT late").withColumns({"hour_start": hour_of("ts"), **counts})
         added = sum_by_book_column(on_time, self.books, "library_id", ["hour_start"], list(counts))
-        earliest, late = batch.agg(F.min(F.when(~F.col("late"), F.col("ts"))), F.count_if("late")).first()
-        commit.marks[f"{self.name}:late_events"] = self.late_events + late
-        if earliest is not None:
-            so_far = self.store.read("hourly_demand").where(F.col("hour_start") >= hour_of(instant(earliest)))
-            totals = added.unionByName(so_far).groupBy(*key).agg(*[F.sum(name).alias(name) for name in counts])
-            commit.upsert("hourly_demand", totals, key)
+        step.marks[f"{self.name}:late_events"] = self.late_events + batch.where("late").count()
+        months = self.table.folders_of(on_time)
+        totals = added.unionByName(self.table.read(months)).groupBy(*key)
+        self.table.write(step, totals.agg(*[F.sum(name).alias(name) for name in counts]), months)

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendlake.operators.desk_shift import require_separable, run_shift
+from lendlake.functions.columns import or_zero
+from lendlake.operators.circulation import open_counts
+from lendlake.operators.desk_shift import DeskState, count_changes, require_separable, run_shift
+from lendlake.operators.events import is_return
+from lendlake.operators.joins import join_summary, union_all
+from lendlake.schema import LOANS, QUEUES
 from lendlake.settings import DEFAULT_POLICY, Policy
-from lendlake.sources.store import Commit, TableStore
+from lendlake.sources.outputs import OutputFolder, Step
+from lendlake.sources.state import Ledger, StateTable, bucket_of
+from lendlake.sources.workspace import materialize
 from lendlake.streaming.base import DeskFeedJob
 
 
 class LendingDesk(DeskFeedJob):
-    """Decides requests, takes returns and hands copies on, keeping the store's ``loans`` and ``queues`` current.
+    """Decides requests, takes returns and hands copies on, keeping the folder's ``loans`` and ``queues`` current.
 
-    Each batch is one shift of ``operators.desk_shift``, and ``desk_journal`` records what it did.
+    Each batch is one shift of ``operators.desk_shift``, and ``desk_journal`` records what it did. A batch
+    never reads the history: only open rows and running counts, and of those only the buckets it names.
+    Tables that the folder lacks are taken over from ``data_dir``.
     """
 
     name = "lending_desk"
@@ -22,19 +32,55 @@ class LendingDesk(DeskFeedJob):
         "loan_id bigint, queue_id bigint"
     }
 
-    def __init__(self, store: TableStore, users: DataFrame, books: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
+    def __init__(
+        self,
+        output: OutputFolder,
+        users: DataFrame,
+        books: DataFrame,
+        policy: Policy = DEFAULT_POLICY,
+        data_dir: str | None = None,
+    ) -> None:
         require_separable(policy)
-        super().__init__(store)
-        self.users = users
-        self.books = books
-        self.policy = policy
+        super().__init__(output)
+        self.users, self.books, self.policy = users, books, policy
+        self.loans, self.holds = Ledger.open(output, data_dir, LOANS, QUEUES)
+        self.counts = {
+            key: StateTable(output, name, f"{key} long, n_loans long, n_holds long", bucket=bucket_of(output, key))
+            for key, name in (("user_id", "open_per_user"), ("book_id", "open_per_book"))
+        }
+        # Counted afresh at first, and whenever another job has changed the loans or holds.
+        if output.marks.get(f"{self.name}:counted") != _revisions(output.marks):
+            with output.step() as step:
+                for key, table in self.counts.items():
+                    table.replace(step, open_counts(self.loans.open_rows(), self.holds.open_rows(), key))
+                step.marks[f"{self.name}:counted"] = _revisions(step.marks)
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.drop("wanted_hours")
 
-    def apply(self, batch: DataFrame, commit: Commit) -> None:
-        loans, queues = self.store.read("loans"), self.store.read("queues")
-        shift = run_shift(batch, self.users, self.books, loans, queues, self.policy)
-        commit.upsert("loans", shift.loans, ["loan_id"])
-        commit.upsert("queues", shift.holds, ["queue_id"])
-        commit.append("desk_journal", shift.journal)
+    def apply(self, batch: DataFrame, step: Step) -> None:
+        returned = batch.where(is_return()).select("loan_id")
+        loans = materialize(self.loans.open_rows(returned).join(returned.distinct(), "loan_id", "left_semi"))
+        book_ids = union_all(rows.select("book_id") for rows in (batch, loans)).dropna().distinct()
+        folders = {"book_id": self.counts["book_id"].folders_of(book_ids)}
+        lent = self.counts["book_id"].read(folders["book_id"])
+        lent = self.books.join(book_ids, "book_id").join(lent, "book_id", "left")
+        stock = materialize(lent.select("book_id", (F.col("total_quantity") - or_zero("n_loans")).alias("available")))
+        holds = join_summary(self.holds.open_rows(stock), stock, "book_id")
+        user_ids = union_all(rows.select("user_id") for rows in (batch, loans, holds)).dropna()
+        folders["user_id"] = self.counts["user_id"].folders_of(user_ids)
+        standing = self.counts["user_id"].read(folders["user_id"])
+
+        state = DeskState(loans, holds, standing, stock, self.loans.last_id, self.holds.last_id)
+        shift = run_shift(batch, self.users, state, self.policy)
+        self.loans.record(step, shift.loans)
+        self.holds.record(step, shift.holds)
+        step.append("desk_journal", shift.journal)
+        for key, table in self.counts.items():
+            counts = table.read(folders[key]).unionByName(count_changes(shift.journal, key)).groupBy(key)
+            table.write(step, counts.agg(*[F.sum(name).alias(name) for name in ("n_loans", "n_holds")]), folders[key])
+        step.marks[f"{self.name}:counted"] = _revisions(step.marks)
+
+
+def _revisions(marks: dict) -> list[str]:
+    return [marks["loans:revision"], marks["queues:revision"]]

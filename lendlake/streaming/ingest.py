@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.desk import apply_returns, match_returns, rejected_returns
 from lendlake.operators.events import distinct_returns, event_status, is_return
-from lendlake.schema import DESK_EVENTS
-from lendlake.sources.store import Commit
+from lendlake.schema import DESK_EVENTS, LOANS
+from lendlake.sources.outputs import OutputFolder, Step
+from lendlake.sources.state import Ledger
 from lendlake.sources.workspace import materialize
 from lendlake.streaming.base import DeskFeedJob, StreamJob
 
@@ -22,41 +23,49 @@ class EventIngest(DeskFeedJob):
     def transform(self, events: DataFrame) -> DataFrame:
         return events.withColumn("status", event_status())
 
-    def apply(self, batch: DataFrame, commit: Commit) -> None:
+    def apply(self, batch: DataFrame, step: Step) -> None:
         usable = F.col("status").isin("ok", "late")
-        commit.append("desk_events", batch.where(usable))
-        commit.append("desk_events_quarantine", batch.where(~usable))
+        step.append("desk_events", batch.where(usable))
+        step.append("desk_events_quarantine", batch.where(~usable))
 
     def landed(self) -> DataFrame:
         """Every event so far with its status, from both tables."""
-        return self.store.read("desk_events").unionByName(self.store.read("desk_events_quarantine"))
+        return self.output.read("desk_events").unionByName(self.output.read("desk_events_quarantine"))
 
 
 class ReturnUpserts(StreamJob):
-    """Closes the store's open ``loans`` at their earliest return within the term, in any order of arrival.
+    """Closes the folder's open ``loans`` at their earliest return within the term, in any order of arrival.
 
     ``feed_closings`` lists the loans that this job closed. Only those may move to an earlier return.
+    A batch reads only the buckets of its loan ids. If the folder has no loans, it takes those of ``data_dir``.
     """
 
     name = "return_upserts"
-    tables = {
-        "feed_closings": "loan_id bigint, closed_by_feed boolean",
-        "returns_quarantine": "event_id bigint, loan_id bigint, ts timestamp_ntz, problem string",
-    }
+    tables = {}
+
+    def __init__(self, output: OutputFolder, data_dir: str | None = None) -> None:
+        super().__init__(output)
+        (self.ledger,) = Ledger.open(output, data_dir, LOANS)
+        self.closings = self._state("feed_closings", "loan_id bigint, closed_by_feed boolean", "loan_id")
+        rejected = "event_id bigint, loan_id bigint, ts timestamp_ntz, problem string"
+        self.quarantine = self._state("returns_quarantine", rejected, "event_id")
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.where(is_return()).select("event_id", "kind", "loan_id", "ts")
 
-    def apply(self, batch: DataFrame, commit: Commit) -> None:
+    def apply(self, batch: DataFrame, step: Step) -> None:
         moves_end = F.isnull("loan_end") | (F.col("closed_by_feed") & (F.col("ts") < F.col("loan_end")))
-        matched = match_returns(distinct_returns(batch), self.loans())
-        matched = materialize(matched.where(moves_end | F.isnotnull("problem")))
+        loans = _marked(self.ledger.rows_near(batch), self.closings.read(self.closings.folders_of(batch)))
+        matched = materialize(match_returns(distinct_returns(batch), loans).where(moves_end | F.isnotnull("problem")))
         closed = apply_returns(matched.withColumn("loan_end", F.lit(None)))
-        commit.upsert("loans", closed, ["loan_id"])
-        commit.upsert("feed_closings", closed.withColumn("closed_by_feed", F.lit(True)), ["loan_id"])
-        commit.upsert("returns_quarantine", rejected_returns(matched), ["event_id"])
+        self.ledger.record(step, closed, before=matched.where(F.isnull("problem")))
+        self.closings.upsert(step, closed.withColumn("closed_by_feed", F.lit(True)), ["loan_id"])
+        self.quarantine.upsert(step, rejected_returns(matched), ["event_id"])
 
     def loans(self) -> DataFrame:
         """The loans as they are now, with ``closed_by_feed``."""
-        marked = self.store.read("loans").join(self.store.read("feed_closings"), "loan_id", "left")
-        return marked.fillna(False, "closed_by_feed")
+        return _marked(self.ledger.read(), self.closings.read())
+
+
+def _marked(loans: DataFrame, closings: DataFrame) -> DataFrame:
+    return loans.join(closings, "loan_id", "left").fillna(False, "closed_by_feed")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.times import days, instant
 from lendlake.operators.events import GRACE_DAYS, is_return
-from lendlake.sources.store import Commit
+from lendlake.operators.joins import union_all
+from lendlake.sources.outputs import OutputFolder, Step
+from lendlake.sources.state import StateTable
 from lendlake.sources.workspace import materialize
 from lendlake.streaming.base import StreamJob
 
@@ -18,16 +20,19 @@ class OverdueAlerts(StreamJob):
     Loans arrive in the order of their start and desk events in the order of receipt, and either
     feed may lag. A stream-to-stream join would need a fixed bound between start and due time, which
     migrated loans do not keep. So the job holds the loans that may yet be cleared and the returns
-    whose loan may yet arrive, and lets go of each as the other feed's clock passes it.
+    whose loan may yet arrive, and lets go of each as the other feed's clock passes it. A batch
+    rewrites only the buckets of the loans that it names or whose time runs out.
     """
 
     name = "overdue_alerts"
-    tables = {
-        "overdue_alerts": "loan_id bigint, user_id bigint, book_id bigint, alert_at timestamp_ntz",
-        "watched_loans": "loan_id bigint, user_id bigint, book_id bigint, alert_at timestamp_ntz, "
-        "loan_start timestamp_ntz, loan_due timestamp_ntz",
-        "early_returns": "loan_id bigint, ts timestamp_ntz, received_at timestamp_ntz",
-    }
+    tables = {"overdue_alerts": "loan_id bigint, user_id bigint, book_id bigint, alert_at timestamp_ntz"}
+
+    def __init__(self, output: OutputFolder) -> None:
+        super().__init__(output)
+        loan = f"{self.tables[self.name]}, loan_start timestamp_ntz, loan_due timestamp_ntz"
+        report = "loan_id bigint, ts timestamp_ntz, received_at timestamp_ntz"
+        self.watched = self._state("watched_loans", loan, "loan_id")
+        self.early = self._state("early_returns", report, "loan_id")
 
     def transform(self, loans: DataFrame, events: DataFrame) -> DataFrame:
         watched = loans.drop("queue_id", "loan_end").withColumn("alert_at", F.col("loan_due") + days(GRACE_DAYS))
@@ -35,16 +40,22 @@ class OverdueAlerts(StreamJob):
         reports = events.select(F.when(is_return(), F.col("loan_id")).alias("loan_id"), "ts", "received_at")
         return watched.unionByName(reports, allowMissingColumns=True)
 
-    def apply(self, batch: DataFrame, commit: Commit) -> None:
+    def apply(self, batch: DataFrame, step: Step) -> None:
         last_started, last_received = batch.agg(F.max("loan_start"), F.max("received_at")).first()
-        loans_reached = instant(self._advance_clock(commit, "started", last_started))
-        feed_reached = instant(self._advance_clock(commit, "received", last_received))
+        loans_reached = instant(self._advance_clock(step, "started", last_started))
+        feed_reached = instant(self._advance_clock(step, "received", last_received))
+
+        # These filters are answered from the files' statistics wherever no time has run out.
+        due = self.watched.read().where(F.col("alert_at") < feed_reached)
+        passed = (F.col("ts") < loans_reached) | (F.col("received_at") < loans_reached - days(GRACE_DAYS))
+        affected = union_all(rows.select("loan_id").dropna() for rows in (batch, due, self.early.read().where(passed)))
+        touched = self.watched.folders_of(affected)
 
-        def with_news(table: str) -> DataFrame:
-            stored = self.store.read(table)
+        def with_news(table: StateTable) -> DataFrame:
+            stored = table.read(touched)
             return stored.unionByName(batch.select(*stored.columns).dropna())
 
-        loans, returns = with_news("watched_loans"), with_news("early_returns").distinct()
+        loans, returns = with_news(self.watched), with_news(self.early).distinct()
         # The latest start of a loan that a return can clear.
         reach = F.least("ts", F.col("received_at") + days(GRACE_DAYS))
         in_time = (F.col("ts") <= F.col("loan_due")) & (F.col("received_at") <= F.col("alert_at"))
@@ -53,13 +64,13 @@ class OverdueAlerts(StreamJob):
         cleared = materialize(clearing.select("loan_id"))
         uncleared = loans.join(cleared.distinct(), "loan_id", "left_anti")
 
-        commit.append("overdue_alerts", uncleared.where(F.col("alert_at") < feed_reached))
-        commit.replace("watched_loans", uncleared.where(F.col("alert_at") >= feed_reached))
-        commit.replace("early_returns", returns.where(reach >= loans_reached))
+        step.append("overdue_alerts", uncleared.where(F.col("alert_at") < feed_reached))
+        self.watched.write(step, uncleared.where(F.col("alert_at") >= feed_reached), touched)
+        self.early.write(step, returns.where(reach >= loans_reached), touched)
 
     def finish(self) -> None:
         """Let every deadline pass. Call this once both feeds have ended and the stream has stopped."""
-        watched = self.store.read("watched_loans")
-        with self.store.commit() as commit:
-            commit.append("overdue_alerts", watched)
-            commit.create("watched_loans", watched.schema)
+        watched = self.watched.read()
+        with self.output.step() as step:
+            step.append("overdue_alerts", watched)
+            self.watched.replace(step, watched.limit(0))

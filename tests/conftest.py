@@ -30,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample databases sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -55,14 +57,14 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Treat no table as small, so that tiny inputs take the sliced scans and the shuffled joins."""
+    """Treat no table as small, so that tiny inputs take the shuffled joins."""
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
 @pytest.fixture
 def stop_at(monkeypatch):
-    """Stop a job once, at the first commit whose text contains ``marker``: just before it, or just after."""
+    """Stop a job once, at the first progress marker that contains ``marker``: just before it, or just after."""
 
     def arrange(marker: str, published: bool = False) -> None:
         create_text = files.create_text

@@ -2,23 +2,28 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lendlake import Policy, TableStore
+from lendlake import OutputFolder, Policy
 from lendlake.plans.backfills import stream_lending_desk
 from lendlake.settings import EXPORTED_AT
 from tests.messy import messy_database
 from tests.support import book, day, give_back, hold, loan, request, rows_of, user, write_database
 
 COPIES = {1: 2, 2: 1, 3: 3, 4: 1}
+# User 1 is over the cap, and user 2 would be if both holds were served.
+OLD_LOANS = [(1, 1, 1), (2, 2, 1), (3, 4, 2), (4, 1, 3)]
+OLD_HOLDS = [(1, 4, 1), (2, 1, 2), (3, 2, 2), (4, 1, 4)]
 
 
 def clerks_fortnight(seed: int) -> tuple[list, list, list, Counter]:
-    """Three days of random events, a week apart, with the loans, holds and actions that they lead to."""
-    rng = random.Random(seed)
-    events, loans, holds, actions = [], [], [], Counter()
+    """Random events after the old loans and holds, with the loans, holds and actions that they lead to."""
+    rng, events, actions = random.Random(seed), [], Counter()
+    loans = [dict(zip(("loan_id", "book_id", "user_id"), row), start=-1) for row in OLD_LOANS]
+    holds = [dict(zip(("queue_id", "book_id", "user_id"), row), start=-1) for row in OLD_HOLDS]
 
     def lend(book_id, user_id, at, queue_id=None):
         loans.append(dict(loan_id=len(loans) + 1, book_id=book_id, user_id=user_id, start=at, queue_id=queue_id))
@@ -27,55 +32,80 @@ def clerks_fortnight(seed: int) -> tuple[list, list, list, Counter]:
     def still_open(rows, **wanted):
         return [row for row in rows if "end" not in row and wanted.items() <= row.items()]
 
-    for opening in (0, 6, 12):
-        returnable = still_open(loans)
-        for step in range(60):
-            at, key = opening + step / 64, len(events) + 1
-            if returnable and rng.random() < 0.15:
-                returned = returnable.pop(rng.randrange(len(returnable)))
-                events.append(give_back(key, returned["loan_id"], returned["book_id"], at))
-                returned["end"] = at
-                actions["returned"] += 1
-                for served in still_open(holds, book_id=returned["book_id"])[:1]:
-                    served["end"] = at
-                    lend(served["book_id"], served["user_id"], at, served["queue_id"])
-                continue
-            user_id, book_id = rng.randint(1, 6), rng.choice(list(COPIES))
-            events.append(request(key, user_id, book_id, at))
-            if len(still_open(loans + holds, user_id=user_id)) >= 2:
-                actions["cancelled"] += 1
-            elif len(still_open(loans, book_id=book_id)) < COPIES[book_id]:
-                lend(book_id, user_id, at)
-            else:
-                holds.append(dict(queue_id=len(holds) + 1, book_id=book_id, user_id=user_id, start=at))
-                actions["queued"] += 1
+    for key in range(1, 37):
+        at = key / 4
+        if still_open(loans) and rng.random() < 0.25:
+            returned = rng.choice(still_open(loans))
+            events.append(give_back(key, returned["loan_id"], returned["book_id"], at))
+            returned["end"] = at
+            actions["returned"] += 1
+            waiting = still_open(holds, book_id=returned["book_id"])
+            for served in [row for row in waiting if len(still_open(loans, user_id=row["user_id"])) < 2][:1]:
+                served["end"] = at
+                lend(served["book_id"], served["user_id"], at, served["queue_id"])
+            continue
+        user_id, book_id = rng.randint(1, 6), rng.choice(list(COPIES))
+        events.append(request(key, user_id, book_id, at))
+        if len(still_open(loans + holds, user_id=user_id)) >= 2:
+            actions["cancelled"] += 1
+        elif len(still_open(loans, book_id=book_id)) < COPIES[book_id]:
+            lend(book_id, user_id, at)
+        else:
+            holds.append(dict(queue_id=len(holds) + 1, book_id=book_id, user_id=user_id, start=at))
+            actions["queued"] += 1
     return events, [loan(**row) for row in loans], [hold(**row) for row in holds], actions
 
 
-def test_the_desk_agrees_with_the_clerk_across_a_restart(spark, tmp_path, out_dir, stop_at):
+def test_the_desk_agrees_with_the_clerk_at_any_batch_size_and_across_a_restart(spark, tmp_path, stop_at):
     events, loans, holds, actions = clerks_fortnight(seed=2)
-    assert len(actions) == 5
+    assert len(actions) == 5 and any(row[-1] for row in loans[len(OLD_LOANS) :])
     tables = {"books": [book(*entry) for entry in COPIES.items()], "users": map(user, range(1, 7))}
+    tables |= {"loans": [loan(*row, -1) for row in OLD_LOANS], "queues": [hold(*row, -1) for row in OLD_HOLDS]}
     data_dir = write_database(tmp_path / "in", {**tables, "desk_events": events + events[::9]})
 
-    stop_at(':batch": 1', published=True)
+    def outcome(batches: int) -> tuple:
+        journal = stream_lending_desk(spark, data_dir, f"{tmp_path}/out{batches}", batches, after=day(-1))
+        output = OutputFolder(spark, f"{tmp_path}/out{batches}")
+        done = Counter(row.action for row in journal.collect())
+        return rows_of(output.read("loans")), rows_of(output.read("queues")), done
+
+    stop_at(':batch": 0', published=True)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        stream_lending_desk(spark, data_dir, out_dir, after=day(-1))
-    journal = stream_lending_desk(spark, data_dir, out_dir, after=day(-1))
-    store = TableStore(spark, out_dir)
-    assert rows_of(store.read("loans")) == loans
-    assert rows_of(store.read("queues")) == holds
-    assert Counter(row.action for row in journal.collect()) == actions
+        outcome(7)
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(outcome, (1, 3, 7))) == [(loans, holds, actions)] * 3
+
+
+def test_one_batch_sees_its_own_returns_and_loans(spark, tmp_path):
+    tables = {
+        "books": [book(1), book(2, quantity=9), book(3)],
+        "users": map(user, range(1, 6)),
+        "loans": [loan(1, 1, 1, 0), loan(2, 2, 3, 0), loan(3, 2, 3, 0)],
+        "queues": [hold(1, 1, 3, 0)],
+        "desk_events": [
+            *(request(1, 4, 3, 1), give_back(2, 4, 3, 5), request(3, 5, 3, 9)),
+            *(give_back(4, 2, 2, 2), give_back(5, 1, 1, 9)),
+        ],
+    }
+    journal = stream_lending_desk(spark, write_database(tmp_path, tables), batches=1, after=day(0))
+    assert rows_of(journal, "event_id", "action", "loan_id") == [
+        (None, "handed_over", 6),
+        (1, "loaned", 4),
+        (2, "returned", 4),
+        (3, "loaned", 5),
+        (4, "returned", 2),
+        (5, "returned", 1),
+    ]
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_the_desk_adds_no_breach_to_a_messy_history(spark, messy_dir, out_dir):
     before = messy_database(seed=1)
     journal = stream_lending_desk(spark, messy_dir, out_dir, batches=1).collect()
-    new_events = {row[0] for row in before["desk_events"] if (row[2] or row[3]) > EXPORTED_AT}
+    new_events = {row[0] for row in before["desk_events"] if row[3] > EXPORTED_AT}
     assert sorted(row.event_id for row in journal if row.action != "handed_over") == sorted(new_events)
 
-    loans = TableStore(spark, out_dir).read("loans").collect()
+    loans = OutputFolder(spark, out_dir).read("loans").collect()
     lent = [row for row in journal if row.action in ("loaned", "handed_over")]
     assert lent and len({row.loan_id for row in loans}) == len(loans) == len(before["loans"]) + len(lent)
     out, copies = [row for row in loans if row.loan_end is None], {row[0]: row[-1] for row in before["books"]}

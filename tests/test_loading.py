@@ -1,18 +1,20 @@
 """Building, appending and exporting: what ends up in the store, also after a stop."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 
-from lendlake import TableStore
+from lendlake import OutputFolder
 from lendlake.functions.text import MISSING_MARKERS
+from lendlake.operators.circulation import open_holds, open_loans
 from lendlake.plans import build, quality, reports, transfers
 from lendlake.plans.sql import definitions
-from lendlake.schema import LOANS, USERS, SchemaMismatch
+from lendlake.schema import LOANS, QUEUES, STORED, USERS, SchemaMismatch
 from lendlake.sources.jdbc import Database, embedded_database
-from lendlake.sources.loading import BatchRefused, checked_batch, insert_loans
+from lendlake.sources.loading import BatchRefused, checked_batch, insert_activity, insert_loans
 from tests.messy import messy_database
-from tests.support import TERM, assert_matches_sql, book, day, frame, loan, rows_of, user, write_database
+from tests.support import TERM, assert_matches_sql, book, day, frame, hold, loan, rows_of, user, write_database
 
 SQL = definitions()
 
@@ -21,14 +23,14 @@ def test_a_stopped_build_ends_with_tables_that_keep_every_constraint(spark, mess
     stop_at('"tables_to_build": ["loans"]')
     with pytest.raises(InterruptedError):
         build.build_database(spark, messy_dir, out_dir)
-    books_before = TableStore(spark, out_dir).read("books").inputFiles()
+    books_before = OutputFolder(spark, out_dir).read("books").inputFiles()
 
     assert_matches_sql(build.build_database(spark, messy_dir, out_dir), SQL["build_database"], messy_dir)
     quality.validate_tables(spark, out_dir, must_pass=True)
-    store = TableStore(spark, out_dir)
-    assert store.read("books").inputFiles() == books_before
-    assert store.read("loans").count() > 0
-    reasons = {rule for row in store.read("loans_quarantine").collect() for rule in row.broken_rules}
+    output = OutputFolder(spark, out_dir)
+    assert output.read("books").inputFiles() == books_before
+    assert spark.read.parquet(f"{out_dir}/loans").count() > 0
+    reasons = {rule for row in output.read("loans_quarantine").collect() for rule in row.broken_rules}
     assert {"not_null:loan_start", "check:loan_end", "foreign_key:book_id", "foreign_key:queue_id"} <= reasons
 
 
@@ -49,8 +51,9 @@ def test_books_match_a_row_by_row_build(spark, messy_dir, out_dir):
     books = build.build_books(spark, messy_dir, out_dir)
     assert rows_of(books.drop("library_id")) == expected
     assert {row.library_id for row in books.collect()} == {key for key, _ in tables["libraries"]}
-    store, accepted = TableStore(spark, out_dir), sum(row[-1] for row in expected)
-    assert (store.read("books").count(), store.read("books_quarantine").count()) == (accepted, len(expected) - accepted)
+    output, accepted = OutputFolder(spark, out_dir), sum(row[-1] for row in expected)
+    assert output.read("books").count() == accepted
+    assert output.read("books_quarantine").count() == len(expected) - accepted
 
 
 def test_a_stopped_append_takes_no_table_twice(spark, messy_dir, out_dir, stop_at):
@@ -60,13 +63,71 @@ def test_a_stopped_append_takes_no_table_twice(spark, messy_dir, out_dir, stop_a
     assert_matches_sql(transfers.append_tables(spark, messy_dir, out_dir), SQL["append_tables"], messy_dir)
 
 
+def test_a_new_delivery_at_a_known_path_is_appended_once(spark, tmp_path, out_dir):
+    for users in ([user(1)], [user(2), user(3)], [user(3), user(2)]):
+        transfers.append_tables(spark, write_database(tmp_path / "in", {"users": users}), out_dir)
+    assert rows_of(spark.read.parquet(f"{out_dir}/users")) == [user(1), user(2), user(3)]
+    assert "users_quarantine" not in OutputFolder(spark, out_dir)
+    assert spark.read.parquet(f"{out_dir}/loans").schema == LOANS.struct
+
+
+@pytest.mark.parametrize("name", ["categories", "users", "queues", "loans"])
+def test_a_built_table_holds_exactly_the_accepted_rows(spark, messy_dir, out_dir, name):
+    judged = getattr(build, f"build_{name}")(spark, messy_dir, out_dir)
+    accepted = "accepted" if "accepted" in judged.columns else "reject_reason IS NULL"
+    assert rows_of(spark.read.parquet(f"{out_dir}/{name}")) == rows_of(judged.where(accepted), *STORED[name].columns)
+    assert rows_of(spark.read.parquet(f"{out_dir}/{name}_quarantine")) == rows_of(judged.where(f"NOT ({accepted})"))
+
+
+def test_checked_inserts_keep_every_constraint_and_add_nothing_twice(spark, tmp_path, out_dir, stop_at):
+    stored = {"users": [user(1)], "books": [book(1)], "loans": [loan(5, 9, 9, 0, 99)], "queues": [hold(7, 1, 1, 0)]}
+    data_dir = write_database(tmp_path / "in", stored)
+    holds = spark.sql("VALUES (0L, 1L, 1L), (1L, 2L, 1L) AS t(src_pos, user_id, book_id)")
+    offered = [(0, None, 0, None), (1, 5, None, None), (2, 20, None, None), (3, 20, None, None)]
+    offered += [(4, None, 1, None), (5, None, None, day(24))]
+    loans = spark.createDataFrame(offered, "src_pos long, loan_id long, hold_pos long, loan_end timestamp_ntz")
+    loans = loans.coalesce(1).selectExpr("*", "1L AS user_id", "1L AS book_id")
+
+    def insert(loans):
+        return insert_activity(OutputFolder(spark, out_dir), data_dir, holds, loans, now=day(9))[1]
+
+    with pytest.raises(ValueError, match="loan_due"):
+        insert(loans.selectExpr("*", "loan_end AS loan_due"))
+    stop_at("inserted:", published=True)
+    with pytest.raises(InterruptedError):
+        insert(loans)
+    reasons = [None, "taken_id", None, "taken_id", "unknown_reference", "bad_end"]
+    assert rows_of(insert(loans), "src_pos", "reject_reason") == list(enumerate(reasons))
+    output = OutputFolder(spark, out_dir)
+    assert rows_of(output.read("queues")) == [*stored["queues"], hold(8, 1, 1, 9)]
+    assert rows_of(output.read("loans")) == [*stored["loans"], loan(20, 1, 1, 9), loan(21, 1, 1, 9, None, 8)]
+    assert rows_of(output.read("loans_inserts_quarantine"), "src_pos") == [(1,), (3,), (4,), (5,)]
+
+
+def test_chosen_users_see_their_own_rows_with_their_true_places(spark):
+    chosen = frame(spark, USERS, [user(2)])
+    loans = frame(spark, LOANS, [loan(1, 1, 1, 0), loan(2, 1, 2, 0), loan(3, 1, 2, 0, 1)])
+    holds = frame(spark, QUEUES, [hold(1, 1, 1, 0), hold(2, 1, 2, 0), hold(3, 1, 3, 0)])
+    assert rows_of(open_loans(loans, day(20), chosen), "loan_id", "overdue") == [(2, True)]
+    assert rows_of(open_holds(holds, chosen), "queue_id", "position", "line_length") == [(2, 2, 3)]
+
+
+def test_a_database_keeps_real_timestamp_columns(spark):
+    loans = [loan(1, 1, 1, 0.123456789, 3), loan(2, 1, 1, 100)]
+    with embedded_database(spark) as embedded:
+        database = replace(embedded, times_as_micros=False)
+        database.recreate(spark, LOANS)
+        database.fill(LOANS, frame(spark, LOANS, loans))
+        assert rows_of(database.read(spark, LOANS)) == loans
+
+
 def test_a_batch_is_checked_together_with_the_stored_rows(spark):
-    store = TableStore(spark)
-    store.replace(users=frame(spark, USERS, [user(5)]))
+    output = OutputFolder(spark)
+    output.replace(users=frame(spark, USERS, [user(5)]))
     taken_email = (1, user(5)[1], "Lower id")
     batch = [taken_email, (5, "other@example.org", "Same id"), user(6), (6, "twin@example.org", "Twin"), user(7)]
     with pytest.raises(BatchRefused) as refusal:
-        checked_batch(store, USERS, frame(spark, USERS, batch))
+        checked_batch(output, USERS, frame(spark, USERS, batch))
     assert rows_of(refusal.value.good_rows) == [user(7)]
     assert rows_of(refusal.value.bad_rows, "user_id", "broken_rules") == [
         (1, ["unique:email"]),
@@ -75,15 +136,15 @@ def test_a_batch_is_checked_together_with_the_stored_rows(spark):
 
 
 def test_an_omitted_start_is_filled_in_but_a_null_one_is_refused(spark):
-    store = TableStore(spark)
+    output = OutputFolder(spark)
     loans = frame(spark, LOANS, [loan(1, 1, 1, 0), (2, 1, 1, None, None, None, None)])
     with pytest.raises(ValueError, match="loan_due"):
-        insert_loans(store, loans)
-    assert rows_of(insert_loans(store, loans.drop("loan_due")), "loan_id", "accepted") == [(1, True), (2, False)]
-    insert_loans(store, loans.where("loan_id = 2").select("loan_id", "book_id", "user_id"), now=day(9))
-    assert rows_of(store.read("loans")) == [loan(1, 1, 1, 0), loan(2, 1, 1, 9)]
+        insert_loans(output, loans)
+    assert rows_of(insert_loans(output, loans.drop("loan_due")), "loan_id", "accepted") == [(1, True), (2, False)]
+    insert_loans(output, loans.where("loan_id = 2").select("loan_id", "book_id", "user_id"), now=day(9))
+    assert rows_of(output.read("loans")) == [loan(1, 1, 1, 0), loan(2, 1, 1, 9)]
 
-    current = insert_loans(TableStore(spark), loans.select("loan_id", "book_id", "user_id")).first()
+    current = insert_loans(OutputFolder(spark), loans.select("loan_id", "book_id", "user_id")).first()
     assert abs(current.loan_start - datetime.now()) < timedelta(days=1)
     assert current.loan_due == current.loan_start + TERM
 
@@ -95,6 +156,7 @@ def test_exporting_a_month_again_leaves_the_other_months(spark, tmp_path, out_di
     facts = transfers.export_loan_facts(spark, second, out_dir, months=["2015-02"])
     assert rows_of(facts, "loan_id", "month", "loan_days") == [(1, "2015-01", None), (2, "2015-02", 2)]
     assert sorted(path.split("/")[-2] for path in facts.inputFiles()) == ["month=2015-01", "month=2015-02"]
+    assert rows_of(spark.read.parquet(f"{out_dir}/loan_facts"), *facts.columns) == rows_of(facts)
 
     nothing_left = write_database(tmp_path / "third", {})
     assert rows_of(transfers.export_loan_facts(spark, nothing_left, out_dir, months=["2015-01"]), "loan_id") == [(2,)]
@@ -105,7 +167,8 @@ def test_named_reports_replace_their_earlier_results(spark, messy_dir, empty_dir
     reports.report_suite(spark, messy_dir, out_dir, names=["count_loans", "count_books"])
     assert spark.sql("SELECT count(*) FROM loans").first()[0] == 300
     assert rows_of(reports.report_suite(spark, empty_dir, out_dir, names=["count_loans"])) == [("count_loans", 1, 0.0)]
-    assert rows_of(TableStore(spark, out_dir).read("count_books")) == [(30,)]
+    assert rows_of(OutputFolder(spark, out_dir).read("count_books")) == [(30,)]
+    assert rows_of(spark.read.parquet(f"{out_dir}/count_loans")) == [(0,)]
     with pytest.raises(ValueError, match="count_cats"):
         reports.report_suite(spark, messy_dir, names=["count_cats"])
 
@@ -120,10 +183,10 @@ def test_validation_fails_on_a_mistyped_column(spark, tmp_path):
 def test_reconciling_gives_a_verdict(spark, tmp_path, messy_dir, out_dir):
     settled = write_database(tmp_path / "settled", {"books": [book(1)], "loans": [loan(1, 1, 1, 0, 1)]})
     assert quality.reconcile(spark, settled, out_dir, must_pass=True).isEmpty()
-    assert TableStore(spark, out_dir).marks["reconciliation_passed"] is True
+    assert OutputFolder(spark, out_dir).marks["reconciliation_passed"] is True
     with pytest.raises(quality.CheckFailed):
         quality.reconcile(spark, messy_dir, out_dir, must_pass=True)
-    assert TableStore(spark, out_dir).marks["reconciliation_passed"] is False
+    assert OutputFolder(spark, out_dir).marks["reconciliation_passed"] is False
 
 
 def test_rows_that_a_retried_task_added_twice_do_not_stay_in_the_database(spark):

@@ -6,13 +6,14 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from lendlake import TableStore, read_table
-from lendlake.models import full_term, hold_wait
+from lendlake import OutputFolder, read_table
+from lendlake.models import categories, demand, full_term, hold_wait
 from lendlake.models.common import load_model
 from lendlake.operators.history import snapshot_as_of
 from lendlake.plans import predictions
+from lendlake.schema import BOOKS
 from tests.messy import messy_database
-from tests.support import TICK, day, duckdb_over, rows_of, write_database
+from tests.support import TICK, book, day, duckdb_over, frame, rows_of, write_database
 
 MESSY = messy_database(seed=1)
 
@@ -37,7 +38,7 @@ def test_suggestions_beat_the_most_popular_books(spark, sample_dir, out_dir):
                (SELECT count(*) FROM baseline SEMI JOIN later USING (user_id, book_id))"""
     model, baseline = measure(sample_dir, predictions.recommend_books(spark, sample_dir, out_dir), hits)
     assert model > 1.25 * baseline
-    assert TableStore(spark, out_dir).marks["recommender:metrics"] == {"model_hits": model, "baseline_hits": baseline}
+    assert OutputFolder(spark, out_dir).marks["recommender:metrics"] == {"model_hits": model, "baseline_hits": baseline}
 
 
 def test_suggestions_are_full_unread_and_blind_to_later_loans(spark, messy_dir, tmp_path):
@@ -66,10 +67,10 @@ def test_predicted_waits_beat_the_median_and_the_saved_model_repeats_them(spark,
     model, baseline = measure(sample_dir, predicted, errors)
     assert model <= 0.6 * baseline
 
-    store = TableStore(spark, out_dir)
-    assert store.marks["hold_wait:metrics"]["model_error_hours"] == pytest.approx(model)
+    output = OutputFolder(spark, out_dir)
+    assert output.marks["hold_wait:metrics"]["model_error_hours"] == pytest.approx(model)
     holds = hold_wait.hold_features(*[read_table(spark, sample_dir, name) for name in ("queues", "loans", "books")])
-    again = hold_wait.predict(load_model(store, "hold_wait"), holds)
+    again = hold_wait.predict(load_model(output, "hold_wait"), holds)
     assert set(rows_of(predicted)) < set(rows_of(again, "queue_id", "predicted_hours"))
 
 
@@ -79,9 +80,13 @@ def test_full_term_loans_rank_above_the_others(spark, sample_dir, out_dir):
             SELECT probability, loan_end >= loan_start + INTERVAL 14 DAY AS kept
             FROM predicted JOIN loans USING (loan_id) WHERE loan_start < '2015-11-11')
         SELECT avg((sign(a.probability - b.probability) + 1) / 2) FROM judged a, judged b WHERE a.kept AND NOT b.kept"""
-    (exact,) = measure(sample_dir, predictions.predict_full_term_loans(spark, sample_dir, out_dir), area)
+    predicted = predictions.predict_full_term_loans(spark, sample_dir, out_dir)
+    saved = load_model(OutputFolder(spark, out_dir), "full_term")
+    again = saved.transform(full_term.loan_features(read_table(spark, sample_dir, "loans")))
+    assert set(rows_of(predicted)) < set(rows_of(again, "loan_id", "probability"))
+    (exact,) = measure(sample_dir, predicted, area)
     assert exact >= 0.8
-    assert TableStore(spark, out_dir).marks["full_term:metrics"]["area_under_roc"] == pytest.approx(exact, abs=0.002)
+    assert OutputFolder(spark, out_dir).marks["full_term:metrics"]["area_under_roc"] == pytest.approx(exact, abs=0.002)
 
 
 def test_features_use_nothing_from_their_own_instant_or_later(spark, messy_dir):
@@ -117,7 +122,7 @@ def test_the_forecast_beats_the_recent_mean(spark, data_root, out_dir):
     data_dir = str(data_root / "sf0.1")
     model, baseline = measure(data_dir, predictions.forecast_category_demand(spark, data_dir, out_dir), errors)
     assert model <= 0.7 * baseline
-    metrics = TableStore(spark, out_dir).marks["demand:metrics"]
+    metrics = OutputFolder(spark, out_dir).marks["demand:metrics"]
     assert (metrics["model_error"], metrics["baseline_error"]) == pytest.approx((model, baseline))
 
 
@@ -132,6 +137,23 @@ def test_the_forecast_covers_every_category_and_ignores_later_events(spark, mess
     assert [row[2] for row in forecasts[0]] == pytest.approx([row[2] for row in forecasts[1]])
 
 
+def test_demand_older_than_a_year_shapes_the_week(spark):
+    recent = "SELECT 1L AS category_id, date_sub(DATE '2015-12-01', int(id)) AS day, 10L AS requests FROM range(1, 29)"
+    with_old = f"{recent} UNION ALL SELECT 1L, DATE '2013-12-03', 9000L"
+    category, tuesday = spark.sql("SELECT 1L AS category_id"), date(2015, 12, 1)
+    weeks = [rows_of(demand.forecast(spark.sql(sql), category, tuesday, 7)) for sql in (recent, with_old)]
+    even, peaked = ([row[2] / sum(other[2] for other in week) for row in week] for week in weeks)
+    assert even == pytest.approx([1 / 7] * 7) and peaked[0] > 0.5
+
+
+def test_a_word_seen_once_decides_a_category_in_the_saved_model(spark, out_dir):
+    books = [book(key, title=f"Tale {key}", author=f"Name{key}", category_id=key % 2) for key in range(1, 40)]
+    OutputFolder(spark, out_dir).replace(**categories.train(frame(spark, BOOKS, books))._asdict())
+    listings = spark.sql("VALUES (1L, 'Tale', 'Name8'), (2L, '?', NULL) AS t(src_pos, title, author)")
+    predicted = categories.predict(categories.CategoryModel.load(OutputFolder(spark, out_dir)), listings)
+    assert rows_of(predicted, "src_pos", "category_id") == [(1, 0), (2, 1)]
+
+
 def test_suggested_categories_beat_the_commonest(spark, sample_dir, out_dir):
     accuracy = """
         SELECT avg((p.category_id = c.category_id)::INT),
@@ -140,13 +162,15 @@ def test_suggested_categories_beat_the_commonest(spark, sample_dir, out_dir):
         WHERE r.title NOT IN (SELECT title FROM books)"""
     model, baseline = measure(sample_dir, predictions.predict_catalog_category(spark, sample_dir, out_dir), accuracy)
     assert model >= baseline + 0.25
-    metrics = TableStore(spark, out_dir).marks["catalog_category:metrics"]
+    metrics = OutputFolder(spark, out_dir).marks["catalog_category:metrics"]
     assert (metrics["model_accuracy"], metrics["baseline_accuracy"]) == pytest.approx((model, baseline))
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
-def test_segments_are_compact(spark, data_root, size):
-    users = predictions.segment_borrowers(spark, str(data_root / size)).toPandas()
+def test_segments_are_compact(spark, data_root, out_dir, size):
+    users = predictions.segment_borrowers(spark, str(data_root / size), out_dir).toPandas()
+    described = spark.read.parquet(f"{out_dir}/segments")
+    assert rows_of(described, "segment", "users") == sorted(users.segment.value_counts().items())
     points = np.column_stack([np.log(users.n_loans), users.avg_days, users.hold_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(users.segment) == set(range(5))

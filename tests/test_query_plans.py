@@ -1,12 +1,17 @@
 """The physical plans have the properties that the jobs count on for large data."""
 
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendlake.jobs import all_jobs
 from lendlake.operators.joins import describe_chart, join_summary, lookup_optional
-from tests.support import configured, rows_of
+from lendlake.plans.sql import definitions
+from lendlake.schema import TABLES
+from lendlake.sources.tables import read_named
+from tests.support import assert_matches_sql, configured, rows_of, write_database
 
 
 def executed_plan(result) -> str:
@@ -35,6 +40,7 @@ def test_work_is_cut_down_before_the_shuffle(spark, messy_dir, name, expected):
 def eager_skew_handling(spark, as_if_large):
     settings = {
         "spark.sql.shuffle.partitions": "32",
+        "spark.sql.files.maxPartitionBytes": "1m",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
@@ -61,6 +67,32 @@ def test_null_keys_do_not_pile_up_in_one_task(spark):
     assert joined.where("NOT (key <=> value)").isEmpty()
 
 
+@pytest.fixture(scope="module")
+def best_seller_dir(spark, sample_dir, tmp_path_factory):
+    """The sample with a third of all activity on one book, in several files since Spark splits by input task."""
+    folder, tables = tmp_path_factory.mktemp("best_seller"), read_named(spark, sample_dir, TABLES)
+    best_seller = tables["books"].first().book_id
+    tables["books"].write.parquet(f"{folder}/books")
+    activity = ("loans", "queues", "desk_events")
+    for name in activity:
+        book_id = F.expr(f"IF({TABLES[name].key} % 3 = 0, {best_seller}L, book_id)")
+        tables[name] = tables[name].withColumn("book_id", book_id)
+        tables[name].repartition(8).write.parquet(f"{folder}/{name}")
+    return write_database(folder, {name: tables[name].collect() for name in ("books", *activity)})
+
+
+@pytest.mark.usefixtures("eager_skew_handling")
+@pytest.mark.parametrize("name", ["classify_requests", "allocate_copies", "stock_ledger"])
+def test_a_best_seller_is_split_over_tasks_without_broadcasts(spark, best_seller_dir, name):
+    executions = spark._jsparkSession.sharedState().statusStore()
+    started = time.time() * 1000
+    assert_matches_sql(all_jobs()[name](spark, best_seller_dir), definitions()[name], best_seller_dir)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = executions.executionsList().takeRight(10)
+    own = [run for run in map(latest.apply, range(latest.size())) if run.submissionTime() >= started]
+    assert any("skew=true" in run.physicalPlanDescription() for run in own)
+
+
 def test_a_chart_gets_its_titles_without_a_shuffle_of_a_large_catalog(spark):
     books = spark.range(2_000_000).selectExpr("id AS book_id", "string(id) AS title")
     chart = spark.range(-1, 2).toDF("book_id").join(spark.range(-1, 3_000_000).toDF("book_id"), "book_id")

@@ -1,13 +1,8 @@
 import math
 import re
 from collections import Counter
-from datetime import timedelta
-from itertools import pairwise
-from statistics import mean, stdev
 
-import pytest
-
-from lendlake import TableStore
+from lendlake import OutputFolder
 from lendlake.operators import synthetic
 from lendlake.plans import synthetic as jobs
 from lendlake.plans.transfers import sample_borrowers
@@ -48,20 +43,16 @@ def test_invented_users_are_unique_and_repeatable(spark, messy_dir, empty_dir):
     assert jobs.synthesize_users(spark, empty_dir).isEmpty()
 
 
-def test_invented_requests_arrive_at_random_and_name_stored_users_and_books(spark, messy_dir, empty_dir):
-    requests = jobs.synthesize_requests(spark, messy_dir, per_user=200)
+def test_stand_in_requests_keep_the_real_load_but_not_who_asked(spark, messy_dir, empty_dir):
+    requests = jobs.synthesize_requests(spark, messy_dir)
     assert requests.dtypes == DESK_EVENTS.empty(spark).dtypes
-    rows = sorted(requests.collect())
-    assert [row.event_id for row in rows] == list(range(1, 200 * len(MESSY["users"]) + 1))
-    assert {row.user_id for row in rows} == {row[0] for row in MESSY["users"]}
-    assert {row.book_id for row in rows} == {row[0] for row in MESSY["books"]}
-    assert all(24 <= row.wanted_hours < 480 for row in rows)
-
-    # Exponential gaps have a standard deviation equal to their mean.
-    gaps = [(later.ts - earlier.ts) / timedelta(days=365) * len(rows) for earlier, later in pairwise(rows)]
-    assert min(gaps) >= 0 and (mean(gaps), stdev(gaps)) == pytest.approx((1, 1), abs=0.05)
+    real = {row[0]: row for row in MESSY["desk_events"] if row[1] == "request"}
+    rows = rows_of(requests, "event_id", "ts", "book_id", "user_id")
+    assert [row[:3] for row in rows] == [(key, real[key][2], real[key][5]) for key in sorted(real)]
+    assert {row[3] for row in rows} <= {row[0] for row in MESSY["users"]}
+    assert sum(row[3] == real[row[0]][4] for row in rows) < len(rows) / 5
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert sorted(jobs.synthesize_requests(spark, messy_dir, per_user=200).collect()) == rows
+        assert rows_of(jobs.synthesize_requests(spark, messy_dir), "event_id", "ts", "book_id", "user_id") == rows
     assert jobs.synthesize_requests(spark, empty_dir).isEmpty()
 
 
@@ -76,10 +67,10 @@ def test_a_sample_holds_its_users_whole_history_and_what_that_names(spark, messy
 
     categories = [row for row in MESSY["categories"] if row[0] in {book[3] for book in books}]
     libraries = [row for row in MESSY["libraries"] if row[0] in {book[4] for book in books}]
-    store = TableStore(spark, out_dir)
+    output = OutputFolder(spark, out_dir)
     expected = {"loans": loans, "queues": holds, "books": books, "categories": categories, "libraries": libraries}
     for name, rows in expected.items():
-        assert rows and rows_of(store.read(name)) == in_order(rows)
+        assert rows and rows_of(output.read(name)) == in_order(rows)
 
 
 def test_a_sample_has_its_share_and_a_lower_rate_gives_a_subset(spark, sample_dir):

@@ -1,19 +1,24 @@
 """Streams resume after a stop, and cope with repeated, late and disordered deliveries."""
 
+from collections import Counter
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lendlake import TableStore
+from lendlake import OutputFolder
 from lendlake.jobs import all_jobs
 from lendlake.plans.sql import definitions
-from lendlake.schema import ACTIVITY_EVENTS, BOOKS, DESK_EVENTS, LOANS
+from lendlake.schema import ACTIVITY_EVENTS, BOOKS, DESK_EVENTS, LOANS, USERS
 from lendlake.sources.feeds import read_feed
+from lendlake.sources.state import StateTable
 from lendlake.streaming.allocation import LiveAllocation
 from lendlake.streaming.counters import HourlyDemand, UserLimits
+from lendlake.streaming.desk import LendingDesk
 from lendlake.streaming.ingest import EventIngest, ReturnUpserts
 from lendlake.streaming.overdue import OverdueAlerts
-from tests.support import arrow_table, assert_matches_sql, book, day, frame, give_back, loan, request, rows_of
+from tests.support import arrow_table, assert_matches_sql, book, day, frame, give_back, loan, request, rows_of, user
 
 BACKFILLS = [name for name in definitions() if name.startswith("stream_")]
 
@@ -36,7 +41,7 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", BACKFILLS)
-def test_stops_just_after_and_just_before_a_commit_change_nothing(spark, messy_dir, out_dir, stop_at, name):
+def test_stops_just_after_and_just_before_a_step_change_nothing(spark, messy_dir, out_dir, stop_at, name):
     job = all_jobs()[name]
     for batch, published in ((0, True), (1, False)):
         stop_at(f':batch": {batch}', published)
@@ -46,7 +51,7 @@ def test_stops_just_after_and_just_before_a_commit_change_nothing(spark, messy_d
 
 
 def test_a_running_job_takes_up_files_as_they_appear(spark, tmp_path):
-    job = UserLimits(TableStore(spark))
+    job = UserLimits(OutputFolder(spark))
     query = job.start(read_feed(spark, str(tmp_path), ACTIVITY_EVENTS), every="200 milliseconds")
     try:
         for kinds, expected in ((["loan", "hold"], (7, 1, 1, False)), (["return"], (7, 0, 1, True))):
@@ -55,44 +60,44 @@ def test_a_running_job_takes_up_files_as_they_appear(spark, tmp_path):
             # The first wait may end on a listing that began before the files were there.
             query.processAllAvailable()
             query.processAllAvailable()
-            assert rows_of(job.store.read("user_limits")) == [expected]
+            assert rows_of(job.output.read("user_limits")) == [expected]
     finally:
         query.stop()
 
 
 def test_an_event_lands_once_however_late_it_or_its_copy_comes(spark, deliver):
-    job = EventIngest(TableStore(spark))
+    job = EventIngest(OutputFolder(spark))
     deliver(job, [request(1, 1, 1, 0), request(1, 1, 1, 0), request(2, None, 1, 50)])
     deliver(job, [request(2, None, 1, 50), request(3, 1, 1, 90, received=100)])
     deliver(job, [request(1, 1, 1, 0), request(4, 1, 1, 1)])
     assert rows_of(job.landed(), "event_id", "status") == [(1, "ok"), (2, "incomplete"), (3, "late"), (4, "ok")]
-    assert rows_of(job.store.read("desk_events_quarantine"), "event_id") == [(2,)]
+    assert rows_of(job.output.read("desk_events_quarantine"), "event_id") == [(2,)]
 
 
 def test_an_earlier_return_that_arrives_later_moves_only_the_feeds_own_closings(spark, deliver):
-    store = TableStore(spark)
-    store.replace(loans=frame(spark, LOANS, [loan(1, 1, 1, 0), loan(2, 1, 1, 0, 9)]))
-    job = ReturnUpserts(store)
+    output = OutputFolder(spark)
+    output.replace(loans=frame(spark, LOANS, [loan(1, 1, 1, 0), loan(2, 1, 1, 0, 9)]))
+    job = ReturnUpserts(output)
     deliver(job, [give_back(1, 1, 1, 8), give_back(2, 7, 1, 8)])
     deliver(job, [give_back(3, 1, 1, 5), give_back(4, 2, 1, 5), give_back(5, 1, 1, -1), give_back(2, 7, 1, 8)])
-    assert rows_of(store.read("loans")) == [loan(1, 1, 1, 0, 5), loan(2, 1, 1, 0, 9)]
-    quarantined = store.read("returns_quarantine")
+    assert rows_of(output.read("loans")) == [loan(1, 1, 1, 0, 5), loan(2, 1, 1, 0, 9)]
+    quarantined = output.read("returns_quarantine")
     assert rows_of(quarantined, "event_id", "problem") == [(2, "unknown_loan"), (5, "outside_term")]
 
 
 def test_a_fast_device_clock_does_not_make_other_events_late(spark, deliver):
-    job = HourlyDemand(TableStore(spark), frame(spark, BOOKS, [book(1)]))
+    job = HourlyDemand(OutputFolder(spark), frame(spark, BOOKS, [book(1)]))
     deliver(job, [request(1, 1, 1, 5), request(2, 1, 1, 300, received=5), request(3, 1, 1, 1, received=5)])
     deliver(job, [give_back(4, 1, 1, 5, received=6), request(3, 1, 1, 1, received=5)])
-    assert rows_of(job.store.read("hourly_demand")) == [(day(5), 1, 1, 1), (day(300), 1, 1, 0)]
+    assert rows_of(job.output.read("hourly_demand")) == [(day(5), 1, 1, 1), (day(300), 1, 1, 0)]
     assert job.late_events == 1
 
 
 def test_allocation_waits_for_stragglers_and_announces_as_it_goes(spark, deliver):
-    job = LiveAllocation(TableStore(spark), frame(spark, BOOKS, [book(1)]))
+    job = LiveAllocation(OutputFolder(spark), frame(spark, BOOKS, [book(1)]))
 
     def announced():
-        return rows_of(job.store.read("allocation_actions"), "event_id", "action")
+        return rows_of(job.output.read("allocation_actions"), "event_id", "action")
 
     deliver(job, [request(1, 1, 1, 1)])
     assert announced() == []
@@ -104,11 +109,37 @@ def test_allocation_waits_for_stragglers_and_announces_as_it_goes(spark, deliver
     assert job.late_events == 1
 
 
+@pytest.mark.parametrize("kind", [LendingDesk, ReturnUpserts, LiveAllocation, OverdueAlerts])
+def test_a_batch_of_one_event_reads_and_rewrites_few_folders(spark, deliver, out_dir, monkeypatch, kind):
+    ids = range(1, 201)
+    loans = [loan(key, key, key, 0, 1 if key % 2 else None) for key in ids]
+    books, users = frame(spark, BOOKS, [book(key, quantity=0) for key in ids]), frame(spark, USERS, map(user, ids))
+    output = OutputFolder(spark, out_dir)
+    output.marks["buckets"] = 16
+    output.replace(loans=frame(spark, LOANS, loans))
+    job = kind(output, *{LendingDesk: [users, books], LiveAllocation: [books]}.get(kind, []))
+    feeds = (loans, []) if kind is OverdueAlerts else (None, None)
+    deliver(job, [*(request(key, key, key, 1) for key in ids), request(500, 1, 1, 9)], feeds[0])
+
+    before, read, folders_read = set(Path(out_dir).rglob("bucket=*/*.parquet")), StateTable.read, Counter()
+
+    def counting(table, folders=None):
+        folders_read[table.name] += len(folders or ())
+        assert folders is not None or table.name not in ("loans", "queues")
+        return read(table, folders)
+
+    monkeypatch.setattr(StateTable, "read", counting)
+    deliver(job, [give_back(600, 2, 2, 3)], feeds[1])
+    rewritten = Counter(path.relative_to(out_dir).parts[0] for path in before if not path.exists())
+    assert len(before) >= 16 and set(rewritten.values()) == {1}
+    assert max(folders_read.values()) <= 3
+
+
 def test_alerts_come_as_deadlines_pass_even_if_the_loans_lag(spark, deliver):
-    job = OverdueAlerts(TableStore(spark))
+    job = OverdueAlerts(OutputFolder(spark))
     deliver(job, [give_back(1, 2, 1, 4), request(2, 1, 1, 15)], loans=[loan(1, 1, 1, 0)])
-    assert job.store.read("overdue_alerts").isEmpty()
+    assert job.output.read("overdue_alerts").isEmpty()
     deliver(job, [give_back(3, 1, 1, 10, received=16)], loans=[loan(2, 1, 1, 1), loan(3, 1, 1, 12)])
-    assert rows_of(job.store.read("overdue_alerts")) == [(1, 1, 1, day(15))]
-    assert rows_of(job.store.read("watched_loans"), "loan_id") == [(3,)]
-    assert job.store.read("early_returns").isEmpty()
+    assert rows_of(job.output.read("overdue_alerts")) == [(1, 1, 1, day(15))]
+    assert rows_of(job.output.read("watched_loans"), "loan_id") == [(3,)]
+    assert job.output.read("early_returns").isEmpty()

@@ -1,16 +1,17 @@
 """Jobs that change tables: against a one-by-one version, and run twice."""
 
+import random
 from collections import Counter
 from datetime import timedelta
 
 import pytest
 
-from lendlake import Policy, TableStore
+from lendlake import OutputFolder, Policy
 from lendlake.plans import history, updates
 from lendlake.plans.sql import definitions
 from lendlake.settings import EXPORTED_AT
 from tests.messy import messy_database
-from tests.support import TERM, assert_matches_sql, book, day, hold, in_order, loan, rows_of, write_database
+from tests.support import TERM, assert_matches_sql, book, day, give_back, hold, in_order, loan, rows_of, write_database
 
 MESSY = messy_database(seed=1)
 
@@ -44,9 +45,9 @@ def test_requests_are_decided_as_if_one_by_one_and_only_once(spark, messy_dir, o
     for _ in range(2):
         decided = updates.process_requests(spark, messy_dir, out_dir, policy=policy)
         assert rows_of(decided, "event_id", "status", "new_id") == decisions
-    store = TableStore(spark, out_dir)
-    assert (rows_of(store.read("loans")), rows_of(store.read("queues"))) == (loans, holds)
-    assert store.read("requests_quarantine").count() == sum(status == "invalid" for _, status, _ in decisions)
+    output = OutputFolder(spark, out_dir)
+    assert (rows_of(output.read("loans")), rows_of(output.read("queues"))) == (loans, holds)
+    assert output.read("requests_quarantine").count() == sum(status == "invalid" for _, status, _ in decisions)
 
 
 def test_returns_change_exactly_the_reported_rows_and_only_once(spark, messy_dir, out_dir, stop_at):
@@ -63,27 +64,27 @@ def test_returns_change_exactly_the_reported_rows_and_only_once(spark, messy_dir
         if queue_id is not None:
             loans[new_id] = (new_id, book_id, user_id, queue_id, handed_at, handed_at + TERM, None)
             holds[queue_id] = (queue_id, holds[queue_id][1], handed_at, user_id, book_id)
-    store = TableStore(spark, out_dir)
+    output = OutputFolder(spark, out_dir)
     assert len(loans) > len(MESSY["loans"])
-    assert rows_of(store.read("loans")) == in_order(loans.values())
-    assert rows_of(store.read("queues")) == in_order(holds.values())
-    assert {row.problem for row in store.read("returns_quarantine").collect()} == {"unknown_loan", "outside_term"}
+    assert rows_of(output.read("loans")) == in_order(loans.values())
+    assert rows_of(output.read("queues")) == in_order(holds.values())
+    assert {row.problem for row in output.read("returns_quarantine").collect()} == {"unknown_loan", "outside_term"}
 
 
 def test_a_catalog_merges_once_and_stored_books_keep_their_stock(spark, messy_dir, out_dir):
-    first, second = (updates.merge_catalog(spark, messy_dir, out_dir) for _ in range(2))
-    assert {row.action for row in first.collect()} == {"inserted", "updated", "unchanged"}
-    assert rows_of(second) == [(*row[:-1], "unchanged") for row in rows_of(first)]
+    first, second = (rows_of(updates.merge_catalog(spark, messy_dir, out_dir)) for _ in range(2))
+    assert {row[-1] for row in first} == {"inserted", "updated", "unchanged"}
+    assert second == [(*row[:-1], "unchanged") for row in first]
 
-    stock = {row[0]: row[-2:] for row in rows_of(TableStore(spark, out_dir).read("books"))}
+    stock = {row[0]: row[-2:] for row in rows_of(OutputFolder(spark, out_dir).read("books"))}
     assert all(stock.pop(row[0]) == row[-2:] for row in MESSY["books"])
     assert all(library in dict(MESSY["libraries"]) and 3 <= copies <= 10 for library, copies in stock.values())
 
 
 def test_a_user_list_merges_once(spark, messy_dir, out_dir):
-    first, second = (updates.register_users(spark, messy_dir, out_dir) for _ in range(2))
-    assert rows_of(second) == [(*row[:-1], "unchanged") for row in rows_of(first)]
-    rejected = TableStore(spark, out_dir).read("raw_users_quarantine")
+    first, second = (rows_of(updates.register_users(spark, messy_dir, out_dir)) for _ in range(2))
+    assert second == [(*row[:-1], "unchanged") for row in first]
+    rejected = OutputFolder(spark, out_dir).read("raw_users_quarantine")
     assert {row.reject_reason for row in rejected.collect()} == {"missing", "too_long"}
 
 
@@ -97,12 +98,31 @@ def test_a_refresh_takes_in_only_what_changed_since_the_last(spark, tmp_path, ou
     changes = loan(2, 1, 1, 9, 20), loan(3, 2, 1, 40)
     assert refresh("second", *changes) == [("2015-01", 1, 2, 0, 14), ("2015-02", None, 1, 1, 0)]
     assert refresh("again", *changes) == [("2015-01", 1, 2, 0, 14), ("2015-02", None, 1, 1, 0)]
-    assert TableStore(spark, out_dir).marks["current_to"] == day(40).isoformat()
+    assert OutputFolder(spark, out_dir).marks["current_to"] == day(40).isoformat()
+
+
+def test_a_future_end_hides_neither_later_nor_backdated_loans(spark, tmp_path, out_dir):
+    earlier = [loan(1, 1, 1, 0, 400), loan(2, 1, 1, 100)]
+    later = [earlier[0], loan(2, 1, 1, 5, 6), loan(3, 1, 1, 40), loan(4, 1, 1, 70), loan(5, 1, 1, -3)]
+    for loans in (earlier, later):
+        data_dir = write_database(tmp_path / "in", {"books": [book(1)], "loans": loans})
+        totals = history.refresh_monthly_totals(spark, data_dir, out_dir, first_cutoff=day(10))
+        assert_matches_sql(totals, definitions()["refresh_monthly_totals"], data_dir)
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_hand_overs_judge_room_at_each_closing(spark, tmp_path, seed):
+    draw = random.Random(seed)
+    loans = [loan(key, draw.randint(1, 5), draw.randint(1, 40), 0) for key in range(1, 81)]
+    holds = [hold(key, draw.randint(1, 5), draw.randint(1, 50), draw.randint(0, 3)) for key in range(1, 91)]
+    returns = [give_back(row[0], row[0], row[1], draw.randint(1, 12)) for row in loans[:65]]
+    data_dir = write_database(tmp_path, {"loans": loans, "queues": holds, "desk_events": returns})
+    assert_matches_sql(updates.process_returns(spark, data_dir), definitions()["process_returns"], data_dir)
 
 
 def test_renumbered_tables_keep_their_links(spark, tmp_path, out_dir):
     tables = {"queues": [hold(7, 1, 1, 2, 3), hold(9, 1, 2, 1)], "loans": [loan(5, 1, 1, 3, None, 7), loan(8, 1, 3, 0)]}
     history.renumber_history(spark, write_database(tmp_path / "in", tables), out_dir)
-    store = TableStore(spark, out_dir)
-    assert rows_of(store.read("queues")) == [hold(1, 1, 2, 1), hold(2, 1, 1, 2, 3)]
-    assert rows_of(store.read("loans")) == [loan(1, 1, 3, 0), loan(2, 1, 1, 3, None, 2)]
+    output = OutputFolder(spark, out_dir)
+    assert rows_of(output.read("queues")) == [hold(1, 1, 2, 1), hold(2, 1, 1, 2, 3)]
+    assert rows_of(output.read("loans")) == [loan(1, 1, 3, 0), loan(2, 1, 1, 3, None, 2)]
