@@ -22,14 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import same_rows
-from lendlake.operators.ordering import running
+from lendlake.operators.ordering import assign_dense_ids, running
 from lendlake.settings import Policy
 from lendlake.sources.shipping import ship_library
 from lendlake.sources.workspace import materialize, temporary_steps
 
+TURNS_PER_PAGE = 1024
+
 # Within one closing: the loan ends, its copy is offered, and then the new loan counts.
 _ENDED, _OFFERED, _HANDED = range(3)
-_IN_TIME = ["ts", "closing_id", "phase"]
+_HOLD = ["book_id", "queue_id", "user_id", "n_holds"]
 
 
 def is_tight(policy: Policy) -> Column:
@@ -53,8 +55,10 @@ def serve_tight_holds(holds: DataFrame, closings: DataFrame, policy: Policy) ->
     with temporary_steps() as keep:
         counted = running(holds, ["queue_id"], ["book_id"], sums={"ahead": (~is_tight(policy)).cast("int")})
         tight = materialize(counted.where(is_tight(policy)).withColumn("ahead", F.col("ahead") + F.col("debt")))
+        offers = materialize(assign_dense_ids(closings, ["ts", "closing_id"], "turn", by=["book_id"]))
+        pages, returned = materialize(_pages(offers)), materialize(_loan_changes(tight, offers, policy))
         while True:
-            earlier, served = served, materialize(_take_turns(_room(tight, closings, served, policy), closings))
+            earlier, served = served, materialize(_take_turns(_room(tight, returned, served), pages, offers))
             if same_rows(*[rows.where("n_holds > 1").select("queue_id", "closing_id") for rows in (earlier, served)]):
                 return keep(served.select("queue_id", "closing_id"))
 
@@ -85,30 +89,46 @@ def first_free_turns(holds: Iterable[tuple[int, Sequence[int]]]) -> Iterator[int
             yield None
 
 
-def _room(tight: DataFrame, closings: DataFrame, served: DataFrame, policy: Policy) -> DataFrame:
-    """Each tight hold, once for every moment at which its user gains or loses room."""
+def _moment(phase: int) -> Column:
+    return F.expr(f"struct(ts, closing_id, {phase} AS phase)").alias("moment")
+
+
+def _pages(offers: DataFrame) -> DataFrame:
+    """Each book's closings as sorted arrays of bounded length, with the moment ``until`` which each applies."""
+    page = F.expr(f"(turn - 1) DIV {TURNS_PER_PAGE}").alias("page")
+    pages = offers.groupBy("book_id", page).agg(F.sort_array(F.collect_list(_moment(_OFFERED))).alias("moments"))
+    return pages.withColumn("until", F.expr("lead(moments[0]) OVER (PARTITION BY book_id ORDER BY page)"))
+
+
+def _loan_changes(tight: DataFrame, closings: DataFrame, policy: Policy) -> DataFrame:
+    """Each tight user's loans less the cap at the outset, and then one less at each of their closings."""
     users = tight.select("user_id", "n_loans").distinct()
-    at_first = users.select("user_id", F.lit(None), F.lit(None), F.lit(_ENDED), F.col("n_loans") - policy.loan_cap)
-    ended = closings.join(users, "user_id", "left_semi").select("user_id", "ts", "closing_id", F.lit(_ENDED), F.lit(-1))
-    handed = served.select("user_id", "ts", "closing_id", F.lit(_HANDED), F.lit(1))
-    changes = ended.union(handed).union(at_first).toDF("user_id", *_IN_TIME, "change")
-    levels = running(changes, _IN_TIME, ["user_id"], sums={"excess": "change"})
-    edges = tight.join(levels.where("(excess < 0) <> (excess - change < 0)"), "user_id")
-    return materialize(edges.select("book_id", "queue_id", "user_id", "n_holds", "ahead", *_IN_TIME))
+    at_first = users.select("user_id", (F.col("n_loans") - policy.loan_cap).alias("change"))
+    ended = closings.join(users, "user_id", "left_semi").withColumn("change", F.lit(-1))
+    return ended.unionByName(at_first, allowMissingColumns=True).select("user_id", _moment(_ENDED), "change")
+
+
+def _room(tight: DataFrame, returned: DataFrame, served: DataFrame) -> DataFrame:
+    """Each tight hold, once for every ``moment`` at which its user gains or loses room."""
+    changes = returned.union(served.select("user_id", _moment(_HANDED), F.lit(1)))
+    levels = changes.selectExpr("*", "sum(change) OVER (PARTITION BY user_id ORDER BY moment) AS excess")
+    near_cap = levels.where("least(excess, excess - change) <= 0 AND greatest(excess, excess - change) >= 0")
+    # A hold is not kept from a later turn by the turn that the last pass gave it.
+    own = served.select("queue_id", _moment(_HANDED)).toDF("queue_id", "own")
+    flips = "(excess - change < IF(own < moment, 1, 0)) <> (excess < IF(own <= moment, 1, 0))"
+    return tight.join(own, "queue_id", "left").join(near_cap, "user_id").where(flips)
 
 
-def _take_turns(edges: DataFrame, closings: DataFrame) -> DataFrame:
-    is_offer = F.col("phase") == _OFFERED
-    offers = closings.select("book_id", "ts", "closing_id", F.lit(_OFFERED).alias("phase"))
-    moments = edges.unionByName(offers, allowMissingColumns=True)
-    moments = running(moments, _IN_TIME, ["book_id"], sums={"turn": is_offer.cast("int")})
-    columns = "book_id long, queue_id long, user_id long, n_holds long, turn long"
-    chosen = moments.where(~is_offer).groupBy("book_id").applyInArrow(_choose_turns, columns)
-    return chosen.join(moments.where(is_offer).select("book_id", "turn", "ts", "closing_id"), ["book_id", "turn"])
+def _take_turns(edges: DataFrame, pages: DataFrame, offers: DataFrame) -> DataFrame:
+    on_page = "(page = 0 OR moments[0] < moment) AND (until IS NULL OR moment < until)"
+    turn = f"page * {TURNS_PER_PAGE} + size(filter(moments, offered -> offered < moment)) AS turn"
+    placed = edges.join(pages, "book_id").where(on_page).selectExpr(*_HOLD, "ahead", turn)
+    columns = ", ".join(f"{name} long" for name in (*_HOLD, "turn"))
+    chosen = placed.groupBy("book_id").applyInArrow(_choose_turns, columns)
+    return chosen.join(offers.select("book_id", "turn", "ts", "closing_id"), ["book_id", "turn"])
 
 
 def _choose_turns(edges: pa.Table) -> pa.Table:
-    described = ["book_id", "queue_id", "user_id", "n_holds"]
-    holds = edges.group_by([*described, "ahead"], use_threads=False).aggregate([("turn", "list")]).sort_by("queue_id")
+    holds = edges.group_by([*_HOLD, "ahead"], use_threads=False).aggregate([("turn", "list")]).sort_by("queue_id")
     turns = first_free_turns(zip(holds["ahead"].to_pylist(), map(sorted, holds["turn_list"].to_pylist())))
-    return holds.select(described).append_column("turn", pa.array(turns, pa.int64()))
+    return holds.select(_HOLD).append_column("turn", pa.array(turns, pa.int64()))

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from lendlake import OutputFolder, Policy
+from lendlake.operators import waiting_lines
 from lendlake.plans import history, updates
 from lendlake.plans.sql import definitions
 from lendlake.settings import EXPORTED_AT
@@ -111,7 +112,8 @@ def test_a_future_end_hides_neither_later_nor_backdated_loans(spark, tmp_path, o
 
 
 @pytest.mark.parametrize("seed", [0, 1])
-def test_hand_overs_judge_room_at_each_closing(spark, tmp_path, seed):
+def test_hand_overs_judge_room_at_each_closing(spark, tmp_path, monkeypatch, seed):
+    monkeypatch.setattr(waiting_lines, "TURNS_PER_PAGE", 4)
     draw = random.Random(seed)
     loans = [loan(key, draw.randint(1, 5), draw.randint(1, 40), 0) for key in range(1, 81)]
     holds = [hold(key, draw.randint(1, 5), draw.randint(1, 50), draw.randint(0, 3)) for key in range(1, 91)]
