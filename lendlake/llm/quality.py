@@ -1,6 +1,6 @@
 """A quality classifier: word vectors pooled per document, then a small calibrated network.
 
-The word vectors come from every document. The network is fitted on the driver, to a bounded sample
+The word vectors come from every document. The network is fitted in one process, to a bounded sample
 of the labelled ones. Scoring is a map over whole texts, and no step shuffles a text.
 """
 
@@ -57,7 +57,7 @@ def train_quality_model(
     """Learn from ``docs`` and from ``labels``, which has a ``doc_id`` and a ``label`` column of 0 or 1.
 
     The network sees at most ``max_labelled_rows`` documents, chosen by a hash of their id. That
-    bounds what is broadcast, and what the driver receives at half a kilobyte each.
+    bounds what is broadcast, and what is fetched for fitting at half a kilobyte each.
 
     Null labels, null ids and labels of absent documents are ignored. Several labels of one document
     count as their mean. With no labels, or only equal ones, the model gives every text the same

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding on the ``tokenizers`` library, checked against ``sentencepiece``.
 
-Each task rebuilds the model from its file. Where no piece spans two words, the distinct
-words that the task has not met lately are encoded in multithreaded batches, and texts are put together
+Each task rebuilds the model from its file. Where no piece spans two words, the distinct words
+that the task has not met lately are encoded in multithreaded batches, and texts are put together
 from their ids. That leaves time to verify every word of every text, not just a sample. Both
 operators are maps over whole texts and shuffle nothing.
 """
