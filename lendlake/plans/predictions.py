@@ -19,9 +19,10 @@ from lendlake.operators.staging import project_catalog
 from lendlake.settings import DEFAULT_POLICY, EXPORTED_AT, Policy, require_count
 from lendlake.sources.outputs import OutputFolder
 from lendlake.sources.tables import read_table, read_tables
-from lendlake.sources.workspace import materialize
+from lendlake.sources.workspace import materialize, temporary_steps
 
 
+@temporary_steps()
 def recommend_books(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, split: datetime = datetime(2015, 10, 1), k: int = 10
 ) -> DataFrame:

@@ -18,9 +18,10 @@ from lendlake.sources.loading import quarantine_of
 from lendlake.sources.outputs import OutputFolder
 from lendlake.sources.state import Ledger
 from lendlake.sources.tables import read_table, read_tables
-from lendlake.sources.workspace import materialize
+from lendlake.sources.workspace import materialize, temporary_steps
 
 
+@temporary_steps()
 def process_requests(
     spark: SparkSession,
     data_dir: str,
@@ -50,6 +51,7 @@ def process_requests(
     return output.read("decisions")
 
 
+@temporary_steps()
 def process_returns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
