@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -63,8 +64,15 @@ def map_slices(
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
+            _release_freed_memory()
             yield from map(compute, slices(batch, size))
-        # Workers are reused by later stages, and would otherwise keep their largest size.
-        pa.default_memory_pool().release_unused()
+        _release_freed_memory()
 
     return F.arrow_udf(over_slices, result_type)(values)
+
+
+def _release_freed_memory() -> None:
+    """Workers are reused from stage to stage, and their allocators would otherwise keep their largest size."""
+    pa.default_memory_pool().release_unused()
+    if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
