@@ -19,17 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import or_zero
+from lendlake.operators.closings import IN_TIME, FindClosings
 from lendlake.operators.desk import new_loans
 from lendlake.operators.events import EVENT_ORDER, is_request, is_return
 from lendlake.operators.history import with_due_date
 from lendlake.operators.joins import join_summary, overlay, same_rows, union_all
-from lendlake.operators.ordering import assign_dense_ids, dedup_keep_first, running
+from lendlake.operators.ordering import assign_dense_ids, running
 from lendlake.operators.waiting_lines import is_tight, serve_tight_holds
-from lendlake.schema import LOANS, QUEUES
+from lendlake.schema import QUEUES
 from lendlake.settings import Policy
 from lendlake.sources.workspace import materialize
 
-_IN_TIME = ["ts", "is_return", "event_id"]
 _CAUSE = "struct<ts: timestamp_ntz, is_return: boolean, event_id: bigint>"
 
 
@@ -65,8 +65,10 @@ def require_separable(policy: Policy) -> None:
         raise ValueError("the live desk needs a hold cap of at least the loan cap; decide_requests takes any")
 
 
-def run_shift(events: DataFrame, users: DataFrame, state: DeskState, policy: Policy) -> Shift:
-    """Decide distinct desk events.
+def run_shift(
+    events: DataFrame, users: DataFrame, state: DeskState, policy: Policy, find_closings: FindClosings
+) -> Shift:
+    """Decide distinct desk events, whose returns meet their loans in one of the ways of ``operators.closings``.
 
     The journal has one row per event, whose ``action`` is ``loaned``, ``queued``, ``cancelled``,
     ``returned``, ``unmatched_return`` or ``invalid``, and one ``handed_over`` row per served hold.
@@ -77,17 +79,17 @@ def run_shift(events: DataFrame, users: DataFrame, state: DeskState, policy: Pol
     holds = join_summary(state.holds, state.standing, "user_id").drop("queue_end")
     holds = materialize(holds.withColumn("debt", F.greatest(-F.col("available"), F.lit(0))))
     stored = state.loans.withColumn("cause", F.lit(None).cast(_CAUSE))
-    closings = materialize(_closings(events, stored))
+    closings = materialize(find_closings(events, stored))
     while True:
         moves = requests.unionByName(closings.select(*requests.drop("available").columns), allowMissingColumns=True)
         judged = materialize(_with_admission(materialize(moves.join(state.standing, "user_id", "left")), policy))
         line = materialize(_serve_line(judged.where("admitted"), holds, closings, policy))
         served = line.where(F.isnotnull("cause")).withColumn("loan_start", F.col("cause.ts"))
         lent = materialize(assign_dense_ids(served, ["cause"], "loan_id", after=state.last_loan_id))
-        explained = materialize(_closings(events, stored.unionByName(with_due_date(lent, policy), True)))
-        if same_rows(closings, explained):
+        loans = stored.unionByName(with_due_date(lent, policy), allowMissingColumns=True)
+        assumed, closings = closings, materialize(find_closings(events, loans))
+        if same_rows(*[rows.select("event_id", "user_id", "book_id") for rows in (assumed, closings)]):
             break
-        closings = explained
 
     must_wait = F.isnotnull("event_id") & F.coalesce("cause.is_return", F.lit(True))
     queued = assign_dense_ids(line.where(must_wait), EVENT_ORDER, "queue_id", after=state.last_queue_id)
@@ -130,22 +132,6 @@ def _known_requests(events: DataFrame, users: DataFrame, stock: DataFrame) -> Da
     return known.selectExpr("event_id", "user_id", "book_id", "available", "received_at AS ts", "false AS is_return")
 
 
-def _closings(events: DataFrame, loans: DataFrame) -> DataFrame:
-    """Each open loan's first return that follows its ``cause``, names its book, if any, and lies within its term."""
-    # A device's clock may run ahead, but a book cannot come back after the desk has heard of it.
-    returns = events.where(is_return()).selectExpr(
-        "event_id", "loan_id", "book_id AS named_book", "received_at AS ts", "least(ts, received_at) AS loan_end"
-    )
-    fitting = (
-        returns.withColumn("is_return", F.lit(True))
-        .join(loans.select("loan_id", "user_id", "book_id", "loan_start", "loan_due", "cause"), "loan_id")
-        .where(F.expr(LOANS.checks["loan_end"]) & (F.coalesce("named_book", "book_id") == F.col("book_id")))
-        .where(F.isnull("cause") | (F.col("cause") < F.struct(*_IN_TIME)))
-        .select("loan_id", "user_id", "book_id", "loan_end", *_IN_TIME)
-    )
-    return dedup_keep_first(fitting, ["loan_id"], EVENT_ORDER)
-
-
 def _with_admission(valid: DataFrame, policy: Policy) -> DataFrame:
     """The requests, ``admitted`` if their user has room at that moment.
 
@@ -153,24 +139,17 @@ def _with_admission(valid: DataFrame, policy: Policy) -> DataFrame:
     exactly when it would take that room to a new low.
     """
     returned = F.col("is_return").cast("int")
-    counted = running(valid, _IN_TIME, ["user_id"], sums={"returned": returned, "asked": 1 - returned})
+    counted = running(valid, IN_TIME, ["user_id"], sums={"returned": returned, "asked": 1 - returned})
     room = F.greatest(policy.loan_cap - or_zero(F.col("n_loans") + F.col("n_holds")) + F.col("returned"), F.lit(0))
     requests = counted.where("NOT is_return").withColumn("room", room - F.col("asked"))
-    lows = running(requests, _IN_TIME, ["user_id"], minima={"low": F.struct("room", "asked")})
+    lows = running(requests, IN_TIME, ["user_id"], minima={"low": F.struct("room", "asked")})
     admitted = (F.col("room") >= 0) | (F.col("low.asked") < F.col("asked"))
     return lows.select("event_id", "user_id", "book_id", "available", "ts", admitted.alias("admitted"))
 
 
-def _servable_holds(queues: DataFrame, standing: DataFrame, policy: Policy) -> DataFrame:
-    """Each user's oldest waiting holds, as many as fit under the loan cap at the start of the shift."""
-    oldest = top_per_group(holds_waiting(queues), ["user_id"], ["queue_id"], policy.loan_cap).join(standing, "user_id")
-    fitting = oldest.where(F.col("n_loans") + F.col("rank") <= policy.loan_cap)
-    return fitting.select("queue_id", "user_id", "book_id", "queue_start", F.lit(True).alias("admitted"))
-
-
 def _serve_line(admitted: DataFrame, holds: DataFrame, closings: DataFrame, policy: Policy) -> DataFrame:
     """Stored holds and admitted requests, with the event that gives each its copy as ``cause``, if any does."""
-    freed = closings.select("book_id", "user_id", *_IN_TIME, F.col("event_id").alias("closing_id"))
+    freed = closings.select("book_id", "user_id", *IN_TIME, F.col("event_id").alias("closing_id"))
     out_of_turn = serve_tight_holds(holds, freed, policy)
     tight = out_of_turn.join(holds, "queue_id").join(freed.select("closing_id", _as_cause()), "closing_id")
 
@@ -188,7 +167,7 @@ def _serve_line(admitted: DataFrame, holds: DataFrame, closings: DataFrame, poli
 
 
 def _as_cause() -> Column:
-    return F.struct(*_IN_TIME).alias("cause")
+    return F.struct(*IN_TIME).alias("cause")
 
 
 def _entries(rows: DataFrame, action: str | Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.times import instant
 from lendlake.operators.history import hold_events, loan_events
-from lendlake.schema import ACTIVITY_EVENTS, DESK_EVENTS, LOANS
+from lendlake.schema import ACTIVITY_EVENTS, DESK_EVENTS, LIVE_EVENTS, LOANS
 from lendlake.settings import DEFAULT_POLICY, EXPORTED_AT, Policy
 from lendlake.sources.feeds import History, replay
 from lendlake.sources.outputs import OutputFolder
@@ -20,7 +20,7 @@ from lendlake.sources.tables import read_table, read_tables
 from lendlake.streaming.allocation import LiveAllocation
 from lendlake.streaming.base import StreamJob
 from lendlake.streaming.counters import Availability, HourlyDemand, MonthlyChart, UserLimits
-from lendlake.streaming.desk import LendingDesk
+from lendlake.streaming.desk import KioskDesk, LendingDesk
 from lendlake.streaming.ingest import EventIngest, ReturnUpserts
 from lendlake.streaming.overdue import OverdueAlerts
 
@@ -136,3 +136,17 @@ def stream_lending_desk(
     unseen = events.where(F.col("received_at") > instant(after))
     _backfill(job, batches, History(DESK_EVENTS, unseen, "received_at"))
     return job.output.read("desk_journal")
+
+
+def stream_kiosk_desk(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Run the desk on the kiosks' feed, whose returns name a user and a book, and return its journal."""
+    events, users, books = read_tables(spark, data_dir, "live_events", "users", "books")
+    job = KioskDesk(OutputFolder(spark, out_dir), users, books, policy, data_dir)
+    _backfill(job, batches, History(LIVE_EVENTS, events, "received_at"))
+    return job.output.read("desk_journal")

@@ -1,4 +1,4 @@
-"""The six lending tables with their constraints, the event feed and the raw inputs of a build."""
+"""The six lending tables with their constraints, the event feeds and the raw inputs of a build."""
 
 from __future__ import annotations
 
@@ -127,6 +127,12 @@ DESK_EVENTS = Table(
     },
     optional=("kind", "ts", "user_id", "book_id", "loan_id", "wanted_hours"),
 )
+# The feed of kiosks, which know no loan ids: a return names its user and its book.
+LIVE_EVENTS = Table(
+    "live_events",
+    {"event_id": _ID, "kind": _TEXT, "ts": _TIME, "received_at": _TIME, "user_id": _ID, "book_id": _ID},
+    optional=("kind", "ts", "user_id", "book_id"),
+)
 # The starts and ends of loans and holds, as the streams that follow the stored tables receive them.
 ACTIVITY_EVENTS = Table(
     "activity_events",
@@ -158,4 +164,4 @@ RAW_LOANS = Table(
 # In load order: every table comes after the tables it points at.
 STORED = {table.name: table for table in (CATEGORIES, LIBRARIES, BOOKS, USERS, QUEUES, LOANS)}
 RAW = {table.name: table for table in (RAW_CATALOG, RAW_STOCK, RAW_USERS, RAW_HOLDS, RAW_LOANS)}
-TABLES = {**STORED, **RAW, DESK_EVENTS.name: DESK_EVENTS}
+TABLES = {**STORED, **RAW, DESK_EVENTS.name: DESK_EVENTS, LIVE_EVENTS.name: LIVE_EVENTS}

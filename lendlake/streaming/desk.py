@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import or_zero
 from lendlake.operators.circulation import open_counts
+from lendlake.operators.closings import closings_by_borrower, closings_by_loan_id
 from lendlake.operators.desk_shift import DeskState, count_changes, require_separable, run_shift
 from lendlake.operators.events import is_return
 from lendlake.operators.joins import join_summary, union_all
@@ -31,6 +32,7 @@ class LendingDesk(DeskFeedJob):
         "desk_journal": "event_id bigint, action string, user_id bigint, book_id bigint, ts timestamp_ntz, "
         "loan_id bigint, queue_id bigint"
     }
+    find_closings = staticmethod(closings_by_loan_id)
 
     def __init__(
         self,
@@ -59,8 +61,7 @@ class LendingDesk(DeskFeedJob):
         return events.drop("wanted_hours")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        returned = batch.where(is_return()).select("loan_id")
-        loans = materialize(self.loans.open_rows(returned).join(returned.distinct(), "loan_id", "left_semi"))
+        loans = materialize(self._named_loans(batch.where(is_return())))
         book_ids = union_all(rows.select("book_id") for rows in (batch, loans)).dropna().distinct()
         folders = {"book_id": self.counts["book_id"].folders_of(book_ids)}
         lent = self.counts["book_id"].read(folders["book_id"])
@@ -72,7 +73,7 @@ class LendingDesk(DeskFeedJob):
         standing = self.counts["user_id"].read(folders["user_id"])
 
         state = DeskState(loans, holds, standing, stock, self.loans.last_id, self.holds.last_id)
-        shift = run_shift(batch, self.users, state, self.policy)
+        shift = run_shift(batch, self.users, state, self.policy, self.find_closings)
         self.loans.record(step, shift.loans)
         self.holds.record(step, shift.holds)
         step.append("desk_journal", shift.journal)
@@ -81,6 +82,25 @@ class LendingDesk(DeskFeedJob):
             table.write(step, counts.agg(*[F.sum(name).alias(name) for name in ("n_loans", "n_holds")]), folders[key])
         step.marks[f"{self.name}:counted"] = _revisions(step.marks)
 
+    def _named_loans(self, returns: DataFrame) -> DataFrame:
+        """The open loans that these returns may close."""
+        named = returns.select("loan_id")
+        return self.loans.open_rows(named).join(named.distinct(), "loan_id", "left_semi")
+
+
+class KioskDesk(LendingDesk):
+    """The lending desk for a feed without loan ids, in which a return names its user and its book.
+
+    Open loans lie in buckets of their id, so here a batch scans all of them, though still no closed one.
+    """
+
+    name = "kiosk_desk"
+    find_closings = staticmethod(closings_by_borrower)
+
+    def _named_loans(self, returns: DataFrame) -> DataFrame:
+        named = returns.select("user_id", "book_id").distinct()
+        return self.loans.open_rows().join(named, named.columns, "left_semi")
+
 
 def _revisions(marks: dict) -> list[str]:
     return [marks["loans:revision"], marks["queues:revision"]]
