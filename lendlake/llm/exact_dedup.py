@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lendlake.llm.expressions import repeat_rows, whole_text
+from lendlake.llm.expressions import never_null, repeat_rows, whole_text
 from lendlake.llm.perfect_hash import PerfectHash
 from lendlake.llm.workers import map_slices
 from lendlake.session import shuffle_partitions
@@ -152,7 +152,7 @@ def _digest(spark: SparkSession) -> Column:
         return pa.array([hashlib.sha256(text.lower()).digest() for text in texts.to_pylist()], pa.binary())
 
     # The lower() of bytes changes A-Z only, and is many times faster than translating characters.
-    return map_slices(spark, whole_text().cast("binary"), digest, "binary").alias("digest")
+    return never_null(map_slices(spark, whole_text().cast("binary"), digest, "binary")).alias("digest")
 
 
 def _by_shard(rows: DataFrame, n_shards: int) -> GroupedData:

@@ -20,9 +20,17 @@ def whole_text(text: ColumnOrName = "text") -> Column:
     return F.coalesce(as_column(text).cast("string"), F.lit(""))
 
 
+def never_null(digest: Column) -> Column:
+    """A digest that Spark knows to be present.
+
+    A join drops null keys at the scan, and would compute the digest of every text a second time to do so.
+    """
+    return F.coalesce(digest, F.lit(b""))
+
+
 def sha256(value: Column) -> Column:
-    """The 32 bytes of the SHA-256 digest."""
-    return F.unhex(F.sha2(value, 256))
+    """The 32 bytes of the SHA-256 digest, and no bytes for null."""
+    return never_null(F.unhex(F.sha2(value, 256)))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -67,3 +67,8 @@ def test_a_saved_history_removes_only_texts_whose_bytes_it_still_has(spark, out_
 
 def test_no_rows_give_no_rows(spark):
     assert mark_repeats(documents(spark, [])).collect() == []
+
+
+def test_the_rows_that_stay_are_found_with_one_digest_per_text(spark, sample_dir):
+    kept = drop_repeats(jobs.read_corpus_table(spark, sample_dir))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
