@@ -35,7 +35,7 @@ def process_requests(
     """
     events, users, books = read_tables(spark, data_dir, "desk_events", "users", "books")
     output = OutputFolder(spark, out_dir)
-    loans, holds = Ledger.open(output, data_dir, LOANS, QUEUES)
+    loans, holds = (Ledger.for_one_step(output, data_dir, table) for table in (LOANS, QUEUES))
     requests = distinct_requests(events.where(F.col("ts") > instant(after)))
     if "decisions" in output:
         requests = requests.join(output.read("decisions"), "event_id", "left_anti")
@@ -61,7 +61,7 @@ def process_returns(
     unknown at first for that of a hand-over loan which has got the same id since.
     """
     output = OutputFolder(spark, out_dir)
-    loans, holds = Ledger.open(output, data_dir, LOANS, QUEUES)
+    loans, holds = (Ledger.for_one_step(output, data_dir, table) for table in (LOANS, QUEUES))
     returns = distinct_returns(read_table(spark, data_dir, "desk_events"))
     if "handled_returns" in output:
         returns = returns.join(output.read("handled_returns"), "event_id", "left_anti")

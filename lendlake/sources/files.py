@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=256)
 def resolve(spark: SparkSession, path: str):
-    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
+    """Hadoop's ``FileSystem`` and ``Path`` for a path. Remembered, since each takes four calls into the JVM."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

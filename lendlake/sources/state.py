@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -89,16 +90,25 @@ class Ledger(StateTable):
         if new := [ledger for ledger in ledgers if not ledger._is_laid_out()]:
             with output.step() as step:
                 for ledger in new:
-                    is_here = data_dir is None or ledger.name in output
-                    rows = ledger.read() if is_here else read_table(output.spark, data_dir, ledger.name)
+                    rows = ledger._first_rows(data_dir)
                     ledger.replace(step, rows)
-                    ledger._mark(step, rows.agg(F.max(ledger.table.key)).first()[0])
+                    ledger._mark(step, ledger._highest_in(rows))
         return ledgers
 
+    @classmethod
+    def for_one_step(cls, output: OutputFolder, data_dir: str, table: Table) -> Ledger:
+        """As ``open``, for a job that records once. A new ledger is then written along with those changes."""
+        ledger = cls(output, table)
+        return ledger if ledger._is_laid_out() else _UnwrittenLedger(output, table, ledger._first_rows(data_dir))
+
     @property
     def last_id(self) -> int:
         """The highest id, or 0 without rows."""
-        return self.output.marks[f"{self.name}:last_id"] or 0
+        return self._highest or 0
+
+    @property
+    def _highest(self) -> int | None:
+        return self.output.marks[f"{self.name}:last_id"]
 
     def open_rows(self, keys: DataFrame | None = None) -> DataFrame:
         """All open rows, or those in the buckets of some loan ids or, for holds, book ids."""
@@ -116,8 +126,14 @@ class Ledger(StateTable):
         summary = self._opened(rows.withColumn("is_stored", is_stored))
         folders, highest = summary.agg(F.collect_set(F.when(F.col("is_stored"), self._folder)), F.max(key)).first()
         self.upsert(step, rows, [key], folders if before is None else self.folders_of(before))
-        known = [value for value in (highest, self.output.marks[f"{self.name}:last_id"]) if value is not None]
-        self._mark(step, max(known, default=None))
+        self._mark(step, highest, self._highest)
+
+    def _first_rows(self, data_dir: str | None) -> DataFrame:
+        is_here = data_dir is None or self.name in self.output
+        return self.read() if is_here else read_table(self.output.spark, data_dir, self.name)
+
+    def _highest_in(self, rows: DataFrame) -> int | None:
+        return rows.agg(F.max(self.table.key)).first()[0]
 
     def _is_laid_out(self) -> bool:
         has_loose_files = files.last_match(self.output.spark, f"{self.output.root}/{self.name}", "*.parquet")
@@ -126,5 +142,30 @@ class Ledger(StateTable):
     def _opened(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._end, F.lit(None))
 
-    def _mark(self, step: Step, last_id: int | None) -> None:
+    def _mark(self, step: Step, *ids: int | None) -> None:
+        last_id = max((value for value in ids if value is not None), default=None)
         step.marks |= {f"{self.name}:last_id": last_id, f"{self.name}:revision": uuid4().hex}
+
+
+class _UnwrittenLedger(Ledger):
+    """A ledger whose rows still lie where they came from. It has no buckets yet, so a read covers all of them."""
+
+    def __init__(self, output: OutputFolder, table: Table, rows: DataFrame) -> None:
+        super().__init__(output, table)
+        self._rows = rows
+
+    @cached_property
+    def _highest(self) -> int | None:
+        return self._highest_in(self._rows)
+
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        return self._rows
+
+    def open_rows(self, keys: DataFrame | None = None) -> DataFrame:
+        return self._rows.where(F.isnull(self._end))
+
+    def record(self, step: Step, rows: DataFrame, before: DataFrame | None = None) -> None:
+        may_change = F.isnull(self._end) | F.lit(before is not None)
+        changed = overlay(self._rows.where(may_change), rows, [self.table.key])
+        self.replace(step, self._rows.where(~may_change).unionByName(changed))
+        self._mark(step, self._highest_in(rows), self._highest)
