@@ -13,7 +13,7 @@ from lendlake.operators.events import EVENT_ORDER
 from lendlake.operators.history import with_due_date
 from lendlake.operators.joins import join_summary
 from lendlake.operators.ordering import assign_dense_ids, running, top_per_group
-from lendlake.operators.waiting_lines import is_tight, serve_tight_holds
+from lendlake.operators.waiting_lines import TightHolds, is_tight
 from lendlake.schema import LOANS, QUEUES
 from lendlake.settings import DEFAULT_POLICY, Policy
 from lendlake.sources.workspace import materialize, supersede
@@ -131,7 +131,7 @@ def hand_over(
     closings = closed.select("book_id", "user_id", F.col("loan_end").alias("ts"), F.col("loan_id").alias("closing_id"))
     holds = join_summary(holds_waiting(queues), closings.select("book_id").distinct(), "book_id", "left_semi")
     holds = materialize(join_summary(holds, open_counts(loans, holds), "user_id").withColumn("debt", F.lit(0)))
-    out_of_turn = serve_tight_holds(holds, closings, policy)
+    out_of_turn = TightHolds(holds, policy).serve(closings)
 
     left_over = closings.join(out_of_turn, "closing_id", "left_anti").drop("user_id")
     line, freed = number_both(holds.where(~is_tight(policy)), left_over, ["queue_id", "ts", "closing_id"])

@@ -13,6 +13,7 @@ Events take effect when the desk receives them, requests before returns. Holds a
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +26,9 @@ from lendlake.operators.events import EVENT_ORDER, is_request, is_return
 from lendlake.operators.history import with_due_date
 from lendlake.operators.joins import join_summary, overlay, same_rows, union_all
 from lendlake.operators.ordering import assign_dense_ids, running
-from lendlake.operators.waiting_lines import is_tight, serve_tight_holds
+from lendlake.operators.waiting_lines import TightHolds, is_tight
 from lendlake.schema import QUEUES
+from lendlake.session import side_by_side
 from lendlake.settings import Policy
 from lendlake.sources.workspace import materialize
 
@@ -75,15 +77,17 @@ def run_shift(
     No new loan overdraws a book or takes a user over the cap, even where the stored tables already do.
     """
     require_separable(policy)
-    requests = _known_requests(events, users, state.stock)
+    requests = materialize(_known_requests(events, users, state.stock))
     holds = join_summary(state.holds, state.standing, "user_id").drop("queue_end")
     holds = materialize(holds.withColumn("debt", F.greatest(-F.col("available"), F.lit(0))))
+    tight_holds = TightHolds(holds, policy)
     stored = state.loans.withColumn("cause", F.lit(None).cast(_CAUSE))
     closings = materialize(find_closings(events, stored))
     while True:
-        moves = requests.unionByName(closings.select(*requests.drop("available").columns), allowMissingColumns=True)
-        judged = materialize(_with_admission(materialize(moves.join(state.standing, "user_id", "left")), policy))
-        line = materialize(_serve_line(judged.where("admitted"), holds, closings, policy))
+        freed = closings.selectExpr("book_id", "user_id", *IN_TIME, "event_id AS closing_id")
+        admit = partial(_with_admission, requests, closings, state.standing, policy)
+        judged, out_of_turn = side_by_side(events.sparkSession, [admit, partial(tight_holds.serve, freed)])
+        line = materialize(_serve_line(judged.where("admitted"), holds, freed, out_of_turn, policy))
         served = line.where(F.isnotnull("cause")).withColumn("loan_start", F.col("cause.ts"))
         lent = materialize(assign_dense_ids(served, ["cause"], "loan_id", after=state.last_loan_id))
         loans = stored.unionByName(with_due_date(lent, policy), allowMissingColumns=True)
@@ -132,25 +136,27 @@ def _known_requests(events: DataFrame, users: DataFrame, stock: DataFrame) -> Da
     return known.selectExpr("event_id", "user_id", "book_id", "available", "received_at AS ts", "false AS is_return")
 
 
-def _with_admission(valid: DataFrame, policy: Policy) -> DataFrame:
+def _with_admission(requests: DataFrame, closings: DataFrame, standing: DataFrame, policy: Policy) -> DataFrame:
     """The requests, ``admitted`` if their user has room at that moment.
 
     If every request were admitted, a user's room would sink below 0 at times. A request is refused
     exactly when it would take that room to a new low.
     """
+    moves = requests.unionByName(closings.select(*requests.drop("available").columns), allowMissingColumns=True)
+    moves = materialize(moves.join(standing, "user_id", "left"))
     returned = F.col("is_return").cast("int")
-    counted = running(valid, IN_TIME, ["user_id"], sums={"returned": returned, "asked": 1 - returned})
+    counted = running(moves, IN_TIME, ["user_id"], sums={"returned": returned, "asked": 1 - returned})
     room = F.greatest(policy.loan_cap - or_zero(F.col("n_loans") + F.col("n_holds")) + F.col("returned"), F.lit(0))
-    requests = counted.where("NOT is_return").withColumn("room", room - F.col("asked"))
-    lows = running(requests, IN_TIME, ["user_id"], minima={"low": F.struct("room", "asked")})
+    asking = counted.where("NOT is_return").withColumn("room", room - F.col("asked"))
+    lows = running(asking, IN_TIME, ["user_id"], minima={"low": F.struct("room", "asked")})
     admitted = (F.col("room") >= 0) | (F.col("low.asked") < F.col("asked"))
-    return lows.select("event_id", "user_id", "book_id", "available", "ts", admitted.alias("admitted"))
+    return materialize(lows.select("event_id", "user_id", "book_id", "available", "ts", admitted.alias("admitted")))
 
 
-def _serve_line(admitted: DataFrame, holds: DataFrame, closings: DataFrame, policy: Policy) -> DataFrame:
+def _serve_line(
+    admitted: DataFrame, holds: DataFrame, freed: DataFrame, out_of_turn: DataFrame, policy: Policy
+) -> DataFrame:
     """Stored holds and admitted requests, with the event that gives each its copy as ``cause``, if any does."""
-    freed = closings.select("book_id", "user_id", *IN_TIME, F.col("event_id").alias("closing_id"))
-    out_of_turn = serve_tight_holds(holds, freed, policy)
     tight = out_of_turn.join(holds, "queue_id").join(freed.select("closing_id", _as_cause()), "closing_id")
 
     # Stored holds have no time, so they come first. The copies on the shelf go to the first requests.

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from heapq import heappop, heappush
 from itertools import zip_longest
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.joins import same_rows
 from lendlake.operators.ordering import assign_dense_ids, running
+from lendlake.session import side_by_side
 from lendlake.settings import Policy
 from lendlake.sources.shipping import ship_library
 from lendlake.sources.workspace import materialize, temporary_steps
@@ -39,28 +41,43 @@ def is_tight(policy: Policy) -> Column:
     return F.col("n_loans") + F.col("n_holds") > policy.loan_cap
 
 
-def serve_tight_holds(holds: DataFrame, closings: DataFrame, policy: Policy) -> DataFrame:
-    """``queue_id`` and ``closing_id`` for each tight hold that a closing serves.
+class TightHolds:
+    """The tight holds among all waiting ``holds`` of some books.
 
-    ``holds`` are all waiting holds of the books, with their user's ``n_loans`` and ``n_holds`` and the
-    ``debt`` of copies that must come back before any is free. ``closings`` have a ``book_id`` and a
-    ``user_id``, and take effect in the order of ``ts`` and ``closing_id``.
+    ``holds`` come with their user's ``n_loans`` and ``n_holds`` and the ``debt`` of copies that must come
+    back before any is free.
     """
-    served = holds.select("queue_id", "user_id", "n_holds", F.col("queue_start").alias("ts")).limit(0)
-    served = served.withColumn("closing_id", F.col("queue_id"))
-    if holds.where(is_tight(policy)).isEmpty():
-        return served.select("queue_id", "closing_id")
-
-    ship_library(holds.sparkSession)
-    with temporary_steps() as keep:
-        counted = running(holds, ["queue_id"], ["book_id"], sums={"ahead": (~is_tight(policy)).cast("int")})
-        tight = materialize(counted.where(is_tight(policy)).withColumn("ahead", F.col("ahead") + F.col("debt")))
+
+    def __init__(self, holds: DataFrame, policy: Policy) -> None:
+        self._policy, self._tight = policy, None
+        nothing = holds.limit(0)
+        self._served = nothing.selectExpr("queue_id", "user_id", "n_holds", "queue_start AS ts", "0L AS closing_id")
+        if not holds.where(is_tight(policy)).isEmpty():
+            counted = running(holds, ["queue_id"], ["book_id"], sums={"ahead": (~is_tight(policy)).cast("int")})
+            self._tight = materialize(counted.where(is_tight(policy)).withColumn("ahead", F.expr("ahead + debt")))
+
+    def serve(self, closings: DataFrame) -> DataFrame:
+        """``queue_id`` and ``closing_id`` for each tight hold that a closing serves.
+
+        ``closings`` have a ``book_id`` and a ``user_id``, and take effect in the order of ``ts`` and
+        ``closing_id``. Each call is about the same holds, all still waiting. The last answer is its first
+        guess, which changes no result but saves passes if the closings are much the same.
+        """
+        if self._tight is not None:
+            with temporary_steps() as keep:
+                self._served = keep(self._settle(self._tight, closings))
+        return self._served.select("queue_id", "closing_id")
+
+    def _settle(self, tight: DataFrame, closings: DataFrame) -> DataFrame:
+        spark, served = tight.sparkSession, self._served
+        ship_library(spark)
         offers = materialize(assign_dense_ids(closings, ["ts", "closing_id"], "turn", by=["book_id"]))
-        pages, returned = materialize(_pages(offers)), materialize(_loan_changes(tight, offers, policy))
+        lookups = _pages(offers), _loan_changes(tight, offers, self._policy)
+        pages, returned = side_by_side(spark, [partial(materialize, rows) for rows in lookups])
         while True:
             earlier, served = served, materialize(_take_turns(_room(tight, returned, served), pages, offers))
             if same_rows(*[rows.where("n_holds > 1").select("queue_id", "closing_id") for rows in (earlier, served)]):
-                return keep(served.select("queue_id", "closing_id"))
+                return served
 
 
 def first_free_turns(holds: Iterable[tuple[int, Sequence[int]]]) -> Iterator[int | None]:

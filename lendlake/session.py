@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -34,9 +35,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable]) -> list:
-    """The results of independent Spark jobs, run at the same time within the caller's job group."""
+    """The results of independent Spark jobs, run at the same time within the caller's job group and context."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in started]
 
 
