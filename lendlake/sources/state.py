@@ -19,7 +19,7 @@ from lendlake.sources.tables import read_table
 # A folder that batches keep adding to is rewritten once it has this many files.
 MAX_FILES_PER_FOLDER = 64
 
-# For loans and holds: the column that closes a row, and the one by which open rows are looked up.
+# For loans and holds: the column that closes a row, and the one by which open rows are mostly looked up.
 _LEDGER_COLUMNS = {"loans": ("loan_end", "loan_id"), "queues": ("queue_end", "book_id")}
 
 
@@ -79,14 +79,22 @@ class StateTable:
 class Ledger(StateTable):
     """The loans or the holds of a desk, with the open rows apart from the history and the last id at hand."""
 
-    def __init__(self, output: OutputFolder, table: Table) -> None:
-        self._end, key = _LEDGER_COLUMNS[table.name]
-        super().__init__(output, table.name, table.ddl, is_open=F.isnull(self._end), bucket=bucket_of(output, key))
+    def __init__(self, output: OutputFolder, table: Table, bucket_by: Sequence[str] | None = None) -> None:
+        self._end, usual_key = _LEDGER_COLUMNS[table.name]
+        self._bucket_by = list(bucket_by or [usual_key])
+        bucket = bucket_of(output, *self._bucket_by)
+        super().__init__(output, table.name, table.ddl, is_open=F.isnull(self._end), bucket=bucket)
 
     @classmethod
-    def open(cls, output: OutputFolder, data_dir: str | None, *tables: Table) -> list[Ledger]:
-        """The ledgers of an output folder. At first they are made from its own tables, or else from ``data_dir``."""
-        ledgers = [cls(output, table) for table in tables]
+    def open(
+        cls, output: OutputFolder, data_dir: str | None, *tables: Table, **bucket_by: Sequence[str]
+    ) -> list[Ledger]:
+        """The ledgers of an output folder. At first they are made from its own tables, or else from ``data_dir``.
+
+        ``bucket_by`` gives, by table, other columns to look rows up by. A ledger that lies in buckets of
+        different columns is laid out anew.
+        """
+        ledgers = [cls(output, table, bucket_by.get(table.name)) for table in tables]
         if new := [ledger for ledger in ledgers if not ledger._is_laid_out()]:
             with output.step() as step:
                 for ledger in new:
@@ -111,7 +119,7 @@ class Ledger(StateTable):
         return self.output.marks[f"{self.name}:last_id"]
 
     def open_rows(self, keys: DataFrame | None = None) -> DataFrame:
-        """All open rows, or those in the buckets of some loan ids or, for holds, book ids."""
+        """All open rows, or those in the buckets of some keys."""
         return self.table.conform(self.read(["is_open=true"] if keys is None else self.folders_of(self._opened(keys))))
 
     def rows_near(self, keys: DataFrame) -> DataFrame:
@@ -137,14 +145,15 @@ class Ledger(StateTable):
 
     def _is_laid_out(self) -> bool:
         has_loose_files = files.last_match(self.output.spark, f"{self.output.root}/{self.name}", "*.parquet")
-        return f"{self.name}:last_id" in self.output.marks and not has_loose_files
+        return self.output.marks.get(f"{self.name}:bucket_by") == self._bucket_by and not has_loose_files
 
     def _opened(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._end, F.lit(None))
 
     def _mark(self, step: Step, *ids: int | None) -> None:
         last_id = max((value for value in ids if value is not None), default=None)
-        step.marks |= {f"{self.name}:last_id": last_id, f"{self.name}:revision": uuid4().hex}
+        marks = {"last_id": last_id, "revision": uuid4().hex, "bucket_by": self._bucket_by}
+        step.marks |= {f"{self.name}:{name}": value for name, value in marks.items()}
 
 
 class _UnwrittenLedger(Ledger):

@@ -33,6 +33,8 @@ class LendingDesk(DeskFeedJob):
         "loan_id bigint, queue_id bigint"
     }
     find_closings = staticmethod(closings_by_loan_id)
+    # The columns by which a return names its loan.
+    loan_key: tuple[str, ...] = ("loan_id",)
 
     def __init__(
         self,
@@ -45,7 +47,7 @@ class LendingDesk(DeskFeedJob):
         require_separable(policy)
         super().__init__(output)
         self.users, self.books, self.policy = users, books, policy
-        self.loans, self.holds = Ledger.open(output, data_dir, LOANS, QUEUES)
+        self.loans, self.holds = Ledger.open(output, data_dir, LOANS, QUEUES, loans=self.loan_key)
         self.counts = {
             key: StateTable(output, name, f"{key} long, n_loans long, n_holds long", bucket=bucket_of(output, key))
             for key, name in (("user_id", "open_per_user"), ("book_id", "open_per_book"))
@@ -84,22 +86,16 @@ class LendingDesk(DeskFeedJob):
 
     def _named_loans(self, returns: DataFrame) -> DataFrame:
         """The open loans that these returns may close."""
-        named = returns.select("loan_id")
-        return self.loans.open_rows(named).join(named.distinct(), "loan_id", "left_semi")
+        named = returns.select(*self.loan_key)
+        return self.loans.open_rows(named).join(named.distinct(), named.columns, "left_semi")
 
 
 class KioskDesk(LendingDesk):
-    """The lending desk for a feed without loan ids, in which a return names its user and its book.
-
-    Open loans lie in buckets of their id, so here a batch scans all of them, though still no closed one.
-    """
+    """The lending desk for a feed without loan ids, in which a return names its user and its book."""
 
     name = "kiosk_desk"
     find_closings = staticmethod(closings_by_borrower)
-
-    def _named_loans(self, returns: DataFrame) -> DataFrame:
-        named = returns.select("user_id", "book_id").distinct()
-        return self.loans.open_rows().join(named, named.columns, "left_semi")
+    loan_key = ("user_id", "book_id")
 
 
 def _revisions(marks: dict) -> list[str]:
