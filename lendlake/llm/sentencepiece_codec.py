@@ -46,7 +46,7 @@ class PieceCodec:
 
     def __init__(self, model_file: bytes) -> None:
         model = PieceModel.parse(model_file)
-        self._normalizer, self._encoder, self._decoder = model.normalizer(), model.encoder(), model.decoder()
+        self._steps, self._encoder, self._decoder = model.normalizing_steps(), model.encoder(), model.decoder()
         self._prefix = " " if model.adds_prefix else ""
         self._splits_at_words = model.splits_at_words
         self._original = SentencePieceProcessor(model_proto=model_file)
@@ -74,11 +74,12 @@ class PieceCodec:
         return texts
 
     def _normalize(self, text: str) -> str:
-        text = self._normalizer.normalize_str(text) if self._normalizer else text
+        for step in self._steps:
+            text = step(text)
         return self._prefix + text.replace(MARKER, " ") if text else ""
 
     def _normalized_alike(self, text: str, normalized: str) -> bool:
-        return not self._normalizer or self._original.normalize(text).replace(MARKER, " ") == normalized
+        return not self._steps or self._original.normalize(text).replace(MARKER, " ") == normalized
 
     def _cut(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """All words with their leading spaces, or else the whole texts, and where each text's begin and end."""

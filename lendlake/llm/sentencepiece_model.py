@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import struct
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
+from lendlake.llm.character_map import CharacterMap, read_rules
+
 # The metaspace marker, which stands for a space inside pieces.
 MARKER = "▁"
 
@@ -77,12 +79,16 @@ class PieceModel:
         """Whether no piece reaches from one word into the next, so that words can be encoded one by one."""
         return not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
 
-    def normalizer(self) -> normalizers.Normalizer | None:
-        """The character map and the rule for extra spaces, or None if the model has neither."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+    def normalizing_steps(self) -> list[Callable[[str], str]]:
+        """The character map, which spares user-defined pieces, and the rule for extra spaces, if the model has them."""
+        steps: list[Callable[[str], str]] = []
+        if self.character_map:
+            spared = {piece.text: piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED}
+            steps.append(CharacterMap(read_rules(self.character_map) | spared))
         if self.collapses_spaces:
-            steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), "")]
-        return normalizers.Sequence(steps) if steps else None
+            steps.append(normalizers.Replace(Regex(" {2,}"), " ").normalize_str)
+            steps.append(normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), "").normalize_str)
+        return steps
 
     def encoder(self) -> Tokenizer:
         """A tokenizer for normalised text that already has its leading space."""

@@ -4,7 +4,7 @@ import struct
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from lendlake.llm import jobs, sentencepiece_codec
 from lendlake.llm.sentencepiece_codec import DEFAULT_MODEL, PieceCodec, decode_ids, encode_texts
@@ -96,6 +96,17 @@ def test_a_unigram_model_with_a_space_rule_encodes_as_in_the_library(byte_fallba
     assert codec.decode(ids) == [library.decode(library.encode(text)) for text in texts]
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_a_character_map_normalises_as_in_the_library(rules):
+    model = unigram_model(byte_fallback=True) + SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    combining = "\u0301\u0308\u0323\uff9e\u1161\u11a8"
+    fragments = [*"abcABe  \t\r\n\xa0\u200b\u3000ａＢ①ﬁé™ｶᄀ𝐀🙂", *combining, "[x]"]
+    draw = random.Random(2)
+    texts = ["ｶﾞ", *("".join(draw.choices(fragments, k=draw.randrange(15))) for _ in range(3000))]
+    ids, parity = PieceCodec(model).encode(texts)
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=model).encode(texts) and all(parity)
+
+
 def test_a_word_on_which_the_libraries_differ_is_flagged(model_file):
     codec = PieceCodec(model_file)
     codec._encoder.add_tokens(["zebra"])
