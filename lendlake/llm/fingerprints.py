@@ -21,15 +21,22 @@ from lendlake.llm.expressions import let, runs, whole_text
 CELLS_PER_DIGEST = 3
 # A fingerprint has this many cells for each of the three hashes, and mostly decodes up to ten changes.
 FINGERPRINT_WIDTH = 8
+# From this length on, a paragraph ends with its sentence.
+FULL_PARAGRAPH_CHARS = 200
 
+_PARAGRAPH = rf"[^\n]{{{FULL_PARAGRAPH_CHARS},}}?(?:[.!?] |[。！？])|[^\n]+"
 _WIDTHS = [FINGERPRINT_WIDTH * 4**retry for retry in range(16)]
 _NO_DIGESTS = "CAST(array() AS array<bigint>)"
 
 
 def paragraphs(text: ColumnOrName = "text") -> Column:
-    """The lines of a text that are not blank, without outer spaces. A null text has none."""
-    lines = F.transform(F.split(whole_text(text), "\n"), lambda line: F.trim(line, F.lit(" \t\r")))
-    return F.filter(lines, lambda line: line != "")
+    """The paragraphs of a text that are not blank, without outer spaces. A null text has none.
+
+    A paragraph ends at a line break, or else with the first sentence that ends after ``FULL_PARAGRAPH_CHARS``
+    characters. Extracted text has often lost its line breaks, and one edit would then change all of it.
+    """
+    pieces = F.regexp_extract_all(whole_text(text), F.lit(_PARAGRAPH), 0)
+    return F.array_remove(F.transform(pieces, lambda piece: F.trim(piece, F.lit(" \t\r"))), "")
 
 
 def paragraph_digests(text: ColumnOrName = "text") -> Column:

@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from lendlake.llm.fingerprints import FINGERPRINT_WIDTH, compare, sketch, with_changes, with_fingerprints
-from tests.llm.corpus import ODD_TEXTS, assert_runs_in_the_jvm, documents
+from tests.llm.corpus import ODD_TEXTS, assert_runs_in_the_jvm, documents, paragraphs_of, prose
 
 
 def numbered(numbers) -> str:
@@ -14,8 +14,8 @@ def numbered(numbers) -> str:
 
 
 def digests_of(text: str | None) -> set[int]:
-    lines = filter(None, (line.strip(" \t\r") for line in (text or "").split("\n")))
-    return {int.from_bytes(xxhash.xxh64(line.encode(), seed=42).digest(), "big", signed=True) for line in lines}
+    digests = (xxhash.xxh64(paragraph.encode(), seed=42).digest() for paragraph in paragraphs_of(text))
+    return {int.from_bytes(digest, "big", signed=True) for digest in digests}
 
 
 def versions(spark, pairs):
@@ -38,6 +38,17 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
     assert two_changes == FINGERPRINT_WIDTH < many_changes
 
 
+@pytest.mark.parametrize("sentence_end", [". ", "🙂? ", "。"])
+def test_an_edit_in_a_text_without_line_breaks_changes_only_the_paragraphs_near_it(spark, sentence_end):
+    sentences = [prose(seed, 3 + seed % 23) for seed in range(300)]
+    edits = [[*sentences[:at], "one more sentence", *sentences[at:]] for at in (0, 150, 300)]
+    pairs = [(sentence_end.join(sentences), sentence_end.join(edit)) for edit in edits]
+    for old, new, changes in with_changes(versions(spark, pairs), "old", "new").collect():
+        old, new = digests_of(old), digests_of(new)
+        assert (changes.removed, changes.added) == (sorted(old - new), sorted(new - old))
+        assert 0.9 < changes.likeness < 1
+
+
 def test_stored_fingerprints_alone_decode_small_changes_only(spark):
     pairs = versions(spark, [(numbered(range(500)), numbered(range(shift, 500))) for shift in (3, 200)])
     no_digests = F.lit(None).cast("array<bigint>")
