@@ -122,6 +122,25 @@ def test_hand_overs_judge_room_at_each_closing(spark, tmp_path, monkeypatch, see
     assert_matches_sql(updates.process_returns(spark, data_dir), definitions()["process_returns"], data_dir)
 
 
+def test_an_earlier_answer_does_not_change_which_tight_holds_are_served(spark):
+    holds = spark.range(24, numPartitions=1).selectExpr(
+        "id AS queue_id",
+        "id % 12 AS user_id",
+        "pmod(xxhash64(id), 3) AS book_id",
+        "TIMESTAMP_NTZ '2015-01-01' AS queue_start",
+        "1 + id % 2 AS n_loans",
+        "2L AS n_holds",
+        "0 AS debt",
+    )
+    closings = spark.range(12, numPartitions=1).selectExpr(
+        "id AS closing_id", "id * 5 % 12 AS user_id", "id % 3 AS book_id", "TIMESTAMP_NTZ '2015-01-02' AS ts"
+    )
+    tight = waiting_lines.TightHolds(holds, Policy())
+    fewer = closings.where("closing_id > 3")
+    first, other, again = (rows_of(tight.serve(rows)) for rows in (closings, fewer, closings))
+    assert first == again != other
+
+
 def test_renumbered_tables_keep_their_links(spark, tmp_path, out_dir):
     tables = {"queues": [hold(7, 1, 1, 2, 3), hold(9, 1, 2, 1)], "loans": [loan(5, 1, 1, 3, None, 7), loan(8, 1, 3, 0)]}
     history.renumber_history(spark, write_database(tmp_path / "in", tables), out_dir)
