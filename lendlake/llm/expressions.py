@@ -33,6 +33,12 @@ def sha256(value: Column) -> Column:
     return never_null(F.unhex(F.sha2(value, 256)))
 
 
+def seeded_numbers(seed: int, count: int) -> list[Column]:
+    """Up to eight unsigned 32-bit numbers per document: the SHA-256 of ``<seed>:<doc_id>``, a null id as nothing."""
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), whole_text("doc_id")), 256)
+    return [F.conv(F.substring(digest, 8 * nth + 1, 8), 16, 10).cast("long") for nth in range(count)]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body, or a lambda in it, uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

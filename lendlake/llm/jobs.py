@@ -1,11 +1,11 @@
-"""The corpus operators as jobs over a data folder, which holds ``documents.parquet`` and ``labels.parquet``."""
+"""The corpus operators as jobs over a data folder, which holds ``documents``, ``labels`` and ``benchmark``."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import exact_dedup, jaccard, licenses, mixing, quality
+from lendlake.llm import exact_dedup, importance, infilling, jaccard, licenses, mixing, quality, quality_rules
 from lendlake.llm.sentencepiece_codec import encode_texts
 from lendlake.llm.shingle_ranking import Similarity
 from lendlake.llm.token_counts import with_token_counts
@@ -48,6 +48,80 @@ WITH RECURSIVE words AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
 """
 
+IMPORTANCE_DRAW_SQL = r"""
+WITH found AS (
+    SELECT doc_id, is_target, unnest(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM (SELECT doc_id, text, false AS is_target FROM documents UNION ALL SELECT NULL, text, true FROM benchmark)
+), hashed AS (
+    -- CRC-32 bit by bit, each byte from its lowest bit; 3988292384 is the reflected polynomial.
+    SELECT word, xor(list_reduce(
+        [4294967295] || [get_bit(bits, (i // 8 * 8 + 7 - i % 8)::INTEGER)::BIGINT FOR i IN range(bit_length(bits))],
+        lambda crc, digit: xor(crc >> 1, xor(crc & 1, digit) * 3988292384)), 4294967295) % 10000 AS bucket
+    FROM (SELECT word, encode(word)::BIT AS bits FROM (SELECT DISTINCT word FROM found))
+), features AS (
+    SELECT doc_id, is_target, bucket FROM found JOIN hashed USING (word)
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM (SELECT bucket, count_if(NOT is_target)::DOUBLE AS s, count_if(is_target)::DOUBLE AS t
+          FROM features GROUP BY bucket)
+), scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           weight + floor(-1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE)
+                                         / 4294967296)))::BIGINT AS score
+    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket) GROUP BY doc_id
+)
+SELECT *, CASE WHEN n_features >= 20 AND row_number() OVER by_score <= count_if(n_features >= 20) OVER () // 10
+               THEN row_number() OVER by_score END AS rank
+FROM scored WINDOW by_score AS (ORDER BY n_features < 20, score DESC, doc_id)
+"""
+
+INFILLING_DIGESTS_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines,
+           len(lines) AS n, [('0x' || substr(sha256('7:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           coalesce(array_to_string(lines[1:a], ''), '') AS prefix,
+           coalesce(array_to_string(lines[a + 1:b], ''), '') AS middle,
+           coalesce(array_to_string(lines[b + 1:n], ''), '') AS suffix,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+# The columns of ``quality_verdicts`` that the fixed rules decide. SQL cannot state the rest.
+BASE_RULES_SQL = r"""
+WITH parts AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS w,
+           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS wording
+    FROM (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM parts)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+), repeats AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM (SELECT * FROM windows WHERE wording IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, wording) > 1),
+         range(3) steps(step)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(w) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM parts LEFT JOIN repeats USING (doc_id)
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -102,3 +176,27 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licenses whose wording each document contains."""
     docs = read_corpus_table(spark, data_dir)
     return licenses.summarize_licenses(docs, licenses.find_licenses(docs))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth of the longer ones."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    fitted = importance.Importance.fit(docs, target, importance.HashedNgrams(shortest=1, longest=1, buckets=10_000))
+    scored = importance.with_importance(docs.select("doc_id", "text"), fitted, seed=2024).drop("text")
+    return importance.with_rank(scored, percent=10, min_words=20).drop("n_words")
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document for filling in whole lines, restore it again, and digest both texts."""
+    settings = infilling.Infilling(unit="line", percent=100, spm_percent=50, seed=7)
+    examples = infilling.with_restored(infilling.with_infilling(read_corpus_table(spark, data_dir), settings), settings)
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")]
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and keep those that pass the base rules and are like their language and source."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text", "lang", "source")
+    judged = quality_rules.with_verdicts(quality_rules.with_statistics(docs).drop("text"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")

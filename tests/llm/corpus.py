@@ -73,9 +73,10 @@ def assert_runs_in_the_jvm(result: DataFrame) -> None:
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plan)
 
 
-def assert_matches_corpus_sql(result: DataFrame, sql: str, data_dir: str, table: str = "documents") -> None:
+def assert_matches_corpus_sql(result: DataFrame, sql: str, data_dir: str, *tables: str) -> None:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in tables or ["documents"]:
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected = connection.sql(sql)
         assert result.columns == expected.columns
         assert_same_rows(result.collect(), expected.fetchall())
