@@ -11,12 +11,12 @@ from lendlake.operators.allocation import number_both
 from lendlake.operators.circulation import book_availability, holds_waiting, open_counts, user_eligibility
 from lendlake.operators.events import EVENT_ORDER
 from lendlake.operators.history import with_due_date
-from lendlake.operators.joins import join_summary
+from lendlake.operators.joins import join_summary, overlay
 from lendlake.operators.ordering import assign_dense_ids, running, top_per_group
 from lendlake.operators.waiting_lines import TightHolds, is_tight
 from lendlake.schema import LOANS, QUEUES
 from lendlake.settings import DEFAULT_POLICY, Policy
-from lendlake.sources.workspace import materialize, supersede
+from lendlake.sources.workspace import materialize, release, supersede
 
 
 def decide_requests(
@@ -63,23 +63,44 @@ def _admit(candidates: DataFrame, policy: Policy) -> DataFrame:
     """Of the requests within the loan cap, those within the hold cap too, and whether each ``waits``.
 
     A hold cap below the loan cap ties users and books together: a refusal leaves a copy for someone
-    else, who then has one hold less. Each decision depends on earlier ones only, so repeating both
-    steps until nothing changes gives the one-by-one outcome. Otherwise one pass is enough.
+    else, who then has one hold less. Each decision depends on earlier ones only, so going back and forth
+    until nothing changes gives the one-by-one outcome. A later pass numbers only the books whose copies
+    changed hands and judges only the users who gained or lost one, and writes only those corrections.
     """
-    candidates = materialize(candidates.withColumn("admitted", F.col("n_holds") < policy.hold_cap))
+    first_guess = materialize(candidates.withColumn("admitted", F.col("n_holds") < policy.hold_cap))
+    judged = supersede(first_guess, _with_waits(first_guess))
+    if policy.hold_cap >= policy.loan_cap:
+        return judged
+
+    key, corrections = ["event_id"], judged.limit(0)
+    overturned = materialize(_overturned(judged, policy))
+    while not overturned.isEmpty():
+        known = overlay(corrections, overturned, key)
+        # A request that has to wait either way takes no copy from anyone.
+        rivals = overlay(judged, known, key).join(overturned.where("NOT waits"), "book_id", "left_semi")
+        rivals = materialize(rivals.withColumnRenamed("waits", "waited"))
+        moved = supersede(rivals, _with_waits(rivals).where("waits <> waited"))
+        corrections = supersede(corrections, overlay(known, moved, key))
+        affected = overlay(judged, corrections, key).join(moved, "user_id", "left_semi")
+        overturned = supersede(overturned, _overturned(affected, policy))
+        release(moved)
+    return materialize(overlay(judged, corrections, key).where("admitted"))
+
+
+def _with_waits(requests: DataFrame) -> DataFrame:
+    """Add whether the ``admitted`` requests before each one take all its book's free copies."""
     claim = F.col("admitted").cast("int")
+    claimed = running(requests, EVENT_ORDER, ["book_id"], sums={"claims": claim})
+    return claimed.withColumn("waits", F.col("claims") - claim >= F.col("available")).drop("claims")
+
+
+def _overturned(requests: DataFrame, policy: Policy) -> DataFrame:
+    """Of all requests of some users, those that the hold cap judges otherwise than ``admitted``, with that verdict."""
     # A user has at most ``loan_cap`` candidates.
     earlier = Window.partitionBy("user_id").orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    while True:
-        claimed = running(candidates, EVENT_ORDER, ["book_id"], sums={"claims": claim})
-        judged = claimed.withColumn("waits", F.col("claims") - claim >= F.col("available"))
-        if policy.hold_cap >= policy.loan_cap:
-            return materialize(judged)
-        fits = F.col("n_holds") + F.count_if("waits").over(earlier) < policy.hold_cap
-        judged = judged.withColumns({"changed": fits != F.col("admitted"), "admitted": fits})
-        candidates = supersede(candidates, judged)
-        if candidates.where("changed").isEmpty():
-            return candidates.where("admitted")
+    fits = F.col("n_holds") + F.count_if("waits").over(earlier) < policy.hold_cap
+    judged = requests.withColumns({"changed": fits != F.col("admitted"), "admitted": fits})
+    return judged.where("changed").drop("changed")
 
 
 def new_loans(rows: DataFrame, policy: Policy) -> DataFrame:

@@ -4,9 +4,12 @@ A hand-over turns a hold into a loan and leaves its user's total unchanged. So w
 admitted depends on that user's own requests and returns alone, and what an admitted request gets
 depends on that book's alone. The desk falls apart into one scan per user and one per book.
 
-A return may name a loan of the same shift. So the shift is decided again with the returns that its
-new loans explain, until those no longer change. Each decision depends on earlier ones only, so the
-outcome is the one-by-one outcome, wherever the feed is cut into shifts.
+Two things tie them together again. A return may name a loan of the same shift, and under a hold cap
+below the loan cap a request is barred while its user has too many holds. So the shift is first decided
+as if every request were lent at once, and then again with the returns and bars that the last pass
+explains, until those no longer change. Each decision depends on earlier ones only, so the outcome is
+the one-by-one outcome, wherever the feed is cut into shifts. A pass is spent only where a guess fails,
+not on each loan that comes back.
 
 Events take effect when the desk receives them, requests before returns. Holds are served at returns only.
 """
@@ -24,13 +27,13 @@ from lendlake.operators.closings import IN_TIME, FindClosings
 from lendlake.operators.desk import new_loans
 from lendlake.operators.events import EVENT_ORDER, is_request, is_return
 from lendlake.operators.history import with_due_date
-from lendlake.operators.joins import join_summary, overlay, same_rows, union_all
+from lendlake.operators.joins import differing_rows, join_summary, overlay, union_all
 from lendlake.operators.ordering import assign_dense_ids, running
 from lendlake.operators.waiting_lines import TightHolds, is_tight
 from lendlake.schema import QUEUES
 from lendlake.session import side_by_side
 from lendlake.settings import Policy
-from lendlake.sources.workspace import materialize
+from lendlake.sources.workspace import materialize, release, temporary_steps
 
 _CAUSE = "struct<ts: timestamp_ntz, is_return: boolean, event_id: bigint>"
 
@@ -61,12 +64,6 @@ class Shift(NamedTuple):
     journal: DataFrame
 
 
-def require_separable(policy: Policy) -> None:
-    """Refuse a policy under which admission would depend on whether earlier requests had to wait."""
-    if policy.hold_cap < policy.loan_cap:
-        raise ValueError("the live desk needs a hold cap of at least the loan cap; decide_requests takes any")
-
-
 def run_shift(
     events: DataFrame, users: DataFrame, state: DeskState, policy: Policy, find_closings: FindClosings
 ) -> Shift:
@@ -76,26 +73,38 @@ def run_shift(
     ``returned``, ``unmatched_return`` or ``invalid``, and one ``handed_over`` row per served hold.
     No new loan overdraws a book or takes a user over the cap, even where the stored tables already do.
     """
-    require_separable(policy)
     requests = materialize(_known_requests(events, users, state.stock))
     holds = join_summary(state.holds, state.standing, "user_id").drop("queue_end")
     holds = materialize(holds.withColumn("debt", F.greatest(-F.col("available"), F.lit(0))))
     tight_holds = TightHolds(holds, policy)
     stored = state.loans.withColumn("cause", F.lit(None).cast(_CAUSE))
-    closings = materialize(find_closings(events, stored))
-    while True:
-        freed = closings.selectExpr("book_id", "user_id", *IN_TIME, "event_id AS closing_id")
-        admit = partial(_with_admission, requests, closings, state.standing, policy)
-        judged, out_of_turn = side_by_side(events.sparkSession, [admit, partial(tight_holds.serve, freed)])
-        line = materialize(_serve_line(judged.where("admitted"), holds, freed, out_of_turn, policy))
+
+    def lend(line: DataFrame) -> DataFrame:
         served = line.where(F.isnotnull("cause")).withColumn("loan_start", F.col("cause.ts"))
-        lent = materialize(assign_dense_ids(served, ["cause"], "loan_id", after=state.last_loan_id))
-        loans = stored.unionByName(with_due_date(lent, policy), allowMissingColumns=True)
-        assumed, closings = closings, materialize(find_closings(events, loans))
-        if same_rows(*[rows.select("event_id", "user_id", "book_id") for rows in (assumed, closings)]):
+        return assign_dense_ids(served, ["cause"], "loan_id", after=state.last_loan_id)
+
+    def explained(lent: DataFrame) -> DataFrame:
+        return find_closings(events, stored.unionByName(with_due_date(lent, policy), allowMissingColumns=True))
+
+    closings = materialize(explained(lend(requests.withColumn("cause", _as_cause()))))
+    barred = requests.limit(0)
+    while True:
+        assumed = closings, barred
+        with temporary_steps() as keep:
+            freed = closings.selectExpr("book_id", "user_id", *IN_TIME, "event_id AS closing_id")
+            asking = requests.join(barred, "event_id", "left_anti")
+            admit = partial(_admitted, asking, closings, state.standing, policy)
+            admitted, out_of_turn = side_by_side(events.sparkSession, [admit, partial(tight_holds.serve, freed)])
+            line = keep(_serve_line(admitted, holds, freed, out_of_turn, policy))
+            lent = keep(lend(line))
+            closings = keep(explained(lent))
+            if policy.hold_cap < policy.loan_cap:
+                barred = keep(_at_hold_cap(requests, line, state.standing, policy))
+        if differing_rows(_premises(*assumed), _premises(closings, barred)).isEmpty():
             break
+        release(*assumed, line, lent)
 
-    must_wait = F.isnotnull("event_id") & F.coalesce("cause.is_return", F.lit(True))
+    must_wait = _must_wait()
     queued = assign_dense_ids(line.where(must_wait), EVENT_ORDER, "queue_id", after=state.last_queue_id)
     queued = materialize(queued.withColumn("queue_start", F.col("ts")))
     waited = lent.where(must_wait).drop("queue_id").join(queued.select("event_id", "queue_id"), "event_id")
@@ -104,12 +113,12 @@ def run_shift(
     ended = started.unionByName(state.loans).drop("loan_end").join(closings.select("loan_id", "loan_end"), "loan_id")
     changed_holds = queued.unionByName(line.where(F.isnull("event_id") & F.isnotnull("cause")))
 
-    refused = events.join(judged.select("event_id").union(closings.select("event_id")), "event_id", "left_anti")
+    refused = events.join(requests.select("event_id").union(closings.select("event_id")), "event_id", "left_anti")
     refusal = F.when(is_return(), "unmatched_return").otherwise("invalid")
     journal = [
         _entries(lent.where("NOT cause.is_return"), "loaned"),
         _entries(queued, "queued"),
-        _entries(judged.where("NOT admitted"), "cancelled"),
+        _entries(requests.join(line.dropna(subset="event_id"), "event_id", "left_anti"), "cancelled"),
         _entries(closings, "returned"),
         _entries(lent.where("cause.is_return").drop("event_id").withColumn("ts", F.col("loan_start")), "handed_over"),
         _entries(refused.withColumn("ts", F.col("received_at")), refusal),
@@ -136,8 +145,27 @@ def _known_requests(events: DataFrame, users: DataFrame, stock: DataFrame) -> Da
     return known.selectExpr("event_id", "user_id", "book_id", "available", "received_at AS ts", "false AS is_return")
 
 
-def _with_admission(requests: DataFrame, closings: DataFrame, standing: DataFrame, policy: Policy) -> DataFrame:
-    """The requests, ``admitted`` if their user has room at that moment.
+def _premises(closings: DataFrame, barred: DataFrame) -> DataFrame:
+    """All that a pass takes from the one before it."""
+    return union_all(rows.select("event_id", "user_id", "book_id") for rows in (closings, barred))
+
+
+def _must_wait() -> Column:
+    """Whether a row of ``_serve_line`` is a request that found no copy."""
+    return F.isnotnull("event_id") & F.coalesce("cause.is_return", F.lit(True))
+
+
+def _at_hold_cap(requests: DataFrame, line: DataFrame, standing: DataFrame, policy: Policy) -> DataFrame:
+    """The requests that come while their user has as many waiting holds as they may."""
+    placed = line.where(_must_wait()).selectExpr("user_id", "ts", "false AS is_return", "event_id", "1 AS change")
+    ended = line.where("cause.is_return").selectExpr("user_id", "cause.*", "-1 AS change")
+    moves = requests.withColumn("change", F.lit(0)).unionByName(placed.unionByName(ended), allowMissingColumns=True)
+    counted = running(moves, [*IN_TIME, "change"], ["user_id"], sums={"added": "change"}).where("change = 0")
+    return counted.join(standing, "user_id", "left").where(or_zero("n_holds") + F.col("added") >= policy.hold_cap)
+
+
+def _admitted(requests: DataFrame, closings: DataFrame, standing: DataFrame, policy: Policy) -> DataFrame:
+    """The requests whose user has room under the loan cap at that moment.
 
     If every request were admitted, a user's room would sink below 0 at times. A request is refused
     exactly when it would take that room to a new low.
@@ -150,7 +178,7 @@ def _with_admission(requests: DataFrame, closings: DataFrame, standing: DataFram
     asking = counted.where("NOT is_return").withColumn("room", room - F.col("asked"))
     lows = running(asking, IN_TIME, ["user_id"], minima={"low": F.struct("room", "asked")})
     admitted = (F.col("room") >= 0) | (F.col("low.asked") < F.col("asked"))
-    return materialize(lows.select("event_id", "user_id", "book_id", "available", "ts", admitted.alias("admitted")))
+    return materialize(lows.where(admitted).select("event_id", "user_id", "book_id", "available", "ts"))
 
 
 def _serve_line(

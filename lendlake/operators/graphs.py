@@ -7,18 +7,23 @@ loop runs until its own test of convergence holds; none stops at a fixed number
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import or_zero
 from lendlake.operators.joins import join_summary, union_all
 from lendlake.session import shuffle_partitions
+from lendlake.sources.shipping import ship_library
 from lendlake.sources.workspace import materialize, release, supersede
 
 # A node with more outgoing links than this has them spread over several tasks.
 LINKS_PER_SHARD = 50_000
 RANK_STEPS_PER_PASS = 5
+# A task that contracts edges starts afresh once it holds this many nodes.
+NODES_PER_CONTRACTION = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,6 +44,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
+def contracted(edges: DataFrame) -> DataFrame:
+    """Edges between 64-bit ids with the same components, in which each task has turned its own share into stars.
+
+    This takes one pass, and spares ``connected_components`` those that it would spend on paths within a task.
+    """
+    ship_library(edges.sparkSession)
+    return edges.hint("rebalance").mapInArrow(_stars, "high long, low long")
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lower: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while node in lower:
+            lower[node] = lower.get(lower[node], lower[node])
+            node = lower[node]
+        return node
+
+    def flushed() -> pa.RecordBatch:
+        ends = [pa.array(nodes, pa.int64()) for nodes in (list(lower), list(map(root, lower)))]
+        lower.clear()
+        return pa.record_batch(ends, ["high", "low"])
+
+    for batch in batches:
+        for edge in zip(*batch.to_pydict().values()):
+            low, high = sorted(map(root, edge))
+            if low != high:
+                lower[high] = low
+        if len(lower) >= NODES_PER_CONTRACTION:
+            yield flushed()
+    yield flushed()
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 

@@ -26,9 +26,9 @@ def overlay(rows: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFram
     return kept.unionByName(changed.select(*rows.columns))
 
 
-def same_rows(one: DataFrame, other: DataFrame) -> bool:
-    """Whether two frames without repeated rows are equal."""
-    return one.unionByName(other).groupBy(*one.columns).count().where("count = 1").isEmpty()
+def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows that only one of two frames has. Neither may repeat a row."""
+    return one.unionByName(other).groupBy(*one.columns).count().where("count = 1").drop("count")
 
 
 def with_book(rows: DataFrame, books: DataFrame, *columns: str) -> DataFrame:

@@ -4,36 +4,34 @@ A user whose loans and holds together are within the loan cap always has room, s
 holds are served by numbering them. Imported histories also have users over the cap. Their *tight*
 holds are skipped while they are at the cap, and are first in line again once they have returned a book.
 
-Running totals give the stretches in which each such user has room, in the turns of each hold's book.
-Only the tight holds of a book, not its line or its returns, then meet in one task to take their turns.
-A hand-over ends a stretch for the user's other holds, so this repeats until nothing changes. Each
-choice depends on earlier ones only, which makes the outcome that of a clerk going one by one.
+A hand-over takes up room that its user's other tight holds could have had, and so links their books.
+Linked books make a *block*, which one task sweeps once in time order, however long its chains are. A block
+gets no ordinary hold, no more closings of a user than they have holds, and its books' closings packed into
+pages, of which it keeps one per book. Very many linked holds are cut into several blocks. Those tell each
+other of their hand-overs, and a block is swept again only if what it was told has changed. Each choice
+depends on earlier ones only, which makes the outcome that of a clerk going one by one.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from heapq import heappop, heappush
-from itertools import zip_longest
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import same_rows
+from lendlake.functions.times import EPOCH, elapsed_micros, instant
+from lendlake.operators.graphs import connected_components, contracted
+from lendlake.operators.joins import differing_rows, join_summary
+from lendlake.operators.line_sweep import RECORD_COLUMNS, SERVED_COLUMNS, sweep_blocks
 from lendlake.operators.ordering import assign_dense_ids, running
 from lendlake.session import side_by_side
 from lendlake.settings import Policy
 from lendlake.sources.shipping import ship_library
-from lendlake.sources.workspace import materialize, temporary_steps
+from lendlake.sources.workspace import materialize, release, temporary_steps
 
 TURNS_PER_PAGE = 1024
-
-# Within one closing: the loan ends, its copy is offered, and then the new loan counts.
-_ENDED, _OFFERED, _HANDED = range(3)
-_HOLD = ["book_id", "queue_id", "user_id", "n_holds"]
+# About 300 MB in a task. Blocks are cut between books, so one book with more tight holds than this exceeds it.
+HOLDS_PER_BLOCK = 1_000_000
 
 
 def is_tight(policy: Policy) -> Column:
@@ -49,103 +47,91 @@ class TightHolds:
     """
 
     def __init__(self, holds: DataFrame, policy: Policy) -> None:
-        self._policy, self._tight = policy, None
-        nothing = holds.limit(0)
-        self._served = nothing.selectExpr("queue_id", "user_id", "n_holds", "queue_start AS ts", "0L AS closing_id")
-        if not holds.where(is_tight(policy)).isEmpty():
-            counted = running(holds, ["queue_id"], ["book_id"], sums={"ahead": (~is_tight(policy)).cast("int")})
-            self._tight = materialize(counted.where(is_tight(policy)).withColumn("ahead", F.expr("ahead + debt")))
+        self._tight = None
+        if not (tight := holds.where(is_tight(policy))).isEmpty():
+            ship_library(holds.sparkSession)
+            steps = [partial(_places, holds, policy), partial(_blocks, tight)]
+            places, self._blocks = side_by_side(holds.sparkSession, steps)
+            self._tight = places.join(self._blocks, "book_id")
 
     def serve(self, closings: DataFrame) -> DataFrame:
         """``queue_id`` and ``closing_id`` for each tight hold that a closing serves.
 
         ``closings`` have a ``book_id`` and a ``user_id``, and take effect in the order of ``ts`` and
-        ``closing_id``. Each call is about the same holds, all still waiting. The last answer is its first
-        guess, which changes no result but saves passes if the closings are much the same.
+        ``closing_id``. Each call is about the same holds, all still waiting.
         """
-        if self._tight is not None:
-            with temporary_steps() as keep:
-                self._served = keep(self._settle(self._tight, closings))
-        return self._served.select("queue_id", "closing_id")
-
-    def _settle(self, tight: DataFrame, closings: DataFrame) -> DataFrame:
-        spark, served = tight.sparkSession, self._served
-        ship_library(spark)
-        offers = materialize(assign_dense_ids(closings, ["ts", "closing_id"], "turn", by=["book_id"]))
-        lookups = _pages(offers), _loan_changes(tight, offers, self._policy)
-        pages, returned = side_by_side(spark, [partial(materialize, rows) for rows in lookups])
-        while True:
-            earlier, served = served, materialize(_take_turns(_room(tight, returned, served), pages, offers))
-            if same_rows(*[rows.where("n_holds > 1").select("queue_id", "closing_id") for rows in (earlier, served)]):
-                return served
-
-
-def first_free_turns(holds: Iterable[tuple[int, Sequence[int]]]) -> Iterator[int | None]:
-    """The turn that each tight hold of a book takes, oldest first.
-
-    A hold comes with the number of ordinary holds ahead of it, and with the turns after which its user
-    in turn gains and loses room.
-    """
-    onward: dict[int, int] = {}
-    taken_later: list[int] = []
-    taken_sooner = 0
-    for ahead, edges in holds:
-        while taken_later and taken_later[0] <= ahead + taken_sooner + 1:
-            heappop(taken_later)
-            taken_sooner += 1
-        for gained, lost in zip_longest(edges[::2], edges[1::2], fillvalue=math.inf):
-            turn = start = max(ahead + taken_sooner, gained) + 1
-            while turn in onward:
-                turn = onward[turn]
-            if turn <= lost:
-                onward[start] = onward[turn] = turn + 1
-                heappush(taken_later, turn)
-                yield turn
-                break
-        else:
-            yield None
-
-
-def _moment(phase: int) -> Column:
-    return F.expr(f"struct(ts, closing_id, {phase} AS phase)").alias("moment")
-
-
-def _pages(offers: DataFrame) -> DataFrame:
-    """Each book's closings as sorted arrays of bounded length, with the moment ``until`` which each applies."""
-    page = F.expr(f"(turn - 1) DIV {TURNS_PER_PAGE}").alias("page")
-    pages = offers.groupBy("book_id", page).agg(F.sort_array(F.collect_list(_moment(_OFFERED))).alias("moments"))
-    return pages.withColumn("until", F.expr("lead(moments[0]) OVER (PARTITION BY book_id ORDER BY page)"))
-
-
-def _loan_changes(tight: DataFrame, closings: DataFrame, policy: Policy) -> DataFrame:
-    """Each tight user's loans less the cap at the outset, and then one less at each of their closings."""
-    users = tight.select("user_id", "n_loans").distinct()
-    at_first = users.select("user_id", (F.col("n_loans") - policy.loan_cap).alias("change"))
-    ended = closings.join(users, "user_id", "left_semi").withColumn("change", F.lit(-1))
-    return ended.unionByName(at_first, allowMissingColumns=True).select("user_id", _moment(_ENDED), "change")
-
-
-def _room(tight: DataFrame, returned: DataFrame, served: DataFrame) -> DataFrame:
-    """Each tight hold, once for every ``moment`` at which its user gains or loses room."""
-    changes = returned.union(served.select("user_id", _moment(_HANDED), F.lit(1)))
-    levels = changes.selectExpr("*", "sum(change) OVER (PARTITION BY user_id ORDER BY moment) AS excess")
-    near_cap = levels.where("least(excess, excess - change) <= 0 AND greatest(excess, excess - change) >= 0")
-    # A hold is not kept from a later turn by the turn that the last pass gave it.
-    own = served.select("queue_id", _moment(_HANDED)).toDF("queue_id", "own")
-    flips = "(excess - change < IF(own < moment, 1, 0)) <> (excess < IF(own <= moment, 1, 0))"
-    return tight.join(own, "queue_id", "left").join(near_cap, "user_id").where(flips)
-
-
-def _take_turns(edges: DataFrame, pages: DataFrame, offers: DataFrame) -> DataFrame:
-    on_page = "(page = 0 OR moments[0] < moment) AND (until IS NULL OR moment < until)"
-    turn = f"page * {TURNS_PER_PAGE} + size(filter(moments, offered -> offered < moment)) AS turn"
-    placed = edges.join(pages, "book_id").where(on_page).selectExpr(*_HOLD, "ahead", turn)
-    columns = ", ".join(f"{name} long" for name in (*_HOLD, "turn"))
-    chosen = placed.groupBy("book_id").applyInArrow(_choose_turns, columns)
-    return chosen.join(offers.select("book_id", "turn", "ts", "closing_id"), ["book_id", "turn"])
-
-
-def _choose_turns(edges: pa.Table) -> pa.Table:
-    holds = edges.group_by([*_HOLD, "ahead"], use_threads=False).aggregate([("turn", "list")]).sort_by("queue_id")
-    turns = first_free_turns(zip(holds["ahead"].to_pylist(), map(sorted, holds["turn_list"].to_pylist())))
-    return holds.select(_HOLD).append_column("turn", pa.array(turns, pa.int64()))
+        if self._tight is None:
+            return closings.limit(0).selectExpr("closing_id AS queue_id", "closing_id")
+        seats = self._tight.select("user_id", "spare", "n_holds", "block").distinct()
+        records = self._records(closings, seats)
+        served = materialize(_sweep(records))
+        news = _heard_elsewhere(served, seats)
+        unsettled = news.select("block")
+        while not unsettled.isEmpty():
+            informed = records.unionByName(news, allowMissingColumns=True).join(unsettled, "block", "left_semi")
+            done_with, old_news = (served, unsettled), news
+            served = materialize(served.join(unsettled, "block", "left_anti").unionByName(_sweep(informed)))
+            news = _heard_elsewhere(served, seats)
+            unsettled = materialize(differing_rows(old_news, news).select("block").distinct())
+            release(*done_with)
+        return served.select("queue_id", "closing_id")
+
+    def _records(self, closings: DataFrame, seats: DataFrame) -> DataFrame:
+        """Each block's holds, the pages of its books' closings, and the closings that give its users room."""
+
+        def side(key: str, wanted: DataFrame) -> DataFrame:
+            own = closings.join(wanted, key, "left_semi")
+            return own.select(F.lit(key).alias("side"), F.col(key).alias("key"), "ts", "closing_id")
+
+        both = side("book_id", self._blocks).union(side("user_id", self._tight))
+        both = assign_dense_ids(both, ["ts", "closing_id"], "nth", by=["side", "key"]).withColumn("moment", _moment())
+        is_offer = F.col("side") == "book_id"
+        both = both.withColumn("nth", F.when(is_offer, F.expr(f"nth DIV {TURNS_PER_PAGE}")).otherwise(F.col("nth")))
+        moments = F.sort_array(F.collect_list("moment"))
+        packing = moments[0].alias("moment"), F.array_join(moments, "").alias("page")
+        packed = materialize(both.groupBy("side", "key", "nth").agg(*packing))
+
+        pages = packed.where(is_offer).withColumnRenamed("key", "book_id").join(self._blocks, "book_id")
+        # A user's first closings only bring them down to the cap, and after one more per hold there is room for all.
+        ends = join_summary(packed.where(~is_offer).withColumnRenamed("key", "user_id"), seats, "user_id")
+        gains = ends.where("spare + nth BETWEEN 1 AND n_holds").selectExpr("block", "user_id", "moment", "1L AS room")
+        holds = self._tight.withColumn("room", F.expr("greatest(spare, 0L)"))
+        return holds.unionByName(pages, True).unionByName(gains, True).select(*RECORD_COLUMNS)
+
+
+def _places(holds: DataFrame, policy: Policy) -> DataFrame:
+    """The tight holds, with the turns that go ``ahead`` of each for sure, and the loans that its user has ``spare``."""
+    counted = running(holds, ["queue_id"], ["book_id"], sums={"ahead": (~is_tight(policy)).cast("int")})
+    standing = "n_holds", "ahead + debt AS ahead", f"{policy.loan_cap} - n_loans AS spare"
+    return materialize(counted.where(is_tight(policy)).selectExpr("book_id", "queue_id", "user_id", *standing))
+
+
+def _blocks(tight: DataFrame) -> DataFrame:
+    """The ``block`` of each book that has tight holds."""
+    firsts = tight.groupBy("user_id").agg(F.min("book_id").alias("first_book"))
+    links = join_summary(tight, firsts, "user_id").where("book_id > first_book").select("book_id", "first_book")
+    with temporary_steps() as keep:
+        linked = connected_components(contracted(links)).withColumnRenamed("node", "book_id")
+        books = tight.groupBy("book_id").count().join(linked, "book_id", "left")
+        books = books.withColumn("component", F.coalesce("component", "book_id"))
+        sizes = books.groupBy("component").agg(F.ceil(F.sum("count") / HOLDS_PER_BLOCK).alias("parts"))
+        # Two blocks that happen to get the same number are simply swept as one.
+        block = F.xxhash64("component", F.pmod(F.xxhash64("book_id"), "parts"))
+        return keep(join_summary(books, sizes, "component").select("book_id", block.alias("block")))
+
+
+def _moment() -> Column:
+    """A closing's time and id as 32 hex digits, which sort as they do."""
+    numbers = elapsed_micros(instant(EPOCH), "ts"), F.col("closing_id")
+    return F.concat(*[F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0") for number in numbers])
+
+
+def _sweep(records: DataFrame) -> DataFrame:
+    in_order = records.repartition("block").sortWithinPartitions("block", "moment", "queue_id")
+    return in_order.select(*RECORD_COLUMNS).mapInArrow(sweep_blocks, SERVED_COLUMNS)
+
+
+def _heard_elsewhere(served: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each hand-over as a loss of room, for every other block in which its user has a tight hold."""
+    heard = join_summary(served.withColumnRenamed("block", "origin"), seats, "user_id").where("block <> origin")
+    return heard.selectExpr("block", "user_id", "moment", "-1L AS room")

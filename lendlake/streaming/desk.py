@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.columns import or_zero
 from lendlake.operators.circulation import open_counts
 from lendlake.operators.closings import closings_by_borrower, closings_by_loan_id
-from lendlake.operators.desk_shift import DeskState, count_changes, require_separable, run_shift
+from lendlake.operators.desk_shift import DeskState, count_changes, run_shift
 from lendlake.operators.events import is_return
 from lendlake.operators.joins import join_summary, union_all
 from lendlake.schema import LOANS, QUEUES
@@ -44,7 +44,6 @@ class LendingDesk(DeskFeedJob):
         policy: Policy = DEFAULT_POLICY,
         data_dir: str | None = None,
     ) -> None:
-        require_separable(policy)
         super().__init__(output)
         self.users, self.books, self.policy = users, books, policy
         self.loans, self.holds = Ledger.open(output, data_dir, LOANS, QUEUES, loans=self.loan_key)

@@ -107,6 +107,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+def calls_of(monkeypatch, owner, name: str) -> list[tuple]:
+    """A list that gets the positional arguments of every later call of a function."""
+    calls, function = [], getattr(owner, name)
+
+    def recording(*arguments, **named):
+        calls.append(arguments)
+        return function(*arguments, **named)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

@@ -1,24 +1,27 @@
 """The desk for returns without loan ids, against a clerk who handles one event at a time."""
 
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lendlake import OutputFolder
+from lendlake import OutputFolder, Policy
+from lendlake.operators import desk_shift
 from lendlake.plans.backfills import stream_kiosk_desk
 from lendlake.schema import LOANS, QUEUES
-from tests.support import TERM, book, day, hold, in_order, loan, rows_of, user, write_database
+from tests.support import TERM, book, calls_of, day, hold, in_order, loan, rows_of, user, write_database
 
 
 class Clerk:
     """Works through the kiosk feed of a data folder, on its loans and holds."""
 
-    def __init__(self, data_dir: str) -> None:
+    def __init__(self, data_dir: str, policy: Policy) -> None:
         def read(name: str) -> list[dict]:
             return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
+        self.policy = policy
         self.users = {row["user_id"] for row in read("users")}
         self.copies = {row["book_id"]: row["total_quantity"] for row in read("books")}
         self.loans = sorted(read("loans"), key=lambda row: row["loan_id"])
@@ -35,14 +38,15 @@ class Clerk:
         return self.copies.get(book_id, 0) - sum(row["book_id"] == book_id for row in self.out)
 
     def lend(self, user_id, book_id, at, queue_id=None) -> None:
-        values = self.loans[-1]["loan_id"] + 1, book_id, user_id, queue_id, at, at + TERM, None
+        values = self.loans[-1]["loan_id"] + 1 if self.loans else 1, book_id, user_id, queue_id, at, at + TERM, None
         self.loans.append(dict(zip(LOANS.columns, values)))
         self.out.append(self.loans[-1])
 
     def decide(self, user_id, book_id, received_at, **_) -> str:
         if user_id not in self.users or book_id not in self.copies:
             return "invalid"
-        if sum(row["user_id"] == user_id for row in self.out + self.waiting) >= 2:
+        n_loans, n_holds = (sum(row["user_id"] == user_id for row in rows) for rows in (self.out, self.waiting))
+        if n_loans + n_holds >= self.policy.loan_cap or n_holds >= self.policy.hold_cap:
             return "cancelled"
         if self.free(book_id) > 0:
             self.lend(user_id, book_id, received_at)
@@ -59,7 +63,8 @@ class Clerk:
         own[0]["loan_end"] = max(own[0]["loan_start"], min(ts or received_at, received_at, own[0]["loan_due"]))
         self.out.remove(own[0])
         n_loans = Counter(row["user_id"] for row in self.out)
-        line = [row for row in self.waiting if row["book_id"] == book_id and n_loans[row["user_id"]] < 2]
+        line = [row for row in self.waiting if row["book_id"] == book_id]
+        line = [row for row in line if n_loans[row["user_id"]] < self.policy.loan_cap]
         if line and self.free(book_id) > 0:
             line[0]["queue_end"] = received_at
             self.waiting.remove(line[0])
@@ -67,8 +72,8 @@ class Clerk:
         return "returned"
 
 
-def assert_agrees_with_the_clerk(journal, data_dir: str, out_dir: str) -> Clerk:
-    clerk, output = Clerk(data_dir), OutputFolder(journal.sparkSession, out_dir)
+def assert_agrees_with_the_clerk(journal, data_dir: str, out_dir: str, policy: Policy = Policy()) -> Clerk:
+    clerk, output = Clerk(data_dir, policy), OutputFolder(journal.sparkSession, out_dir)
     assert rows_of(journal.where("action <> 'handed_over'"), "event_id", "action") == sorted(clerk.actions.items())
     for table, rows in ((LOANS, clerk.loans), (QUEUES, clerk.holds)):
         assert rows_of(output.read(table.name)) == in_order([row[name] for name in table.columns] for row in rows)
@@ -111,5 +116,24 @@ def test_a_return_closes_only_a_loan_that_its_user_has_at_that_moment(spark, tmp
     assert [row["loan_end"] for row in clerk.loans] == [day(6), day(2), day(3) + TERM, day(6)]
 
 
+def test_an_account_with_200_loans_and_returns_takes_one_pass(spark, tmp_path, out_dir, monkeypatch):
+    events = [event(key, "return" if key % 2 else "request", 1, key // 2 % 3, key / 10) for key in range(400)]
+    tables = {"books": map(book, range(3)), "users": [user(1)], "live_events": events}
+    data_dir = write_database(tmp_path / "in", tables)
+    passes = calls_of(monkeypatch, desk_shift, "_serve_line")
+    clerk = assert_agrees_with_the_clerk(stream_kiosk_desk(spark, data_dir, out_dir, batches=1), data_dir, out_dir)
+    assert (len(clerk.loans), len(passes)) == (200, 1)
+
+
+def test_a_hold_cap_below_the_loan_cap_is_kept_as_by_the_clerk(spark, tmp_path, out_dir):
+    draw, policy, kinds = random.Random(4), Policy(loan_cap=4, hold_cap=1), ["request", "return"]
+    events = [event(key, draw.choice(kinds), draw.randint(1, 4), draw.randint(1, 2), key // 2) for key in range(30)]
+    tables = {"books": [book(1), book(2, quantity=2)], "users": map(user, range(1, 5)), "live_events": events}
+    data_dir = write_database(tmp_path / "in", {**tables, "loans": [loan(1, 1, 1, 0)], "queues": [hold(1, 1, 2, 0)]})
+    journal = stream_kiosk_desk(spark, data_dir, out_dir, batches=1, policy=policy)
+    clerk = assert_agrees_with_the_clerk(journal, data_dir, out_dir, policy)
+    assert clerk.actions != Clerk(data_dir, Policy(loan_cap=4, hold_cap=4)).actions
+
+
 def test_an_empty_feed_gives_an_empty_journal(spark, empty_dir):
     assert stream_kiosk_desk(spark, empty_dir).collect() == []

@@ -7,11 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lendlake import OutputFolder, Policy
+from lendlake import OutputFolder
+from lendlake.operators import desk_shift
 from lendlake.plans.backfills import stream_lending_desk
 from lendlake.settings import EXPORTED_AT
 from tests.messy import messy_database
-from tests.support import book, day, give_back, hold, loan, request, rows_of, user, write_database
+from tests.support import book, calls_of, day, give_back, hold, loan, request, rows_of, user, write_database
 
 COPIES = {1: 2, 2: 1, 3: 3, 4: 1}
 # User 1 is over the cap, and user 2 would be if both holds were served.
@@ -133,6 +134,10 @@ def test_a_request_goes_before_a_return_at_the_same_instant(spark, tmp_path):
     ]
 
 
-def test_a_policy_that_ties_users_and_books_together_is_refused(spark, empty_dir):
-    with pytest.raises(ValueError, match="hold cap"):
-        stream_lending_desk(spark, empty_dir, policy=Policy(loan_cap=3, hold_cap=1))
+def test_an_account_that_returns_200_new_loans_by_their_ids_takes_one_pass(spark, tmp_path, monkeypatch):
+    events = [row for n in range(1, 201) for row in (request(2 * n, 1, 1, n), give_back(2 * n + 1, n, 1, n + 0.5))]
+    data_dir = write_database(tmp_path, {"books": [book(1)], "users": [user(1)], "desk_events": events})
+    passes = calls_of(monkeypatch, desk_shift, "_serve_line")
+    journal = stream_lending_desk(spark, data_dir, batches=1, after=day(0))
+    expected = [(key, "returned" if key % 2 else "loaned", key // 2) for key in range(2, 402)]
+    assert (rows_of(journal, "event_id", "action", "loan_id"), len(passes)) == (expected, 1)

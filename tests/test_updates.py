@@ -3,16 +3,30 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from lendlake import OutputFolder, Policy
-from lendlake.operators import waiting_lines
+from lendlake.operators import desk, waiting_lines
 from lendlake.plans import history, updates
 from lendlake.plans.sql import definitions
 from lendlake.settings import EXPORTED_AT
 from tests.messy import messy_database
-from tests.support import TERM, assert_matches_sql, book, day, give_back, hold, in_order, loan, rows_of, write_database
+from tests.support import (
+    TERM,
+    assert_matches_sql,
+    book,
+    day,
+    give_back,
+    hold,
+    in_order,
+    loan,
+    request,
+    rows_of,
+    user,
+    write_database,
+)
 
 MESSY = messy_database(seed=1)
 
@@ -51,6 +65,25 @@ def test_requests_are_decided_as_if_one_by_one_and_only_once(spark, messy_dir, o
     assert output.read("requests_quarantine").count() == sum(status == "invalid" for _, status, _ in decisions)
 
 
+def test_later_passes_under_a_hold_cap_see_only_the_books_and_users_that_changed(spark, tmp_path, monkeypatch):
+    # User 1 must wait for book 0 and so is refused book 1. That copy goes to user 2, who may then have book 2.
+    asked = [(1, 0), (1, 1), (2, 1), (2, 2), (3, 2), *[(key, key) for key in range(10, 300)]]
+    tables = {"users": map(user, range(300)), "books": [book(key, min(key, 1)) for key in range(300)]}
+    tables["desk_events"] = [request(key, *pair, key / 1000) for key, pair in enumerate(asked)]
+    sizes = {"_with_waits": [], "_overturned": []}
+
+    def counting(step, rows, *rest):
+        sizes[step.__name__].append(rows.count())
+        return step(rows, *rest)
+
+    for name in sizes:
+        monkeypatch.setattr(desk, name, partial(counting, getattr(desk, name)))
+    decided = updates.process_requests(spark, write_database(tmp_path, tables), after=day(-1), policy=Policy(3, 1))
+    statuses = [status for _, status in rows_of(decided, "event_id", "status")]
+    assert statuses == ["queued", "cancelled", "loaned", "loaned", "queued", *["loaned"] * 290]
+    assert all(first == len(asked) and 0 < max(later) <= 4 for first, *later in sizes.values())
+
+
 def test_returns_change_exactly_the_reported_rows_and_only_once(spark, messy_dir, out_dir, stop_at):
     stop_at('"closings"')
     with pytest.raises(InterruptedError):
