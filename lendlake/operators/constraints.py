@@ -8,6 +8,7 @@ The ``check_*`` functions list offending rows, ``count_violations`` counts them
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,14 @@ from lendlake.functions.columns import any_of, finite, labels_where, or_zero
 from lendlake.functions.text import too_long
 from lendlake.functions.times import days
 from lendlake.operators.joins import join_summary, lookup_optional, union_all
+from lendlake.operators.pruning import BatchKeys
 from lendlake.schema import BOOKS, LOANS, MAX_TEXT_LENGTH, STORED, Table
 from lendlake.settings import DEFAULT_POLICY, Policy
 
+# What a row can mention: its own table's rules, or a value of a unique column, which it holds or refers to.
+_TOPICS = [*STORED, *(column for table in STORED.values() for column in table.unique)]
+_ROLES = ["holders", *(name for name, table in STORED.items() if table.parents)]
+
 
 class Rule(NamedTuple):
     """A constraint: ``not_null``, ``length``, ``check``, ``unique`` or ``foreign_key`` on a column."""
@@ -114,23 +120,53 @@ def check_value_rules(books: DataFrame, loans: DataFrame, policy: Policy = DEFAU
 
 
 def count_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per constraint of the six tables, with the number of rows that break it."""
+    """One row per constraint of the six tables, with the number of rows that break it.
 
-    def tally(table: Table, rows: DataFrame, counts: Mapping[Rule, Column]) -> DataFrame:
-        cells = [F.lit(cell) for rule, count in counts.items() for cell in (table.name, *rule, count)]
-        return rows.agg(F.stack(F.lit(len(counts)), *cells).alias("table_name", "rule", "column_name", "violations"))
+    Each table is scanned once. A row *mentions* each value that it holds in a unique column or refers to in
+    one, and the set of its own rules that it breaks. One aggregate counts the mentions of each value by table,
+    a frequent one before the shuffle. A value is then shared if it is held twice, and dangling if not at all.
+    """
+    mentions = union_all(_mentions(table, tables[name]) for name, table in STORED.items())
+    counts = [F.expr(f"count_if(role = {role}) AS n_{name}") for role, name in enumerate(_ROLES)]
+    suspect = mentions.groupBy("topic", "id", "text").agg(*counts).where(f"n_holders <> 1 OR topic < {len(STORED)}")
 
-    affected_rows = or_zero(F.sum("occurrences"))
-    tallies = []
+    cells = []
     for name, table in STORED.items():
-        rows = tables[name]
-        tallies.append(tally(table, rows, {rule: F.count_if(broken) for rule, broken in row_rules(table).items()}))
-        for column in table.unique:
-            tallies.append(tally(table, _shared_values(table, rows, column), {Rule("unique", column): affected_rows}))
-        for column, parent in table.parents.items():
-            dangling = _dangling_values(rows, column, tables[parent])
-            tallies.append(tally(table, dangling, {Rule("foreign_key", column): affected_rows}))
-    return union_all(tallies)
+        tallies = {rule: (name, f"bit_get(id, {bit}) = 1", "holders") for bit, rule in enumerate(row_rules(table))}
+        tallies |= {Rule("unique", column): (column, "n_holders > 1", "holders") for column in table.unique}
+        tallies |= {Rule("foreign_key", column): (column, "n_holders = 0", name) for column in table.parents}
+        for rule, (topic, is_broken, role) in tallies.items():
+            total = f"sum(n_{role}) FILTER (WHERE topic = {_TOPICS.index(topic)} AND {is_broken})"
+            cells.append(f"'{name}', '{rule.kind}', '{rule.column}', coalesce({total}, 0)")
+    per_rule = F.expr(f"stack({len(cells)}, {', '.join(cells)})")
+    return suspect.agg(per_rule.alias("table_name", "rule", "column_name", "violations"))
+
+
+def _mentions(table: Table, rows: DataFrame) -> DataFrame:
+    """``topic``, ``role`` and an ``id`` or a ``text``. A row's broken rules are the bits of an id."""
+
+    def mention(topic: str, role: str, column: str) -> str:
+        number, text = ("NULL", column) if column in table.texts else (column, "NULL")
+        place = f"{_TOPICS.index(topic)} AS topic, {_ROLES.index(role)} AS role"
+        return f"struct({place}, bigint({number}) AS id, string({text}) AS text)"
+
+    broken = sum(F.when(condition, 2**bit).otherwise(0) for bit, condition in enumerate(row_rules(table).values()))
+    mentions = [mention(table.name, "holders", "nullif(_broken, 0)")]
+    mentions += [mention(column, "holders", column) for column in table.unique]
+    mentions += [mention(column, table.name, column) for column in table.parents]
+    listed = rows.withColumn("_broken", broken).selectExpr(f"inline(array({', '.join(mentions)}))")
+    return listed.where("id IS NOT NULL OR text IS NOT NULL")
+
+
+def keys_near(table: Table, batch: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Of the keys in ``stored``, little more than those that the batch claims or refers to, without a shuffle.
+
+    ``screen`` gives the same verdicts against these, and then moves rows in step with the batch, not the store.
+    """
+    keys = BatchKeys(batch, [*table.unique, *table.parents])
+    near = {parent: keys.narrow(stored[parent].select(column), column) for column, parent in table.parents.items()}
+    taken = [keys.narrow(stored[table.name].select(column), column) for column in table.unique]
+    return {**near, table.name: reduce(partial(DataFrame.unionByName, allowMissingColumns=True), taken)}
 
 
 def screen(table: Table, batch: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:

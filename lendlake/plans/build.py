@@ -18,7 +18,7 @@ from lendlake.schema import BOOKS, CATEGORIES, LOANS, QUEUES, RAW_CATALOG, STORE
 from lendlake.session import side_by_side
 from lendlake.settings import DEFAULT_PERIOD, DEFAULT_POLICY, Period, Policy, require_count
 from lendlake.sources.catalog_csv import read_catalog, write_catalog
-from lendlake.sources.loading import quarantine_of, reset_tables, screen_against
+from lendlake.sources.loading import quarantine_of, reset_tables
 from lendlake.sources.outputs import OutputFolder
 from lendlake.sources.tables import has_csv_catalog, read_named, read_table, read_tables
 from lendlake.sources.workspace import materialize, new_folder, release
@@ -66,7 +66,8 @@ def build_database(
             step.marks["tables_to_build"] = list(STORED)
 
     def screened(name: str) -> DataFrame:
-        return materialize(screen_against(output, STORED[name], batches[name]()))
+        parents = {parent: output.read(parent) for parent in STORED[name].parents.values()}
+        return materialize(screen(STORED[name], batches[name](), parents))
 
     while remaining := output.marks["tables_to_build"]:
         ready = [name for name in remaining if not set(STORED[name].parents.values()) & set(remaining)]

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.constraints import breaks, passes_screening, screen
+from lendlake.operators.constraints import breaks, keys_near, passes_screening, screen
 from lendlake.operators.inserts import judge_inserts, link_new_holds, with_defaults
 from lendlake.operators.joins import join_summary
 from lendlake.schema import LOANS, QUEUES, STORED, Table
@@ -53,9 +53,9 @@ def delivery_id(rows: DataFrame) -> str:
 
 
 def screen_against(output: OutputFolder, table: Table, batch: DataFrame) -> DataFrame:
-    """The batch with ``broken_rules``, judged together with the rows that the folder already holds."""
+    """The batch with ``broken_rules``, judged together with those rows in the folder that it could meet."""
     stored = {name: output.read(name) for name in (table.name, *table.parents.values())}
-    return screen(table, batch, stored)
+    return screen(table, batch, keys_near(table, batch, stored))
 
 
 def checked_batch(output: OutputFolder, table: Table, batch: DataFrame) -> DataFrame:
@@ -105,7 +105,8 @@ def insert_activity(
         with output.step() as step:
             for table, ledger in zip((QUEUES, LOANS), ledgers):
                 stored[table.name] = ledger.read()
-                judged = judge_inserts(table, batches[table.name], stored, ledger.last_id)
+                batch = batches[table.name]
+                judged = judge_inserts(table, batch, keys_near(table, batch, stored), ledger.last_id)
                 accepted = judged.where(F.isnull("reject_reason"))
                 ledger.record(step, accepted)
                 step.append(quarantine_of(f"{table.name}_inserts"), judged.where(F.isnotnull("reject_reason")))

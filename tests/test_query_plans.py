@@ -6,12 +6,16 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from lendlake import OutputFolder
 from lendlake.jobs import all_jobs
+from lendlake.operators import pruning
+from lendlake.operators.constraints import count_violations, screen
 from lendlake.operators.joins import describe_chart, join_summary, lookup_optional
 from lendlake.plans.sql import definitions
-from lendlake.schema import TABLES
+from lendlake.schema import STORED, TABLES
+from lendlake.sources.loading import screen_against
 from lendlake.sources.tables import read_named
-from tests.support import assert_matches_sql, configured, rows_of, write_database
+from tests.support import assert_matches_sql, configured, frame, rows_of, write_database
 
 
 def executed_plan(result) -> str:
@@ -99,3 +103,43 @@ def test_a_chart_gets_its_titles_without_a_shuffle_of_a_large_catalog(spark):
     described = describe_chart(chart, books, "title")
     assert rows_of(described) == [(-1, None), (0, "0"), (1, "1")]
     assert re.search("BroadcastHashJoin .* LeftSemi", executed_plan(described))
+
+
+def final_plan(result, capsys) -> str:
+    """The formatted plan as it ran, with the size of each shuffle."""
+    result.collect()
+    result.explain("formatted")
+    return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
+def test_validation_scans_each_table_once(spark, messy_dir, capsys):
+    plan = final_plan(count_violations(read_named(spark, messy_dir, STORED)), capsys)
+    assert (plan.count("Scan parquet"), plan.count("Exchange")) == (len(STORED), 2)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["users", "loans"])
+def test_ten_new_rows_do_not_shuffle_the_stored_tables(spark, sample_dir, capsys, name):
+    table, output = STORED[name], OutputFolder(spark)
+    output.replace(**read_named(spark, sample_dir, [name, *table.parents.values()]))
+    stored = rows_of(output.read(name))
+    # Copies from all over the table, half of them under new ids.
+    copies = [(row[0] + nth % 2 * 10**12, *row[1:]) for nth, row in enumerate(stored[:: len(stored) // 10][:10])]
+    batch, whole = frame(spark, table, copies), {other: output.read(other) for other in STORED}
+
+    def largest_shuffle(result) -> float:
+        return max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", final_plan(result, capsys))))
+
+    narrowed, plain = screen_against(output, table, batch), screen(table, batch, whole)
+    assert largest_shuffle(narrowed) <= 20 and largest_shuffle(plain) > 1000
+    assert rows_of(narrowed) == rows_of(plain) and any(row[-1] for row in rows_of(plain))
+
+
+def test_a_crowded_filter_loses_no_key_and_a_range_reaches_the_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pruning, "FILTER_WORDS", 128)
+    spark.range(100_000).write.parquet(f"{tmp_path}/ids")
+    batch = spark.range(50_000, 60_000, 10).union(spark.sql("SELECT NULL"))
+    narrowed = pruning.BatchKeys(batch, ["id"]).narrow(spark.read.parquet(f"{tmp_path}/ids"), "id")
+    found = {row.id for row in narrowed.collect()}
+    assert found >= set(range(50_000, 60_000, 10)) and len(found) < 2_000
+    assert "GreaterThanOrEqual(id,50000), LessThanOrEqual(id,59990)" in executed_plan(narrowed)
