@@ -4,21 +4,18 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from lendlake.functions.text import null_if_marker
-from lendlake.operators.ordering import assign_dense_ids
 from lendlake.schema import RAW_CATALOG, SchemaMismatch
-from lendlake.sources.workspace import materialize
-
-# A file whose cells may hold line breaks cannot be split between tasks, so files are kept small.
-RECORDS_PER_FILE = 200_000
+from lendlake.sources.csv_records import read_records
 
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
+    "lineSep": "\n",
+    "quoteAll": True,
     "escape": '"',
     # The default is NUL, which would then vanish from cells.
     "charToEscapeQuoteEscaping": '"',
@@ -30,8 +27,7 @@ _CELLS = [name for name in RAW_CATALOG.columns if name != "src_pos"]
 
 def write_catalog(catalog: DataFrame, folder: str) -> None:
     """Write the catalog to a new folder of CSV files, each with its own header."""
-    options = {**_DIALECT, "lineSep": "\n", "quoteAll": True, "maxRecordsPerFile": RECORDS_PER_FILE}
-    RAW_CATALOG.conform(catalog).write.options(**options).csv(folder)
+    RAW_CATALOG.conform(catalog).write.options(**_DIALECT).csv(folder)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -40,24 +36,20 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     Columns are matched by their header, which all files must share. Further columns are skipped,
     and ``reviews`` and ``blurb`` may be absent. Without a ``src_pos`` column the records are
     numbered from 0 by file name and place in the file. A malformed record fails the read.
+    A large file is read by many tasks, with the same result.
     """
-    first_line = (spark.read.text(path, lineSep="\n").first() or [""])[0]
-    header = next(csv.reader([first_line.removesuffix("\r")]))
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    if not first_line.endswith("\r"):
-        # Left to detect the line ending, the parser would also rewrite the line breaks inside cells.
-        options["lineSep"] = "\n"
+    file_starts = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    header = next(csv.reader([(file_starts.first() or [""])[0].removesuffix("\r")]))
     absent = [name for name in RAW_CATALOG.texts if name not in header]
     if absent:
         raise SchemaMismatch(f"the catalog at {path} lacks the columns {absent}")
 
-    declared = StructType([StructField(name, RAW_CATALOG.columns.get(name, StringType())) for name in header])
-    records = spark.read.options(**options).schema(declared).csv(path)
-    cells = [(null_if_marker(name) if name in header else F.lit(None).cast("string")).alias(name) for name in _CELLS]
-    if "src_pos" in header:
-        return records.select("src_pos", *cells)
+    def cell(name: str) -> Column:
+        return F.get("cells", header.index(name)) if name in header else F.lit(None).cast("string")
 
-    # One task reads a whole file in order, so these ids rise within each file.
-    place = [F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place")]
-    placed = materialize(records.select(*place, *cells))
-    return RAW_CATALOG.conform(assign_dense_ids(placed, ["file", "place"], "src_pos", after=-1))
+    is_header = F.col("is_header")
+    fits = F.when(is_header, F.col("cells") == F.lit(header)).otherwise(F.array_size("cells") == len(header))
+    failure = F.raise_error(F.format_string("%s has a malformed record, or another header than the rest", "file"))
+    records = read_records(spark, path).where(F.when(fits, ~is_header).otherwise(failure))
+    src_pos = cell("src_pos").cast("long") if "src_pos" in header else F.col("position")
+    return records.select(src_pos.alias("src_pos"), *[null_if_marker(cell(name)).alias(name) for name in _CELLS])

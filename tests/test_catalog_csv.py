@@ -1,13 +1,17 @@
+import csv
+import random
+
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from lendlake.functions.text import MISSING_MARKERS
 from lendlake.plans import build
 from lendlake.schema import RAW_CATALOG, SchemaMismatch
 from lendlake.sources.catalog_csv import read_catalog, write_catalog
 from lendlake.sources.workspace import new_folder
-from tests.support import frame, rows_of
+from tests.support import configured, frame, rows_of
 
 # Deliberately garbled cells, made up for the test from everything that CSV gives a meaning to.
 ALPHABET = "\",\\\n\r\t\0 #'aé📚\ufeff\u2028"
@@ -46,3 +50,31 @@ def test_a_catalog_without_a_needed_column_is_refused(spark, tmp_path):
     (tmp_path / "catalog.csv").write_text("title,author\nFirst,Ames\n")
     with pytest.raises(SchemaMismatch, match="category_name"):
         read_catalog(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks_as_python_reads_it(spark, tmp_path, ending):
+    draw = random.Random(0)
+
+    def cell() -> str:
+        text = "".join(draw.choices(['"', ",", "\n", "\n\n", "\r\n", "é", "word "], k=draw.choice([0, 3, 9, 300])))
+        return draw.choice(['12" single', "plain", "", '"closed" early', *['"' + text.replace('"', '""') + '"'] * 4])
+
+    lines = ["title,author,category_name", *(",".join(cell() for _ in range(3)) if n % 9 else "" for n in range(150))]
+    path = tmp_path / "catalog.csv"
+    path.write_text(ending.join(lines), "utf-8-sig", newline="")
+    with path.open(encoding="utf-8-sig", newline="") as file:
+        records = [[text or None for text in record] for record in csv.reader(file) if record][1:]
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 50
+        catalog = rows_of(read_catalog(spark, str(path)), "src_pos", "title", "author", "category_name")
+    assert catalog == [(position, *record) for position, record in enumerate(records)]
+
+
+@pytest.mark.parametrize("rest", ["title,author,category_name\na,b\n", 'title,author,category_name\na,b,"c\n', "a,b,c"])
+def test_a_short_record_an_open_quote_or_another_header_fails_the_read(spark, tmp_path, rest):
+    (tmp_path / "a.csv").write_text("title,author,category_name\n" + "First,Ames,Poems\n" * 9)
+    (tmp_path / "b.csv").write_text(rest)
+    with pytest.raises(PySparkException, match="b.csv has a malformed record"):
+        read_catalog(spark, str(tmp_path)).count()
