@@ -13,6 +13,9 @@ EPOCH = datetime(1970, 1, 1)
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+# Options with which JSON keeps a timestamp's microseconds.
+JSON_MICROS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def instant(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""

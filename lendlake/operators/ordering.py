@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lendlake.functions.columns import ColumnOrName, or_zero
+from lendlake.functions.times import JSON_MICROS
 from lendlake.session import shuffle_partitions
 from lendlake.settings import require_count
 
@@ -30,8 +31,6 @@ SAMPLES_PER_SLICE = 16
 # Bounds the sample, and the broadcast carry-over at two rows per slice, whatever the size of the data.
 MAX_SLICES = 32_768
 
-_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 @dataclass(frozen=True)
 class _Sliced:
@@ -51,7 +50,7 @@ def _choose_cuts(positions: DataFrame) -> dict[int, list[str]]:
         .agg(F.struct(*[F.min_by(name, "_hash").alias(name) for name in positions.columns]).alias("position"))
         .orderBy("position")
         .limit(size)
-        .select("position._group", F.to_json("position", _JSON))
+        .select("position._group", F.to_json("position", JSON_MICROS))
         .collect()
     )
     by_group = {group: [row[1] for row in members] for group, members in groupby(sample, key=lambda row: row[0])}
@@ -73,7 +72,7 @@ def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Sliced:
     # A binary search as one projection per level of the search tree, which compiles where a loop would not.
     for height in reversed(range(len(cuts).bit_length())):
         level = ",".join(cuts[2**height - 1 :: 2 ** (height + 1)])
-        cut = F.get(F.from_json(F.lit(f"[{level}]"), ArrayType(position_type), _JSON), "_slice")
+        cut = F.get(F.from_json(F.lit(f"[{level}]"), ArrayType(position_type), JSON_MICROS), "_slice")
         sliced = sliced.withColumn("_slice", F.expr("2 * _slice") + F.when(cut <= F.col("_position"), 1).otherwise(0))
     split_rows = sliced.where(f"_group IN ({', '.join(map(str, split_groups))})")
     return _Sliced(sliced.drop("_group", "_position"), split_rows)

@@ -64,7 +64,8 @@ def stream_availability(
     loans, books = read_tables(spark, data_dir, "loans", "books")
     job = Availability(OutputFolder(spark, out_dir), books)
     _backfill(job, batches, History(ACTIVITY_EVENTS, loan_events(loans), "ts"))
-    return job.output.read("availability")
+    job.table.fold()
+    return job.table.read()
 
 
 def stream_user_limits(
@@ -78,7 +79,8 @@ def stream_user_limits(
     loans, queues = read_tables(spark, data_dir, "loans", "queues")
     job = UserLimits(OutputFolder(spark, out_dir), policy)
     _backfill(job, batches, History(ACTIVITY_EVENTS, loan_events(loans).unionByName(hold_events(queues)), "ts"))
-    return job.output.read("user_limits")
+    job.table.fold()
+    return job.table.read()
 
 
 def stream_monthly_top_books(

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable
-from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendlake.functions.times import instant
-from lendlake.operators.joins import union_all
 from lendlake.schema import Table
+from lendlake.session import shuffle_partitions, side_by_side
 from lendlake.settings import require_count
 from lendlake.sources import files
 from lendlake.sources.outputs import OutputFolder
@@ -27,9 +27,10 @@ class History(NamedTuple):
     arrival: str
 
 
-def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The Parquet files that appear in a folder or its subfolders, as a stream with the table's schema."""
-    return spark.readStream.schema(table.struct).option("recursiveFileLookup", True).parquet(folder)
+def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that appear in a folder or its subfolders, oldest first, as a stream of the table's rows."""
+    reader = spark.readStream.schema(table.struct).option("recursiveFileLookup", True)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def replay(
@@ -37,37 +38,34 @@ def replay(
 ) -> None:
     """Put stored history through a streaming job, to backfill its tables before it goes live.
 
-    The history is cut into ``batches`` equal spans of time. These are delivered one by one, and after
-    each ``start`` is called with one stream per feed and awaited. A stopped replay goes on where it was.
+    Each feed is written as files in the order of arrival, with rows that arrived together in one file.
+    ``start`` is called once, with one stream per feed, whose limit of files makes ``batches`` batches of
+    about equal size. A stopped replay goes on where it was.
     """
     require_count("batches", batches)
     spark, home = output.spark, f"{output.root}/_feeds/{name}"
     if f"{name}:replay" not in output.marks:
         staged = f"staged-{uuid4().hex[:8]}"
-        _stage(f"{home}/{staged}", batches, feeds)
+        counts = side_by_side(spark, [partial(_stage, f"{home}/{staged}", feed, batches) for feed in feeds])
         with output.step() as step:
-            step.marks[f"{name}:replay"] = [staged, batches]
+            step.marks[f"{name}:replay"] = [staged, [math.ceil(count / batches) for count in counts]]
 
-    staged, batches = output.marks[f"{name}:replay"]
-    for feed in feeds:
-        files.make_folder(spark, f"{home}/{feed.table.name}")
-    streams = [read_feed(spark, f"{home}/{feed.table.name}", feed.table) for feed in feeds]
-    for span in range(batches):
-        for feed in feeds:
-            delivery = f"{home}/{staged}/{feed.table.name}/span={span}"
-            if files.exists(spark, delivery):
-                files.move(spark, delivery, f"{home}/{feed.table.name}/history-{span:05d}")
-        start(*streams).awaitTermination()
+    staged, limits = output.marks[f"{name}:replay"]
+    streams = []
+    for (table, _, _), limit in zip(feeds, limits):
+        if files.exists(spark, delivery := f"{home}/{staged}/{table.name}"):
+            files.move(spark, delivery, f"{home}/{table.name}/history")
+        streams.append(read_feed(spark, f"{home}/{table.name}", table, limit))
+    start(*streams).awaitTermination()
 
 
-def _stage(folder: str, batches: int, feeds: tuple[History, ...]) -> None:
-    arrivals = union_all(feed.rows.select(F.col(feed.arrival).alias("at")) for feed in feeds)
-    first, last = arrivals.agg(F.min("at"), F.max("at")).first()
-    if first is None:
-        return
-    cuts: list[datetime] = [first + (last - first) / batches * span for span in range(1, batches)]
-    for table, rows, arrival in feeds:
-        span = F.coalesce(
-            *[F.when(F.col(arrival) < instant(cut), index) for index, cut in enumerate(cuts)], F.lit(len(cuts))
-        )
-        table.conform(rows).withColumn("span", span).write.partitionBy("span").parquet(f"{folder}/{table.name}")
+def _stage(home: str, feed: History, batches: int) -> int:
+    """Write a feed's files, date them in their order, which is the order that Spark takes them in, and count them."""
+    spark, folder = feed.rows.sparkSession, f"{home}/{feed.table.name}"
+    ranges = feed.table.conform(feed.rows).repartitionByRange(batches * shuffle_partitions(spark), feed.arrival)
+    ranges.write.option("maxRecordsPerFile", 0).parquet(folder)
+    names = [name for name in files.list_names(spark, folder) if name.startswith("part-")]
+    names.sort(key=lambda name: int(name.split("-")[1]))
+    for modified, name in enumerate(names, start=int(time.time()) - len(names)):
+        files.set_modified(spark, f"{folder}/{name}", modified)
+    return len(names)

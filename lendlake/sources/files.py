@@ -81,6 +81,12 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"cannot move {path} to {target}")
 
 
+def set_modified(spark: SparkSession, path: str, seconds: int) -> None:
+    """Set when a file was last modified, in seconds since 1970, where the file system allows it."""
+    system, location = resolve(spark, path)
+    system.setTimes(location, seconds * 1000, -1)
+
+
 def move_contents(spark: SparkSession, folder: str, target: str) -> None:
     """Move a folder's data files into another, partition by partition."""
     for name in list_names(spark, folder):

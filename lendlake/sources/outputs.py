@@ -28,20 +28,24 @@ _PROGRESS = "_progress"
 _MARKER = f"{_PROGRESS}/marker.json"
 
 
+def read_marks(spark: SparkSession, root: str) -> dict[str, Any]:
+    """The marks that jobs have left in a folder, without changing anything in it."""
+    path = f"{root}/{_MARKER}"
+    return json.loads(files.read_text(spark, path))["marks"] if files.exists(spark, path) else {}
+
+
 class OutputFolder:
     """The tables under ``root``, or in a new scratch folder, and the ``marks`` that jobs have left there."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "output")
-        self.marks: dict[str, Any] = {}
         self._tables: dict[str, Table] = dict(STORED)
         self._made_here: set[str] = set()
         if stopped := files.last_match(spark, f"{self.root}/_staged", f"*/{_MARKER}"):
             self._move_in(stopped.removesuffix(f"/{_MARKER}"))
             self._made_here.clear()
-        if files.exists(spark, f"{self.root}/{_MARKER}"):
-            self.marks = json.loads(files.read_text(spark, f"{self.root}/{_MARKER}"))["marks"]
+        self.marks = read_marks(spark, self.root)
 
     def __contains__(self, name: str) -> bool:
         return files.exists(self.spark, f"{self.root}/{name}")

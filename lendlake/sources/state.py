@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import ColumnOrName
 from lendlake.operators.joins import overlay
+from lendlake.operators.pruning import BatchKeys
 from lendlake.schema import Table
 from lendlake.sources import files
-from lendlake.sources.outputs import OutputFolder, Step
+from lendlake.sources.outputs import OutputFolder, Step, read_marks
 from lendlake.sources.tables import read_table
 
-# A folder that batches keep adding to is rewritten once it has this many files.
-MAX_FILES_PER_FOLDER = 64
+# The rows that were closed when a ledger was laid out. They are copied as they lie, and then left alone.
+_HISTORY = "is_open=false/bucket=-1"
 
 # For loans and holds: the column that closes a row, and the one by which open rows are mostly looked up.
 _LEDGER_COLUMNS = {"loans": ("loan_end", "loan_id"), "queues": ("queue_end", "book_id")}
@@ -58,12 +59,6 @@ class StateTable:
         """Add rows, in place of all that the folders in ``replacing`` hold."""
         step.append(self.name, self._placed(rows), list(self.partitions), replacing)
 
-    def add(self, step: Step, rows: DataFrame, folders: Sequence[str]) -> None:
-        """Add rows that belong in ``folders``, and join up the files of those that have many."""
-        count = {folder: len(files.list_names(self.output.spark, self._path(folder))) for folder in folders}
-        crowded = [folder for folder in folders if count[folder] >= MAX_FILES_PER_FOLDER]
-        self.write(step, self.read(crowded).unionByName(self.table.conform(rows)), crowded)
-
     def upsert(self, step: Step, rows: DataFrame, key: Sequence[str], folders: Sequence[str] | None = None) -> None:
         """Add or replace rows, at most one per ``key``. Their old versions lie in their own folders or ``folders``."""
         folders = self.folders_of(rows) if folders is None else folders
@@ -98,16 +93,16 @@ class Ledger(StateTable):
         if new := [ledger for ledger in ledgers if not ledger._is_laid_out()]:
             with output.step() as step:
                 for ledger in new:
-                    rows = ledger._first_rows(data_dir)
+                    rows, issued = ledger._origin(data_dir)
                     ledger.replace(step, rows)
-                    ledger._mark(step, ledger._highest_in(rows))
+                    ledger._mark(step, ledger._highest_in(rows), issued)
         return ledgers
 
     @classmethod
     def for_one_step(cls, output: OutputFolder, data_dir: str, table: Table) -> Ledger:
         """As ``open``, for a job that records once. A new ledger is then written along with those changes."""
         ledger = cls(output, table)
-        return ledger if ledger._is_laid_out() else _UnwrittenLedger(output, table, ledger._first_rows(data_dir))
+        return ledger if ledger._is_laid_out() else _UnwrittenLedger(output, table, *ledger._origin(data_dir))
 
     @property
     def last_id(self) -> int:
@@ -123,22 +118,42 @@ class Ledger(StateTable):
         return self.table.conform(self.read(["is_open=true"] if keys is None else self.folders_of(self._opened(keys))))
 
     def rows_near(self, keys: DataFrame) -> DataFrame:
-        """The open and the closed rows in the buckets of some keys."""
-        folders = self.folders_of(self._opened(keys))
-        return self.read(folders + [folder.replace("is_open=true", "is_open=false") for folder in folders])
+        """The rows of some ids, among others, and whether each is ``in_history``, which is read only if one may be."""
+        folders, key = self.folders_of(self._opened(keys)), self.table.key
+        recent = self.read(folders + [folder.replace("is_open=true", "is_open=false") for folder in folders])
+        recent = recent.withColumn("in_history", F.lit(False))
+        if (others := keys.select(key).dropna().distinct().join(recent, key, "left_anti")).isEmpty():
+            return recent
+        history = BatchKeys(others, [key]).narrow(self.read([_HISTORY]), key)
+        return recent.unionByName(history.withColumn("in_history", F.lit(True)))
+
+    def replace(self, step: Step, rows: DataFrame) -> None:
+        history = self.table.conform(rows.where(F.isnotnull(self._end))).selectExpr("*", "false is_open", "-1L bucket")
+        step.replace(self.name, history.union(self._placed(rows.where(F.isnull(self._end)))), list(self.partitions))
+        self.output.declare(self.name, self.table.struct)
+
+    def rewrite(self, step: Step, rows: DataFrame) -> None:
+        """Keep only these of the rows, with any values but their ids changed. No other id is issued again."""
+        self.replace(step, rows)
+        self._mark(step, self._highest)
 
     def record(self, step: Step, rows: DataFrame, before: DataFrame | None = None) -> None:
-        """Enter new rows and the closing of open ones. To change closed rows too, give them as they were ``before``."""
+        """Enter new rows and the closing of open ones. To change closed rows too, give ``rows_near`` as ``before``."""
         key = self.table.key
         is_stored = F.isnotnull(self._end) & (F.col(key) <= self.last_id)
         summary = self._opened(rows.withColumn("is_stored", is_stored))
         folders, highest = summary.agg(F.collect_set(F.when(F.col("is_stored"), self._folder)), F.max(key)).first()
-        self.upsert(step, rows, [key], folders if before is None else self.folders_of(before))
+        if before is not None:
+            lies_in = F.when(F.col("in_history"), _HISTORY).otherwise(self._folder)
+            folders = before.agg(F.collect_set(lies_in)).first()[0]
+        self.upsert(step, rows, [key], folders)
         self._mark(step, highest, self._highest)
 
-    def _first_rows(self, data_dir: str | None) -> DataFrame:
-        is_here = data_dir is None or self.name in self.output
-        return self.read() if is_here else read_table(self.output.spark, data_dir, self.name)
+    def _origin(self, data_dir: str | None) -> tuple[DataFrame, int | None]:
+        """The rows to begin with, and the last id issued where they lie, whose own row may have been archived."""
+        spark, is_here = self.output.spark, data_dir is None or self.name in self.output
+        marks = self.output.marks if is_here else read_marks(spark, data_dir)
+        return self.read() if is_here else read_table(spark, data_dir, self.name), marks.get(f"{self.name}:last_id")
 
     def _highest_in(self, rows: DataFrame) -> int | None:
         return rows.agg(F.max(self.table.key)).first()[0]
@@ -159,13 +174,13 @@ class Ledger(StateTable):
 class _UnwrittenLedger(Ledger):
     """A ledger whose rows still lie where they came from. It has no buckets yet, so a read covers all of them."""
 
-    def __init__(self, output: OutputFolder, table: Table, rows: DataFrame) -> None:
+    def __init__(self, output: OutputFolder, table: Table, rows: DataFrame, issued: int | None) -> None:
         super().__init__(output, table)
-        self._rows = rows
+        self._rows, self._issued = rows, issued
 
     @cached_property
     def _highest(self) -> int | None:
-        return self._highest_in(self._rows)
+        return max({self._highest_in(self._rows), self._issued} - {None}, default=None)
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         return self._rows

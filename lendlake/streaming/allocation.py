@@ -1,100 +1,164 @@
-"""Every book's waiting line, run live.
+"""Every book's waiting line, run live, with its state in Spark's state store.
 
-A best-seller's line can be millions long, so it is not one value in Spark's state store. The state
-is a few tables, and each batch continues the numbering of ``operators.allocation`` from them. A
-return calls one turn of one line, so only the bucket of that turn is read and rewritten.
+A best-seller's line can be millions long, so no state is keyed by the book alone. Two queries share the work:
+
+1. Events wait under their ids until a timer says that no earlier one can still come. Those that are new are
+   then numbered per book as in ``operators.allocation``, going on from two counters per book.
+2. A request that is left waiting is kept under its book and turn, until the return of that turn takes it out.
+
+Either way a batch writes in step with its events, however long the lines and the history are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import datetime
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lendlake.functions.times import days, hour_of, instant
-from lendlake.operators.allocation import counted_returns, grant_copies, shelf_copies
+from lendlake.functions.times import EPOCH, add_micros, days, elapsed_micros, instant
+from lendlake.operators.allocation import grant_copies, shelf_copies
 from lendlake.operators.events import EVENT_ORDER, GRACE_DAYS, is_late, is_request, is_return
 from lendlake.operators.ordering import assign_dense_ids
+from lendlake.sources import files
+from lendlake.sources.feeds import read_feed
 from lendlake.sources.outputs import OutputFolder, Step
-from lendlake.sources.workspace import materialize, temporary_steps
-from lendlake.streaming.base import DeskFeedJob
+from lendlake.sources.snapshots import SnapshotTable
+from lendlake.sources.workspace import materialize
+from lendlake.streaming.base import Relay, StreamJob
+from lendlake.streaming.timers import held_back
+
+# Neighbouring turns of a book share a state value.
+TURNS_PER_VALUE = 256
+
+_ACTION = "event_id bigint, action string, book_id bigint, action_ts timestamp_ntz"
 
 
-class LiveAllocation(DeskFeedJob):
+class LiveAllocation(StreamJob):
     """Appends to ``allocation_actions`` when a request is ``loaned``, ``queued`` or later ``granted``.
 
     The feed is in the order of receipt, but events take effect in the order in which they happened.
     So each is held back until no earlier one can still arrive on time. Late events are left out,
-    and counted in ``late_events``.
+    and counted in ``late_events``. An event counts once, however often and however late it is delivered.
     """
 
     name = "live_allocation"
-    tables = {"allocation_actions": "event_id bigint, action string, book_id bigint, action_ts timestamp_ntz"}
+    tables = {
+        "allocation_actions": _ACTION,
+        "allocation_turns": f"{_ACTION}, turn bigint",
+        "allocation_clock": "tick timestamp_ntz",
+    }
 
     def __init__(self, output: OutputFolder, books: DataFrame) -> None:
         super().__init__(output)
         self.books = books
-        event = "event_id bigint, ts timestamp_ntz, book_id bigint"
-        self.held_back = self._state("held_back_events", f"{event}, kind string, loan_id bigint", hour_of("ts"))
-        self.waiting = self._state("waiting_requests", f"{event}, turn bigint", "book_id", "turn")
-        self.counted = self._state("counted_returns", "book_id bigint, loan_id bigint", "loan_id")
-        self.counters = self._state("book_counters", "book_id bigint, n_requests bigint, n_returns bigint", "book_id")
+        self.counters = SnapshotTable(output, "book_counters", "book_id bigint, n_requests bigint, n_returns bigint")
+        self._streams: tuple[DataFrame, ...] = ()
 
     @property
     def late_events(self) -> int:
         return self.output.marks.get(f"{self.name}:late_events", 0)
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        return events.where((is_request() | is_return()) & F.isnotnull("ts")).drop("user_id", "wanted_hours")
+    def start(self, *streams: DataFrame, every: str | None = None) -> Relay:
+        self._streams, root = streams, self.output.root
+        lines = _announce(self._follow("allocation_turns")).writeStream.trigger(processingTime=every or "0.2 seconds")
+        lines = lines.format("parquet").option("checkpointLocation", f"{root}/_checkpoints/{self.name}_lines")
+        return Relay(super().start(*streams, every=every), lines.option("path", f"{root}/allocation_actions"))
 
-    def apply(self, batch: DataFrame, step: Step) -> None:
-        step.marks[f"{self.name}:late_events"] = self.late_events + batch.where(is_late()).count()
-        is_settled = F.col("ts") < instant(self._clock(step, "received")) - days(GRACE_DAYS)
-        settling = self.held_back.folders_of(self.held_back.read().where(is_settled))
-        events = self.held_back.read(settling).unionByName(batch.where(~is_late()).drop("received_at"))
-        self.held_back.write(step, events.where(~is_settled), settling)
-        self._allocate(events.where(is_settled), step)
+    def settle_until(self, moment: datetime) -> None:
+        """Declare that no event before ``moment`` is still to come, so that a quiet feed holds none of them back."""
+        ticks = self.output.spark.range(1, numPartitions=1).select(instant(moment).alias("tick"))
+        ticks.write.parquet(f"{self.output.root}/allocation_clock", mode="append")
 
     def finish(self) -> None:
-        """Apply the events still held back. Call this once the feed has ended and the stream has stopped."""
-        held_back = self.held_back.read()
-        if not held_back.isEmpty():
-            with temporary_steps(), self.output.step() as step:
-                self.held_back.replace(step, held_back.limit(0))
-                self._allocate(held_back, step)
-
-    def _allocate(self, events: DataFrame, step: Step) -> None:
-        if not (book_folders := self.counters.folders_of(events)):
+        """Apply the events still held back. Call this once the feed has ended for good and its stream has stopped."""
+        if not self._streams:
+            raise RuntimeError("start the job on its feed before finishing it")
+        self.settle_until(datetime.max)
+        self.start(*self._streams).awaitTermination()
+
+    def transform(self, events: DataFrame) -> DataFrame:
+        """Each settled event once, and a row without an ``event_id`` when a loan's return is first reported."""
+        usable = events.where((is_request() | is_return()) & F.isnotnull("ts")).drop("user_id", "wanted_hours")
+        no_earlier = F.col("received_at") - days(GRACE_DAYS)
+        settled = held_back(usable, "event_id", F.col("ts"), no_earlier, self._follow("allocation_clock"))
+        ids = F.when(is_return() & ~is_late(), F.array("event_id", F.lit(None))).otherwise(F.array("event_id"))
+        return settled.withColumn("event_id", F.explode(ids)).dropDuplicates(["event_id", "book_id", "loan_id"])
+
+    def apply(self, batch: DataFrame, step: Step) -> None:
+        late, on_time = batch.agg(F.count_if(is_late()), F.count_if(~is_late())).first()
+        step.marks[f"{self.name}:late_events"] = self.late_events + late
+        if not on_time:
             return
-        return_folders = self.counted.folders_of(events.where(is_return()))
-        numbered = self._number(events, self.counted.read(return_folders), self.counters.read(book_folders))
-        returns = numbered.where("is_return").withColumn("turn", F.col("n_returns") + F.col("nth"))
-        turn = F.col("n_requests") + F.col("nth") - F.col("copies")
-        # A return from an earlier batch has left its copy on the shelf.
-        turn = F.when(turn <= F.col("n_returns"), turn - F.col("n_returns")).otherwise(turn)
-        requests = numbered.where("NOT is_return").select("event_id", "book_id", "ts", turn.alias("turn"))
-        called = self.waiting.folders_of(returns)
-        waiting = self.waiting.read(called).withColumn("is_new", F.lit(False))
-        line = grant_copies(requests.withColumn("is_new", F.lit(True)).unionByName(waiting), returns)
-
-        is_new = F.col("is_new")
-        decided_at = F.when(is_new, F.col("ts"))
-        granted_at = F.when(~is_new | (F.col("status") == "queued"), F.col("granted_at"))
-        news = F.stack(F.lit(2), "status", decided_at, F.lit("granted"), granted_at).alias("action", "action_ts")
-        actions = line.select("event_id", "book_id", news)
-        counters = numbered.groupBy("book_id").agg(
-            (F.max("n_requests") + F.count_if(~F.col("is_return"))).alias("n_requests"),
-            (F.max("n_returns") + F.count_if("is_return")).alias("n_returns"),
-        )
-        step.append("allocation_actions", actions.where(F.isnotnull("action_ts")))
-        self.waiting.write(step, line.where(F.isnull("granted_at")), called)
-        self.counted.add(step, returns, return_folders)
-        self.counters.upsert(step, counters, ["book_id"], book_folders)
-
-    def _number(self, events: DataFrame, counted_before: DataFrame, counters: DataFrame) -> DataFrame:
-        """The requests and first returns of known books, numbered per book and kind, beside the book's counters."""
-        returns = counted_returns(events).join(counted_before, ["book_id", "loan_id"], "left_anti")
-        requests = events.where(is_request()).select(*returns.columns)
-        moves = requests.withColumn("is_return", F.lit(False)).unionByName(returns.withColumn("is_return", F.lit(True)))
-        moves = moves.join(shelf_copies(self.books), "book_id").hint("rebalance").join(counters, "book_id", "left")
-        moves = materialize(moves.fillna(0, ["n_requests", "n_returns"]))
-        return materialize(assign_dense_ids(moves, EVENT_ORDER, "nth", by=["book_id", "is_return"]))
+        moves = materialize(_moves(batch.where(~is_late())))
+        added = moves.groupBy("book_id").agg(F.expr("count_if(NOT is_return) AS asked"), F.count("*").alias("moves"))
+        books = added.join(shelf_copies(self.books), "book_id").join(self.counters.read(moves), "book_id", "left")
+        books = materialize(books.fillna(0, ["n_requests", "n_returns"]))
+        numbered = assign_dense_ids(moves, EVENT_ORDER, "nth", by=["book_id", "is_return"])
+        step.append("allocation_turns", _turns(materialize(numbered.join(books, "book_id"))))
+        counted = "n_requests + asked AS n_requests", "n_returns + moves - asked AS n_returns"
+        self.counters.update(step, books.selectExpr("book_id", *counted), at_most=books.count())
+
+
+def _moves(events: DataFrame) -> DataFrame:
+    """The requests, and the earliest report of each return that no earlier batch has counted."""
+    report = F.when(F.isnotnull("event_id"), F.struct(*EVENT_ORDER))
+    reports = events.where(is_return() & F.isnotnull("loan_id")).groupBy("book_id", "loan_id")
+    returns = reports.agg(F.min(report).alias("first"), F.bool_or(F.isnull("event_id")).alias("is_new")).where("is_new")
+    requests = events.where(is_request()).selectExpr("book_id", *EVENT_ORDER, "false AS is_return")
+    return requests.unionByName(returns.selectExpr("book_id", "first.*", "true AS is_return"))
+
+
+def _turns(numbered: DataFrame) -> DataFrame:
+    """A batch's own actions, and a row ``called`` for each return that an earlier batch's request waits for.
+
+    These calls, and the requests that the batch leaves waiting, have a ``turn``.
+    """
+    returns = numbered.where("is_return").withColumn("turn", F.expr("n_returns + nth"))
+    turn = F.expr("n_requests + nth - copies")
+    # A return from an earlier batch has left its copy on the shelf.
+    requests = numbered.where("NOT is_return").withColumn("turn", F.when(turn > F.col("n_returns"), turn).otherwise(0))
+    decided = "status, ts, IF(granted_at IS NULL, turn, NULL)"
+    granted = "'granted', IF(status = 'queued', granted_at, NULL), NULL"
+    news = f"stack(2, {decided}, {granted}) AS (action, action_ts, turn)"
+    actions = grant_copies(requests, returns).selectExpr("event_id", "book_id", news).where(F.isnotnull("action_ts"))
+    calls = returns.where("turn <= n_requests - copies")
+    return actions.unionByName(calls.selectExpr("event_id", "book_id", "'called' AS action", "ts AS action_ts", "turn"))
+
+
+def _announce(turns: DataFrame) -> DataFrame:
+    """The actions in a stream of ``_turns``, and a grant whenever a waiting request and its call have both come."""
+    is_call = F.col("action") == "called"
+    halves = turns.where(F.isnotnull("turn")).select(
+        "book_id",
+        F.expr(f"turn DIV {TURNS_PER_VALUE} AS turns"),
+        F.when(is_call, -F.col("turn")).otherwise(F.col("turn")).alias("half"),
+        F.when(is_call, elapsed_micros(instant(EPOCH), "action_ts")).otherwise(F.col("event_id")).alias("value"),
+    )
+    met = halves.groupBy("book_id", "turns").applyInPandasWithState(
+        _pair_halves,
+        "book_id long, event_id long, micros long",
+        "halves array<long>, values array<long>",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    grants = met.select("event_id", F.lit("granted"), "book_id", add_micros(instant(EPOCH), "micros"))
+    return turns.where(~is_call).drop("turn").union(grants)
+
+
+def _pair_halves(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A request is its turn with its id, and a call the negative turn with its time. Either may be read first."""
+    alone, met = dict(zip(*state.get)) if state.exists else {}, []
+    for chunk in arrivals:
+        alone.update(zip(chunk["half"].tolist(), chunk["value"].tolist()))
+    for turn in [half for half in alone if half > 0 and -half in alone]:
+        met.append((key[0], alone.pop(turn), alone.pop(-turn)))
+    if alone:
+        state.update((list(alone), list(alone.values())))
+    else:
+        state.remove()
+    if met:
+        yield pd.DataFrame(met, columns=["book_id", "event_id", "micros"])

@@ -9,16 +9,56 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lendlake.functions.columns import ColumnOrName
 from lendlake.functions.times import instant
+from lendlake.sources import files
+from lendlake.sources.feeds import read_feed
 from lendlake.sources.outputs import OutputFolder, Step
 from lendlake.sources.state import StateTable, bucket_of
 from lendlake.sources.workspace import materialize, temporary_steps
 
 _RECEIPT = "event_id bigint, received_at timestamp_ntz"
 
+# Unless the session says otherwise, state lies on disk rather than in the heap, and a batch saves only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class Relay:
+    """A running query and a second one that reads what it writes, to be awaited and stopped as one query is."""
+
+    def __init__(self, first: StreamingQuery, second: DataStreamWriter) -> None:
+        self.first = first
+        try:
+            self.second = second.start()
+        except BaseException:
+            first.stop()
+            raise
+
+    def processAllAvailable(self) -> None:
+        # The second query's first wait may end on a listing that began before the last files were there.
+        for query in (self.first, self.second, self.second):
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait until the first query has ended and the second has caught up. The failure of either stops both."""
+        try:
+            while not self.first.awaitTermination(1):
+                self.second.awaitTermination(0.01)
+            self.processAllAvailable()
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        self.first.stop()
+        self.second.stop()
+
 
 class StreamJob(ABC):
     """A stream whose batches change an ``OutputFolder``.
@@ -46,6 +86,9 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at intervals such as ``"1 minute"``, or else handle what has arrived and stop."""
+        for name, value in _STATE_SETTINGS.items():
+            if self.output.spark.conf.get(name, None) is None:
+                self.output.spark.conf.set(name, value)
         writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self._handle)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.output.root}/_checkpoints/{self.name}").start()
@@ -54,6 +97,12 @@ class StreamJob(ABC):
         """A table of this job's that is kept in buckets of ``key``."""
         return StateTable(self.output, name, columns, bucket=bucket_of(self.output, *key))
 
+    def _follow(self, name: str) -> DataFrame:
+        """The rows that are appended to one of this job's tables, as a stream."""
+        spark, folder = self.output.spark, f"{self.output.root}/{name}"
+        files.make_folder(spark, folder)
+        return read_feed(spark, folder, self.output.declare(name, self.tables[name]))
+
     def _handle(self, batch: DataFrame, number: int) -> None:
         if number <= self.output.marks.get(f"{self.name}:batch", -1):
             # Even a known batch must run, so that Spark's own state advances.

@@ -13,6 +13,7 @@ from lendlake.operators.joins import describe_chart, sum_by_book_column
 from lendlake.operators.reports import monthly_book_counts, monthly_chart
 from lendlake.settings import DEFAULT_POLICY, Policy, require_count
 from lendlake.sources.outputs import OutputFolder, Step
+from lendlake.sources.snapshots import SnapshotTable
 from lendlake.sources.state import StateTable
 from lendlake.streaming.base import DeskFeedJob, StreamJob
 
@@ -21,7 +22,15 @@ def _net(opening: str, closing: str) -> Column:
     return F.count_if(F.col("kind") == opening) - F.count_if(F.col("kind") == closing)
 
 
-class Availability(StreamJob):
+class KeyedCounts(StreamJob):
+    """An aggregate in Spark's state store whose changed rows go to a ``SnapshotTable`` of the job's name."""
+
+    def __init__(self, output: OutputFolder) -> None:
+        super().__init__(output)
+        self.table = SnapshotTable(output, self.name, self.tables[self.name])
+
+
+class Availability(KeyedCounts):
     """Keeps each lent book's free copies in ``availability``, from a stream of activity events."""
 
     name = "availability"
@@ -30,7 +39,6 @@ class Availability(StreamJob):
     def __init__(self, output: OutputFolder, books: DataFrame) -> None:
         super().__init__(output)
         self.books = books
-        self.table = self._state(self.name, self.tables[self.name], "book_id")
 
     def transform(self, activity: DataFrame) -> DataFrame:
         return (
@@ -41,10 +49,10 @@ class Availability(StreamJob):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         stocked = batch.join(self.books, "book_id").withColumn("available", F.col("total_quantity") - F.col("n_loans"))
-        self.table.upsert(step, stocked, ["book_id"], self.table.folders_of(batch))
+        self.table.update(step, stocked, at_most=batch.count())
 
 
-class UserLimits(StreamJob):
+class UserLimits(KeyedCounts):
     """Keeps each active user's open loans and holds in ``user_limits``, from a stream of activity events."""
 
     name = "user_limits"
@@ -53,7 +61,6 @@ class UserLimits(StreamJob):
     def __init__(self, output: OutputFolder, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(output)
         self.policy = policy
-        self.table = self._state(self.name, self.tables[self.name], "user_id")
 
     def transform(self, activity: DataFrame) -> DataFrame:
         return (
@@ -63,7 +70,7 @@ class UserLimits(StreamJob):
         )
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        self.table.upsert(step, batch, ["user_id"])
+        self.table.update(step, batch, at_most=batch.count())
 
 
 class MonthlyChart(StreamJob):

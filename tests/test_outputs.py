@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake import OutputFolder
-from lendlake.sources import files, state
+from lendlake.sources import files
 from lendlake.sources.state import StateTable
 from lendlake.sources.workspace import materialize, new_folder, temporary_steps
 from tests.support import rows_of
@@ -68,17 +68,14 @@ def test_a_mistyped_column_is_refused_before_anything_is_written(spark, out_dir,
     assert set(Path(out_dir).rglob("*")) == before
 
 
-def test_many_small_changes_leave_current_rows_in_few_files(spark, out_dir, monkeypatch, pairs):
-    monkeypatch.setattr(state, "MAX_FILES_PER_FOLDER", 2)
+def test_many_small_changes_leave_current_rows_in_few_files(spark, out_dir, pairs):
     output = OutputFolder(spark, out_dir)
-    table, log = (StateTable(output, name, "key bigint, value string", part=F.lit(0)) for name in ("table", "log"))
+    table = StateTable(output, "table", "key bigint, value string", part=F.lit(0))
     for turn in range(1, 6):
         with output.step() as step:
             table.upsert(step, pairs(f"(NULL, 'v{turn}')", f"({turn}, 'added')"), ["key"])
-            log.add(step, pairs(f"({turn}, 'added')"), ["part=0"])
-        added = [(key, "added") for key in range(1, turn + 1)]
-        assert (rows_of(table.read()), rows_of(log.read())) == ([(None, f"v{turn}"), *added], added)
-    assert len([*Path(out_dir).rglob("*.parquet"), *Path(out_dir).rglob("*.json")]) <= 4
+        assert rows_of(table.read()) == [(None, f"v{turn}"), *[(key, "added") for key in range(1, turn + 1)]]
+    assert len([*Path(out_dir).rglob("*.parquet"), *Path(out_dir).rglob("*.json")]) <= 2
 
 
 def test_only_the_steps_of_a_block_are_removed(spark):

@@ -109,7 +109,42 @@ def test_allocation_waits_for_stragglers_and_announces_as_it_goes(spark, deliver
     assert job.late_events == 1
 
 
-@pytest.mark.parametrize("kind", [LendingDesk, ReturnUpserts, LiveAllocation, OverdueAlerts])
+def test_allocation_takes_each_event_and_return_once_however_late_it_is_delivered(spark, deliver):
+    job = LiveAllocation(OutputFolder(spark), frame(spark, BOOKS, [book(1, quantity=0)]))
+    first = [request(2**62 + 1, 1, 1, 0), request(2, 1, 1, 1), request(3, 1, 1, 400, received=1)]
+    first += [give_back(4, 9, 1, 3), give_back(900, 9, 1, 2, received=3), request(5, 1, 1, 0, received=30)]
+    deliver(job, first)
+    # Copies, another report of the same return, and an event that was held up on its way from the desk.
+    deliver(job, [*first, give_back(6, 9, 1, 31), give_back(7, 8, 1, 4), give_back(8, None, 1, 5)])
+    job.finish()
+    assert rows_of(job.output.read("allocation_actions"), "event_id", "action", "action_ts") == [
+        (2, "granted", day(4)),
+        (2, "queued", day(1)),
+        (3, "queued", day(400)),
+        (2**62 + 1, "granted", day(2)),
+        (2**62 + 1, "queued", day(0)),
+    ]
+    assert job.late_events == 1
+
+
+def test_returns_never_rewrite_the_closed_history(spark, deliver, out_dir):
+    output = OutputFolder(spark, out_dir)
+    output.replace(loans=frame(spark, LOANS, [loan(key, 1, 1, 0, 9 if key >= 20 else None) for key in range(200)]))
+    job = ReturnUpserts(output)
+    history = list(Path(out_dir).glob("loans/is_open=false/*/*.parquet"))
+    for at in (8, 5):
+        deliver(job, [give_back(100 * at + key, key, 1, at) for key in range(40)])
+    assert history and all(path.exists() for path in history)
+    assert rows_of(output.read("loans")) == [loan(key, 1, 1, 0, 9 if key >= 20 else 5) for key in range(200)]
+
+    # Another job may lay the loans out anew, which puts the feed's own closings among the history.
+    with output.step() as step:
+        job.ledger.rewrite(step, job.ledger.read())
+    deliver(job, [give_back(1, 1, 1, 2)])
+    assert rows_of(output.read("loans").groupBy("loan_end").count()) == [(day(2), 1), (day(5), 19), (day(9), 180)]
+
+
+@pytest.mark.parametrize("kind", [LendingDesk, ReturnUpserts, OverdueAlerts])
 def test_a_batch_of_one_event_reads_and_rewrites_few_folders(spark, deliver, out_dir, monkeypatch, kind):
     ids = range(1, 201)
     loans = [loan(key, key, key, 0, 1 if key % 2 else None) for key in ids]
@@ -117,7 +152,7 @@ def test_a_batch_of_one_event_reads_and_rewrites_few_folders(spark, deliver, out
     output = OutputFolder(spark, out_dir)
     output.marks["buckets"] = 16
     output.replace(loans=frame(spark, LOANS, loans))
-    job = kind(output, *{LendingDesk: [users, books], LiveAllocation: [books]}.get(kind, []))
+    job = kind(output, users, books) if kind is LendingDesk else kind(output)
     feeds = (loans, []) if kind is OverdueAlerts else (None, None)
     deliver(job, [*(request(key, key, key, 1) for key in ids), request(500, 1, 1, 9)], feeds[0])
 
