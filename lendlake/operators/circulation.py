@@ -124,24 +124,22 @@ def classify_requests(
     A request comes before a return at the same instant. One that lacks its time, its user or a known
     book is ``invalid``. The others are ``cancelled``, ``queued`` or ``loaned``.
     """
+    changes = level_changes(all_spans(loans, queues)), level_changes(loan_spans(loans))
+    return classify_by_changes(requests, books, *changes, policy)
+
+
+def classify_by_changes(
+    requests: DataFrame, books: DataFrame, user_changes: DataFrame, book_changes: DataFrame, policy: Policy
+) -> DataFrame:
+    """``classify_requests`` against any changes that add up to the users' and the books' levels at each request."""
     requests = materialize(with_book(requests, books, "total_quantity"))
     is_valid = F.isnotnull("ts") & F.isnotnull("user_id") & F.isnotnull("total_quantity")
     valid = requests.where(is_valid)
 
-    per_user = totals_before(
-        valid.select("event_id", "user_id", "ts"),
-        "event_id",
-        level_changes(all_spans(loans, queues)),
-        "user_id",
-        ["n_loans", "n_holds"],
-    )
-    per_book = totals_before(
-        valid.select("event_id", "book_id", "ts", "total_quantity"),
-        "event_id",
-        level_changes(loan_spans(loans)),
-        "book_id",
-        ["n_loans"],
-    ).select("event_id", (F.col("total_quantity") - F.col("n_loans")).alias("available"))
+    by_user, by_book = valid.select("event_id", "user_id", "ts"), valid.drop("user_id")
+    per_user = totals_before(by_user, "event_id", user_changes, "user_id", ["n_loans", "n_holds"])
+    per_book = totals_before(by_book, "event_id", book_changes, "book_id", ["n_loans"])
+    per_book = per_book.select("event_id", (F.col("total_quantity") - F.col("n_loans")).alias("available"))
 
     status = F.when(~can_request(policy), "cancelled").when(F.col("available") <= 0, "queued").otherwise("loaned")
     judged = per_user.join(per_book, "event_id").select(

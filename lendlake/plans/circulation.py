@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.operators import allocation, circulation, events
-from lendlake.settings import DEFAULT_POLICY, EXPORTED_AT, Policy
+from lendlake.functions.times import instant
+from lendlake.operators import allocation, circulation, events, levels
+from lendlake.settings import DEFAULT_PERIOD, DEFAULT_POLICY, EXPORTED_AT, Period, Policy, require_count
+from lendlake.sources.checkpoints import LevelCheckpoints
+from lendlake.sources.outputs import OutputFolder
 from lendlake.sources.tables import read_table, read_tables
+from lendlake.sources.workspace import materialize
 
 
 def open_loans(
@@ -39,6 +43,47 @@ def classify_requests(spark: SparkSession, data_dir: str, policy: Policy = DEFAU
     return circulation.classify_requests(events.distinct_requests(feed), books, loans, queues, policy)
 
 
+def checkpoint_levels(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+    every_days: int = 28,
+    again: bool = False,
+) -> DataFrame:
+    """Store what each user and book had open at regular intervals, for as-of lookups, and return all checkpoints.
+
+    A later run adds the missing ones from the last that it finds. ``again`` takes all anew, after a correction.
+    """
+    require_count("every_days", every_days)
+    days = [period.origin.date() + timedelta(elapsed) for elapsed in range(every_days, period.days + 1, every_days)]
+    checkpoints = LevelCheckpoints(OutputFolder(spark, out_dir))
+    checkpoints.take(days, *read_tables(spark, data_dir, "loans", "queues"), again)
+    return checkpoints.read()
+
+
+def classify_day(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    day: datetime = EXPORTED_AT - timedelta(days=1),
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Tell how the rules would have decided one day's requests, reading only the history since the last checkpoint.
+
+    The day gets a checkpoint of its own in ``out_dir``, so a job that runs daily reads two days of history.
+    """
+    feed, books, loans, queues = read_tables(spark, data_dir, "desk_events", "books", "loans", "queues")
+    checkpoints = LevelCheckpoints(OutputFolder(spark, out_dir))
+    checkpoints.take([day.date()], loans, queues)
+    morning = checkpoints.latest(day.date())
+    night = morning.as_of + timedelta(days=1)
+    that_day = feed.where((feed["ts"] >= instant(morning.as_of)) & (feed["ts"] < instant(night)))
+    changes = materialize(levels.changes_before(night, loans, queues, morning))
+    by_subject = (levels.changes_of(changes, subject) for subject in ("user", "book"))
+    return circulation.classify_by_changes(events.distinct_requests(that_day), books, *by_subject, policy)
+
+
 def next_in_line(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Name who gets each book's next free copy."""
     return circulation.next_in_line(*read_tables(spark, data_dir, "queues", "loans"), policy)
