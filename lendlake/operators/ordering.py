@@ -119,13 +119,14 @@ def running(
     sums: Mapping[str, ColumnOrName] | None = None,
     minima: Mapping[str, ColumnOrName] | None = None,
     descending: bool = False,
+    then: Sequence[str] = (),
 ) -> DataFrame:
     """Add running sums and minima, up to and including each row, within each ``by`` group.
 
     Summed values must not be null. Rows that tie in ``order`` stay in one slice and come in any
-    order, so it should end with an id.
+    order, so it should end with an id. Or ``then`` breaks the ties: it is never sampled, so it may be long.
     """
-    return _scan(_slice(rows, by, order), by, order, sums or {}, minima or {}, descending)
+    return _scan(_slice(rows, by, order), by, [*order, *then], sums or {}, minima or {}, descending)
 
 
 def running_levels(changes: DataFrame, by: Sequence[str], at: str, measures: Sequence[str]) -> DataFrame:
@@ -146,9 +147,10 @@ def assign_dense_ids(
     by: Sequence[str] = (),
     after: int = 0,
     descending: bool = False,
+    then: Sequence[str] = (),
 ) -> DataFrame:
     """Number the rows of each ``by`` group without gaps, from ``after`` + 1, as 64-bit integers."""
-    numbered = running(rows, order, by, sums={name: F.lit(1)}, descending=descending)
+    numbered = running(rows, order, by, sums={name: F.lit(1)}, descending=descending, then=then)
     return numbered.withColumn(name, F.col(name) + after) if after else numbered
 
 
