@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import ColumnOrName, as_column
-from lendlake.llm.expressions import whole_text
+from lendlake.llm.expressions import runs, whole_text
+from lendlake.operators.ordering import assign_dense_ids
 from lendlake.settings import require_count
+from lendlake.sources.workspace import materialize
 
 OPEN, TEXT, MORE, CLOSE = MARKERS = ("<turn>", "<text>", "<more>", "</turn>")
 
 _BLOCK_END = CLOSE + "\n"
+_TURN_ORDER = ("unnumbered", "turn", "role")
 _NEEDS_ESCAPE = r"<(?=\\|" + "|".join(marker[1:] for marker in MARKERS) + ")"
 
 
@@ -33,28 +36,54 @@ def unescape(text: Column) -> Column:
 
 
 def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024) -> DataFrame:
-    """Per ``conv_id`` and ``part``: ``formatted`` and ``loss_spans``, from rows of ``turn``, ``role`` and ``text``.
+    """Per ``conv_id`` and ``part``: ``formatted``, ``loss_spans`` and ``is_whole``, from ``turn``, ``role``, ``text``.
 
     The loss spans give the 0-based ``start`` and the ``length``, in code points, of each text of the
-    ``trained_role`` in ``formatted``. A part holds ``turns_per_part`` consecutive turn numbers, so an
-    endless conversation is never collected in one place. Its parts, in order, join into the whole.
+    ``trained_role`` in ``formatted``. A part holds at most ``turns_per_part`` rows, so an endless conversation
+    is never collected in one place. Its parts, from 0 up, join into the same text whatever their size: a
+    block goes on across a cut. A conversation's only part ``is_whole``.
 
-    A null role or text counts as empty. Null turn numbers make a null part, which comes last. Rows with
+    A null role or text counts as empty, and long texts are taken whole. Null turn numbers come last. Rows with
     the same turn number all stay, ordered by role and text. Rows with a null ``conv_id`` are one
     conversation. Other columns are ignored, and no rows give no rows.
     """
     require_count("turns_per_part", turns_per_part)
-    turn = F.struct("turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    numbered = turns.select("conv_id", F.expr(f"turn DIV {turns_per_part}").alias("part"), turn.alias("turn"))
-    blocks = _merge_neighbours(F.sort_array(F.collect_list("turn")))
-    pieces = F.flatten(F.transform(blocks, lambda block: _pieces(block, trained_role)))
-    parts = numbered.groupBy("conv_id", "part").agg(pieces.alias("pieces"))
-    formatted = F.array_join("pieces.text", "").alias("formatted")
-    return parts.select("conv_id", "part", formatted, _loss_spans(F.col("pieces")).alias("loss_spans"))
+    said = [whole_text(name).alias(name) for name in ("role", "text")]
+    placed = _in_parts(turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *said), turns_per_part)
+    blocks = runs(F.sort_array(F.collect_list(F.struct("side", *_TURN_ORDER, "text"))), lambda turn: turn["role"])
+    pieces = F.flatten(F.transform(blocks, lambda block: _pieces(block, trained_role))).alias("pieces")
+    parts = placed.groupBy("conv_id", "part").agg(pieces, F.bool_and(F.col("side") == 0).alias("is_whole"))
+    formatted, spans = F.array_join("pieces.text", ""), _loss_spans(F.col("pieces"))
+    return parts.where(F.size("pieces") > 0).select(
+        "conv_id", "part", formatted.alias("formatted"), spans.alias("loss_spans"), "is_whole"
+    )
+
+
+def digest_chats(parts: DataFrame) -> DataFrame:
+    """What the output of ``format_chats`` reads back as, per ``conv_id``, to be compared with its source.
+
+    ``turns_sha256`` digests the role and the text of all ``n_turns``, each followed by a line feed. ``loss_sha256``
+    digests the ``loss_chars`` code points under the mask, unescaped. ``formatted_chars`` is the output's length.
+    A SHA-256 cannot be put together from pieces, so a conversation of several parts is joined in one task.
+    """
+    names = ("formatted", "masked")
+    parts = parts.withColumn("masked", F.array_join(masked_texts("formatted", "loss_spans"), ""))
+    in_order = F.sort_array(F.collect_list(F.struct("part", *names)))
+    joined = parts.where("NOT is_whole").groupBy("conv_id").agg(*[F.array_join(in_order[name], "") for name in names])
+    lines = F.transform(read_turns("formatted"), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    chats = parts.where("is_whole").select("conv_id", *names).union(joined).withColumn("lines", lines)
+    return chats.select(
+        "conv_id",
+        F.size("lines").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
+        F.char_length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
 
 
 def read_turns(formatted: ColumnOrName) -> Column:
-    """The turns of a formatted text, as an array of ``role`` and ``text``, as they were before merging."""
+    """The turns of a whole conversation, as an array of ``role`` and ``text``, as they were before merging."""
 
     def turns_of(halves: Column) -> Column:
         role = unescape(halves[0]).alias("role")
@@ -71,32 +100,35 @@ def masked_texts(formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column:
     return F.transform(loss_spans, lambda span: unescape(formatted.substr(span["start"] + 1, span["length"])))
 
 
-def _merge_neighbours(turns: Column) -> Column:
-    """Sorted turns as blocks of one ``role`` and its ``texts``."""
-
-    def block(role: Column, texts: Column) -> Column:
-        return F.array(F.struct(role.alias("role"), texts.alias("texts")))
-
-    def add(blocks: Column, turn: Column) -> Column:
-        last, text = F.get(blocks, F.size(blocks) - 1), F.array(turn["text"])
-        extended = F.concat(F.slice(blocks, 1, F.size(blocks) - 1), block(turn["role"], F.concat(last["texts"], text)))
-        return F.when(last["role"] == turn["role"], extended).otherwise(F.concat(blocks, block(turn["role"], text)))
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Each turn in its ``part``, at ``side`` 0. The roles just before and after a part are there too, at -1 and 1."""
+    counted = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = materialize(counted.where(F.col("count") > size).drop("count"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    # Whatever their order, the turns of a short conversation are in part 0, which saves numbering them.
+    uncut = turns.join(long_ids, is_long, "left_anti").selectExpr("*", "0L AS part", "0 AS side")
 
-    return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
+    cut = turns.join(long_ids, is_long, "left_semi").withColumn("opening", F.substring("text", 1, 32))
+    numbered = assign_dense_ids(cut, [*_TURN_ORDER, "opening"], "place", ["conv_id"], after=-1, then=["text"])
+    sides = numbered.withColumn("side", F.explode(F.lit([-1, 0, 1]))).withColumns(
+        {"part": F.expr(f"(place - side) DIV {size}"), "text": F.expr("IF(side = 0, text, '')")}
+    )
+    return uncut.union(sides.where(f"side = 0 OR place >= side AND part <> place DIV {size}").select(*uncut.columns))
 
 
 def _pieces(block: Column, trained_role: str) -> Column:
-    """A block's markers and escaped texts in order, each with whether it is ``trained`` on."""
+    """The markers and escaped texts of a block's own turns in order, each with whether it is ``trained`` on."""
 
     def piece(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
-    def introduced(text: Column, number: Column) -> Column:
-        opening = F.concat(F.lit(OPEN), escape(block["role"]), F.lit(TEXT))
-        marker = F.when(number == 0, opening).otherwise(MORE)
-        return F.array(piece(marker), piece(escape(text), block["role"] == trained_role))
+    def marked(turn: Column, number: Column) -> Column:
+        before = F.when(number == 0, F.concat(F.lit(OPEN), escape(turn["role"]), F.lit(TEXT))).otherwise(MORE)
+        after = F.when(number == F.size(block) - 1, _BLOCK_END).otherwise("")
+        text = piece(escape(turn["text"]), turn["role"] == trained_role)
+        return F.when(turn["side"] == 0, F.array(piece(before), text, piece(after))).otherwise(F.array())
 
-    return F.concat(F.flatten(F.transform(block["texts"], introduced)), F.array(piece(F.lit(_BLOCK_END))))
+    return F.flatten(F.transform(block, marked))
 
 
 def _loss_spans(pieces: Column) -> Column:

@@ -1,22 +1,46 @@
 """All chat turns here are made up for the tests."""
 
 import random
+import re
+from hashlib import sha256
+from itertools import groupby
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from lendlake.llm.chat import MARKERS, format_chats, masked_texts, read_turns
+from lendlake.llm.chat import MARKERS, digest_chats, format_chats, masked_texts, read_turns
 from tests.llm.corpus import ODD_TEXTS, assert_runs_in_the_jvm
+from tests.support import assert_same_rows
 
 SCHEMA = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
 
 
-def formatted(spark, rows, **options) -> list:
+def parts_of(spark, rows, **options):
     turns = spark.createDataFrame(pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA))
-    parts = format_chats(turns.withColumns({"part": F.lit("extra"), "pieces": F.lit(0)}), **options)
-    parts = parts.withColumns({"turns": read_turns("formatted"), "masked": masked_texts("formatted", "loss_spans")})
+    return format_chats(turns.withColumns({"part": F.lit("extra"), "pieces": F.lit(0), "side": F.lit(9)}), **options)
+
+
+def formatted(spark, rows, **options) -> list:
+    turns, masked = F.when(F.col("is_whole"), read_turns("formatted")), masked_texts("formatted", "loss_spans")
+    parts = parts_of(spark, rows, **options).withColumns({"turns": turns, "masked": masked})
     assert_runs_in_the_jvm(parts)
-    return parts.orderBy("conv_id", F.asc_nulls_last("part")).collect()
+    return sorted(parts.collect(), key=lambda part: (part.conv_id or 0, part.part))
+
+
+def plain_turns(rows, conv_id) -> list[tuple[str, str]]:
+    own = [(turn is None, turn or 0, role or "", text or "") for key, turn, role, text in rows if key == conv_id]
+    return [turn[2:] for turn in sorted(own)]
+
+
+def plain_format(turns) -> str:
+    def escaped(text: str) -> str:
+        return re.sub(r"<(?=\\|/?turn>|text>|more>)", r"<\\", text)
+
+    return "".join(
+        f"<turn>{escaped(role)}<text>{'<more>'.join(escaped(text) for _, text in block)}</turn>\n"
+        for role, block in groupby(turns, key=lambda turn: turn[0])
+    )
 
 
 def test_neighbouring_turns_of_one_role_merge_and_only_answers_are_masked(spark):
@@ -48,11 +72,32 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
 
 def test_tied_repeated_and_unnumbered_turns_all_stay(spark):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "b"), (None, 1, "user", "a")]
-    assert [[turn.text for turn in part.turns] for part in formatted(spark, rows)] == [["a", "b", "b"], ["last"]]
+    assert [[turn.text for turn in part.turns] for part in formatted(spark, rows)] == [["a", "b", "b", "last"]]
     assert formatted(spark, []) == []
 
 
-def test_an_endless_conversation_comes_in_bounded_parts(spark):
-    parts = formatted(spark, [(1, n, ("user", "assistant")[n % 2], str(n)) for n in range(3000)])
-    assert [len(part.turns) for part in parts] == [1024, 1024, 952]
-    assert [turn.text for part in parts for turn in part.turns] == [str(n) for n in range(3000)]
+@pytest.mark.parametrize("size", [1, 2, 1024])
+def test_parts_of_any_size_join_into_the_plainly_formatted_text(spark, size):
+    draw, numbers = random.Random(size), [None, -5, 0, 1, 1023, 1024, 2**40]
+    roles, texts = ["user", "assistant", "assistant", None], [None, "a", "<more>🙂", "x" * 40 + "1", "x" * 40 + "0"]
+    lengths = {None: 30, 1: 1, 2: 2, 3: 7, 4: 2048}
+    rows = [(key, *map(draw.choice, (numbers, roles, texts))) for key, n in lengths.items() for _ in range(n)]
+    parts, digests = formatted(spark, rows, turns_per_part=size), []
+    for key, length in lengths.items():
+        own, turns = [part for part in parts if part.conv_id == key], plain_turns(rows, key)
+        answers = [text for role, text in turns if role == "assistant"]
+        assert [part.part for part in own] == list(range(-(-length // size)))
+        assert "".join(part.formatted for part in own) == plain_format(turns)
+        assert [text for part in own for text in part.masked] == answers
+        said, masked = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(answers)
+        said_digest, masked_digest = (sha256(text.encode()).hexdigest() for text in (said, masked))
+        digests.append((key, length, said_digest, len(masked), masked_digest, len(plain_format(turns))))
+    assert_same_rows(digest_chats(parts_of(spark, rows, turns_per_part=size)).collect(), digests)
+
+
+@pytest.mark.parametrize("turn", ["id", "bigint(NULL)"])
+def test_an_endless_conversation_comes_in_bounded_parts(spark, turn):
+    turns = spark.range(100_000).selectExpr("1 conv_id", f"{turn} turn", "'assistant' role", "lpad(id, 5, '0') text")
+    parts = sorted(format_chats(turns).select("part", F.size("loss_spans"), "formatted").collect())
+    assert [part[1] for part in parts] == [1024] * 97 + [672]
+    assert "".join(part.formatted for part in parts) == plain_format(("assistant", f"{n:05}") for n in range(100_000))
