@@ -21,30 +21,31 @@ from lendlake.llm.expressions import let, runs, whole_text
 CELLS_PER_DIGEST = 3
 # A fingerprint has this many cells for each of the three hashes, and mostly decodes up to ten changes.
 FINGERPRINT_WIDTH = 8
-# From this length on, a paragraph ends with its sentence.
-FULL_PARAGRAPH_CHARS = 200
+# Where a paragraph ends, for each unit that a caller may choose.
+BREAKS = {"line": r"\n", "sentence": r"\n| (?<=[.!?] )|(?<=[。！？])"}
 
-_PARAGRAPH = rf"[^\n]{{{FULL_PARAGRAPH_CHARS},}}?(?:[.!?] |[。！？])|[^\n]+"
 _WIDTHS = [FINGERPRINT_WIDTH * 4**retry for retry in range(16)]
 _NO_DIGESTS = "CAST(array() AS array<bigint>)"
 
 
-def paragraphs(text: ColumnOrName = "text") -> Column:
+def paragraphs(text: ColumnOrName = "text", unit: str = "line") -> Column:
     """The paragraphs of a text that are not blank, without outer spaces. A null text has none.
 
-    A paragraph ends at a line break, or else with the first sentence that ends after ``FULL_PARAGRAPH_CHARS``
-    characters. Extracted text has often lost its line breaks, and one edit would then change all of it.
+    A paragraph is a ``line``, or with the unit ``sentence`` each sentence of a line. That suits extracted
+    text which has lost its line breaks, where one edit would otherwise change all of it.
     """
-    pieces = F.regexp_extract_all(whole_text(text), F.lit(_PARAGRAPH), 0)
+    if unit not in BREAKS:
+        raise ValueError(f"unit must be one of {tuple(BREAKS)}, not {unit!r}")
+    pieces = F.split(whole_text(text), BREAKS[unit])
     return F.array_remove(F.transform(pieces, lambda piece: F.trim(piece, F.lit(" \t\r"))), "")
 
 
-def paragraph_digests(text: ColumnOrName = "text") -> Column:
+def paragraph_digests(text: ColumnOrName = "text", unit: str = "line") -> Column:
     """The distinct ``xxhash64`` digests of a text's paragraphs."""
-    return F.array_distinct(F.transform(paragraphs(text), lambda paragraph: F.xxhash64(paragraph)))
+    return F.array_distinct(F.transform(paragraphs(text, unit), lambda paragraph: F.xxhash64(paragraph)))
 
 
-def sketch(text: ColumnOrName = "text") -> Column:
+def sketch(text: ColumnOrName = "text", unit: str = "line") -> Column:
     """A struct of the text's ``fingerprint`` and of the ``digests`` from which wider tables can be built.
 
     The fingerprint is a string of at most 24 cells, ``[place:tally:digests:checks ...]`` in hexadecimal.
@@ -59,7 +60,7 @@ def sketch(text: ColumnOrName = "text") -> Column:
         fingerprint = F.concat(F.lit("["), F.array_join(F.transform(cells, spell), " "), F.lit("]"))
         return F.struct(fingerprint.alias("fingerprint"), digests.alias("digests"))
 
-    return let(paragraph_digests(text), of_digests)
+    return let(paragraph_digests(text, unit), of_digests)
 
 
 def compare(old: ColumnOrName, new: ColumnOrName) -> Column:
@@ -91,18 +92,21 @@ def compare(old: ColumnOrName, new: ColumnOrName) -> Column:
     return let(F.struct(old.alias("old"), new.alias("new"), _parse(old["fingerprint"], 1).alias("old_cells")), of_pair)
 
 
-def with_fingerprints(docs: DataFrame) -> DataFrame:
+def with_fingerprints(docs: DataFrame, unit: str = "line") -> DataFrame:
     """Every row with the ``fingerprint`` of its whole ``text``, in place of any column of that name.
 
     Null, empty and blank texts have the fingerprint ``[]``. Rows are independent, so ids may be null
     or repeated, and no rows give no rows.
     """
-    return docs.withColumn("fingerprint", sketch()["fingerprint"])
+    return docs.withColumn("fingerprint", sketch("text", unit)["fingerprint"])
 
 
-def with_changes(versions: DataFrame, old_text: str, new_text: str) -> DataFrame:
-    """Every row with the ``changes`` between two of its texts, as ``compare`` gives them. Null counts as empty."""
-    sketched = versions.withColumn("changes", F.array(sketch(old_text), sketch(new_text)))
+def with_changes(versions: DataFrame, old_text: str, new_text: str, unit: str = "line") -> DataFrame:
+    """Every row with the ``changes`` between two of its whole texts, as ``compare`` gives them.
+
+    Null counts as empty. A column ``changes`` is replaced, others stay, and no rows give no rows.
+    """
+    sketched = versions.withColumn("changes", F.array(sketch(old_text, unit), sketch(new_text, unit)))
     return sketched.withColumn("changes", compare(F.col("changes")[0], F.col("changes")[1]))
 
 

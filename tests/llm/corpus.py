@@ -50,18 +50,12 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def paragraphs_of(text: str | None) -> set[str]:
-    """The distinct lines of a text, each cut again at a sentence's end once 200 characters have gone by."""
-    found = []
-    for line in (text or "").split("\n"):
-        start = 0
-        for at, character in enumerate(line):
-            is_full_width = character in "。！？"
-            if at - start >= 200 and (is_full_width or line[at : at + 2] in (". ", "! ", "? ")):
-                found.append(line[start : at + 1])
-                start = at + (1 if is_full_width else 2)
-        found.append(line[start:])
-    return {paragraph.strip(" \t\r") for paragraph in found} - {""}
+def paragraphs_of(text: str | None, unit: str = "line") -> set[str]:
+    """The distinct lines of a text, or the sentences of those."""
+    text = text or ""
+    for ending in (". ", "! ", "? ", *"。！？") if unit == "sentence" else ():
+        text = text.replace(ending, ending + "\n")
+    return {paragraph.strip(" \t\r") for paragraph in text.split("\n")} - {""}
 
 
 def lower_ascii(text: str | None) -> str:

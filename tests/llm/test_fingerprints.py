@@ -5,7 +5,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lendlake.llm.fingerprints import FINGERPRINT_WIDTH, compare, sketch, with_changes, with_fingerprints
+from lendlake.llm.fingerprints import FINGERPRINT_WIDTH, compare, paragraphs, sketch, with_changes, with_fingerprints
 from tests.llm.corpus import ODD_TEXTS, assert_runs_in_the_jvm, documents, paragraphs_of, prose
 
 
@@ -13,8 +13,8 @@ def numbered(numbers) -> str:
     return "\n".join(f"paragraph {number}" for number in numbers)
 
 
-def digests_of(text: str | None) -> set[int]:
-    digests = (xxhash.xxh64(paragraph.encode(), seed=42).digest() for paragraph in paragraphs_of(text))
+def digests_of(text: str | None, unit: str = "line") -> set[int]:
+    digests = (xxhash.xxh64(paragraph.encode(), seed=42).digest() for paragraph in paragraphs_of(text, unit))
     return {int.from_bytes(digest, "big", signed=True) for digest in digests}
 
 
@@ -43,12 +43,21 @@ def test_an_edit_in_a_text_without_line_breaks_changes_only_the_paragraphs_near_
     sentences = [prose(seed, 3 + seed % 23) for seed in range(300)]
     edits = [[*sentences[:at], "one more sentence", *sentences[at:]] for at in (0, 150, 300)]
     pairs = [(sentence_end.join(sentences), sentence_end.join(edit)) for edit in edits]
-    for old, new, changes in with_changes(versions(spark, pairs), "old", "new").collect():
-        old, new = digests_of(old), digests_of(new)
+    for old, new, changes in with_changes(versions(spark, pairs), "old", "new", "sentence").collect():
+        old, new = digests_of(old, "sentence"), digests_of(new, "sentence")
         assert (changes.removed, changes.added) == (sorted(old - new), sorted(new - old))
         assert 0.9 < changes.likeness < 1
 
 
+def test_the_unit_alone_says_where_a_text_of_any_length_is_cut(spark):
+    docs = documents(spark, [(n, "So it is. " * n) for n in (1, 2, 500)])
+    cut = docs.select("doc_id", F.size(paragraphs(unit="line")), F.size(paragraphs(unit="sentence")))
+    assert sorted(cut.collect()) == [(1, 1, 1), (2, 1, 2), (500, 1, 500)]
+    assert with_changes(docs.limit(0), "text", "text").collect() == []
+    with pytest.raises(ValueError, match="unit"):
+        paragraphs(unit="page")
+
+
 def test_stored_fingerprints_alone_decode_small_changes_only(spark):
     pairs = versions(spark, [(numbered(range(500)), numbered(range(shift, 500))) for shift in (3, 200)])
     no_digests = F.lit(None).cast("array<bigint>")
