@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm import exact_dedup, importance, infilling, jaccard, licenses, mixing, quality, quality_rules
+from lendlake.llm.license_templates import SYSTEM_LICENSES, license_catalog, read_license_texts
 from lendlake.llm.sentencepiece_codec import encode_texts
 from lendlake.llm.shingle_ranking import Similarity
 from lendlake.llm.token_counts import with_token_counts
@@ -172,10 +173,10 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_texts(read_corpus_table(spark, data_dir).select("doc_id", "text")).drop("text")
 
 
-def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the licenses whose wording each document contains."""
-    docs = read_corpus_table(spark, data_dir)
-    return licenses.summarize_licenses(docs, licenses.find_licenses(docs))
+def license_scan(spark: SparkSession, data_dir: str, texts_dir: str = SYSTEM_LICENSES) -> DataFrame:
+    """List the licenses that each document holds, applies or names, with the full texts in ``texts_dir``."""
+    docs, catalog = read_corpus_table(spark, data_dir), license_catalog(read_license_texts(spark, texts_dir))
+    return licenses.summarize_licenses(docs, licenses.find_licenses(docs, catalog))
 
 
 def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:

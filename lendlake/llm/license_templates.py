@@ -1,54 +1,172 @@
-"""The wording by which common licenses are recognised."""
+"""The catalog of license wordings: short public licenses, standard notices, SPDX tags, names, and texts from files."""
 
-# Short notices and standard passages of public licenses, by SPDX identifier.
-LICENSE_TEMPLATES = {
-    "AGPL-3.0": ("GNU Affero General Public License, version 3",),
-    "Apache-2.0": (
-        "Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
-        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
-        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
-        "See the License for the specific language governing permissions and limitations under the License.",
-    ),
-    "BSD-2-Clause": (
-        "BSD 2-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met: Redistributions of source code must retain the above copyright "
-        "notice, this list of conditions and the following disclaimer.",
-    ),
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from itertools import product
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from lendlake.sources import files
+
+# Where Debian and Ubuntu keep the full texts of the common licenses.
+SYSTEM_LICENSES = "file:/usr/share/common-licenses"
+
+
+class Wording(NamedTuple):
+    """Words that stand for a ``license``: its ``text``, a ``notice`` that applies it, a ``tag`` or a ``mention``."""
+
+    license: str
+    kind: str
+    text: str
+
+
+# The short public licenses word for word, by SPDX identifier. The two BSD licenses share all but one clause.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+    "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, "
+    "INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF "
+    "SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY "
+    "THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING "
+    "IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+SHORT_TEXTS = {
+    "BSD-2-Clause": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
     "BSD-3-Clause": (
-        "BSD 3-Clause License",
-        "nor the names of its contributors may be used to endorse or promote products derived from this software "
-        "without specific prior written permission.",
+        f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written permission. "
+        f"{_BSD_DISCLAIMER}"
     ),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
-    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0", "Attribution-NonCommercial-NoDerivatives 4.0"),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike 4.0"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
-    "CC0-1.0": ("CC0 1.0",),
-    "GPL-2.0": ("GNU General Public License, version 2",),
-    "GPL-3.0": ("GNU General Public License, version 3",),
     "ISC": (
-        "under the ISC License",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-    "LGPL-3.0": ("Lesser General Public License, version 3",),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
-    "LicenseRef-GPL-Family": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation",
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE '
+        "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR "
+        "ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, "
+        "DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+        "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
     ),
     "MIT": (
-        "the MIT License",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-        "the Software, and to permit persons to whom the Software is furnished to do so",
+        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions: The above copyright notice and this permission notice shall be included in all copies or "
+        'substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS '
+        "OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE "
+        "AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR "
+        "OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION "
+        "WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
     ),
+}
+
+# The notices that these licenses ask to be put at the head of a work.
+NOTICES = {
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS '
+        "OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License."
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ),
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+}
+# The notice that all GNU software licenses share, and the names and versions of the GNU licenses.
+_GNU_NOTICE = (
+    "is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the Free "
+    "Software Foundation, either version {version} of the License, or (at your option) any later version."
+)
+_GNU = (
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
+    ("GPL", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "GNU Library General Public License", ("2",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+)
+
+# The elements of the Creative Commons licenses, their six combinations and their versions.
+_CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivs", "SA": "ShareAlike"}
+_CC_COMBINATIONS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+# How the other licenses are named in running text.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0"),
+    "Artistic-1.0-Perl": ("Perl Artistic License",),
+    "Artistic-2.0": ("Artistic License 2.0",),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": ("BSD 3-Clause License",),
+    "BSL-1.0": ("Boost Software License",),
+    "CC0-1.0": ("CC0 1.0",),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License v. 2.0"),
+    "ISC": ("the ISC License",),
+    "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
+    "MIT": ("the MIT License",),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
-    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
+
+# The SPDX identifiers of the files in ``SYSTEM_LICENSES`` that are named otherwise.
+_FILE_IDENTIFIERS = {"Artistic": "Artistic-1.0-Perl", "BSD": "BSD-3-Clause"}
+
+
+def license_catalog(texts: list[Wording] | None = None) -> list[Wording]:
+    """The built-in wordings and some more ``texts``, with an SPDX tag for every license among them."""
+    wordings = [Wording(name, "text", text) for name, text in SHORT_TEXTS.items()]
+    wordings += [Wording(name, "notice", text) for name, text in NOTICES.items()]
+    wordings += [Wording(name, "mention", text) for name, mentions in NAMES.items() for text in mentions]
+    wordings += [*_gnu_wordings(), *_creative_commons_wordings(), *(texts or [])]
+    names = sorted({wording.license for wording in wordings})
+    names += [name + choice for name in names if re.match("(A|L|)GPL-|GFDL-", name) for choice in ("-only", "-or-later")]
+    return wordings + [Wording(name, "tag", f"SPDX-License-Identifier: {name}") for name in names]
+
+
+def read_license_texts(spark: SparkSession, folder: str) -> list[Wording]:
+    """The full texts in a folder of files named by SPDX identifier, with or without ``.txt``.
+
+    A version without a dot gets ``.0``. Of files with the same text, such as ``GPL`` and ``GPL-3``, the one with
+    the longest name counts. Raises ``FileNotFoundError`` if there are none.
+    """
+    names = {}
+    for file in sorted(files.list_names(spark, folder), key=len):
+        name = re.sub(r"(-\d)$", r"\1.0", file.removesuffix(".txt"))
+        names[files.read(spark, f"{folder}/{file}").decode(errors="replace")] = _FILE_IDENTIFIERS.get(name, name)
+    if not names:
+        raise FileNotFoundError(f"there are no license texts in {folder}")
+    return sorted(Wording(name, "text", text) for text, name in names.items())
+
+
+def _gnu_wordings() -> Iterator[Wording]:
+    for family, name, versions in _GNU:
+        for version in versions:
+            identifier = f"{family}-{float(version)}"
+            yield Wording(identifier, "mention", f"{name}, version {version}")
+            yield Wording(identifier, "mention", f"{name} v{version}")
+            if family != "GFDL":
+                yield Wording(identifier, "notice", _GNU_NOTICE.format(name=name, version=version))
+
+
+def _creative_commons_wordings() -> Iterator[Wording]:
+    for code, version in product(_CC_COMBINATIONS, _CC_VERSIONS):
+        name = "-".join(_CC_ELEMENTS[element] for element in code.split("-"))
+        name = name.replace("NoDerivs", "NoDerivatives") if version == "4.0" else name
+        identifier, full_name = f"CC-{code}-{version}", f"Creative Commons {name} {version}"
+        yield Wording(identifier, "tag", f"creativecommons.org/licenses/{code}/{version}")
+        yield Wording(identifier, "notice", f"is licensed under a {full_name}")
+        yield Wording(identifier, "mention", full_name)
+        yield Wording(identifier, "mention", f"CC {code} {version}")

@@ -1,14 +1,17 @@
-"""Finding license wording in documents, with Spark expressions only.
+"""Finding licenses in documents, and telling a license's text from a mention of it, with Spark expressions only.
 
-Texts and templates become shingles of three words, ignoring case and punctuation. A text is cut
-into windows that overlap by half, at one width for each class of template length. MinHash bands of
-each window retrieve templates, and the exact share of a template's shingles that the window contains
-then decides.
+Texts and wordings become shingles of three words, ignoring case and punctuation, and long wordings are cut into
+*passages*. A text is cut into windows that overlap by half, at one width for each class of passage length.
+MinHash bands of each window retrieve passages, and the exact share of a passage's shingles that the window
+contains then decides.
 
-A window that contains enough of a template has a known least Jaccard similarity with it, and each
+A window that contains enough of a passage has a known least Jaccard similarity with it, and each
 width gets as many bands as make a miss less likely than ``miss_probability`` at that worst case.
-Shingles with a word that no template of the width has cannot add to containment. They are left out
-before signing, which only raises the similarity and leaves most windows with nothing to sign.
+A shingle that no passage of the width has cannot add to containment. A Bloom filter leaves most of
+those out before signing, which only raises the similarity and leaves most windows with nothing to sign.
+
+Licenses borrow from one another and name one another. So each matched word is credited to the one wording
+that the document fits best, and a wording is reported only if it keeps a fair share of its matches.
 """
 
 from __future__ import annotations
@@ -16,33 +19,36 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.bloom import build_filter, may_contain
 from lendlake.llm.expressions import let, positions, runs, whole_text
-from lendlake.llm.license_templates import LICENSE_TEMPLATES
+from lendlake.llm.license_templates import Wording
+from lendlake.sources.workspace import materialize, temporary_steps
 
 SHINGLE_WORDS = 3
 HASHES_PER_BAND = 2
-# A match may be this many times as long as its template, for inserted words, and still lie in one window.
+PASSAGE_SHINGLES = 50
+# In a wording this short, such as a name with its version, one other word means another license. It must match whole.
+VERBATIM_SHINGLES = 12
+# A match may be this many times as long as its passage, for inserted words, and still lie in one window.
 STRETCH = 1.25
-# Templates and their bands are broadcast, so a larger catalog is refused.
+# The share of its matches that a wording must be credited with, and the coverage below which a text is an excerpt.
+OWN_SHARE = 0.25
+EXCERPT_COVERAGE = 0.5
+# Passages and their bands are broadcast, so a larger catalog is refused.
 MAX_CATALOG_BYTES = 2**23
 MAX_BAND_KEYS = 2**22
 
-
-@dataclass(frozen=True)
-class WindowScale:
-    """The windows of ``width`` shingles: their ``bands``, and the words and fewest shingles that can make a match."""
-
-    width: int
-    bands: int
-    least_shared: int
-    vocabulary: tuple[str, ...]
+_PASSAGE = (
+    "license: string, kind: string, wording: int, size: int, passage: int, shingles: array<string>, "
+    "least_shared: int, width: int, bands: int"
+)
+_SCALE = "width: int, bands: int, least_shared: int"
 
 
 def bands_needed(jaccard: float, miss_probability: float) -> int:
@@ -50,35 +56,59 @@ def bands_needed(jaccard: float, miss_probability: float) -> int:
     return math.ceil(math.log(miss_probability) / math.log1p(-(jaccard**HASHES_PER_BAND)))
 
 
-def find_licenses(
-    docs: DataFrame,
-    templates: Mapping[str, Sequence[str]] = LICENSE_TEMPLATES,
-    min_containment: float = 0.8,
-    miss_probability: float = 1e-4,
+def match_passages(
+    docs: DataFrame, catalog: Sequence[Wording], min_containment: float = 0.8, miss_probability: float = 1e-4
 ) -> DataFrame:
-    """One row per ``doc_id`` and ``license`` found: its best ``containment``, and that window's 0-based ``first_word``.
+    """One row per ``doc_id``, window and ``passage`` that it contains enough of, with their ``shared`` shingles.
 
-    ``templates`` gives the wordings of each license, of at least three words each. Of equally good
-    windows the first counts. Null and empty texts match nothing. Rows with the same id, or with a null
-    id, are reported together. Other columns are ignored. No text is shuffled.
+    ``places`` are the 0-based words at which those start. A passage has its ``wording``'s place in the catalog,
+    its ``license`` and ``kind``, and as ``size`` the shingles of all its passages. Null and empty texts match
+    nothing, long ones are read whole, and other columns are ignored. Only retrieved windows are shuffled.
     """
     if not 0 < min_containment <= 1 or not 0 < miss_probability < 1:
         raise ValueError("min_containment must be above 0 and at most 1, and miss_probability between 0 and 1")
-    catalog, scales = _catalog(docs.sparkSession, templates, min_containment, miss_probability)
-    windows = docs.select("doc_id", F.inline(let(_words(whole_text()), lambda words: _windows(words, scales))))
-    index = _with_band_keys(catalog).select("band_key", "template")
+    passages, scales = _passages(docs.sparkSession, catalog, min_containment, miss_probability)
+    known = _known_shingles(passages)
+    windows = docs.select("doc_id", F.inline(let(_words(whole_text()), lambda words: _windows(words, scales, known))))
+    index = _with_band_keys(passages).select("band_key", "passage")
     retrieved = _with_band_keys(windows).join(F.broadcast(index), "band_key")
-    candidates = retrieved.select("doc_id", "first_word", "shingles", "template").distinct()
+    candidates = retrieved.select("doc_id", "starts", "shingles", "passage").distinct()
+
+    compared = candidates.join(F.broadcast(passages.withColumnRenamed("shingles", "wanted")), "passage")
+    verified = compared.withColumn("shared", F.size(F.array_intersect("wanted", "shingles")))
+    places = F.filter("starts", lambda _, at: F.array_contains("wanted", F.col("shingles")[at])).alias("places")
+    described = "doc_id", "license", "kind", "wording", "size", "passage", "shared"
+    return verified.where("shared >= least_shared").select(*described, places)
+
+
+def find_licenses(
+    docs: DataFrame, catalog: Sequence[Wording], min_containment: float = 0.8, miss_probability: float = 1e-4
+) -> DataFrame:
+    """One row per ``doc_id`` and ``license``, with the ``kind``, ``coverage`` and ``first_word`` of its best wording.
 
-    wanted = catalog.select("template", "license", F.col("shingles").alias("wanted"))
-    containment = F.size(F.array_intersect("wanted", "shingles")) / F.size("wanted")
-    matches = candidates.join(F.broadcast(wanted), "template").withColumn("containment", containment)
-    first_best = F.min_by("first_word", F.struct(-F.col("containment"), "first_word"))
-    return (
-        matches.where(F.col("containment") >= min_containment)
-        .groupBy("doc_id", "license")
-        .agg(F.max("containment").alias("containment"), first_best.alias("first_word"))
-    )
+    Coverage is the share of the wording's shingles found in matched passages, and ``first_word`` counts from 0.
+    A license's ``text`` of which under half is there has the kind ``excerpt``. Of wordings that fit equally well,
+    the earlier in the catalog wins. Rows with the same id, or with a null id, are reported together. Other odd
+    rows are as in ``match_passages``, and no rows give no rows.
+    """
+    with temporary_steps() as keep:
+        matches = keep(match_passages(docs, catalog, min_containment, miss_probability))
+    # As a struct, a null id is a key like any other.
+    matches = matches.withColumn("doc", F.struct("doc_id"))
+    described = ["doc", "wording", "license", "kind", "size"]
+    best = matches.groupBy(*described, "passage").agg(F.max("shared").alias("shared"))
+    fits = best.groupBy(*described).agg(F.sum("shared").alias("shared")).withColumn("coverage", F.expr("shared / size"))
+    is_excerpt = (F.col("kind") == "text") & (F.col("coverage") < EXCERPT_COVERAGE)
+    fits = fits.withColumn("kind", F.when(is_excerpt, "excerpt").otherwise(F.col("kind")))
+    # Much of a wording, and little of it missing: a license outranks both its shorter and its longer relatives.
+    fit = F.struct(F.expr("-shared * coverage AS rank"), "wording", "license", "kind", "coverage", "shared")
+
+    claims = matches.select("doc", "wording", "places").join(fits.withColumn("fit", fit), ["doc", "wording"])
+    credited = claims.withColumn("place", F.explode("places")).groupBy("doc", "place").agg(F.min("fit").alias("fit"))
+    own = credited.groupBy("doc", "fit").agg(F.count("*").alias("words"), F.min("place").alias("first_word"))
+    standing = own.where(F.col("words") >= OWN_SHARE * F.col("fit.shared"))
+    found = standing.groupBy("doc.doc_id", "fit.license").agg(F.min(F.struct("fit", "first_word")).alias("best"))
+    return found.select("doc_id", "license", "best.fit.kind", "best.fit.coverage", "best.first_word")
 
 
 def summarize_licenses(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -86,7 +116,7 @@ def summarize_licenses(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     Both arrays are empty for a document without a match. No rows give no rows.
     """
-    match = F.struct("license", "containment", "first_word")
+    match = F.struct("license", "kind", "coverage", "first_word")
     listed = found.groupBy(F.col("doc_id").alias("found_id")).agg(F.sort_array(F.collect_list(match)).alias("matches"))
     rows = docs.select("doc_id").join(listed, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
     has_license, matches = F.isnotnull("matches").alias("has_license"), F.coalesce("matches", F.array())
@@ -97,71 +127,90 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """A table that lives in the plan, so that reading it starts no Python on the executors."""
-    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+def _literal(values: list, kind: str) -> Column:
+    """An array that lives in the plan, so that reading it starts no Python on the executors."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
+def _literal_rows(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.inline(_literal(rows, f"struct<{fields}>")))
 
 
-def _catalog(
-    spark: SparkSession, templates: Mapping[str, Sequence[str]], min_containment: float, miss_probability: float
-) -> tuple[DataFrame, list[WindowScale]]:
-    """Each ``template`` with its ``license``, ``shingles``, ``width`` and ``bands``, and the scales in use."""
-    wordings = [{"license": name, "text": text} for name, texts in templates.items() for text in texts]
-    if not 0 < sum(len(wording["text"].encode()) for wording in wordings) <= MAX_CATALOG_BYTES:
-        raise ValueError(f"the templates must have between 1 and {MAX_CATALOG_BYTES} bytes in all")
+def _passages(
+    spark: SparkSession, catalog: Sequence[Wording], min_containment: float, miss_probability: float
+) -> tuple[DataFrame, Column]:
+    """Every passage, and for each width in use its bands and the fewest shingles that can make a match."""
+    if not 0 < sum(len(wording.text.encode()) for wording in catalog) <= MAX_CATALOG_BYTES:
+        raise ValueError(f"the catalog must have between 1 and {MAX_CATALOG_BYTES} bytes in all")
+    texts = _literal_rows(spark, [{"text": wording.text} for wording in catalog], "text: string")
 
-    by_width = defaultdict(list)
-    split = _literal_rows(spark, wordings, "license: string, text: string").select("license", _words(F.col("text")))
-    for number, (name, words) in enumerate(split.collect()):
+    rows, by_width = [], defaultdict(list)
+    for number, (wording, (words,)) in enumerate(zip(catalog, texts.select(_words(F.col("text"))).collect())):
         shingles = [" ".join(words[at : at + SHINGLE_WORDS]) for at in range(len(words) - SHINGLE_WORDS + 1)]
         if not shingles:
-            raise ValueError(f"a template of {name} has fewer than {SHINGLE_WORDS} words")
-        width = 2 * 2 ** math.ceil(math.log2(STRETCH * len(shingles)))
-        by_width[width].append({"template": number, "license": name, "shingles": sorted(set(shingles))})
-
-    rows, scales = [], []
+            raise ValueError(f"a wording of {wording.license} has fewer than {SHINGLE_WORDS} words")
+        count = math.ceil(len(shingles) / PASSAGE_SHINGLES)
+        cut = [shingles[a:b] for a, b in pairwise(len(shingles) * nth // count for nth in range(count + 1))]
+        needed = min_containment if len(shingles) > VERBATIM_SHINGLES else 1
+        own = {"license": wording.license, "kind": wording.kind, "wording": number}
+        own["size"] = sum(len(set(passage)) for passage in cut)
+        for passage in cut:
+            distinct = sorted(set(passage))
+            least = next(shared for shared in range(1, len(distinct) + 1) if shared / len(distinct) >= needed)
+            rows.append({**own, "passage": len(rows), "shingles": distinct, "least_shared": least})
+            by_width[2 * 2 ** math.ceil(math.log2(STRETCH * len(passage)))].append(rows[-1])
+
+    scales = []
     for width, members in sorted(by_width.items()):
-        sizes = [len(member["shingles"]) for member in members]
-        worst = min(min_containment * size / (width + (1 - min_containment) * size) for size in sizes)
-        vocabulary = {word for member in members for shingle in member["shingles"] for word in shingle.split(" ")}
-        least_shared = next(count for count in range(1, min(sizes) + 1) if count / min(sizes) >= min_containment)
-        bands = bands_needed(worst, miss_probability)
-        scales.append(WindowScale(width, bands, least_shared, tuple(sorted(vocabulary))))
-        rows += [{**member, "width": width, "bands": bands} for member in members]
+        worst = min(row["least_shared"] / (width + len(row["shingles"]) - row["least_shared"]) for row in members)
+        signing = {"width": width, "bands": bands_needed(worst, miss_probability)}
+        scales.append({**signing, "least_shared": min(row["least_shared"] for row in members)})
+        for row in members:
+            row.update(signing)
     if sum(row["bands"] for row in rows) > MAX_BAND_KEYS:
-        raise ValueError(f"these templates and settings need more than {MAX_BAND_KEYS} band keys")
-    schema = "template: int, license: string, shingles: array<string>, width: int, bands: int"
-    return _literal_rows(spark, rows, schema), scales
+        raise ValueError(f"this catalog and these settings need more than {MAX_BAND_KEYS} band keys")
+    return materialize(_literal_rows(spark, rows, _PASSAGE)), _literal(scales, f"struct<{_SCALE}>")
+
+
+def _known_shingles(passages: DataFrame) -> tuple[Column, int]:
+    """A Bloom filter that has each shingle of the catalog twice: as its hash, and as that hashed with its width."""
+    words = F.split("shingle", " ")
+    hashed = F.xxhash64(*[words[nth] for nth in range(SHINGLE_WORDS)])
+    shingles = passages.select("width", F.explode("shingles").alias("shingle"))
+    hashes = shingles.select(F.explode(F.array(hashed, F.xxhash64(hashed, "width"))).alias("hashed")).distinct()
+    built, n_words = build_filter(hashes, F.col("hashed"))
+    return _literal(built.first()[0], "bigint"), n_words
+
 
+def _windows(words: Column, scales: Column, known: tuple[Column, int]) -> Column:
+    """The ``width``, ``bands``, ``shingles`` and their ``starts`` for each window that has enough of them to match."""
 
-def _windows(words: Column, scales: Sequence[WindowScale]) -> Column:
-    """The ``width``, ``bands``, ``first_word`` and ``shingles`` of each window that has enough shingles to match."""
+    def from_hashes(hashes: Column) -> Column:
+        def of_scale(starts: Column, scale: Column) -> Column:
+            width = scale["width"]
 
-    def shingle_at(start: Column) -> Column:
-        return F.slice(words, start + 1, SHINGLE_WORDS)
+            def overlapping(starts: Column) -> Column:
+                def tiling(offset: float) -> Column:
+                    return runs(starts, lambda start: F.floor(start / width + offset))
 
-    def spelled_from(starts: Column, vocabulary: Sequence[str]) -> Column:
-        return F.filter(starts, lambda start: F.forall(shingle_at(start), lambda word: word.isin(*vocabulary)))
+                return F.filter(F.concat(tiling(0), tiling(0.5)), lambda own: F.size(own) >= scale["least_shared"])
 
-    def of_scale(starts: Column, scale: WindowScale) -> Column:
-        def tiling(offset: int) -> Column:
-            return runs(starts, lambda start: F.floor((start + offset) / scale.width))
+            def describe(own: Column) -> Column:
+                shingles = F.transform(own, lambda start: F.array_join(F.slice(words, start + 1, SHINGLE_WORDS), " "))
+                fields = {"width": width, "bands": scale["bands"], "starts": own, "shingles": shingles}
+                return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-        def describe(window: Column) -> Column:
-            shingles = F.array_distinct(F.transform(window, lambda start: F.array_join(shingle_at(start), " ")))
-            sizes = F.lit(scale.width).alias("width"), F.lit(scale.bands).alias("bands")
-            return F.struct(*sizes, window[0].alias("first_word"), shingles.alias("shingles"))
+            of_width = F.filter(starts, lambda start: may_contain(*known, F.xxhash64(hashes[start], width)))
+            return F.transform(let(of_width, overlapping), describe)
 
-        overlapping = F.concat(tiling(0), tiling(scale.width // 2))
-        return F.transform(F.filter(overlapping, lambda window: F.size(window) >= scale.least_shared), describe)
+        of_any_width = F.filter(positions(hashes), lambda start: may_contain(*known, hashes[start]))
+        return let(of_any_width, lambda starts: F.flatten(F.transform(scales, lambda scale: of_scale(starts, scale))))
 
-    def of_all_scales(starts: Column) -> Column:
-        return F.concat(*[let(spelled_from(starts, s.vocabulary), partial(of_scale, scale=s)) for s in scales])
+    def hashed(first: Column, start: Column) -> Column:
+        return F.xxhash64(first, *[words[start + nth] for nth in range(1, SHINGLE_WORDS)])
 
-    all_starts = F.slice(positions(words), 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
-    all_words = sorted({word for scale in scales for word in scale.vocabulary})
-    return let(spelled_from(all_starts, all_words), of_all_scales)
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
+    return let(F.transform(firsts, hashed), from_hashes)
 
 
 def _with_band_keys(sets: DataFrame) -> DataFrame:

@@ -1,64 +1,138 @@
+import math
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
 from lendlake.llm import jobs
-from lendlake.llm.license_templates import LICENSE_TEMPLATES
-from lendlake.llm.licenses import HASHES_PER_BAND, bands_needed, find_licenses, summarize_licenses
+from lendlake.llm.license_templates import (
+    NOTICES,
+    SHORT_TEXTS,
+    SYSTEM_LICENSES,
+    Wording,
+    license_catalog,
+    read_license_texts,
+)
+from lendlake.llm.licenses import HASHES_PER_BAND, bands_needed, find_licenses, match_passages, summarize_licenses
 from tests.llm.corpus import ODD_TEXTS, assert_runs_in_the_jvm, documents, prose
 from tests.support import assert_same_rows, rows_of
 
 
-def shingles_of(text: str) -> set:
+@pytest.fixture(scope="module")
+def full_texts(spark) -> dict[str, str]:
+    return {wording.license: wording.text for wording in read_license_texts(spark, SYSTEM_LICENSES)}
+
+
+@pytest.fixture(scope="module")
+def catalog(full_texts) -> list[Wording]:
+    return license_catalog([Wording(name, "text", text) for name, text in full_texts.items()])
+
+
+def shingles_of(text: str) -> list:
     words = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(words, words[1:], words[2:]))
+    return list(zip(words, words[1:], words[2:]))
+
 
+def passages_of(catalog: list[Wording]) -> list[tuple[str, set, float]]:
+    """Each passage's license and shingles, and the share of those that a match needs."""
+    passages = []
+    for name, _, text in catalog:
+        shingles = shingles_of(text)
+        count = math.ceil(len(shingles) / 50)
+        cuts = pairwise(len(shingles) * nth // count for nth in range(count + 1))
+        passages += [(name, set(shingles[a:b]), 0.8 if len(shingles) > 12 else 1) for a, b in cuts]
+    return passages
 
-WANTED = {name: [shingles_of(wording) for wording in wordings] for name, wordings in LICENSE_TEMPLATES.items()}
 
+def contained(shingles: list, passages: list) -> dict[int, int]:
+    """Every passage against all these shingles: how many are shared with those that match."""
+    present = set(shingles)
+    shared = ((n, len(wanted & present), len(wanted), needed) for n, (_, wanted, needed) in enumerate(passages))
+    return {n: count for n, count, size, needed in shared if count / size >= needed}
 
-def contained_licenses(text: str) -> dict[str, float]:
-    """Every template against the whole text."""
-    present = shingles_of(text)
-    best = {name: max(len(wanted & present) / len(wanted) for wanted in sets) for name, sets in WANTED.items()}
-    return {name: share for name, share in best.items() if share >= 0.8}
 
+def reworded(draw: random.Random, text: str, edits: int) -> str:
+    words = text.upper().split()
+    for _ in range(edits):
+        words[draw.randrange(len(words))] = "zzz"
+    return " ".join([prose(edits, draw.randrange(300)), "\n * ".join(words), prose(9, edits % 50)])
 
-def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
-    result = jobs.license_scan(spark, sample_dir)
+
+def test_the_sample_corpus_equals_brute_force(spark, sample_dir, catalog):
+    result, docs = jobs.license_scan(spark, sample_dir), jobs.read_corpus_table(spark, sample_dir)
     assert_runs_in_the_jvm(result)
-    docs = jobs.read_corpus_table(spark, sample_dir).collect()
-    expected = {doc.doc_id: sorted(contained_licenses(doc.text)) for doc in docs}
+    passages = passages_of(catalog)
+    matched = {doc.doc_id: contained(shingles_of(doc.text), passages) for doc in docs.collect()}
+    expected = {doc_id: sorted({passages[n][0] for n in found}) for doc_id, found in matched.items()}
     assert dict(result.select("doc_id", "licenses").collect()) == expected
     assert sum(map(bool, expected.values())) > 10
 
 
-def test_reworded_and_cut_templates_are_found_at_any_offset(spark):
-    draw, texts = random.Random(0), []
-    for wording in (wording for wordings in LICENSE_TEMPLATES.values() for wording in wordings):
-        for variant in range(6):
-            words = wording.upper().split()
-            for _ in range(variant // 2):
-                words[draw.randrange(len(words))] = "zzz"
-            texts.append(" ".join([prose(variant, draw.randrange(300)), "\n * ".join(words), prose(9, variant * 9)]))
-    expected = [(n, name, share) for n, text in enumerate(texts) for name, share in contained_licenses(text).items()]
-    found = find_licenses(documents(spark, enumerate(texts)))
-    assert_same_rows(found.select("doc_id", "license", "containment").collect(), expected)
-    assert any(share < 1 for _, _, share in expected)
-
-
-def test_odd_rows_and_own_templates(spark):
+def test_reworded_and_cut_wordings_are_found_at_any_offset(spark):
+    draw, short = random.Random(0), [wording for wording in license_catalog() if len(shingles_of(wording.text)) <= 50]
+    texts, passages = [reworded(draw, text, edits) for _, _, text in short for edits in range(3)], passages_of(short)
+    expected = [(n, *match) for n, text in enumerate(texts) for match in contained(shingles_of(text), passages).items()]
+    found = match_passages(documents(spark, enumerate(texts)), short)
+    assert_runs_in_the_jvm(found)
+    assert_same_rows(found.groupBy("doc_id", "passage").max("shared").collect(), expected)
+    assert any(shared < len(passages[n][1]) for _, n, shared in expected)
+
+
+def test_edited_full_texts_give_the_passages_of_a_sliding_window_and_their_own_license(spark, catalog, full_texts):
+    draw, passages = random.Random(0), passages_of(catalog)
+    texts = [reworded(draw, text, len(text.split()) // 40) for text in full_texts.values()]
+    expected = set()
+    for n, shingles in enumerate(map(shingles_of, texts)):
+        for start in range(0, len(shingles), 8):
+            expected |= {(n, passage) for passage in contained(shingles[start : start + 64], passages)}
+    docs = documents(spark, enumerate(texts), partitions=4)
+    found = set(rows_of(match_passages(docs, catalog), "doc_id", "passage"))
+    assert len(found & expected) >= 0.999 * len(expected) > 700
+    assert rows_of(find_licenses(docs, catalog).where("kind = 'text'"), "doc_id", "license") == [*enumerate(full_texts)]
+
+
+def test_a_license_is_told_from_its_relatives_and_from_those_that_it_names(spark, catalog, full_texts):
+    gpl_notice = re.search("This program is free software.*?later version", full_texts["GPL-2.0"], re.DOTALL)[0]
+    cases = {text: [(name, "text")] for name, text in [*full_texts.items(), *SHORT_TEXTS.items()]}
+    cases |= {
+        full_texts["GPL-2.0"] + full_texts["LGPL-2.1"]: [("GPL-2.0", "text"), ("LGPL-2.1", "text")],
+        full_texts["MPL-2.0"] + " Icons: the MIT License": [("MIT", "mention"), ("MPL-2.0", "text")],
+        full_texts["Apache-2.0"][2000:4000]: [("Apache-2.0", "excerpt")],
+        NOTICES["Apache-2.0"]: [("Apache-2.0", "notice")],
+        gpl_notice: [("GPL-2.0", "notice")],
+        "// SPDX-License-Identifier: BSD-3-Clause": [("BSD-3-Clause", "tag")],
+        "# SPDX-License-Identifier: GPL-3.0-or-later": [("GPL-3.0-or-later", "tag")],
+        "It is licensed under a Creative Commons Attribution-ShareAlike 3.0 License.": [("CC-BY-SA-3.0", "notice")],
+        "We argued about the GNU Lesser General Public License, version 3.": [("LGPL-3.0", "mention")],
+        "The GNU General Public License, version 7, does not exist.": [],
+    }
+    assert {"LGPL-2.1", "MPL-2.0", "MPL-1.1", "GFDL-1.3", "Artistic-1.0-Perl"} <= set(full_texts)
+    found = find_licenses(documents(spark, enumerate(cases), partitions=4), catalog)
+    expected = [(n, *match) for n, matches in enumerate(cases.values()) for match in matches]
+    assert rows_of(found, "doc_id", "license", "kind") == expected
+    assert found.where("kind <> 'excerpt' AND coverage < 1").isEmpty()
+
+
+def test_odd_rows_and_an_own_catalog(spark):
     scattered = f"keep this note {prose(1, 50)} this note with {prose(2, 50)} note with it"
     rows = [*enumerate(ODD_TEXTS), (10, f"{ODD_TEXTS[-1]} Keep this note, with it."), (11, scattered)]
     docs = documents(spark, [*rows, *[(None, "keep this note with it")] * 2])
-    found = find_licenses(docs, {"Own": ["keep this note with it"]})
-    summary = summarize_licenses(docs, found).collect()
+    own = [Wording("Own", "notice", "keep this note with it")]
+    summary = summarize_licenses(docs, find_licenses(docs, own)).collect()
     assert len(summary) == len(rows) + 2
     assert all(row.licenses == row.matches == [] for row in summary if not row.has_license)
     matched = sorted(((row.doc_id, *row.matches[0]) for row in summary if row.has_license), key=str)
-    assert matched == [(10, "Own", 1.0, 30_000), (None, "Own", 1.0, 0), (None, "Own", 1.0, 0)]
-    assert rows_of(find_licenses(docs.limit(0), {"Own": ["keep this note"]})) == []
+    assert matched == [(10, "Own", "notice", 1.0, 30_000), *[(None, "Own", "notice", 1.0, 0)] * 2]
+    assert rows_of(find_licenses(docs.limit(0), own)) == []
+
+
+def test_texts_are_named_after_their_files(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_license_texts(spark, str(tmp_path))
+    for name, text in {"Own": "second", "Own-2": "second", "Own-1.1.txt": "first"}.items():
+        (tmp_path / name).write_text(text)
+    assert read_license_texts(spark, str(tmp_path)) == [("Own-1.1", "text", "first"), ("Own-2.0", "text", "second")]
 
 
 @pytest.mark.parametrize("jaccard", [0.1, 0.25, 0.9])
@@ -67,7 +141,7 @@ def test_the_bands_are_the_fewest_that_keep_the_guarantee(jaccard):
     assert miss_per_band**bands <= 1e-4 < miss_per_band ** (bands - 1)
 
 
-@pytest.mark.parametrize("options", [{"templates": {"X": ["two words"]}}, {"templates": {}}, {"min_containment": 0}])
-def test_invalid_settings_are_refused(spark, options):
+@pytest.mark.parametrize("arguments", [([Wording("X", "text", "two words")],), ([],), (license_catalog(), 0)])
+def test_invalid_settings_are_refused(spark, arguments):
     with pytest.raises(ValueError):
-        find_licenses(documents(spark, []), **options)
+        find_licenses(documents(spark, []), *arguments)
