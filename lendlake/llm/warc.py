@@ -8,10 +8,11 @@ date, so a retried task writes the same bytes. No step shuffles.
 
 from __future__ import annotations
 
+import gzip
 import json
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from uuid import NAMESPACE_URL, uuid5
 
@@ -22,10 +23,17 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from lendlake.llm import warc_records
 from lendlake.llm.html_text import Page, read_page
-from lendlake.llm.warc_records import END_OF_RECORD, Message, contradicts, format_record, labelled_digest
+from lendlake.llm.warc_records import END_OF_RECORD, Message, TooLarge, contradicts, format_record, labelled_digest
 from lendlake.llm.workers import SLICE_BYTES, map_slices, prepare_workers
+from lendlake.settings import require_count
+from lendlake.sources import files
+
+# How much a task holds on the word of one record: its inflated body, or the stretch that its length claims.
+MAX_RECORD_BYTES = 32 * 2**20
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
+_LOOKS_LIKE_HTML = re.compile(r"\s*<(?:!doctype html|!--|(?:html|head|body|title|script|div|h1|p|a)[\s>])", re.IGNORECASE)
+_GZIP_LEVEL = 6
 _RECORD_START = b"WARC/1."
 _LENGTH = re.compile("[0-9]{1,18}")
 _DERIVED = pa.struct(
@@ -43,7 +51,7 @@ _DERIVED = pa.struct(
 )
 
 
-def with_derivatives(records: DataFrame) -> DataFrame:
+def with_derivatives(records: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Every row with what is derived from the bytes in its ``record`` column.
 
     ``metadata_record`` holds JSON with all WARC and HTTP headers of the response, its digests, title and
@@ -51,44 +59,100 @@ def with_derivatives(records: DataFrame) -> DataFrame:
     ``refers_to``, ``target_uri``, ``payload_digest`` (as declared, or else computed), ``digests_match`` (no
     declared digest is wrong) and ``status``:
 
-    * ``converted``: both records exist. An empty page gives an empty text.
-    * ``not_text`` or ``unreadable``: the payload is of another type, or cannot be unpacked. Metadata only.
+    * ``converted``: both records exist. An empty page gives an empty text. HTML needs no declared type.
+    * ``not_text``, ``unreadable`` or ``too_large``: the payload is of another type, cannot be unpacked, or
+      would inflate beyond ``max_record_bytes``. Metadata only.
     * ``not_response`` or ``malformed``: the record is of another type, or is null, empty, cut short or
       without an id. The other columns are null.
 
     Repeated records give equal rows, and no rows give no rows. Columns with the new names are replaced.
     """
+    require_count("max_record_bytes", max_record_bytes)
 
-    def derive(batch: pa.Array) -> pa.Array:
-        return pa.array([_derive(data or b"") for data in batch.to_pylist()], _DERIVED)
+    def derive(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = (_derive(data or b"", max_record_bytes) for data in batch.to_pylist())
+            for portion in _portions(rows, _derived_bytes):
+                yield pa.array(portion, _DERIVED)
 
-    result_type = from_arrow_type(_DERIVED).simpleString()
-    derived = map_slices(records.sparkSession, F.col("record").cast("binary"), derive, result_type)
+    prepare_workers(records.sparkSession)
+    derived = F.arrow_udf(derive, from_arrow_type(_DERIVED))(F.col("record").cast("binary"))
     return records.withColumns({field.name: derived[field.name] for field in _DERIVED})
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def write_derivatives(records: DataFrame, out_dir: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """Derive once, and write the metadata to ``wat`` and the texts to ``wet`` in a new folder, as gzipped WARC files.
+
+    The rows of ``with_derivatives``, without their ``record``, are returned and kept there as table ``derivatives``.
+    """
+    derived = with_derivatives(records, max_record_bytes).drop("record")
+    derived.write.parquet(f"{out_dir}/derivatives", compression="zstd")
+    derived = records.sparkSession.read.schema(derived.schema).parquet(f"{out_dir}/derivatives")
+    write_warc(derived, "metadata_record", f"{out_dir}/wat")
+    write_warc(derived, "conversion_record", f"{out_dir}/wet")
+    return derived
+
+
+def read_warc(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """The ``file`` and the bytes of each ``record`` in plain or gzipped WARC files.
 
     Files are streamed, and cut where one record ends and a version line follows. A record that has such
-    a place inside its block, an archive within an archive, is joined again by its declared length. Only if
-    Spark splits a large plain file just there does it stay in pieces, of which the first is malformed.
+    a place inside its block, an archive within an archive, is joined again by its declared length. If that
+    is over ``max_record_bytes``, or Spark splits a large plain file just there, it stays in pieces, of
+    which the first is malformed. So a wrong length neither loses nor holds up the rest of a file.
     """
+    require_count("max_record_bytes", max_record_bytes)
     prepare_workers(spark)
     pieces = spark.read.option("lineSep", (END_OF_RECORD + _RECORD_START).decode()).text(path)
     located = pieces.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
-    return located.mapInArrow(_join_pieces, "file string, record binary")
+    return located.mapInArrow(lambda batches: _join_pieces(batches, max_record_bytes), "file string, record binary")
 
 
 def write_warc(rows: DataFrame, column: str, path: str, compression: str = "gzip") -> None:
-    """Write the non-null records of a column into a new folder, one WARC file per partition."""
-    record = F.col(column)
-    unterminated = F.substring(record, 1, F.octet_length(record) - len(END_OF_RECORD)).cast("string")
-    writer = rows.where(record.isNotNull()).select(unterminated).write
-    writer.text(path, compression=compression, lineSep=END_OF_RECORD.decode())
-
+    """Write the non-null records of a column into a new folder, one ``.warc.gz`` or ``.warc`` file per partition.
 
-def _derive(data: bytes) -> dict:
+    ``compression`` is ``gzip`` or ``none``. Each record is a gzip member of its own, so a reader can seek to it.
+    """
+    if compression not in ("gzip", "none"):
+        raise ValueError(f"compression must be gzip or none, not {compression!r}")
+    spark, record = rows.sparkSession, F.col(column).cast("binary")
+    # Spark's text writer ends each value with a separator, so that is made the last bytes of the record itself.
+    if compression == "gzip":
+        stored, ending, suffix = map_slices(spark, record, _open_members, "binary"), b"\0", ".warc.gz"
+    else:
+        stored = F.substring(record, 1, F.octet_length(record) - len(END_OF_RECORD))
+        ending, suffix = END_OF_RECORD, ".warc"
+    rows.where(record.isNotNull()).select(stored.cast("string")).write.text(path, "none", ending.decode())
+    for name in files.list_names(spark, path):
+        if name.endswith(".txt"):
+            files.move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{suffix}")
+
+
+def _open_members(records: pa.Array) -> pa.Array:
+    """Each record gzipped, without the last byte. That is the top of its length: 0, if need be of an empty member."""
+    members = (gzip.compress(record, _GZIP_LEVEL, mtime=0) for record in records.to_pylist())
+    empty = gzip.compress(b"", mtime=0)
+    return pa.array([(member + empty if member[-1] else member)[:-1] for member in members], pa.binary())
+
+
+def _portions(items: Iterable, size_of: Callable[..., int]) -> Iterator[list]:
+    """The items in lists of about ``SLICE_BYTES``."""
+    portion, size = [], 0
+    for item in items:
+        portion.append(item)
+        size += size_of(item)
+        if size >= SLICE_BYTES:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _derived_bytes(row: dict) -> int:
+    return len(row.get("metadata_record") or b"") + len(row.get("conversion_record") or b"")
+
+
+def _derive(data: bytes, max_bytes: int) -> dict:
     try:
         source = warc_records.parse_record(data)
     except ValueError:
@@ -99,7 +163,7 @@ def _derive(data: bytes) -> dict:
     response = Message.parse(source.body) if source.body.startswith(b"HTTP/") else Message("", [], source.body)
     declared_block, declared_payload = source.get("WARC-Block-Digest"), source.get("WARC-Payload-Digest")
     block_digest, payload_digest = labelled_digest(source.body), declared_payload or labelled_digest(response.body)
-    status, page = _page_of(response)
+    status, page = _page_of(response, max_bytes)
 
     def new_id(kind: str) -> str:
         return f"<{uuid5(NAMESPACE_URL, ' '.join([kind, source.get('WARC-Record-ID'), block_digest])).urn}>"
@@ -126,15 +190,19 @@ def _derive(data: bytes) -> dict:
     }
 
 
-def _page_of(response: Message) -> tuple[str, Page | None]:
+def _page_of(response: Message, max_bytes: int) -> tuple[str, Page | None]:
     media_type = response.get("Content-Type", "").partition(";")[0].strip().lower()
-    if media_type not in (*_HTML_TYPES, "text/plain"):
+    if media_type not in (*_HTML_TYPES, "text/plain", ""):
         return "not_text", None
     try:
-        text = warc_records.response_text(response)
+        text = warc_records.response_text(response, max_bytes)
+    except TooLarge:
+        return "too_large", None
     except ValueError:
         return "unreadable", None
-    return "converted", read_page(text) if media_type in _HTML_TYPES else Page(text, None, [])
+    if media_type == "text/plain":
+        return "converted", Page(text, None, [])
+    return ("converted", read_page(text)) if media_type or _LOOKS_LIKE_HTML.match(text) else ("not_text", None)
 
 
 def _envelope(source: Message, block_digest: str, response: Message, payload_digest: str, page: Page | None) -> dict:
@@ -158,21 +226,14 @@ def _envelope(source: Message, block_digest: str, response: Message, payload_dig
     }
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_pieces(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for (file, _), split in groupby(rows, key=lambda row: row[:2]):
-        records, size = [], 0
-        for record in _records_of(piece for _, _, piece in split):
-            records.append(record)
-            size += len(record)
-            if size >= SLICE_BYTES:
-                yield pa.record_batch({"file": [file] * len(records), "record": records})
-                records, size = [], 0
-        if records:
+        for records in _portions(_records_of((piece for _, _, piece in split), max_bytes), len):
             yield pa.record_batch({"file": [file] * len(records), "record": records})
 
 
-def _records_of(pieces: Iterator[bytes]) -> Iterator[bytes]:
+def _records_of(pieces: Iterator[bytes], max_bytes: int) -> Iterator[bytes]:
     """The records of one stretch of a file. A wrong declared length does not swallow the records after it."""
     unused: deque[bytes] = deque()
 
@@ -187,7 +248,7 @@ def _records_of(pieces: Iterator[bytes]) -> Iterator[bytes]:
         declared = head.get("Content-Length", "")
         missing = int(declared) - len(head.body) if _LENGTH.fullmatch(declared) else 0
         more = []
-        while missing > 0 and (piece := next_piece()) is not None:
+        while 0 < missing and int(declared) <= max_bytes and (piece := next_piece()) is not None:
             more.append(piece)
             missing -= len(END_OF_RECORD) + len(piece)
         # The last piece of a file still has its end of record.

@@ -7,6 +7,7 @@ import re
 import zlib
 from base64 import b32encode
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,6 +18,11 @@ _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _CHUNK_HEADER = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_GZIP_MAGIC = b"\x1f\x8b"
+
+
+class TooLarge(ValueError):
+    """A compressed body would inflate to more than may be held."""
 
 
 @dataclass(frozen=True)
@@ -79,9 +85,10 @@ def contradicts(declared: str | None, data: bytes) -> bool:
     return value != actual.hex() and value.rstrip("=") != b32encode(actual).decode().lower().rstrip("=")
 
 
-def response_text(response: Message) -> str:
-    """An HTTP body without its chunking and compression, decoded. Raises ``ValueError`` if it cannot be unpacked.
+def response_text(response: Message, max_bytes: int) -> str:
+    """An HTTP body without its chunking and compression, decoded.
 
+    Raises ``ValueError`` if it cannot be unpacked, and ``TooLarge`` as soon as it inflates beyond ``max_bytes``.
     The character set comes from the header, or else from the top of the page. It is UTF-8 if there is
     none or an unknown one, and bytes that do not fit it become U+FFFD.
     """
@@ -89,10 +96,7 @@ def response_text(response: Message) -> str:
     if "chunked" in response.get("Transfer-Encoding", "").lower():
         body = _join_chunks(body)
     if response.get("Content-Encoding", "").lower() not in ("", "identity"):
-        try:
-            body = zlib.decompress(body, zlib.MAX_WBITS | 32)
-        except zlib.error as error:
-            raise ValueError("the body is neither gzip nor deflate") from error
+        body = _inflate(body, max_bytes)
     named = _CHARSET.search(response.get("Content-Type", "").encode()) or _CHARSET.search(body, 0, 1024)
     try:
         return body.decode(named[1].decode() if named else "utf-8-sig", "replace")
@@ -100,6 +104,23 @@ def response_text(response: Message) -> str:
         return body.decode("utf-8-sig", "replace")
 
 
+def _inflate(body: bytes, max_bytes: int) -> bytes:
+    """Gzip of any number of members, zlib, or the bare deflate stream that some servers send in its place."""
+    for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        inflated, rest = bytearray(), body
+        with suppress(zlib.error):
+            while True:
+                stream = zlib.decompressobj(framing)
+                inflated += stream.decompress(rest, max_bytes + 1 - len(inflated))
+                if len(inflated) > max_bytes:
+                    raise TooLarge(f"the body inflates to more than {max_bytes} bytes")
+                if not (rest := stream.unused_data).startswith(_GZIP_MAGIC):
+                    break
+            if stream.eof:
+                return bytes(inflated)
+    raise ValueError("the body is neither gzip nor deflate")
+
+
 def _join_chunks(body: bytes) -> bytes:
     chunks, at = [], 0
     while header := _CHUNK_HEADER.match(body, at):

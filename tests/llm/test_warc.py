@@ -2,14 +2,20 @@
 
 import gzip
 import json
+import tracemalloc
+import zlib
 from base64 import b32encode
 from hashlib import sha1
+from html.parser import HTMLParser
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from lendlake.llm import html_text, warc
 from lendlake.llm.html_text import read_page
-from lendlake.llm.warc import read_warc, with_derivatives, write_warc
+from lendlake.llm.warc import read_warc, with_derivatives, write_derivatives, write_warc
 from lendlake.llm.warc_records import parse_record
 from tests.support import configured
 
@@ -73,7 +79,12 @@ def test_every_odd_record_gets_a_status(spark):
         (response(b""), "converted", True, ""),
         (response(b"<p>word" * 200_000), "converted", True, "\n".join(["word"] * 200_000)),
         (response(b"before").replace(b"before", b"behind"), "converted", False, "behind"),
+        (response(zlib.compress(PAGE.encode())[2:-4], "Content-Encoding: deflate"), "converted", True, TEXT),
+        (response(gzip.compress(b"<p>a") * 2, "Content-Encoding: gzip"), "converted", True, "a\na"),
+        (response(PAGE.encode(), "Server: no type"), "converted", True, TEXT),
+        (response(b"\x89PNG", "Server: no type"), "not_text", True, None),
         (response(b"\x89PNG", "Content-Type: image/png"), "not_text", True, None),
+        (response(packed[:-9], "Content-Encoding: gzip"), "unreadable", True, None),
         (response(chunked[:30], packing), "unreadable", True, None),
         (response(b"", kind="request"), "not_response", None, None),
         *[(data, "malformed", None, None) for data in (None, b"", b"\xff\x00", response(b"cut short")[:-8])],
@@ -104,6 +115,78 @@ def test_split_plain_files_and_gzip_members_are_read_past_a_damaged_record(spark
     assert [row.status for row in rows].count("malformed") == 2
 
 
+def test_a_body_that_inflates_without_end_is_given_up_within_the_limit(spark):
+    packer = zlib.compressobj()
+    bomb = b"".join(packer.compress(bytes(2**20)) for _ in range(200)) + packer.flush()
+    record = response(bomb, "Content-Type: text/html\r\nContent-Encoding: deflate")
+    tracemalloc.start()
+    status, peak = warc._derive(record, 2**20)["status"], tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert status == "too_large" and peak < 5 * 2**20
+    (row,) = derive(spark, [record]).collect()
+    assert (row.status, row.conversion_record) == ("too_large", None) and parse_record(row.metadata_record)
+
+
+def test_an_overlong_length_reads_nothing_ahead():
+    pieces = iter([response(b"x").replace(b"content-length: ", b"content-length: 999999")[:-4], response(b"y")])
+    assert next(warc._records_of(pieces, warc.MAX_RECORD_BYTES)).endswith(b"x")
+    assert list(pieces) == [response(b"y")]
+
+
+def members_of(folder: str) -> list[bytes]:
+    members = []
+    for data in map(Path.read_bytes, sorted(Path(folder).glob("*.warc.gz"))):
+        while data:
+            stream = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            members.append(stream.decompress(data))
+            assert stream.eof
+            data = stream.unused_data
+    return members
+
+
+def test_each_record_is_a_gzip_member_of_its_own_however_long(spark, out_dir):
+    records = [response(b"a"), response(bytes(2**24)), response(b"")]
+    write_warc(spark.createDataFrame(pa.table({"record": records})).coalesce(1), "record", out_dir)
+    assert list(filter(None, members_of(out_dir))) == records
+
+
+class PlainReader(HTMLParser):
+    """The lines and links of a page, by the standard library's parser."""
+
+    def __init__(self, markup: str) -> None:
+        super().__init__()
+        self.lines, self.links, self.hidden = [""], [], False
+        self.feed(markup)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.handle_endtag(tag)
+        self.hidden = tag in ("script", "style")
+        self.links += [value for name, value in attrs if name == html_text._LINK_ATTRIBUTES.get(tag)]
+
+    def handle_endtag(self, tag):
+        self.hidden = False
+        self.lines += [""] * (tag in html_text._BLOCKS)
+
+    def handle_data(self, data):
+        self.lines[-1] += "" if self.hidden else data
+
+
+def test_written_derivatives_have_the_text_and_links_that_the_standard_parser_finds(spark, sample_dir, out_dir):
+    pages = pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist()
+    records = pa.table({"html": pages, "record": [response(page.encode()) for page in pages]})
+    rows = write_derivatives(spark.createDataFrame(records), out_dir).collect()
+    assert len(rows) == len(pages) > 100
+    for folder, column in (("wat", "metadata_record"), ("wet", "conversion_record")):
+        assert sorted(members_of(f"{out_dir}/{folder}")) == sorted(row[column] for row in rows)
+    for row in rows:
+        plain, envelope = PlainReader(row.html), json.loads(parse_record(row.metadata_record).body)["Envelope"]
+        lines = [" ".join(line.split()) for line in plain.lines]
+        assert parse_record(row.conversion_record).body.decode() == "\n".join(filter(None, lines))
+        links = envelope["Payload-Metadata"]["HTTP-Response-Metadata"]["HTML-Metadata"]["Links"]
+        assert [link["url"] for link in links] == plain.links
+
+
 @pytest.mark.parametrize("opening", ["<a x='", "<!--", "<script ", "<a", "<", "&#1", "<a href= ", "<p =\""])
 def test_unclosed_markup_is_read_in_one_pass(opening):
     assert read_page("seen" + opening * 50_000).text.startswith("seen")
