@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from lendlake.functions.columns import first_label
 from lendlake.operators import staging
-from lendlake.operators.constraints import breaks, passes_screening, screen
+from lendlake.operators.constraints import breaks, screen
 from lendlake.operators.joins import union_all
 from lendlake.operators.ordering import first_n
 from lendlake.operators.synthetic import BOOK_SEED
 from lendlake.schema import BOOKS, CATEGORIES, LOANS, QUEUES, RAW_CATALOG, STORED, USERS, Table
-from lendlake.session import side_by_side
 from lendlake.settings import DEFAULT_PERIOD, DEFAULT_POLICY, Period, Policy, require_count
 from lendlake.sources.catalog_csv import read_catalog, write_catalog
-from lendlake.sources.loading import quarantine_of, reset_tables
+from lendlake.sources.loading import quarantine_of, replace_screened, reset_tables
 from lendlake.sources.outputs import OutputFolder
 from lendlake.sources.tables import has_csv_catalog, read_named, read_table, read_tables
-from lendlake.sources.workspace import materialize, new_folder, release
+from lendlake.sources.workspace import materialize, new_folder
 
 _OPEN_WHILE_NULL = {"queues": "queue_end", "loans": "loan_end"}
 
@@ -67,28 +67,28 @@ def build_database(
 
     def screened(name: str) -> DataFrame:
         parents = {parent: output.read(parent) for parent in STORED[name].parents.values()}
-        return materialize(screen(STORED[name], batches[name](), parents))
+        return screen(STORED[name], STORED[name].conform(batches[name]()), parents)
 
     while remaining := output.marks["tables_to_build"]:
         ready = [name for name in remaining if not set(STORED[name].parents.values()) & set(remaining)]
-        verdicts = side_by_side(spark, [partial(screened, name) for name in ready])
         with output.step() as step:
-            for name, rows in zip(ready, verdicts):
-                step.replace(name, STORED[name].conform(rows.where(passes_screening())))
-                step.replace(quarantine_of(name), rows.where(~passes_screening()))
+            for name in ready:
+                replace_screened(step, STORED[name], partial(screened, name))
             step.marks["tables_to_build"] = [name for name in remaining if name not in ready]
-        release(*verdicts)
-    return union_all(_count_loaded(output, name) for name in STORED)
+    return _count_loaded(output)
 
 
-def _count_loaded(output: OutputFolder, name: str) -> DataFrame:
-    is_open = F.isnull(_OPEN_WHILE_NULL[name]) if name in _OPEN_WHILE_NULL else F.lit(False)
-    return output.read(name).agg(
-        F.lit(name).alias("table_name"),
-        F.count("*").alias("loaded"),
-        output.read(quarantine_of(name)).agg(F.count("*")).scalar().alias("rejected"),
-        F.count_if(is_open).alias("open_rows"),
-    )
+def _count_loaded(output: OutputFolder) -> DataFrame:
+    def tallies(name: str) -> list[DataFrame]:
+        is_open = f"{_OPEN_WHILE_NULL[name]} IS NULL" if name in _OPEN_WHILE_NULL else "false"
+        output.declare(quarantine_of(name), STORED[name].struct.add("broken_rules", ArrayType(StringType())))
+        loaded = output.read(name).selectExpr(f"'{name}'", "1", "0", f"int({is_open})")
+        return [loaded, output.read(quarantine_of(name)).selectExpr(f"'{name}'", "0", "1", "0")]
+
+    counts = ("loaded", "rejected", "open_rows")
+    every_table = output.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(STORED))), *[F.lit(0)] * 3)
+    rows = reduce(DataFrame.union, [rows for name in STORED for rows in tallies(name)], every_table)
+    return rows.toDF("table_name", *counts).groupBy("table_name").agg(*[F.sum(name).alias(name) for name in counts])
 
 
 def read_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:

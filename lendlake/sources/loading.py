@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from lendlake.operators.inserts import judge_inserts, link_new_holds, with_defau
 from lendlake.operators.joins import join_summary
 from lendlake.schema import LOANS, QUEUES, STORED, Table
 from lendlake.settings import DEFAULT_POLICY, Policy
+from lendlake.sources import files
 from lendlake.sources.outputs import OutputFolder, Step
 from lendlake.sources.state import Ledger
 from lendlake.sources.tables import read_named
@@ -46,6 +47,27 @@ def reset_tables(spark: SparkSession, step: Step, names: Iterable[str] = tuple(S
         step.replace(name, STORED[name].empty(spark))
 
 
+def replace_screened(step: Step, table: Table, screening: Callable[[], DataFrame]) -> None:
+    """Replace a table and its quarantine with the rows that pass and fail a screening, which runs along with the step.
+
+    One write parts the rows into a folder per verdict. That of the passed rows becomes the table as it is.
+    """
+
+    def write() -> None:
+        verdict = F.when(passes_screening(), "passed").otherwise(F.array_join("broken_rules", ","))
+        rows, parted = screening().select(*table.columns, verdict.alias("verdict")), f"{step.folder}/{table.name}-parted"
+        spark = rows.sparkSession
+        rows.write.partitionBy("verdict").parquet(parted)
+        if not files.exists(spark, passed := f"{parted}/verdict=passed"):
+            table.empty(spark).write.parquet(passed)
+        files.move(spark, passed, f"{step.folder}/{table.name}")
+        failed = spark.read.schema(rows.schema).parquet(parted).withColumn("broken_rules", F.split("verdict", ","))
+        failed.drop("verdict").write.parquet(f"{step.folder}/{quarantine_of(table.name)}")
+
+    step.replaced += [table.name, quarantine_of(table.name)]
+    step.writes.append(write)
+
+
 def delivery_id(rows: DataFrame) -> str:
     """What identifies a batch by its content, whatever its path, its files or the order of its rows."""
     digest = F.xxhash64(*[part for name in sorted(rows.columns) for part in (F.isnull(name), name)])
