@@ -45,7 +45,7 @@ class SnapshotTable:
         version, changed = pending["batches"] + 1, pending["rows"] + at_most
         size = pending.get("size") or (self.read().count() if self.name in self.output else 0)
         if changed > size * MAX_CHANGED_SHARE or version > MAX_CHANGED_BATCHES:
-            self._replace(step, overlay(self.read(), rows, [self.table.key]))
+            self.replace(step, overlay(self.read(), rows, [self.table.key]))
         elif at_most:
             step.append(self._changes, rows.withColumn("version", F.lit(version)).hint("rebalance"))
             step.marks[self._changes] = {"batches": version, "rows": changed, "size": size}
@@ -54,13 +54,14 @@ class SnapshotTable:
         """Bring the snapshot up to date, for readers that know nothing of the changes."""
         if self._pending["batches"]:
             with self.output.step() as step:
-                self._replace(step, self.read())
+                self.replace(step, self.read())
 
-    @property
-    def _pending(self) -> dict[str, int]:
-        return self.output.marks.get(self._changes, {"batches": 0, "rows": 0})
-
-    def _replace(self, step: Step, rows: DataFrame) -> None:
+    def replace(self, step: Step, rows: DataFrame) -> None:
+        """Make these rows the snapshot, with no changes since."""
         step.replace(self.name, self.table.conform(rows))
         if step.marks.pop(self._changes, None):
             step.replace(self._changes, self._change.empty(self.output.spark))
+
+    @property
+    def _pending(self) -> dict[str, int]:
+        return self.output.marks.get(self._changes, {"batches": 0, "rows": 0})

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from functools import cached_property
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.columns import ColumnOrName
+from lendlake.functions.times import EPOCH, instant
 from lendlake.operators.joins import overlay
 from lendlake.operators.pruning import BatchKeys
 from lendlake.schema import Table
@@ -17,6 +18,10 @@ from lendlake.sources import files
 from lendlake.sources.outputs import OutputFolder, Step, read_marks
 from lendlake.sources.tables import read_table
 
+# Closing a row rewrites its bucket. A ledger is laid out anew when a job finds that it needs four times as many.
+OPEN_ROWS_PER_BUCKET = 16_384
+MAX_BUCKETS = 65_536
+
 # The rows that were closed when a ledger was laid out. They are copied as they lie, and then left alone.
 _HISTORY = "is_open=false/bucket=-1"
 
@@ -24,10 +29,12 @@ _HISTORY = "is_open=false/bucket=-1"
 _LEDGER_COLUMNS = {"loans": ("loan_end", "loan_id"), "queues": ("queue_end", "book_id")}
 
 
-def bucket_of(output: OutputFolder, *keys: ColumnOrName) -> Column:
-    """A key's hash bucket. An output folder keeps the number that it began with: one per core of the cluster."""
-    buckets = output.marks.setdefault("buckets", output.spark.sparkContext.defaultParallelism)
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+def _week_of(time: str) -> Column:
+    return F.floor(F.unix_date(F.to_date(time)) / 7)
+
+
+def _buckets_for(open_rows: int) -> int:
+    return min(math.ceil(open_rows / OPEN_ROWS_PER_BUCKET), MAX_BUCKETS) or 1
 
 
 class StateTable:
@@ -71,13 +78,35 @@ class StateTable:
         return self.table.conform(rows).withColumns(self.partitions).hint("rebalance", *self.partitions)
 
 
+class WeeklyLog(StateTable):
+    """Rows that are only ever added, in a folder for each week of their ``time``."""
+
+    def __init__(self, output: OutputFolder, name: str, columns: str, time: str) -> None:
+        super().__init__(output, name, columns, week=_week_of(time))
+        self._time = time
+
+    def between(self, first: datetime, last: datetime) -> DataFrame:
+        """The rows from one time to another, both included. No other week is even listed."""
+        low, high = ((moment - EPOCH).days // 7 for moment in (first, last))
+        weeks = [name for name in files.list_names(self.output.spark, self._path("")) if name.startswith("week=")]
+        rows = self.read([week for week in weeks if low <= int(week.removeprefix("week=")) <= high])
+        return rows.where(F.col(self._time).between(instant(first), instant(last)))
+
+
 class Ledger(StateTable):
-    """The loans or the holds of a desk, with the open rows apart from the history and the last id at hand."""
+    """The loans or the holds of a desk, with the last id at hand.
+
+    Open rows lie in hash buckets, as many as their number needs. Closed rows are added to the week of their end.
+    """
 
-    def __init__(self, output: OutputFolder, table: Table, bucket_by: Sequence[str] | None = None) -> None:
+    def __init__(
+        self, output: OutputFolder, table: Table, bucket_by: Sequence[str] | None = None, buckets: int | None = None
+    ) -> None:
         self._end, usual_key = _LEDGER_COLUMNS[table.name]
         self._bucket_by = list(bucket_by or [usual_key])
-        bucket = bucket_of(output, *self._bucket_by)
+        self._buckets = buckets or output.marks.get(f"{table.name}:buckets", 0)
+        hashed, week = F.pmod(F.xxhash64(*self._bucket_by), self._buckets), F.greatest(_week_of(self._end), F.lit(0))
+        bucket = F.when(F.isnull(self._end), hashed).otherwise(week)
         super().__init__(output, table.name, table.ddl, is_open=F.isnull(self._end), bucket=bucket)
 
     @classmethod
@@ -87,22 +116,23 @@ class Ledger(StateTable):
         """The ledgers of an output folder. At first they are made from its own tables, or else from ``data_dir``.
 
         ``bucket_by`` gives, by table, other columns to look rows up by. A ledger that lies in buckets of
-        different columns is laid out anew.
+        different columns, or has outgrown them, is laid out anew.
         """
-        ledgers = [cls(output, table, bucket_by.get(table.name)) for table in tables]
-        if new := [ledger for ledger in ledgers if not ledger._is_laid_out()]:
+        found = [cls.for_one_step(output, data_dir, table, bucket_by.get(table.name)) for table in tables]
+        if new := [ledger for ledger in found if isinstance(ledger, _UnwrittenLedger)]:
             with output.step() as step:
                 for ledger in new:
-                    rows, issued = ledger._origin(data_dir)
-                    ledger.replace(step, rows)
-                    ledger._mark(step, ledger._highest_in(rows), issued)
-        return ledgers
+                    ledger.rewrite(step, ledger.read())
+        return [cls(output, table, bucket_by.get(table.name)) for table in tables]
 
     @classmethod
-    def for_one_step(cls, output: OutputFolder, data_dir: str, table: Table) -> Ledger:
+    def for_one_step(
+        cls, output: OutputFolder, data_dir: str | None, table: Table, bucket_by: Sequence[str] | None = None
+    ) -> Ledger:
         """As ``open``, for a job that records once. A new ledger is then written along with those changes."""
-        ledger = cls(output, table)
-        return ledger if ledger._is_laid_out() else _UnwrittenLedger(output, table, *ledger._origin(data_dir))
+        if (ledger := cls(output, table, bucket_by))._is_laid_out():
+            return ledger
+        return _UnwrittenLedger(output, table, bucket_by, *ledger._origin(data_dir))
 
     @property
     def last_id(self) -> int:
@@ -118,14 +148,14 @@ class Ledger(StateTable):
         return self.table.conform(self.read(["is_open=true"] if keys is None else self.folders_of(self._opened(keys))))
 
     def rows_near(self, keys: DataFrame) -> DataFrame:
-        """The rows of some ids, among others, and whether each is ``in_history``, which is read only if one may be."""
-        folders, key = self.folders_of(self._opened(keys)), self.table.key
-        recent = self.read(folders + [folder.replace("is_open=true", "is_open=false") for folder in folders])
-        recent = recent.withColumn("in_history", F.lit(False))
-        if (others := keys.select(key).dropna().distinct().join(recent, key, "left_anti")).isEmpty():
-            return recent
-        history = BatchKeys(others, [key]).narrow(self.read([_HISTORY]), key)
-        return recent.unionByName(history.withColumn("in_history", F.lit(True)))
+        """The rows of some ids, among others, and whether each is ``in_history``. Closed rows are read if need be."""
+        key, found = self.table.key, self.open_rows(keys).withColumn("in_history", F.lit(False))
+        if (others := keys.select(key).dropna().distinct().join(found, key, "left_anti")).isEmpty():
+            return found
+        folders = {f"is_open=false/{name}" for name in files.list_names(self.output.spark, self._path("is_open=false"))}
+        since = self.read(sorted(folders - {_HISTORY})).withColumn("in_history", F.lit(False))
+        closed = since.unionByName(self.read([_HISTORY]).withColumn("in_history", F.lit(True)))
+        return found.unionByName(BatchKeys(others, [key]).narrow(closed, key))
 
     def replace(self, step: Step, rows: DataFrame) -> None:
         history = self.table.conform(rows.where(F.isnotnull(self._end))).selectExpr("*", "false is_open", "-1L bucket")
@@ -155,32 +185,34 @@ class Ledger(StateTable):
         marks = self.output.marks if is_here else read_marks(spark, data_dir)
         return self.read() if is_here else read_table(spark, data_dir, self.name), marks.get(f"{self.name}:last_id")
 
-    def _highest_in(self, rows: DataFrame) -> int | None:
-        return rows.agg(F.max(self.table.key)).first()[0]
-
     def _is_laid_out(self) -> bool:
         has_loose_files = files.last_match(self.output.spark, f"{self.output.root}/{self.name}", "*.parquet")
-        return self.output.marks.get(f"{self.name}:bucket_by") == self._bucket_by and not has_loose_files
+        if self.output.marks.get(f"{self.name}:bucket_by") != self._bucket_by or has_loose_files:
+            return False
+        return _buckets_for(self.open_rows().count()) < 4 * self._buckets
 
     def _opened(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._end, F.lit(None))
 
     def _mark(self, step: Step, *ids: int | None) -> None:
         last_id = max((value for value in ids if value is not None), default=None)
-        marks = {"last_id": last_id, "revision": uuid4().hex, "bucket_by": self._bucket_by}
+        marks = {"last_id": last_id, "revision": uuid4().hex, "bucket_by": self._bucket_by, "buckets": self._buckets}
         step.marks |= {f"{self.name}:{name}": value for name, value in marks.items()}
 
 
 class _UnwrittenLedger(Ledger):
     """A ledger whose rows still lie where they came from. It has no buckets yet, so a read covers all of them."""
 
-    def __init__(self, output: OutputFolder, table: Table, rows: DataFrame, issued: int | None) -> None:
-        super().__init__(output, table)
-        self._rows, self._issued = rows, issued
+    def __init__(
+        self, output: OutputFolder, table: Table, bucket_by: Sequence[str] | None, rows: DataFrame, issued: int | None
+    ) -> None:
+        highest, open_rows = rows.agg(F.max(table.key), F.count_if(F.isnull(_LEDGER_COLUMNS[table.name][0]))).first()
+        super().__init__(output, table, bucket_by, _buckets_for(open_rows))
+        self._rows, self._ids = rows, {highest, issued} - {None}
 
-    @cached_property
+    @property
     def _highest(self) -> int | None:
-        return max({self._highest_in(self._rows), self._issued} - {None}, default=None)
+        return max(self._ids, default=None)
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         return self._rows
@@ -192,4 +224,4 @@ class _UnwrittenLedger(Ledger):
         may_change = F.isnull(self._end) | F.lit(before is not None)
         changed = overlay(self._rows.where(may_change), rows, [self.table.key])
         self.replace(step, self._rows.where(~may_change).unionByName(changed))
-        self._mark(step, self._highest_in(rows), self._highest)
+        self._mark(step, rows.agg(F.max(self.table.key)).first()[0], self._highest)

@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lendlake.functions.columns import ColumnOrName
-from lendlake.functions.times import instant
 from lendlake.sources import files
 from lendlake.sources.feeds import read_feed
 from lendlake.sources.outputs import OutputFolder, Step
-from lendlake.sources.state import StateTable, bucket_of
+from lendlake.sources.state import WeeklyLog
 from lendlake.sources.workspace import materialize, temporary_steps
 
 _RECEIPT = "event_id bigint, received_at timestamp_ntz"
@@ -93,10 +91,6 @@ class StreamJob(ABC):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.output.root}/_checkpoints/{self.name}").start()
 
-    def _state(self, name: str, columns: str, *key: ColumnOrName) -> StateTable:
-        """A table of this job's that is kept in buckets of ``key``."""
-        return StateTable(self.output, name, columns, bucket=bucket_of(self.output, *key))
-
     def _follow(self, name: str) -> DataFrame:
         """The rows that are appended to one of this job's tables, as a stream."""
         spark, folder = self.output.spark, f"{self.output.root}/{name}"
@@ -116,9 +110,9 @@ class StreamJob(ABC):
         # Going on in the folder's session restores adaptive execution, which a stateful stream switches off.
         self.apply(materialize(batch, self.output.spark), step)
 
-    def _clock(self, step: Step, clock: str) -> datetime:
+    def _clock(self, progress: Step | OutputFolder, clock: str) -> datetime:
         """The latest time seen on a feed so far."""
-        return datetime.fromisoformat(step.marks.get(f"{self.name}:{clock}", datetime.min.isoformat()))
+        return datetime.fromisoformat(progress.marks.get(f"{self.name}:{clock}", datetime.min.isoformat()))
 
     def _advance_clock(self, step: Step, clock: str, seen: datetime | None) -> datetime:
         """Move a clock on to the time ``seen`` in this batch, never back, and return it."""
@@ -141,12 +135,9 @@ class DeskFeedJob(StreamJob):
         first, last = events.agg(F.min("received_at"), F.max("received_at")).first()
         if first is None:
             return
-        week = F.floor(F.unix_date(F.to_date("received_at")) / 7)
-        receipts = StateTable(self.output, f"{self.name}_receipts", _RECEIPT, week=week)
+        receipts = WeeklyLog(self.output, f"{self.name}_receipts", _RECEIPT, "received_at")
         if first <= (clock := self._clock(step, "received")):
-            known = receipts.read(receipts.folders_of(events.where(F.col("received_at") <= instant(clock))))
-            known = known.where(F.col("received_at").between(instant(first), instant(last)))
-            events = materialize(events.join(known, "event_id", "left_anti"))
+            events = materialize(events.join(receipts.between(first, min(last, clock)), "event_id", "left_anti"))
         self._advance_clock(step, "received", last)
         receipts.write(step, events)
         self.apply(events, step)

@@ -14,7 +14,8 @@ from lendlake.operators.joins import join_summary, union_all
 from lendlake.schema import LOANS, QUEUES
 from lendlake.settings import DEFAULT_POLICY, Policy
 from lendlake.sources.outputs import OutputFolder, Step
-from lendlake.sources.state import Ledger, StateTable, bucket_of
+from lendlake.sources.snapshots import SnapshotTable
+from lendlake.sources.state import Ledger
 from lendlake.sources.workspace import materialize
 from lendlake.streaming.base import DeskFeedJob
 
@@ -23,7 +24,7 @@ class LendingDesk(DeskFeedJob):
     """Decides requests, takes returns and hands copies on, keeping the folder's ``loans`` and ``queues`` current.
 
     Each batch is one shift of ``operators.desk_shift``, and ``desk_journal`` records what it did. A batch
-    never reads the history: only open rows and running counts, and of those only the buckets it names.
+    never reads the history. It writes the running counts that it changes, and the buckets of open rows that it closes.
     Tables that the folder lacks are taken over from ``data_dir``.
     """
 
@@ -48,7 +49,7 @@ class LendingDesk(DeskFeedJob):
         self.users, self.books, self.policy = users, books, policy
         self.loans, self.holds = Ledger.open(output, data_dir, LOANS, QUEUES, loans=self.loan_key)
         self.counts = {
-            key: StateTable(output, name, f"{key} long, n_loans long, n_holds long", bucket=bucket_of(output, key))
+            key: SnapshotTable(output, name, f"{key} long, n_loans long, n_holds long")
             for key, name in (("user_id", "open_per_user"), ("book_id", "open_per_book"))
         }
         # Counted afresh at first, and whenever another job has changed the loans or holds.
@@ -64,14 +65,12 @@ class LendingDesk(DeskFeedJob):
     def apply(self, batch: DataFrame, step: Step) -> None:
         loans = materialize(self._named_loans(batch.where(is_return())))
         book_ids = union_all(rows.select("book_id") for rows in (batch, loans)).dropna().distinct()
-        folders = {"book_id": self.counts["book_id"].folders_of(book_ids)}
-        lent = self.counts["book_id"].read(folders["book_id"])
-        lent = self.books.join(book_ids, "book_id").join(lent, "book_id", "left")
+        known = self.books.select("book_id", "total_quantity").join(book_ids, "book_id")
+        lent = known.join(self.counts["book_id"].read(book_ids), "book_id", "left")
         stock = materialize(lent.select("book_id", (F.col("total_quantity") - or_zero("n_loans")).alias("available")))
         holds = join_summary(self.holds.open_rows(stock), stock, "book_id")
         user_ids = union_all(rows.select("user_id") for rows in (batch, loans, holds)).dropna()
-        folders["user_id"] = self.counts["user_id"].folders_of(user_ids)
-        standing = self.counts["user_id"].read(folders["user_id"])
+        standing = materialize(self.counts["user_id"].read(user_ids))
 
         state = DeskState(loans, holds, standing, stock, self.loans.last_id, self.holds.last_id)
         shift = run_shift(batch, self.users, state, self.policy, self.find_closings)
@@ -79,8 +78,10 @@ class LendingDesk(DeskFeedJob):
         self.holds.record(step, shift.holds)
         step.append("desk_journal", shift.journal)
         for key, table in self.counts.items():
-            counts = table.read(folders[key]).unionByName(count_changes(shift.journal, key)).groupBy(key)
-            table.write(step, counts.agg(*[F.sum(name).alias(name) for name in ("n_loans", "n_holds")]), folders[key])
+            changes = count_changes(shift.journal, key)
+            totals = [F.sum(name).alias(name) for name in ("n_loans", "n_holds")]
+            counts = table.read(changes).unionByName(changes).groupBy(key).agg(*totals)
+            table.update(step, counts, at_most=changes.select(key).distinct().count())
         step.marks[f"{self.name}:counted"] = _revisions(step.marks)
 
     def _named_loans(self, returns: DataFrame) -> DataFrame:

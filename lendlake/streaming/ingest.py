@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.desk import apply_returns, match_returns, rejected_returns
 from lendlake.operators.events import distinct_returns, event_status, is_return
+from lendlake.operators.pruning import BatchKeys
 from lendlake.schema import DESK_EVENTS, LOANS
 from lendlake.sources.outputs import OutputFolder, Step
 from lendlake.sources.state import Ledger
@@ -37,34 +38,37 @@ class ReturnUpserts(StreamJob):
     """Closes the folder's open ``loans`` at their earliest return within the term, in any order of arrival.
 
     ``feed_closings`` lists the loans that this job closed. Only those may move to an earlier return.
-    A batch reads only the buckets of its loan ids. If the folder has no loans, it takes those of ``data_dir``.
+    A batch rewrites the buckets of the open loans that it closes and the weeks of those that it moves. All
+    else is only added to. If the folder has no loans, it takes those of ``data_dir``.
     """
 
     name = "return_upserts"
-    tables = {}
+    tables = {
+        "feed_closings": "loan_id bigint, closed_by_feed boolean",
+        "returns_quarantine": "event_id bigint, loan_id bigint, ts timestamp_ntz, problem string",
+    }
 
     def __init__(self, output: OutputFolder, data_dir: str | None = None) -> None:
         super().__init__(output)
         (self.ledger,) = Ledger.open(output, data_dir, LOANS)
-        self.closings = self._state("feed_closings", "loan_id bigint, closed_by_feed boolean", "loan_id")
-        rejected = "event_id bigint, loan_id bigint, ts timestamp_ntz, problem string"
-        self.quarantine = self._state("returns_quarantine", rejected, "event_id")
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.where(is_return()).select("event_id", "kind", "loan_id", "ts")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         moves_end = F.isnull("loan_end") | (F.col("closed_by_feed") & (F.col("ts") < F.col("loan_end")))
-        loans = _marked(self.ledger.rows_near(batch), self.closings.read(self.closings.folders_of(batch)))
+        keys = BatchKeys(batch, ["loan_id", "event_id"])
+        loans = _marked(self.ledger.rows_near(batch), keys.narrow(self.output.read("feed_closings"), "loan_id"))
         matched = materialize(match_returns(distinct_returns(batch), loans).where(moves_end | F.isnotnull("problem")))
         closed = apply_returns(matched.withColumn("loan_end", F.lit(None)))
         self.ledger.record(step, closed, before=matched.where(F.isnull("problem")))
-        self.closings.upsert(step, closed.withColumn("closed_by_feed", F.lit(True)), ["loan_id"])
-        self.quarantine.upsert(step, rejected_returns(matched), ["event_id"])
+        step.append("feed_closings", apply_returns(matched).withColumn("closed_by_feed", F.lit(True)))
+        quarantined = keys.narrow(self.output.read("returns_quarantine"), "event_id")
+        step.append("returns_quarantine", rejected_returns(matched).join(quarantined, "event_id", "left_anti"))
 
     def loans(self) -> DataFrame:
         """The loans as they are now, with ``closed_by_feed``."""
-        return _marked(self.ledger.read(), self.closings.read())
+        return _marked(self.ledger.read(), self.output.read("feed_closings"))
 
 
 def _marked(loans: DataFrame, closings: DataFrame) -> DataFrame:

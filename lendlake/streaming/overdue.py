@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.times import days, instant
 from lendlake.operators.events import GRACE_DAYS, is_return
 from lendlake.operators.joins import union_all
+from lendlake.operators.ordering import latest_time
+from lendlake.operators.pruning import BatchKeys
 from lendlake.sources.outputs import OutputFolder, Step
-from lendlake.sources.state import StateTable
-from lendlake.sources.workspace import materialize
+from lendlake.sources.state import WeeklyLog
+from lendlake.sources.workspace import materialize, temporary_steps
 from lendlake.streaming.base import StreamJob
 
 
@@ -19,9 +23,9 @@ class OverdueAlerts(StreamJob):
 
     Loans arrive in the order of their start and desk events in the order of receipt, and either
     feed may lag. A stream-to-stream join would need a fixed bound between start and due time, which
-    migrated loans do not keep. So the job holds the loans that may yet be cleared and the returns
-    whose loan may yet arrive, and lets go of each as the other feed's clock passes it. A batch
-    rewrites only the buckets of the loans that it names or whose time runs out.
+    migrated loans do not keep, and a watermark would drop the loans of a lagging feed. So a batch only adds
+    its loans to the week of their deadline and its returns to the week of their receipt. A loan is judged
+    once, by the batch that passes its deadline, against the weeks in which its return can have come.
     """
 
     name = "overdue_alerts"
@@ -31,8 +35,8 @@ class OverdueAlerts(StreamJob):
         super().__init__(output)
         loan = f"{self.tables[self.name]}, loan_start timestamp_ntz, loan_due timestamp_ntz"
         report = "loan_id bigint, ts timestamp_ntz, received_at timestamp_ntz"
-        self.watched = self._state("watched_loans", loan, "loan_id")
-        self.early = self._state("early_returns", report, "loan_id")
+        self._deadlines = WeeklyLog(output, "loan_deadlines", loan, "alert_at")
+        self._returns = WeeklyLog(output, "reported_returns", report, "received_at")
 
     def transform(self, loans: DataFrame, events: DataFrame) -> DataFrame:
         watched = loans.drop("queue_id", "loan_end").withColumn("alert_at", F.col("loan_due") + days(GRACE_DAYS))
@@ -41,36 +45,34 @@ class OverdueAlerts(StreamJob):
         return watched.unionByName(reports, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        last_started, last_received = batch.agg(F.max("loan_start"), F.max("received_at")).first()
-        loans_reached = instant(self._advance_clock(step, "started", last_started))
-        feed_reached = instant(self._advance_clock(step, "received", last_received))
+        since = self._clock(step, "received")
+        until = self._advance_clock(step, "received", latest_time(batch, "received_at"))
+        loans, returns = (log.table.conform(batch).dropna() for log in (self._deadlines, self._returns))
+        has_passed = F.col("alert_at") < instant(until)
+        due = self._deadlines.between(since, until).unionByName(loans).where(has_passed)
+        step.append("overdue_alerts", self._uncleared(due, returns))
+        self._deadlines.write(step, loans.where(~has_passed))
+        self._returns.write(step, returns)
 
-        # These filters are answered from the files' statistics wherever no time has run out.
-        due = self.watched.read().where(F.col("alert_at") < feed_reached)
-        passed = (F.col("ts") < loans_reached) | (F.col("received_at") < loans_reached - days(GRACE_DAYS))
-        affected = union_all(rows.select("loan_id").dropna() for rows in (batch, due, self.early.read().where(passed)))
-        touched = self.watched.folders_of(affected)
+    def watched(self) -> DataFrame:
+        """The loans whose deadline is still ahead, and whose return has not been reported so far."""
+        return self._uncleared(self._deadlines.between(self._clock(self.output, "received"), datetime.max))
 
-        def with_news(table: StateTable) -> DataFrame:
-            stored = table.read(touched)
-            return stored.unionByName(batch.select(*stored.columns).dropna())
+    def finish(self) -> None:
+        """Let every deadline pass. Call this once both feeds have ended for good and the stream has stopped."""
+        with temporary_steps(), self.output.step() as step:
+            step.append("overdue_alerts", self.watched())
+            self._advance_clock(step, "received", datetime.max)
 
-        loans, returns = with_news(self.watched), with_news(self.early).distinct()
-        # The latest start of a loan that a return can clear.
-        reach = F.least("ts", F.col("received_at") + days(GRACE_DAYS))
-        in_time = (F.col("ts") <= F.col("loan_due")) & (F.col("received_at") <= F.col("alert_at"))
-        clearing = returns.join(loans, "loan_id").where((F.col("loan_start") <= reach) & in_time)
+    def _uncleared(self, loans: DataFrame, *new_returns: DataFrame) -> DataFrame:
+        earliest = F.col("loan_start") - days(GRACE_DAYS)
+        first, last = loans.agg(F.min(earliest), F.max("alert_at")).first()
+        if first is None:
+            return loans
+        returns = union_all([self._returns.between(first, last), *new_returns])
+        in_term = F.col("ts").between(F.col("loan_start"), F.col("loan_due"))
+        in_time = F.col("received_at").between(earliest, F.col("alert_at"))
+        named = BatchKeys(loans, ["loan_id"]).narrow(returns, "loan_id").join(loans, "loan_id")
         # With nothing after it that relies on its layout, the join can split an often-reported loan.
-        cleared = materialize(clearing.select("loan_id"))
-        uncleared = loans.join(cleared.distinct(), "loan_id", "left_anti")
-
-        step.append("overdue_alerts", uncleared.where(F.col("alert_at") < feed_reached))
-        self.watched.write(step, uncleared.where(F.col("alert_at") >= feed_reached), touched)
-        self.early.write(step, returns.where(reach >= loans_reached), touched)
-
-    def finish(self) -> None:
-        """Let every deadline pass. Call this once both feeds have ended and the stream has stopped."""
-        watched = self.watched.read()
-        with self.output.step() as step:
-            step.append("overdue_alerts", watched)
-            self.watched.replace(step, watched.limit(0))
+        cleared = materialize(named.where(in_term & in_time).select("loan_id"))
+        return loans.join(cleared.distinct(), "loan_id", "left_anti")

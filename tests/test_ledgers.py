@@ -4,6 +4,7 @@ import pytest
 
 from lendlake import OutputFolder, read_table
 from lendlake.schema import LOANS
+from lendlake.sources import state
 from lendlake.sources.state import Ledger
 from tests.support import in_order, loan, rows_of, write_database
 
@@ -35,9 +36,9 @@ def test_a_ledger_for_one_step_is_written_only_with_its_changes(spark, data_dir,
     assert (ledger.last_id, rows_of(ledger.read())) == (61, AFTERWARDS)
 
 
-def test_another_lookup_key_lays_a_ledger_out_anew(spark, data_dir, changes, out_dir):
+def test_another_lookup_key_lays_a_ledger_out_anew(spark, data_dir, changes, out_dir, monkeypatch):
     output = OutputFolder(spark, out_dir)
-    output.marks["buckets"] = 4
+    monkeypatch.setattr(state, "OPEN_ROWS_PER_BUCKET", 13)
     Ledger.open(output, data_dir, LOANS)
     (ledger,) = Ledger.open(output, data_dir, LOANS, loans=["user_id", "book_id"])
 
@@ -46,3 +47,13 @@ def test_another_lookup_key_lays_a_ledger_out_anew(spark, data_dir, changes, out
     with output.step() as step:
         ledger.record(step, changes)
     assert rows_of(ledger.read()) == AFTERWARDS
+
+
+def test_a_ledger_that_has_outgrown_its_buckets_gets_more(spark, data_dir, out_dir, monkeypatch):
+    output, buckets = OutputFolder(spark, out_dir), []
+    for rows_per_bucket in (50, 20, 5):
+        monkeypatch.setattr(state, "OPEN_ROWS_PER_BUCKET", rows_per_bucket)
+        (ledger,) = Ledger.open(output, data_dir, LOANS)
+        buckets.append(len(ledger.open_rows().inputFiles()))
+        assert (ledger.last_id, rows_of(ledger.read())) == (60, STORED)
+    assert buckets == [1, 1, 10]

@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 
 from lendlake import OutputFolder
 from lendlake.plans import backfills
-from lendlake.schema import ACTIVITY_EVENTS, DESK_EVENTS
+from lendlake.schema import ACTIVITY_EVENTS, DESK_EVENTS, LOANS
 from lendlake.sources.feeds import History, read_feed, replay
 from lendlake.sources.snapshots import SnapshotTable
+from lendlake.sources.state import OPEN_ROWS_PER_BUCKET
 from lendlake.streaming.allocation import LiveAllocation
 from lendlake.streaming.base import StreamJob
 from lendlake.streaming.counters import Availability
-from tests.support import calls_of, day, frame, rows_of
+from lendlake.streaming.desk import LendingDesk
+from lendlake.streaming.ingest import ReturnUpserts
+from lendlake.streaming.overdue import OverdueAlerts
+from tests.support import calls_of, day, frame, give_back, rows_of
 
 
-def run_on(job, table, events) -> tuple[int, int]:
+def run_on(job, table, events, *earlier_streams) -> tuple[int, int]:
     """Deliver events and let the job catch up. Gives the Parquet rows and the bytes of state that this wrote."""
     root, inbox = Path(job.output.root), f"{job.output.root}-inbox"
     before = set(root.rglob("*"))
     events.select([F.col(name).cast(kind) for name, kind in table.columns.items()]).write.parquet(inbox, "append")
-    job.start(read_feed(job.output.spark, inbox, table)).awaitTermination()
+    job.start(*earlier_streams, read_feed(job.output.spark, inbox, table)).awaitTermination()
     new = set(root.rglob("*")) - before
     rows = sum(pq.read_metadata(path).num_rows for path in new if path.suffix == ".parquet")
     return rows, sum(path.stat().st_size for path in new if path.suffix == ".changelog")
@@ -68,6 +72,48 @@ def test_1000_events_cost_allocation_the_same_with_lines_ten_times_as_long(spark
     assert 0 < costs[1][1] < 1.5 * costs[0][1]
 
 
+def open_loans(spark, count: int):
+    times = {"loan_start": str(day(0)), "loan_due": str(day(14)), "loan_end": None}
+    ids = spark.range(count).selectExpr("id AS loan_id", "id AS book_id", "id AS user_id", "bigint(NULL) AS queue_id")
+    return ids.withColumns({name: F.lit(time).cast("timestamp_ntz") for name, time in times.items()})
+
+
+def returns(spark, loan_ids: range, at: int):
+    return frame(spark, DESK_EVENTS, [give_back(key, key, key, at) for key in loan_ids])
+
+
+def test_1000_returns_cost_the_alerts_the_same_with_ten_times_as_many_loans_watched(spark, tmp_path):
+    for size in (5_000, 50_000):
+        open_loans(spark, size).write.parquet(f"{tmp_path}/loans-{size}")
+        loans = read_feed(spark, f"{tmp_path}/loans-{size}", LOANS)
+        job = OverdueAlerts(OutputFolder(spark, f"{tmp_path}/{size}"))
+        run_on(job, DESK_EVENTS, returns(spark, range(1000, size // 2), at=2), loans)
+        assert run_on(job, DESK_EVENTS, returns(spark, range(1000), at=3), loans) == (1000, 0)
+        assert job.watched().count() == size // 2
+
+
+@pytest.mark.parametrize("kind", [ReturnUpserts, LendingDesk])
+def test_1000_returns_cost_a_ledger_the_same_after_ten_times_as_many_before_them(spark, tmp_path, kind):
+    costs = []
+    for size in (5_000, 50_000):
+        output = OutputFolder(spark, f"{tmp_path}/{size}")
+        output.replace(loans=open_loans(spark, size))
+        tables = [spark.range(size).toDF("user_id"), catalog(spark, size)] if kind is LendingDesk else []
+        job = kind(output, *tables)
+        run_on(job, DESK_EVENTS, returns(spark, range(1500, size), at=2))
+        costs.append(run_on(job, DESK_EVENTS, returns(spark, range(1000), at=3))[0])
+        assert output.read("loans").where("loan_end IS NULL").count() == 500
+    assert costs[0] == costs[1] <= 5_500
+
+
+def test_a_return_rewrites_one_bucket_of_open_loans_however_many_are_open(spark, tmp_path):
+    for size in (30_000, 300_000):
+        output = OutputFolder(spark, f"{tmp_path}/{size}")
+        output.replace(loans=open_loans(spark, size))
+        written, _ = run_on(ReturnUpserts(output), DESK_EVENTS, returns(spark, range(1), at=2))
+        assert written < OPEN_ROWS_PER_BUCKET
+
+
 def test_a_backfill_starts_its_query_once_and_leaves_a_plain_table(spark, messy_dir, out_dir, monkeypatch):
     starts = calls_of(monkeypatch, StreamJob, "start")
     availability = backfills.stream_availability(spark, messy_dir, out_dir, batches=4)

@@ -11,6 +11,7 @@ from lendlake import OutputFolder
 from lendlake.jobs import all_jobs
 from lendlake.plans.sql import definitions
 from lendlake.schema import ACTIVITY_EVENTS, BOOKS, DESK_EVENTS, LOANS, USERS
+from lendlake.sources import state
 from lendlake.sources.feeds import read_feed
 from lendlake.sources.state import StateTable
 from lendlake.streaming.allocation import LiveAllocation
@@ -150,13 +151,13 @@ def test_a_batch_of_one_event_reads_and_rewrites_few_folders(spark, deliver, out
     loans = [loan(key, key, key, 0, 1 if key % 2 else None) for key in ids]
     books, users = frame(spark, BOOKS, [book(key, quantity=0) for key in ids]), frame(spark, USERS, map(user, ids))
     output = OutputFolder(spark, out_dir)
-    output.marks["buckets"] = 16
+    monkeypatch.setattr(state, "OPEN_ROWS_PER_BUCKET", 5)
     output.replace(loans=frame(spark, LOANS, loans))
     job = kind(output, users, books) if kind is LendingDesk else kind(output)
     feeds = (loans, []) if kind is OverdueAlerts else (None, None)
     deliver(job, [*(request(key, key, key, 1) for key in ids), request(500, 1, 1, 9)], feeds[0])
 
-    before, read, folders_read = set(Path(out_dir).rglob("bucket=*/*.parquet")), StateTable.read, Counter()
+    before, read, folders_read = set(Path(out_dir).rglob("*=*/*.parquet")), StateTable.read, Counter()
 
     def counting(table, folders=None):
         folders_read[table.name] += len(folders or ())
@@ -166,7 +167,10 @@ def test_a_batch_of_one_event_reads_and_rewrites_few_folders(spark, deliver, out
     monkeypatch.setattr(StateTable, "read", counting)
     deliver(job, [give_back(600, 2, 2, 3)], feeds[1])
     rewritten = Counter(path.relative_to(out_dir).parts[0] for path in before if not path.exists())
-    assert len(before) >= 16 and set(rewritten.values()) == {1}
+    if kind is OverdueAlerts:
+        assert before and not rewritten
+    else:
+        assert len(before) >= 16 and set(rewritten.values()) == {1}
     assert max(folders_read.values()) <= 3
 
 
@@ -176,5 +180,10 @@ def test_alerts_come_as_deadlines_pass_even_if_the_loans_lag(spark, deliver):
     assert job.output.read("overdue_alerts").isEmpty()
     deliver(job, [give_back(3, 1, 1, 10, received=16)], loans=[loan(2, 1, 1, 1), loan(3, 1, 1, 12)])
     assert rows_of(job.output.read("overdue_alerts")) == [(1, 1, 1, day(15))]
-    assert rows_of(job.output.read("watched_loans"), "loan_id") == [(3,)]
-    assert job.output.read("early_returns").isEmpty()
+    assert rows_of(job.watched(), "loan_id") == [(3,)]
+    # Loans that come long after their deadline are still judged by the returns of their own time.
+    deliver(job, [give_back(4, 4, 1, 3), request(5, 1, 1, 20)], loans=[])
+    deliver(job, [], loans=[loan(4, 1, 1, 0), loan(5, 1, 1, 0)])
+    job.finish()
+    job.finish()
+    assert rows_of(job.output.read("overdue_alerts"), "loan_id") == [(1,), (3,), (5,)]
