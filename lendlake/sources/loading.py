@@ -55,8 +55,8 @@ def replace_screened(step: Step, table: Table, screening: Callable[[], DataFrame
 
     def write() -> None:
         verdict = F.when(passes_screening(), "passed").otherwise(F.array_join("broken_rules", ","))
-        rows, parted = screening().select(*table.columns, verdict.alias("verdict")), f"{step.folder}/{table.name}-parted"
-        spark = rows.sparkSession
+        rows = screening().select(*table.columns, verdict.alias("verdict"))
+        spark, parted = rows.sparkSession, f"{step.folder}/{table.name}-parted"
         rows.write.partitionBy("verdict").parquet(parted)
         if not files.exists(spark, passed := f"{parted}/verdict=passed"):
             table.empty(spark).write.parquet(passed)
