@@ -132,7 +132,7 @@ def license_catalog(texts: list[Wording] | None = None) -> list[Wording]:
     wordings += [Wording(name, "mention", text) for name, mentions in NAMES.items() for text in mentions]
     wordings += [*_gnu_wordings(), *_creative_commons_wordings(), *(texts or [])]
     names = sorted({wording.license for wording in wordings})
-    names += [name + choice for name in names if re.match("(A|L|)GPL-|GFDL-", name) for choice in ("-only", "-or-later")]
+    names += [name + choice for name in names if re.match("[AL]?GPL|GFDL", name) for choice in ("-only", "-or-later")]
     return wordings + [Wording(name, "tag", f"SPDX-License-Identifier: {name}") for name in names]
 
 

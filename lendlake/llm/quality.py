@@ -90,11 +90,18 @@ def train_quality_model(
 
 
 def with_quality(docs: DataFrame, model: QualityModel, accepted_from: float = ACCEPTED_FROM) -> DataFrame:
-    """Every row with its ``score`` and with ``predicted``, 1 or 0. Columns of those names are replaced."""
+    """Every row with its ``score`` and with ``predicted``, 1 or 0.
+
+    Texts are read whole, and null, empty and blank ones get the score of no words. Ids play no part.
+    Columns of those two names are replaced, others stay, and no rows give no rows.
+    """
     scored = docs.withColumn("score", model.score(docs.sparkSession))
     return scored.withColumn("predicted", (F.col("score") >= accepted_from).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, accepted_from: float = ACCEPTED_FROM) -> DataFrame:
-    """The rows that score at least ``accepted_from``, unchanged. Repeated rows stay or go together."""
+    """The rows that score at least ``accepted_from``, unchanged.
+
+    Odd rows are scored as in ``with_quality``. Repeated rows stay or go together, and no rows give no rows.
+    """
     return docs.where(model.score(docs.sparkSession) >= accepted_from)

@@ -159,7 +159,7 @@ def decode_ids(rows: DataFrame, model: str = DEFAULT_MODEL, threads: int = 2) ->
     """Every row with the text of its ``ids`` as ``decoded``, in place of any column of that name.
 
     The text is null if the array is null, or has an id that is null or outside the vocabulary. Control
-    ids give no text, and bytes that are not UTF-8 give U+FFFD.
+    ids give no text, and bytes that are not UTF-8 give U+FFFD. Other columns stay, and no rows give no rows.
     """
     require_count("threads", threads)
     spark = rows.sparkSession

@@ -32,7 +32,7 @@ from lendlake.sources import files
 MAX_RECORD_BYTES = 32 * 2**20
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
-_LOOKS_LIKE_HTML = re.compile(r"\s*<(?:!doctype html|!--|(?:html|head|body|title|script|div|h1|p|a)[\s>])", re.IGNORECASE)
+_LOOKS_LIKE_HTML = re.compile(r"(?i)\s*<(?:!doctype html|!--|(?:html|head|body|title|script|div|h1|p|a)[\s>])")
 _GZIP_LEVEL = 6
 _RECORD_START = b"WARC/1."
 _LENGTH = re.compile("[0-9]{1,18}")

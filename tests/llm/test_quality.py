@@ -1,3 +1,5 @@
+from zlib import crc32
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,8 +8,9 @@ from pyspark.sql import functions as F
 from lendlake.llm import jobs, quality, word_vectors
 from lendlake.llm.network import best_temperature, fit_calibrated
 from lendlake.llm.quality import QualityModel, drop_low_quality, train_quality_model, with_quality
-from lendlake.llm.word_vectors import HALF_WIDTH, learn_word_vectors, pool
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts
+from lendlake.llm.word_vectors import HALF_WIDTH, SPELLING_ROWS, TABLE_ROWS, learn_word_vectors, pool
+from lendlake.llm.words import Words, scramble
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, words_of
 from tests.support import rows_of
 
 
@@ -29,6 +32,7 @@ def test_held_out_documents_are_judged_well_without_their_labels(spark, sample_d
     scores = jobs.quality_scores(spark, str(tmp_path)).toPandas().set_index("doc_id")
     unflipped = with_quality(docs, model).select("doc_id", "score").toPandas().set_index("doc_id")
     assert len(scores) == docs.count() and (scores.score - unflipped.score).abs().max() < 1e-9
+    assert list(scores.held_out) == [crc32(str(doc_id).encode()) % 4 == 2 for doc_id in scores.index]
     held_out = scores[scores.held_out].join(labels.toPandas().set_index("doc_id"), how="inner")
     assert (held_out.predicted == held_out.quality).mean() >= 0.97
     assert ((held_out.score - held_out.quality) ** 2).mean() < 0.02
@@ -79,6 +83,38 @@ def test_words_with_the_same_neighbours_get_the_same_vector_under_any_partitioni
     assert cat @ dog == pytest.approx(1) and cat @ fish < 0.8
 
 
+def test_word_vectors_and_pooling_equal_a_word_by_word_version(spark, sample_dir):
+    texts = [text for text in sample_texts(sample_dir) if len(text) < 600][:20] + [text or "" for text in ODD_TEXTS[:6]]
+    draws = scramble(scramble(np.arange(4 * TABLE_ROWS, dtype=np.uint64))).reshape(4, TABLE_ROWS) % HALF_WIDTH
+
+    def rows_of_word(word: str) -> list[int]:
+        return [int(rows[0]) for rows in word_vectors._table_rows(Words.of(pa.array([word])))]
+
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / np.linalg.norm(vector)
+
+    spelled, sums = [[rows_of_word(word) for word in words_of(text)] for text in texts], {}
+    for words in spelled:
+        for at, word in enumerate(words):
+            for neighbour in words[max(at - 2, 0) : at] + words[at + 1 : at + 3]:
+                for own, other in zip(word, neighbour):
+                    for place, sign in zip(draws[:, other], (1, -1, 1, -1)):
+                        sums.setdefault(own, np.zeros(HALF_WIDTH))[place] += sign
+    expected = np.zeros((TABLE_ROWS, HALF_WIDTH))
+    for is_shape in (False, True):
+        view = {row: total for row, total in sums.items() if (row >= SPELLING_ROWS) == is_shape and total.any()}
+        common = unit(sum(view.values()))
+        for row, total in view.items():
+            expected[row] = unit(unit(total) - common)
+    table = learn_word_vectors(documents(spark, enumerate(texts)))
+    assert np.allclose(table, expected, atol=1e-5)
+
+    for words, pooled in zip(spelled, pool(table, pa.array(texts))):
+        path = np.array([np.zeros(2 * HALF_WIDTH), *(expected[word].ravel() for word in words)])
+        totals = np.concatenate([path.sum(axis=0), np.abs(np.diff(path, axis=0)).sum(axis=0)])
+        assert np.allclose(pooled, [*totals / max(len(words), 1), np.log1p(len(words))], atol=1e-4)
+
+
 def test_pooling_in_portions_equals_pooling_at_once(model, monkeypatch):
     texts = pa.array([prose(1, 100)])
     at_once = pool(model.word_vectors, texts)
