@@ -4,33 +4,35 @@ Texts are equal if they are identical with A-Z in lower case, and null counts as
 SHA-256 digests of the history are spread over shards, each a row with a perfect hash function and its
 slots. A slot holds the full digest and a locator, the ``doc_id`` of the row that won.
 
-A lookup compares all bytes of the digest in the slot, and then all bytes of the text at the locator.
-So nothing is removed on the word of a hash, or of an index whose history has changed since. Texts
-that the history lacks are grouped among themselves. Copies are reduced before every shuffle.
+A lookup compares all bytes of the digest in the slot. Then one text of that digest is compared, byte for
+byte, with the text at the locator, so an index whose history has changed since removes nothing. Within
+one table, texts with the same SHA-256 are taken to be equal, and those that the history lacks are
+grouped by it. One pass digests all texts; after it, only those of repeats are digested again or shuffled.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 from dataclasses import asdict, dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lendlake.llm.expressions import never_null, repeat_rows, whole_text
+from lendlake.llm.expressions import repeat_rows, sha256, whole_text
 from lendlake.llm.perfect_hash import PerfectHash
-from lendlake.llm.workers import map_slices
+from lendlake.llm.selection import drop_losers, may_be_among
 from lendlake.session import shuffle_partitions
 from lendlake.settings import require_count
-from lendlake.sources.workspace import materialize, release, temporary_steps
+from lendlake.sources.shipping import ship_library
+from lendlake.sources.workspace import materialize, temporary_steps
+
+KEYS_PER_SHARD = 16_384
 
 _DIGEST_WORDS = 4
-_MAX_FILTER_WORDS = 2**20
 _SHARD = pa.schema(
     {
         "shard": pa.int64(),
@@ -51,25 +53,14 @@ class History:
     index: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, keys_per_shard: int = 16_384) -> History:
+    def build(cls, docs: DataFrame, keys_per_shard: int = KEYS_PER_SHARD) -> History:
         """Index ``docs``. Of equal texts the largest id wins. Rows without an id cannot be located and are left out."""
         require_count("keys_per_shard", keys_per_shard)
-        spark = docs.sparkSession
-        located = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), _digest(spark))
-        with temporary_steps() as keep:
-            winners = materialize(located.groupBy("digest").agg(F.max("doc_id").alias("locator")))
-            n_shards = max(shuffle_partitions(spark), math.ceil(winners.count() / keys_per_shard))
-            shards = _by_shard(winners, n_shards).applyInArrow(_build_shard, from_arrow_schema(_SHARD))
-            return cls(docs, keep(shards.withColumn("n_shards", F.lit(n_shards))))
-
-    @classmethod
-    def within(cls, docs: DataFrame) -> History:
-        """For a corpus without a past: its upper half by id, whose texts outrank their copies in the lower half."""
-        middle = docs.agg(F.percentile_approx(F.col("doc_id").cast("long"), 0.5)).first()[0]
-        return cls.build(docs.where(F.col("doc_id") >= F.lit(middle)))
+        return cls(docs, _index(docs.select("doc_id", _digest()), keys_per_shard))
 
     def look_up(self, digests: DataFrame) -> DataFrame:
         """``digest`` and ``locator`` for those of the distinct ``digests`` that the index holds."""
+        ship_library(digests.sparkSession)
         (n_shards,) = self.index.select("n_shards").first() or (1,)
         both = _by_shard(digests.select("digest"), n_shards).cogroup(self.index.groupBy("shard"))
         return both.applyInArrow(_probe_shard, from_arrow_schema(_HITS))
@@ -90,27 +81,43 @@ def mark_repeats(docs: DataFrame, history: History | None = None) -> DataFrame:
 
 
 def drop_repeats(docs: DataFrame, history: History | None = None) -> DataFrame:
-    """The rows that ``mark_repeats`` keeps, with all their columns and no more."""
+    """The rows that ``mark_repeats`` keeps, with all their columns and no more.
 
-    def identity(digest: Column, doc_id: str) -> Column:
-        return F.concat(digest, whole_text(doc_id).cast("binary")).alias("identity")
+    Of rows that have the winning id and equal texts, the one whose JSON form sorts first stays.
+    """
+    with temporary_steps() as keep:
+        rows = _count_rows(docs)
+        judged = rows.join(_groups(docs, rows, history), "digest").withColumn("wins", F.expr("doc_id <=> keep_id"))
+        return drop_losers(docs, _digest(), keep(judged.where("NOT wins OR n_rows > 1")))
 
-    rows = _count_rows(docs)
-    winners = _groups(docs, rows, history).select(identity(F.col("digest"), "keep_id"))
-    release(rows)
-    packed = docs.select(identity(_digest(docs.sparkSession), "doc_id"), F.struct("*").alias("row"))
-    return packed.dropDuplicates(["identity"]).join(winners, "identity").select("row.*")
+
+def _index(digests: DataFrame, keys_per_shard: int) -> DataFrame:
+    spark = digests.sparkSession
+    ship_library(spark)
+    with temporary_steps() as keep:
+        locator = F.max(F.col("doc_id").cast("long")).alias("locator")
+        winners = materialize(digests.where(F.isnotnull("doc_id")).groupBy("digest").agg(locator))
+        n_shards = max(shuffle_partitions(spark), math.ceil(winners.count() / keys_per_shard))
+        shards = _by_shard(winners, n_shards).applyInArrow(_build_shard, from_arrow_schema(_SHARD))
+        return keep(shards.withColumn("n_shards", F.lit(n_shards)))
+
+
+def _upper_half(docs: DataFrame, digests: DataFrame) -> History:
+    """For a corpus without a past: its upper half by id, whose texts outrank their copies in the lower half."""
+    middle = digests.agg(F.percentile_approx(F.col("doc_id").cast("long"), 0.5)).first()[0]
+    is_upper = F.col("doc_id") >= F.lit(middle)
+    return History(docs.where(is_upper), _index(digests.where(is_upper), KEYS_PER_SHARD))
 
 
 def _count_rows(docs: DataFrame) -> DataFrame:
-    digests = docs.select("doc_id", _digest(docs.sparkSession))
+    digests = docs.select("doc_id", _digest())
     return materialize(digests.groupBy("digest", "doc_id").agg(F.count("*").alias("n_rows")))
 
 
 def _groups(docs: DataFrame, rows: DataFrame, history: History | None) -> DataFrame:
     """``digest``, ``keep_id`` and ``group_size`` for each distinct text."""
     with temporary_steps() as keep:
-        history = history or History.within(docs)
+        history = history or _upper_half(docs, rows)
         groups = rows.groupBy("digest").agg(F.sum("n_rows").alias("group_size"), F.max("doc_id").alias("largest_id"))
         groups = materialize(groups.join(history.look_up(groups), "digest", "left"))
         # A winner that finds only itself removes nothing, so there is nothing to check.
@@ -123,36 +130,23 @@ def _groups(docs: DataFrame, rows: DataFrame, history: History | None) -> DataFr
 def _confirm(hits: DataFrame, docs: DataFrame, earlier: DataFrame) -> DataFrame:
     """Per ``digest``, whether its text in ``docs`` has the ``same_bytes`` as the earlier row at its ``locator``."""
     hits = materialize(hits.select("digest", "locator", "largest_id"))
-    is_wanted = _may_be_among(hits.select(F.explode(F.array("locator", "largest_id")).alias("doc_id")))
+    is_wanted = may_be_among(hits.select(F.explode(F.array("locator", "largest_id")).alias("doc_id")))
     at_locator = earlier.where(is_wanted).select(F.col("doc_id").alias("locator"), whole_text().alias("earlier_text"))
     fetched = at_locator.join(hits, "locator")
-    texts = docs.where(is_wanted).select(_digest(docs.sparkSession), whole_text().alias("text"))
-    texts = texts.dropDuplicates(["digest"])
-    now, before = (F.translate(name, ascii_uppercase, ascii_lowercase) for name in ("text", "earlier_text"))
-    same = (F.col("text") == F.col("earlier_text")) | (now == before)
+    texts = docs.where(is_wanted).select(_digest(), whole_text().alias("text")).dropDuplicates(["digest"])
+    same = (F.col("text") == F.col("earlier_text")) | (_normalised("text") == _normalised("earlier_text"))
     return texts.join(fetched, "digest").groupBy("digest").agg(F.bool_or(same).alias("same_bytes"))
 
 
-def _may_be_among(ids: DataFrame) -> Column:
-    """True for every ``doc_id`` in ``ids`` and for few others, so that unwanted texts stay out of the shuffle.
-
-    This is a bitmap of at most 8 MB. With too many ids it lets more rows through, and the join still decides.
-    """
-    n_words = min(ids.count() // 2 + 1, _MAX_FILTER_WORDS)
-    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * n_words)).cast("int")
-    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
-    marks = ids.sparkSession.range(n_words).toDF("word").withColumn("bits", F.lit(0)).union(ids.select(word, bit))
-    words = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    bitmap = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
-    return F.get(bitmap, word).bitwiseAND(bit) != 0
-
+def _normalised(column: str) -> Column:
+    """On plain ASCII, ``lower`` gives the same as translating A-Z, and many times faster."""
+    text = whole_text(column)
+    is_ascii = F.octet_length(text) == F.char_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
-def _digest(spark: SparkSession) -> Column:
-    def digest(texts: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(text.lower()).digest() for text in texts.to_pylist()], pa.binary())
 
-    # The lower() of bytes changes A-Z only, and is many times faster than translating characters.
-    return never_null(map_slices(spark, whole_text().cast("binary"), digest, "binary")).alias("digest")
+def _digest() -> Column:
+    return sha256(_normalised("text")).alias("digest")
 
 
 def _by_shard(rows: DataFrame, n_shards: int) -> GroupedData:

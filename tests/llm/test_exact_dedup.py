@@ -7,7 +7,7 @@ import pytest
 from lendlake.llm import jobs
 from lendlake.llm.exact_dedup import History, drop_repeats, mark_repeats
 from lendlake.llm.perfect_hash import PerfectHash
-from tests.llm.corpus import ODD_TEXTS, assert_matches_corpus_sql, documents, lower_ascii
+from tests.llm.corpus import ODD_TEXTS, assert_matches_corpus_sql, assert_runs_in_the_jvm, documents, lower_ascii
 from tests.support import rows_of
 
 
@@ -69,6 +69,14 @@ def test_no_rows_give_no_rows(spark):
     assert mark_repeats(documents(spark, [])).collect() == []
 
 
-def test_the_rows_that_stay_are_found_with_one_digest_per_text(spark, sample_dir):
-    kept = drop_repeats(jobs.read_corpus_table(spark, sample_dir))
-    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+def test_the_rows_that_stay_are_picked_without_python(spark, sample_dir):
+    docs = jobs.read_corpus_table(spark, sample_dir)
+    kept = drop_repeats(docs)
+    assert_runs_in_the_jvm(kept)
+    winners = {lower_ascii(row.text): row for row in sorted(docs.collect())}
+    assert sorted(kept.collect()) == sorted(winners.values())
+
+
+def test_of_rows_that_tie_the_first_as_json_stays(spark):
+    rows = [(1, "same", source) for source in "dbac"] + [(0, "same", "")]
+    assert rows_of(drop_repeats(documents(spark, rows, partitions=3)), "doc_id", "source") == [(1, "a")]
