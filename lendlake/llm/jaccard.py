@@ -14,26 +14,34 @@ candidate is verified on its whole sets, in which a shingle is a 64-bit hash.
 
 Groups of copies are never expanded into pairs. Equal texts are one set. For components, each set is
 first compared with the most typical set in its lists, which gathers near copies into stars in linear
-time. The scan then skips pairs within a star and no others, so the components are exact.
+time. Pages of one template can leave a list crowded with different stars. Such lists are dealt into small
+tiles, again and again, and stars merge along the best links in those. The scan then skips pairs within a
+star and no others, so the components are exact.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+import math
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.expressions import WORD, whole_text
+from lendlake.llm.selection import drop_losers
 from lendlake.llm.shingle_ranking import PARITY_WORDS, Similarity, ranked_sets, text_digest
-from lendlake.operators.graphs import connected_components
+from lendlake.operators.graphs import connected_components, contracted
 from lendlake.operators.joins import join_summary
+from lendlake.operators.ordering import top_per_group
 from lendlake.sources.workspace import materialize, temporary_steps
 
 # Writing, shuffling and sorting one entry takes about as long as this many steps of scanning a list.
 ENTRY_COST = 100
 # Boundaries are weighed up to this size. Beyond it, a set would have more subsets than shingles.
 LARGEST_BOUNDARY = 128
+# A tile has about this many entries, and a set verifies this many partners from its tiles. Neither changes a result.
+TILE_ENTRIES = 16
+PARTNERS_PER_DEAL = 4
 
 _NO_STAR = -1
 
@@ -57,13 +65,15 @@ def similarity_components(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, that of the smallest id, with all its columns and no more.
 
-    Rows without words are components of their own, and all stay.
+    Rows without words are components of their own, and all stay. If different texts have that id, the one
+    with the lowest SHA-256 stays, and of rows equal in id and text, the one whose JSON form sorts first.
     """
-    leaders = _components(docs, similarity, None).where(F.col("set_id") == F.col("leader.set_id")).select("digest")
-    has_words = whole_text().rlike(WORD)
-    packed = docs.where(has_words).select(text_digest(), F.struct("*").alias("row"))
-    firsts = packed.groupBy("digest").agg(F.min_by("row", F.struct(F.isnull("row.doc_id"), "row.doc_id")).alias("row"))
-    return firsts.join(leaders, "digest").select("row.*").union(docs.where(~has_words))
+    with temporary_steps() as keep:
+        texts = _components(docs, similarity, None).where("size > 0")
+        rows = docs.select(F.col("doc_id").cast("long"), text_digest()).groupBy("doc_id", "digest").count()
+        wins = F.expr("digest = leader.digest AND doc_id <=> leader.first_id")
+        contested = rows.join(texts, "digest").withColumn("wins", wins).where("NOT wins OR count > 1")
+        return drop_losers(docs, text_digest(), keep(contested), spared=~whole_text().rlike(WORD))
 
 
 def similar_pairs(
@@ -97,23 +107,22 @@ def cheapest_boundary(sets: DataFrame, similarity: Similarity) -> int:
 
 
 def _components(docs: DataFrame, similarity: Similarity, boundary: int | None) -> DataFrame:
-    """Per distinct text: ``digest``, ``set_id``, ``size`` and the ``leader`` of its component."""
+    """Per distinct text: ``digest``, ``size`` and the ``leader`` of its component."""
     with temporary_steps() as keep:
         sets = materialize(ranked_sets(docs, similarity))
         entries = materialize(_entries(sets, similarity, boundary))
         spokes = _verified(_typical_partners(entries, similarity), sets, similarity)
-        stars = connected_components(spokes.select("probe_id", "other_id"))
-        members = stars.union(stars.select("component", "component").distinct()).toDF("set_id", "star")
-        entries = materialize(entries.join(members, "set_id", "left"))
-        links = _verified(_scan(entries, similarity), sets, similarity)
-        components = connected_components(stars.union(links.select("probe_id", "other_id")))
+        stars = _as_stars(spokes.select("probe_id", "other_id"))
+        stars = _merge_crowds(stars, entries, sets, similarity)
+        links = _verified(_scan(materialize(_with_stars(entries, stars)), similarity), sets, similarity)
+        components = _as_stars(stars.union(links.select("probe_id", "other_id")))
 
         texts = sets.join(components, F.col("set_id") == F.col("node"), "left").select(
-            "digest", "first_id", "set_id", "size", F.coalesce("component", "set_id").alias("component")
+            "digest", "first_id", "size", F.coalesce("component", "set_id").alias("component")
         )
-        by_id = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "set_id")
+        by_id = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "digest")
         leaders = texts.groupBy("component").agg(F.min(by_id).alias("leader"))
-        return keep(join_summary(texts, leaders, "component").select("digest", "set_id", "size", "leader"))
+        return keep(join_summary(texts, leaders, "component").select("digest", "size", "leader"))
 
 
 def _least_overlap(similarity: Similarity) -> Column:
@@ -158,13 +167,17 @@ def _suffices(overlap: Column, sizes: Column, similarity: Similarity) -> Column:
     return overlap.cast("long") * (100 + similarity.percent) >= sizes * similarity.percent
 
 
-def _may_link(similarity: Similarity) -> Column:
-    """Two bounds on the overlap of the entries ``probe`` and ``other``: by position and by parity."""
+def _overlap_by_parity() -> Column:
+    """The most that the sets ``probe`` and ``other`` can share: each bit that differs is a shingle of only one."""
     flipped = sum(
         F.bit_count(F.col("probe.parity")[word].bitwiseXOR(F.col("other.parity")[word])) for word in range(PARITY_WORDS)
     )
-    by_parity = (F.col("probe.n_shared") + F.col("other.n_shared") - flipped) / 2
-    bound = F.least("probe.reach", "other.reach", by_parity)
+    return (F.col("probe.n_shared") + F.col("other.n_shared") - flipped) / 2
+
+
+def _may_link(similarity: Similarity) -> Column:
+    """Two bounds on the overlap of the entries ``probe`` and ``other``: by position and by parity."""
+    bound = F.least("probe.reach", "other.reach", _overlap_by_parity())
     return _suffices(bound, F.col("probe.size") + F.col("other.size"), similarity)
 
 
@@ -182,6 +195,50 @@ def _typical_partners(entries: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.groupBy(F.col("probe.set_id").alias("probe_id")).agg(typical["set_id"].alias("other_id"))
 
 
+def _as_stars(links: DataFrame) -> DataFrame:
+    return connected_components(contracted(links))
+
+
+def _with_stars(entries: DataFrame, stars: DataFrame) -> DataFrame:
+    """The entries with their set's ``star``, which is null for a set without a known link."""
+    members = stars.union(stars.select("component", "component").distinct()).toDF("set_id", "star")
+    return entries.join(members, "set_id", "left")
+
+
+def _merge_crowds(stars: DataFrame, entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Larger stars. Each deal takes linear time, and another follows if it has halved what crowded lists would cost."""
+    columns, cost_before = entries.columns, math.inf
+    for deal in count():
+        placed = _with_stars(entries, stars).withColumn("star", F.coalesce("star", "set_id"))
+        crowds = materialize(_crowded_lists(placed))
+        cost = crowds.agg(F.sum("meetings")).first()[0]
+        if not cost or cost > cost_before / 2:
+            return stars
+        tile = F.pmod(F.xxhash64("key", "set_id", F.lit(deal)), F.ceil(F.col("length") / TILE_ENTRIES))
+        dealt = materialize(placed.join(crowds, "key").select(*columns, "star", tile.alias("tile")))
+        links = _verified(_tile_partners(dealt, similarity), sets, similarity).select("probe_id", "other_id")
+        if (links := materialize(links)).isEmpty():
+            return stars
+        stars, entries, cost_before = _as_stars(stars.union(links)), dealt.select(*columns), cost
+
+
+def _crowded_lists(entries: DataFrame) -> DataFrame:
+    """The lists with more ``meetings`` of entries from different stars than tiles of their ``length`` would have."""
+    members = F.col("count").cast("double")
+    meetings = (F.sum(members) ** 2 - F.sum(members**2)).alias("meetings")
+    lists = entries.groupBy("key", "star").count().groupBy("key").agg(F.sum("count").alias("length"), meetings)
+    return lists.where(F.col("meetings") > F.col("length") * TILE_ENTRIES)
+
+
+def _tile_partners(dealt: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each set, the likeliest few of the sets from other stars that share a tile with it and may link."""
+    pairs = _as("probe", dealt, "key", "tile").join(_as("other", dealt, "key", "tile"), ["key", "tile"])
+    promise = (_overlap_by_parity() / (F.col("probe.size") + F.col("other.size"))).alias("promise")
+    ends = [F.col(f"{side}.set_id").alias(f"{side}_id") for side in ("probe", "other")]
+    pairs = pairs.where((F.col("probe.star") != F.col("other.star")) & _may_link(similarity)).select(*ends, promise)
+    return top_per_group(pairs.distinct(), ["probe_id"], [F.desc("promise"), "other_id"], PARTNERS_PER_DEAL)
+
+
 def _scan(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair of sets that meet in a list and may link, unless both are in one ``star``."""
     entries = entries.fillna({"star": _NO_STAR})

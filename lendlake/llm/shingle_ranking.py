@@ -1,12 +1,8 @@
 """The shingle sets of a corpus, each ordered from its rarest shingle to its most common.
 
 Rarity is counted over all texts without a row per shingle. Distinct texts are hashed into blocks of
-a few megabytes. A block counts its own shingles and sends the counts, packed in arrays, to buckets
-of the hash range. A bucket adds them up and answers each block with those that other texts have
-too. So even a shingle that every text has costs one entry per block, and nothing is broadcast.
-
-Buckets tell shingles apart by 32 more bits of their hash. A clash makes both look more common, to
-all blocks alike. That can cost a comparison later, and cannot lose one.
+a few megabytes. A block counts its own shingles, and learns from ``shingle_counts`` how many texts
+have each of those that are not its alone.
 """
 
 from __future__ import annotations
@@ -24,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendlake.functions.columns import or_zero
 from lendlake.llm.expressions import sha256, whole_text
+from lendlake.llm.shingle_counts import MESSAGES, Butterfly, totals_of
 from lendlake.llm.words import shingle_sets
 from lendlake.llm.workers import prepare_workers, slices
 from lendlake.session import shuffle_partitions
@@ -34,8 +31,6 @@ PARITY_WORDS = 4
 
 _ROW_BYTES = 64
 _REMEMBERED_TEXTS = 2**17
-_LOW_BITS = 2**32 - 1
-_COUNTS = "block long, bucket long, codes array<int>, counts array<long>"
 _RANKED = pa.schema(
     {
         "digest": pa.binary(),
@@ -79,22 +74,21 @@ def ranked_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     spark = docs.sparkSession
     prepare_workers(spark)
     total_bytes = docs.agg(or_zero(F.sum(F.octet_length(whole_text()).cast("long") + _ROW_BYTES))).first()[0]
-    parts = max(shuffle_partitions(spark), math.ceil(total_bytes / BLOCK_BYTES))
+    ways = Butterfly.spanning(max(shuffle_partitions(spark), math.ceil(total_bytes / BLOCK_BYTES)))
 
     texts = docs.select(text_digest(), F.col("doc_id").cast("long").alias("first_id"), whole_text().alias("text"))
     blocks = (
         texts.mapInArrow(_drop_copies, texts.schema)
-        .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(parts)))
+        .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(ways.nodes)))
         .repartition("block")
         .groupBy("block", "digest")
         .agg(F.min(F.struct(F.isnull("first_id"), "first_id", "text")).alias("first"))
     )
     # Both uses of the blocks read the same columns, so Spark shuffles the texts once.
-    counted = blocks.groupBy("block").applyInArrow(lambda block: _count_block(block, similarity, parts), _COUNTS)
-    answers = counted.groupBy("bucket").applyInArrow(_total_bucket, _COUNTS)
-    both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    counted = blocks.groupBy("block").applyInArrow(lambda block: _count_block(block, similarity, ways), MESSAGES)
+    both = blocks.groupBy("block").cogroup(ways.answer(counted).groupBy("sender"))
     return both.applyInArrow(
-        lambda block, totals: _rank_block(block, totals, similarity, parts), from_arrow_schema(_RANKED)
+        lambda block, totals: _rank_block(block, totals, similarity, ways), from_arrow_schema(_RANKED)
     )
 
 
@@ -121,50 +115,15 @@ def _sets_of(block: pa.Table, similarity: Similarity) -> list[np.ndarray]:
     return [shingles for part in slices(texts) for shingles in shingle_sets(part, similarity.shingle_words)]
 
 
-def _addresses(shingles: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each shingle is counted: its bucket in the upper 32 bits, and its code there in the lower."""
-    return (((shingles >> 32) % buckets << 32) | (shingles & _LOW_BITS)).view(np.int64)
-
-
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return pc.list_flatten(table[name]).to_numpy()
-
-
-def _count_rows(blocks: np.ndarray, buckets: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """Entries that lie together by block and bucket, as one row for each such pair."""
-    starts = np.flatnonzero(np.diff(blocks, prepend=-1) | np.diff(buckets, prepend=-1))
-    offsets = np.append(starts, len(codes)).astype(np.int32)
-    packed = [pa.ListArray.from_arrays(offsets, values) for values in (codes.astype(np.int32), counts)]
-    return pa.table([blocks[starts], buckets[starts], *packed], ["block", "bucket", "codes", "counts"])
-
-
-def _entries(rows: pa.Table) -> tuple[np.ndarray, ...]:
-    """The reverse of ``_count_rows``."""
-    lengths = pc.list_value_length(rows["codes"]).to_numpy()
-    blocks, buckets = (np.repeat(rows[name].to_numpy(), lengths) for name in ("block", "bucket"))
-    return blocks, buckets, _flat(rows, "codes"), _flat(rows, "counts")
-
-
-def _count_block(block: pa.Table, similarity: Similarity, buckets: int) -> pa.Table:
-    shingles = np.concatenate(_sets_of(block, similarity))
-    addresses, counts = np.unique(_addresses(shingles, buckets), return_counts=True)
-    return _count_rows(np.full(len(counts), block["block"][0].as_py()), addresses >> 32, addresses, counts)
-
-
-def _total_bucket(rows: pa.Table) -> pa.Table:
-    blocks, buckets, codes, counts = _entries(rows)
-    shingle = np.unique(codes, return_inverse=True)[1]
-    totals = np.bincount(shingle, counts).astype(np.int64)[shingle]
-    return _count_rows(*(values[totals > 1] for values in (blocks, buckets, codes, totals)))
+def _count_block(block: pa.Table, similarity: Similarity, ways: Butterfly) -> pa.Table:
+    addresses = ways.addresses(np.concatenate(_sets_of(block, similarity)))
+    return ways.send(block["block"][0].as_py(), *np.unique(addresses, return_counts=True))
 
 
-def _rank_block(block: pa.Table, totals: pa.Table, similarity: Similarity, buckets: int) -> pa.Table:
+def _rank_block(block: pa.Table, totals: pa.Table, similarity: Similarity, ways: Butterfly) -> pa.Table:
     sets = _sets_of(block, similarity)
     sizes = np.array([len(shingles) for shingles in sets])
-    _, answering, codes, counts = _entries(totals)
-    answered = pa.array((answering << 32) | codes.view(np.uint32))
-    found = pc.index_in(_addresses(np.concatenate(sets), buckets), answered).fill_null(len(answered))
-    holders = np.split(np.append(counts, 1)[found.to_numpy()], np.cumsum(sizes)[:-1])
+    holders = np.split(totals_of(ways.addresses(np.concatenate(sets)), totals), np.cumsum(sizes)[:-1])
     ranked = zip(*(_rank_set(shingles, held, similarity.percent) for shingles, held in zip(sets, holders)))
     # Numbered in the order of the digests, so that a retried task gives the same ids.
     set_ids = (block["block"][0].as_py() << 32) + pc.rank(block["digest"]).to_numpy().astype(np.int64)

@@ -1,13 +1,16 @@
 import random
+from hashlib import sha256
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from lendlake.llm import jaccard, jobs
+from lendlake.llm import jaccard, jobs, shingle_counts
 from lendlake.llm.jaccard import cheapest_boundary, drop_near_duplicates, similar_pairs, similarity_components
+from lendlake.llm.shingle_counts import MAX_FAN, Butterfly
 from lendlake.llm.shingle_ranking import Similarity, ranked_sets
 from tests.llm.corpus import ODD_TEXTS, assert_matches_corpus_sql, documents, lower_ascii, prose, words_of
-from tests.support import in_order, rows_of
+from tests.support import configured, in_order, rows_of
 
 
 def shingles_of(text: str | None, width: int) -> set:
@@ -75,20 +78,62 @@ def test_the_sample_corpus_matches_its_sql(spark, sample_dir):
     assert_matches_corpus_sql(jobs.jaccard_components(spark, sample_dir), jobs.JACCARD_COMPONENTS_SQL, sample_dir)
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
-    draw, original, compared = random.Random(0), prose(0, 150), []
-    rows = [(n, edited(draw, original, n % 6)) for n in range(400)]
-    verified = jaccard._verified
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """A list that gets the number of pairs in each later verification."""
+    counts, verified = [], jaccard._verified
 
     def counting(pairs, *rest):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *rest)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, compared):
+    draw, original = random.Random(0), prose(0, 150)
+    rows = [(n, edited(draw, original, n % 6)) for n in range(400)]
     assert rows_of(similarity_components(documents(spark, rows))) == all_components(rows, Similarity())
     assert sum(compared) < 3 * len(rows)
 
 
+def template_pages(count: int) -> list[tuple]:
+    """One text with twelve fields of three values each. Two pages link if they differ in at most four."""
+    draw, fixed = random.Random(count), [prose(field, 17) for field in range(12)]
+    return [(n, " ".join(f"value{draw.randrange(3)} {words}" for words in fixed)) for n in range(count)]
+
+
+@pytest.mark.parametrize("count", [300, 1200])
+def test_pages_of_one_template_verify_a_few_pairs_each(spark, compared, count):
+    rows = template_pages(count)
+    assert rows_of(similarity_components(documents(spark, rows))) == all_components(rows, Similarity())
+    assert sum(compared) < 8 * count
+
+
+def test_counts_that_take_three_levels_equal_those_that_take_one(spark, monkeypatch):
+    docs = documents(spark, families(2))
+    with configured(spark, {"spark.sql.shuffle.partitions": "8"}):
+        direct = rows_of(ranked_sets(docs, Similarity(2, 80)))
+        monkeypatch.setattr(shingle_counts, "MAX_FAN", 2)
+        assert Butterfly.spanning(8).levels == 3
+        assert rows_of(ranked_sets(docs, Similarity(2, 80))) == direct
+
+
+@pytest.mark.parametrize("blocks", [200, 20_000, 25_000_000])
+def test_a_block_sends_a_bounded_number_of_rows_however_many_blocks_there_are(blocks):
+    ways = Butterfly.spanning(blocks)
+    addresses = np.unique(ways.addresses(np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64)))
+    assert blocks <= ways.nodes < 1.1 * blocks
+    assert all(len(ways.send(7, addresses, np.ones_like(addresses), level)) <= MAX_FAN for level in range(ways.levels))
+
+
+def test_ties_for_the_smallest_id_have_one_winner(spark):
+    texts = sorted((prose(0, 100) + ending for ending in (" a", " b")), key=lambda text: sha256(text.encode()).digest())
+    docs = documents(spark, [(1, text, source) for text in texts[::-1] for source in "zxy"], partitions=3)
+    assert rows_of(drop_near_duplicates(docs), "text", "source") == [(texts[0], "x")]
+
+
 def test_short_texts_of_common_phrases_move_the_boundary_up(spark):
     draw, similarity = random.Random(0), Similarity(1, 80)
     short = [" ".join(draw.sample("abcdefghijklmnop", 6)) for _ in range(1500)]
