@@ -85,16 +85,24 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     text share their copies as evenly as can be. Other columns are ignored. No rows give no rows.
     """
     rows = repeat_rows(_copies(docs, weights, mix), "n_rows", "nth")
-    share = F.expr("copies DIV n_rows") + (F.col("nth") < F.col("copies") % F.col("n_rows")).cast("long")
-    taken = (share * F.col("size")).alias("taken")
-    return rows.select("doc_id", "source", "size", "source_size", "target", share.alias("copies"), taken)
+    taken = (_share() * F.col("size")).alias("taken")
+    return rows.select("doc_id", "source", "size", "source_size", "target", _share().alias("copies"), taken)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The rows of ``docs``, with all their columns and no more, each as often as ``plan_mix`` takes it."""
-    distinct = docs.select(_identity().alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    taken = _copies(docs, weights, mix).where(F.col("copies") > 0).select("identity", "copies")
-    return repeat_rows(distinct.join(taken, "identity"), "copies", "nth").select("row.*")
+    """The rows of ``docs``, with all their columns and no more, each as often as ``plan_mix`` takes it.
+
+    Rows that are equal in id, source and text each get their own share. Copies that do not divide evenly go
+    to those whose JSON form has the lowest SHA-256. Texts are shuffled only if the plan is too large to broadcast.
+    """
+    packed = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
+    taken = _copies(docs, weights, mix).where(F.col("copies") > 0).select("identity", "n_rows", "copies")
+    rows = packed.join(materialize(taken.where("n_rows = 1")), "identity")
+    if not (shared := taken.where("n_rows > 1")).isEmpty():
+        tied = materialize(packed.join(shared, "identity").withColumn("tie", F.sha2(F.to_json("row"), 256)))
+        numbered = assign_dense_ids(tied, ["tie"], "nth", by=["identity"], after=-1)
+        rows = rows.union(numbered.withColumn("copies", _share()).select(*rows.columns))
+    return repeat_rows(rows, "copies", "nth").select("row.*")
 
 
 def pivot(chances: Sequence[float], sizes: Sequence[int], draws: Sequence[float]) -> list[float]:
@@ -112,6 +120,11 @@ def pivot(chances: Sequence[float], sizes: Sequence[int], draws: Sequence[float]
     return chances
 
 
+def _share() -> Column:
+    """The copies of the ``nth`` of ``n_rows`` equal rows, counted from 0."""
+    return F.expr("copies DIV n_rows + bigint(nth < copies % n_rows)")
+
+
 def _identity() -> Column:
     return sha256(F.concat(F.to_json(F.struct("doc_id", "source")), whole_text()))
 

@@ -37,6 +37,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root):
     assert all(row.ids and row.parity and row.round_trip for row in encoded)
 
 
+ODD_ROWS = [(n, text, "odd") for n, text in enumerate(ODD_TEXTS)] * 2 + [(None, "no id", None), (3, "same id", "odd")]
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_takes_all_the_odd_rows(spark, tmp_path, name):
+    spark.range(8).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents(spark, ODD_ROWS)
+    rows = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()
+    found, given = Counter(row.doc_id for row in rows), Counter(row[0] for row in ODD_ROWS)
+    assert name == "sentencepiece" or set(rows) <= set(docs.collect())
+    if name == "source_mixing":
+        with_words = given - Counter([0, 1, 2] * 2)
+        assert with_words < found < with_words + with_words
+    else:
+        distinct = Counter([None, 3, *range(1, 8)])
+        fewer = {"exact_dedup": distinct, "ngram_jaccard_join": distinct + Counter([0, 0, 1, 2])}
+        assert found == fewer.get(name, given)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         read_corpus_table(spark, sample_dir, name).where(F.lit(False)).write.parquet(f"{tmp_path}/{name}.parquet")

@@ -61,6 +61,16 @@ def test_odd_rows_meet_their_targets_through_a_deep_tree_under_any_partitioning(
     assert Counter(rows_of(mixed, "doc_id", "source", "copies")) == planned
 
 
+def test_rows_that_differ_only_in_other_columns_all_survive_under_any_partitioning(spark):
+    def mixed(partitions: int) -> Counter:
+        alike = "bigint(NULL) AS doc_id", "'the same text' AS text", "'web' AS source"
+        docs = spark.range(6).repartition(partitions).selectExpr(*alike, "concat('u', id) AS url")
+        return Counter(row.url for row in mix_sources(docs, cyclic_weights(docs, (1,))).collect())
+
+    taken = mixed(1)
+    assert sorted(taken.values()) == [1, 1, 1, 2, 2, 2] and taken == mixed(4)
+
+
 def test_a_source_without_weight_is_left_out_and_the_rest_stop_at_their_ceiling(spark):
     docs = documents(spark, [(1, ODD_TEXTS[-1], "a"), (2, prose(2, 30_000), "b")])
     plan = plan_mix(docs, spark.sql("VALUES ('a', 1.0), ('gone', 9.0) AS t(source, weight)"))
