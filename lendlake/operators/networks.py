@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,14 +76,18 @@ def book_communities(readership: Readership) -> DataFrame:
 
 def _closest(tile: Tile, k: int) -> Iterator[tuple[int, int, int]]:
     """Each group's ``k`` partners with the most readers in common. Lower ids win ties."""
-    for group, partners, shared in tile.overlaps():
+
+    def kth_best(_: int, known: np.ndarray) -> int:
+        return np.partition(known, -k)[-k] if len(known) >= k else 0
+
+    for group, partners, shared in tile.overlaps(kth_best):
         yield from ((group, partners[at], shared[at]) for at in np.argsort(-shared, kind="stable")[:k])
 
 
 def _spanning_links(tile: Tile) -> Iterator[tuple[int, int, int]]:
     """Each anchor's easiest link, and as few more as connect the same anchors as all of the tile's links."""
     component = np.arange(len(tile.ids))
-    for group, partners, shared in tile.overlaps():
+    for group, partners, shared in tile.overlaps(lambda group, _: math.ceil(tile.borrowers[group] / LINK_ONE_IN)):
         slack = shared * (LINK_ONE_IN + 1) - tile.borrowers[partners] - tile.borrowers[group]
         if slack.max() < 0:
             continue

@@ -8,15 +8,18 @@ shared account may have most of the catalog, and is never expanded into pairs of
 * Groups are hashed into bands, and each pair of bands is a *tile* that one task matches. A pair's
   count is complete within its tile, so the tile is reduced at once to the few pairs that can matter.
   No other pair is ever shuffled or written.
-* Two groups that share two heavy readers share one who is not a group's heaviest. So partners are
-  found through the others, and the heaviest account of all produces no pairs.
+* Two groups that share two heavy readers share one who is the heaviest of neither. So a group goes
+  only to the tiles that its other readers lead to, however many bands the heaviest has books in.
+* A partner that must share n readers to matter is on some shelf besides the n - 1 longest. So those
+  are searched for the partners that the others give, and produce no pairs themselves.
 
-Every reader counts in full. The limit below only chooses how.
+Every reader counts in full. The limits below only choose how.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
@@ -33,6 +36,8 @@ from lendlake.sources.workspace import materialize
 
 ORDINARY_READER_BOOKS = 64
 READS_PER_BAND = 1_000_000
+# Listing this many groups of a reader costs no more than searching among them.
+SHORT_SHELF = 256
 
 
 def as_other(rows: DataFrame) -> DataFrame:
@@ -50,19 +55,31 @@ class Tile:
         self._shelves = {key: number[rows] for key, rows in reads.groupby(["user_id", "band"]).indices.items()}
         self._reads = reads.assign(number=number)
 
-    def overlaps(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each group, the groups of the other band with which it shares 2 or more readers, in order, and how many."""
+    def overlaps(self, needed: Callable[[int, np.ndarray], int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each group, the groups of the other band with which it shares enough readers, in order, and how many.
+
+        Enough is 2, or what ``needed`` says, given the group and the counts of the partners on its short shelves.
+        """
         for group, reads in groupby(self._reads.itertuples(), lambda read: read.number):
-            lighter, heaviest = [], []
-            for read in reads:
-                (heaviest if read.is_heaviest else lighter).append(self._shelves[read.user_id, read.other_band])
-            if len(lighter) + len(heaviest) < 2:
+            keys = ((read.user_id, read.other_band) for read in reads)
+            shelves = sorted((self._shelves[key] for key in keys if key in self._shelves), key=len)
+            if len(shelves) < 2:
                 continue
-            partners, shared = np.unique(np.concatenate(lighter), return_counts=True)
-            for shelf in heaviest:
-                shared += shelf[np.searchsorted(shelf, partners).clip(max=len(shelf) - 1)] == partners
-            if shared.max() >= 2:
-                yield group, partners[shared >= 2], shared[shared >= 2]
+            listed = max(1, bisect_right(shelves, SHORT_SHELF, key=len))
+            partners, shared = _count_shelves(shelves, listed)
+            enough = max(2, needed(group, shared))
+            if len(shelves) - listed >= enough:
+                partners, shared = _count_shelves(shelves, len(shelves) - enough + 1)
+            if shared.max() >= enough:
+                yield group, partners[shared >= enough], shared[shared >= enough]
+
+
+def _count_shelves(shelves: list[np.ndarray], listed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The groups on the first ``listed`` of some sorted shelves, and on how many of all shelves each is."""
+    partners, shared = np.unique(np.concatenate(shelves[:listed]), return_counts=True)
+    for shelf in shelves[listed:]:
+        shared += shelf[np.searchsorted(shelf, partners).clip(max=len(shelf) - 1)] == partners
+    return partners, shared
 
 
 class Readership:
@@ -110,11 +127,13 @@ class Readership:
             "group_id",
             "borrowers",
             "user_id",
-            (F.col("user_id") == F.col("heaviest.user_id")).alias("is_heaviest"),
+            F.col("heaviest.user_id").alias("heaviest"),
             F.pmod(F.xxhash64("group_id"), F.lit(n_bands)).alias("band"),
         )
-        # A read goes only to the tiles in whose other band its reader has a group too.
-        spread = join_summary(reads, reads.select("user_id", F.col("band").alias("other_band")).distinct(), "user_id")
+        # A read goes only to the tiles in whose other band its reader has a group too, and the heaviest follows.
+        bands = reads.select("user_id", F.col("band").alias("other_band")).distinct()
+        lighter = join_summary(reads.where("user_id <> heaviest"), bands, "user_id")
+        spread = lighter.union(lighter.withColumn("user_id", F.col("heaviest")).distinct()).drop("heaviest")
         tiles = spread.withColumn("tile", F.least("band", "other_band") * n_bands + F.greatest("band", "other_band"))
 
         def match(rows: pd.DataFrame) -> pd.DataFrame:

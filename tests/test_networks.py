@@ -2,6 +2,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lendlake import read_table
@@ -55,6 +56,43 @@ def test_many_overlapping_accounts_give_pairs_in_step_with_the_books(spark, tmp_
     assert max(kept) <= 12 * n_books
 
 
+def tile_of(readers: list[set], borrowers: list[int]) -> readership.Tile:
+    """One band against itself, with a group for each set of readers."""
+    reads = [(group, borrowers[group], user, 0, 0) for group, users in enumerate(readers) for user in users]
+    return readership.Tile(pd.DataFrame(reads, columns=["group_id", "borrowers", "user_id", "band", "other_band"]))
+
+
+@pytest.mark.parametrize("short_shelf", [0, 12, 1000])
+def test_searching_long_shelves_loses_no_partner(monkeypatch, short_shelf):
+    monkeypatch.setattr(readership, "SHORT_SHELF", short_shelf)
+    rng = random.Random(5)
+    readers = [{0} | {user for user in range(1, 60) if rng.random() < 2 / (user + 2)} for _ in range(150)]
+    borrowers = [len(users) + rng.choice([0, 10, 25, 40]) for users in readers]
+    tile, closest, easiest = tile_of(readers, borrowers), [], set()
+    for group, users in enumerate(readers):
+        pairs = [(group, other, n) for other, theirs in enumerate(readers) if (n := len(users & theirs)) >= 2]
+        closest += sorted(pairs, key=lambda pair: -pair[2])[:6]
+        if links := [pair for pair in pairs if 11 * pair[2] >= borrowers[group] + borrowers[pair[1]]]:
+            easiest.add(max(links, key=lambda pair: 11 * pair[2] - borrowers[pair[1]]))
+    assert list(networks._closest(tile, 6)) == closest
+    assert easiest and easiest <= set(networks._spanning_links(tile))
+
+
+@pytest.mark.parametrize("choose", [lambda tile: networks._closest(tile, 6), networks._spanning_links])
+def test_several_accounts_with_every_group_list_no_partners(monkeypatch, choose):
+    """Listing the shelves of two of the three accounts would give 18 million partners."""
+    readers = [{-1, -2, -3, group // 10, 1000 + group % 300} for group in range(3000)]
+    listed, count_shelves = [], readership._count_shelves
+
+    def counting(shelves, n_listed):
+        listed.extend(map(len, shelves[:n_listed]))
+        return count_shelves(shelves, n_listed)
+
+    monkeypatch.setattr(readership, "_count_shelves", counting)
+    list(choose(tile_of(readers, [35] * len(readers))))
+    assert sum(listed) == 20 * len(readers)
+
+
 def test_long_paths_are_followed_to_their_end(spark):
     nodes = random.Random(1).sample(range(-50, 1_000), 140)
     paths = nodes[:130], nodes[130:]
