@@ -14,7 +14,8 @@ depends on earlier ones only, which makes the outcome that of a clerk going one
 
 from __future__ import annotations
 
-from functools import partial
+from contextvars import copy_context
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +48,11 @@ class TightHolds:
     """
 
     def __init__(self, holds: DataFrame, policy: Policy) -> None:
-        self._tight = None
-        if not (tight := holds.where(is_tight(policy))).isEmpty():
-            ship_library(holds.sparkSession)
-            steps = [partial(_places, holds, policy), partial(_blocks, tight)]
-            places, self._blocks = side_by_side(holds.sparkSession, steps)
-            self._tight = places.join(self._blocks, "book_id")
+        self._tight = holds.where(is_tight(policy))
+        self._is_empty = self._tight.isEmpty()
+        # Made beside the first closings' pages, but in this context, so that they outlive that call's scratch steps.
+        self._places = cache(partial(copy_context().run, _places, holds, policy))
+        self._blocks = cache(partial(copy_context().run, _blocks, self._tight))
 
     def serve(self, closings: DataFrame) -> DataFrame:
         """``queue_id`` and ``closing_id`` for each tight hold that a closing serves.
@@ -60,10 +60,14 @@ class TightHolds:
         ``closings`` have a ``book_id`` and a ``user_id``, and take effect in the order of ``ts`` and
         ``closing_id``. Each call is about the same holds, all still waiting.
         """
-        if self._tight is None:
+        if self._is_empty:
             return closings.limit(0).selectExpr("closing_id AS queue_id", "closing_id")
-        seats = self._tight.select("user_id", "spare", "n_holds", "block").distinct()
-        records = self._records(closings, seats)
+        ship_library(closings.sparkSession)
+        steps = [self._places, self._blocks, partial(_packed, closings, self._tight)]
+        places, blocks, packed = side_by_side(closings.sparkSession, steps)
+        tight = places.join(blocks, "book_id")
+        seats = tight.select("user_id", "spare", "n_holds", "block").distinct()
+        records = _records(tight, packed, blocks, seats)
         served = materialize(_sweep(records))
         news = _heard_elsewhere(served, seats)
         unsettled = news.select("block")
@@ -76,27 +80,29 @@ class TightHolds:
             release(*done_with)
         return served.select("queue_id", "closing_id")
 
-    def _records(self, closings: DataFrame, seats: DataFrame) -> DataFrame:
-        """Each block's holds, the pages of its books' closings, and the closings that give its users room."""
-
-        def side(key: str, wanted: DataFrame) -> DataFrame:
-            own = closings.join(wanted, key, "left_semi")
-            return own.select(F.lit(key).alias("side"), F.col(key).alias("key"), "ts", "closing_id")
-
-        both = side("book_id", self._blocks).union(side("user_id", self._tight))
-        both = assign_dense_ids(both, ["ts", "closing_id"], "nth", by=["side", "key"]).withColumn("moment", _moment())
-        is_offer = F.col("side") == "book_id"
-        both = both.withColumn("nth", F.when(is_offer, F.expr(f"nth DIV {TURNS_PER_PAGE}")).otherwise(F.col("nth")))
-        moments = F.sort_array(F.collect_list("moment"))
-        packing = moments[0].alias("moment"), F.array_join(moments, "").alias("page")
-        packed = materialize(both.groupBy("side", "key", "nth").agg(*packing))
-
-        pages = packed.where(is_offer).withColumnRenamed("key", "book_id").join(self._blocks, "book_id")
-        # A user's first closings only bring them down to the cap, and after one more per hold there is room for all.
-        ends = join_summary(packed.where(~is_offer).withColumnRenamed("key", "user_id"), seats, "user_id")
-        gains = ends.where("spare + nth BETWEEN 1 AND n_holds").selectExpr("block", "user_id", "moment", "1L AS room")
-        holds = self._tight.withColumn("room", F.expr("greatest(spare, 0L)"))
-        return holds.unionByName(pages, True).unionByName(gains, True).select(*RECORD_COLUMNS)
+
+def _packed(closings: DataFrame, tight: DataFrame) -> DataFrame:
+    """By ``side`` and ``key``: the ``nth`` page of a tight hold's book's closings, or its user's ``nth`` closing."""
+
+    def side(key: str) -> DataFrame:
+        own = join_summary(closings, tight.select(key).distinct(), key, "left_semi")
+        return own.select(F.lit(key).alias("side"), F.col(key).alias("key"), "ts", "closing_id")
+
+    both = assign_dense_ids(side("book_id").union(side("user_id")), ["ts", "closing_id"], "nth", by=["side", "key"])
+    nth = F.expr(f"IF(side = 'book_id', nth DIV {TURNS_PER_PAGE}, nth)")
+    moments = F.sort_array(F.collect_list(_moment()))
+    packing = moments[0].alias("moment"), F.array_join(moments, "").alias("page")
+    return materialize(both.groupBy("side", "key", nth.alias("nth")).agg(*packing))
+
+
+def _records(tight: DataFrame, packed: DataFrame, blocks: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each block's holds, the pages of its books' closings, and the closings that give its users room."""
+    pages = packed.where("side = 'book_id'").withColumnRenamed("key", "book_id").join(blocks, "book_id")
+    # A user's first closings only bring them down to the cap, and after one more per hold there is room for all.
+    ends = join_summary(packed.where("side = 'user_id'").withColumnRenamed("key", "user_id"), seats, "user_id")
+    gains = ends.where("spare + nth BETWEEN 1 AND n_holds").selectExpr("block", "user_id", "moment", "1L AS room")
+    holds = tight.withColumn("room", F.expr("greatest(spare, 0L)"))
+    return holds.unionByName(pages, True).unionByName(gains, True).select(*RECORD_COLUMNS)
 
 
 def _places(holds: DataFrame, policy: Policy) -> DataFrame:
