@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
@@ -23,7 +24,7 @@ from pyspark.sql.types import ArrayType
 
 from lendlake.functions.columns import ColumnOrName, or_zero
 from lendlake.functions.times import JSON_MICROS
-from lendlake.session import shuffle_partitions
+from lendlake.session import shuffle_partitions, side_by_side
 from lendlake.settings import require_count
 
 SLICES_PER_PARTITION = 4
@@ -166,8 +167,8 @@ def latest_time(rows: DataFrame, moment: ColumnOrName) -> datetime | None:
 
 def attach_by_position(left: DataFrame, left_order: str, right: DataFrame, right_order: str) -> DataFrame:
     """Pair the nth row of ``left`` with the nth of ``right``. Surplus rows of ``right`` are dropped."""
-    left = assign_dense_ids(left, [left_order], "_nth")
-    right = assign_dense_ids(right, [right_order], "_nth")
+    sides = (left, [left_order]), (right, [right_order])
+    left, right = side_by_side(left.sparkSession, [partial(assign_dense_ids, *side, "_nth") for side in sides])
     return left.join(right, "_nth", "left").drop("_nth")
 
 

@@ -48,7 +48,7 @@ def build_database(
 
     # Staged on demand, so that a resumed build skips the work for the tables it already has.
     catalog = cache(lambda: materialize(staging.clean_catalog(read_catalog_csv(spark, data_dir))))
-    categories = cache(lambda: staging.stage_categories(catalog()))
+    categories = cache(lambda: materialize(staging.stage_categories(catalog())))
     batches: dict[str, Callable[[], DataFrame]] = {
         "categories": categories,
         "libraries": lambda: raw["libraries"],
