@@ -9,13 +9,15 @@ below the loan cap a request is barred while its user has too many holds. So the
 as if every request were lent at once, and then again with the returns and bars that the last pass
 explains, until those no longer change. Each decision depends on earlier ones only, so the outcome is
 the one-by-one outcome, wherever the feed is cut into shifts. A pass is spent only where a guess fails,
-not on each loan that comes back.
+not on each loan that comes back. Where returns name their user and book, ``operators.rehearsal`` makes
+a better first guess, so that one pass is enough as a rule.
 
 Events take effect when the desk receives them, requests before returns. Holds are served at returns only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -65,13 +67,19 @@ class Shift(NamedTuple):
 
 
 def run_shift(
-    events: DataFrame, users: DataFrame, state: DeskState, policy: Policy, find_closings: FindClosings
+    events: DataFrame,
+    users: DataFrame,
+    state: DeskState,
+    policy: Policy,
+    find_closings: FindClosings,
+    guess_closings: Callable[..., DataFrame] | None = None,
 ) -> Shift:
     """Decide distinct desk events, whose returns meet their loans in one of the ways of ``operators.closings``.
 
     The journal has one row per event, whose ``action`` is ``loaned``, ``queued``, ``cancelled``,
     ``returned``, ``unmatched_return`` or ``invalid``, and one ``handed_over`` row per served hold.
     No new loan overdraws a book or takes a user over the cap, even where the stored tables already do.
+    ``guess_closings``, such as ``rehearsed_closings``, gives the closings that the first pass assumes.
     """
     requests = materialize(_known_requests(events, users, state.stock))
     holds = join_summary(state.holds, state.standing, "user_id").drop("queue_end")
@@ -86,7 +94,10 @@ def run_shift(
     def explained(lent: DataFrame) -> DataFrame:
         return find_closings(events, stored.unionByName(with_due_date(lent, policy), allowMissingColumns=True))
 
-    closings = materialize(explained(lend(requests.withColumn("cause", _as_cause()))))
+    if guess_closings:
+        closings = guess_closings(events, requests, state.loans, holds, state.standing, policy)
+    else:
+        closings = materialize(explained(lend(requests.withColumn("cause", _as_cause()))))
     barred = requests.limit(0)
     while True:
         assumed = closings, barred

@@ -11,6 +11,7 @@ from lendlake.operators.closings import closings_by_borrower, closings_by_loan_i
 from lendlake.operators.desk_shift import DeskState, count_changes, run_shift
 from lendlake.operators.events import is_return
 from lendlake.operators.joins import join_summary, union_all
+from lendlake.operators.rehearsal import rehearsed_closings
 from lendlake.schema import LOANS, QUEUES
 from lendlake.settings import DEFAULT_POLICY, Policy
 from lendlake.sources.outputs import OutputFolder, Step
@@ -34,6 +35,7 @@ class LendingDesk(DeskFeedJob):
         "loan_id bigint, queue_id bigint"
     }
     find_closings = staticmethod(closings_by_loan_id)
+    guess_closings = None
     # The columns by which a return names its loan.
     loan_key: tuple[str, ...] = ("loan_id",)
 
@@ -73,7 +75,7 @@ class LendingDesk(DeskFeedJob):
         standing = materialize(self.counts["user_id"].read(user_ids))
 
         state = DeskState(loans, holds, standing, stock, self.loans.last_id, self.holds.last_id)
-        shift = run_shift(batch, self.users, state, self.policy, self.find_closings)
+        shift = run_shift(batch, self.users, state, self.policy, self.find_closings, self.guess_closings)
         self.loans.record(step, shift.loans)
         self.holds.record(step, shift.holds)
         step.append("desk_journal", shift.journal)
@@ -95,6 +97,7 @@ class KioskDesk(LendingDesk):
 
     name = "kiosk_desk"
     find_closings = staticmethod(closings_by_borrower)
+    guess_closings = staticmethod(rehearsed_closings)
     loan_key = ("user_id", "book_id")
 
 

@@ -125,6 +125,29 @@ def test_an_account_with_200_loans_and_returns_takes_one_pass(spark, tmp_path, o
     assert (len(clerk.loans), len(passes)) == (200, 1)
 
 
+def crowded_desk(folder) -> str:
+    """Few copies and users over the cap, so that whether a return finds a loan hangs on many events before it."""
+    draw, kinds = random.Random(7), ["request", "return", "return"]
+    events = [event(key, draw.choice(kinds), draw.randint(1, 6), draw.randint(1, 3), key // 2) for key in range(120)]
+    loans = [loan(key, key % 3 + 1, key // 3 + 1, 0) for key in range(6)]
+    holds = [hold(key, draw.randint(1, 3), draw.randint(1, 4), 0) for key in range(7)]
+    tables = {"books": [book(key, quantity=key) for key in (1, 2, 3)], "users": map(user, range(1, 7))}
+    return write_database(folder, {**tables, "loans": loans, "queues": holds, "live_events": events})
+
+
+def test_returns_that_hang_on_one_another_take_one_pass(spark, tmp_path, out_dir, monkeypatch):
+    data_dir, passes = crowded_desk(tmp_path / "in"), calls_of(monkeypatch, desk_shift, "_serve_line")
+    clerk = assert_agrees_with_the_clerk(stream_kiosk_desk(spark, data_dir, out_dir, batches=1), data_dir, out_dir)
+    assert (len(set(clerk.actions.values())), len(passes)) == (5, 1)
+
+
+def test_a_rehearsal_that_stops_early_changes_no_decision(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr("lendlake.operators.rehearsal.MAX_PASSES", 1)
+    data_dir, passes = crowded_desk(tmp_path / "in"), calls_of(monkeypatch, desk_shift, "_serve_line")
+    assert_agrees_with_the_clerk(stream_kiosk_desk(spark, data_dir, out_dir, batches=1), data_dir, out_dir)
+    assert len(passes) > 1
+
+
 def test_a_hold_cap_below_the_loan_cap_is_kept_as_by_the_clerk(spark, tmp_path, out_dir):
     draw, policy, kinds = random.Random(4), Policy(loan_cap=4, hold_cap=1), ["request", "return"]
     events = [event(key, draw.choice(kinds), draw.randint(1, 4), draw.randint(1, 2), key // 2) for key in range(30)]
