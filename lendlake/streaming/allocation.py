@@ -2,8 +2,9 @@
 
 A best-seller's line can be millions long, so no state is keyed by the book alone. Two queries share the work:
 
-1. Events wait under their ids until a timer says that no earlier one can still come. Those that are new are
-   then numbered per book as in ``operators.allocation``, going on from two counters per book.
+1. Requests wait under their ids, and returns under those of their loans, until a timer says that no earlier event
+   can still come. Those that are new are then numbered per book as in ``operators.allocation``, going on from two
+   counters per book.
 2. A request that is left waiting is kept under its book and turn, until the return of that turn takes it out.
 
 Either way a batch writes in step with its events, however long the lines and the history are.
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from lendlake.functions.columns import or_zero
 from lendlake.functions.times import EPOCH, add_micros, days, elapsed_micros, instant
 from lendlake.operators.allocation import grant_copies, shelf_copies
 from lendlake.operators.events import EVENT_ORDER, GRACE_DAYS, is_late, is_request, is_return
@@ -31,9 +33,11 @@ from lendlake.sources.workspace import materialize
 from lendlake.streaming.base import Relay, StreamJob
 from lendlake.streaming.timers import held_back
 
-# Neighbouring turns of a book share a state value.
+# Neighbouring turns of neighbouring books share a state value, since each value costs a call into Python.
 TURNS_PER_VALUE = 256
+BOOKS_PER_VALUE = 128
 
+_REQUEST, _RETURN, _LATE = range(3)
 _ACTION = "event_id bigint, action string, book_id bigint, action_ts timestamp_ntz"
 
 
@@ -81,19 +85,30 @@ class LiveAllocation(StreamJob):
         self.start(*self._streams).awaitTermination()
 
     def transform(self, events: DataFrame) -> DataFrame:
-        """Each settled event once, and a row without an ``event_id`` when a loan's return is first reported."""
-        usable = events.where((is_request() | is_return()) & F.isnotnull("ts")).drop("user_id", "wanted_hours")
-        no_earlier = F.col("received_at") - days(GRACE_DAYS)
-        settled = held_back(usable, "event_id", F.col("ts"), no_earlier, self._follow("allocation_clock"))
-        ids = F.when(is_return() & ~is_late(), F.array("event_id", F.lit(None))).otherwise(F.array("event_id"))
-        return settled.withColumn("event_id", F.explode(ids)).dropDuplicates(["event_id", "book_id", "loan_id"])
+        """Once they have settled: each request, the earliest report of each return, and each late event."""
+        usable = events.where((is_request() | is_return()) & F.isnotnull("ts"))
+        move = F.when(is_late(), _LATE).when(~is_late(), F.when(is_return(), _RETURN).otherwise(_REQUEST))
+        key = {
+            "move": move,
+            "id": F.when(move == _RETURN, F.col("loan_id")).otherwise(or_zero("event_id")),
+            "book_id": F.when(is_late(), or_zero("book_id")).otherwise(F.col("book_id")),
+        }
+        order = {
+            "micros": elapsed_micros(instant(EPOCH), "ts"),
+            "has_id": F.isnotnull("event_id"),
+            "event_id": or_zero("event_id"),
+        }
+        no_earlier, ticks = F.col("received_at") - days(GRACE_DAYS), self._follow("allocation_clock")
+        settled = held_back(usable.withColumns(key | order), list(key), list(order), F.col("ts"), no_earlier, ticks)
+        ts = add_micros(instant(EPOCH), "micros")
+        return settled.select("move", "book_id", ts.alias("ts"), F.expr("IF(has_id = 1, event_id, NULL) AS event_id"))
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        late, on_time = batch.agg(F.count_if(is_late()), F.count_if(~is_late())).first()
+        late, settled = batch.agg(F.count_if(F.col("move") == _LATE), F.count("*")).first()
         step.marks[f"{self.name}:late_events"] = self.late_events + late
-        if not on_time:
+        if late == settled:
             return
-        moves = materialize(_moves(batch.where(~is_late())))
+        moves = batch.where(f"move <> {_LATE}").selectExpr("book_id", *EVENT_ORDER, f"move = {_RETURN} AS is_return")
         added = moves.groupBy("book_id").agg(F.expr("count_if(NOT is_return) AS asked"), F.count("*").alias("moves"))
         books = added.join(shelf_copies(self.books), "book_id").join(self.counters.read(moves), "book_id", "left")
         books = materialize(books.fillna(0, ["n_requests", "n_returns"]))
@@ -103,15 +118,6 @@ class LiveAllocation(StreamJob):
         self.counters.update(step, books.selectExpr("book_id", *counted), at_most=books.count())
 
 
-def _moves(events: DataFrame) -> DataFrame:
-    """The requests, and the earliest report of each return that no earlier batch has counted."""
-    report = F.when(F.isnotnull("event_id"), F.struct(*EVENT_ORDER))
-    reports = events.where(is_return() & F.isnotnull("loan_id")).groupBy("book_id", "loan_id")
-    returns = reports.agg(F.min(report).alias("first"), F.bool_or(F.isnull("event_id")).alias("is_new")).where("is_new")
-    requests = events.where(is_request()).selectExpr("book_id", *EVENT_ORDER, "false AS is_return")
-    return requests.unionByName(returns.selectExpr("book_id", "first.*", "true AS is_return"))
-
-
 def _turns(numbered: DataFrame) -> DataFrame:
     """A batch's own actions, and a row ``called`` for each return that an earlier batch's request waits for.
 
@@ -134,14 +140,15 @@ def _announce(turns: DataFrame) -> DataFrame:
     is_call = F.col("action") == "called"
     halves = turns.where(F.isnotnull("turn")).select(
         "book_id",
+        F.expr(f"book_id DIV {BOOKS_PER_VALUE} AS books"),
         F.expr(f"turn DIV {TURNS_PER_VALUE} AS turns"),
         F.when(is_call, -F.col("turn")).otherwise(F.col("turn")).alias("half"),
         F.when(is_call, elapsed_micros(instant(EPOCH), "action_ts")).otherwise(F.col("event_id")).alias("value"),
     )
-    met = halves.groupBy("book_id", "turns").applyInPandasWithState(
+    met = halves.groupBy("books", "turns").applyInPandasWithState(
         _pair_halves,
         "book_id long, event_id long, micros long",
-        "halves array<long>, values array<long>",
+        "book_ids array<long>, halves array<long>, values array<long>",
         "append",
         GroupStateTimeout.NoTimeout,
     )
@@ -151,13 +158,14 @@ def _announce(turns: DataFrame) -> DataFrame:
 
 def _pair_halves(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """A request is its turn with its id, and a call the negative turn with its time. Either may be read first."""
-    alone, met = dict(zip(*state.get)) if state.exists else {}, []
+    book_ids, halves, values = state.get if state.exists else ([], [], [])
+    alone, met = dict(zip(zip(book_ids, halves), values)), []
     for chunk in arrivals:
-        alone.update(zip(chunk["half"].tolist(), chunk["value"].tolist()))
-    for turn in [half for half in alone if half > 0 and -half in alone]:
-        met.append((key[0], alone.pop(turn), alone.pop(-turn)))
+        alone.update(zip(zip(chunk["book_id"].tolist(), chunk["half"].tolist()), chunk["value"].tolist()))
+    for book_id, turn in [(book_id, -half) for book_id, half in alone if half < 0 and (book_id, -half) in alone]:
+        met.append((book_id, alone.pop((book_id, turn)), alone.pop((book_id, -turn))))
     if alone:
-        state.update((list(alone), list(alone.values())))
+        state.update((*map(list, zip(*alone)), list(alone.values())))
     else:
         state.remove()
     if met:

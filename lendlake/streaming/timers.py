@@ -1,50 +1,62 @@
-"""Holding the rows of a stream back in Spark's state store until their time has come."""
+"""Holding the rows of a stream back in Spark's state store until their time has come, and passing on one per key."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lendlake.functions.times import JSON_MICROS, elapsed_micros, instant
+from lendlake.functions.columns import any_of, or_zero
+from lendlake.functions.times import elapsed_micros, instant
 from lendlake.sources.shipping import ship_library
 
 # Neighbouring ids share a state value and a timer. That bounds each value, whatever the times and books.
-IDS_PER_VALUE = 256
+IDS_PER_VALUE = 4096
 
 
-def held_back(rows: DataFrame, row_id: str, due: Column, clock: Column, ticks: DataFrame) -> DataFrame:
-    """Each row of a stream, in the first batch after any row's ``clock`` has passed its own ``due`` time.
+def held_back(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], due: Column, clock: Column, ticks: DataFrame
+) -> DataFrame:
+    """Each ``key``'s first row by ``order``, in the first batch after any row's ``clock`` has passed its ``due`` time.
 
-    Rows that are due in the same millisecond come out together. Equal rows that wait together come out once.
-    Each ``tick`` in the stream ``ticks`` moves the clock on too, and ``datetime.max`` releases every row. A batch
-    writes only the state of its own ids and of the timers that fire.
+    The result has the columns of ``key`` and ``order``, all whole numbers. A key begins with a kind of id and an
+    id of that kind, and ``due`` must not fall as ``order`` rises. A row with a null in these only moves the clock.
+    A key comes out once, however late its other rows come, and rows that are due in the same millisecond come out
+    together. Each ``tick`` in the stream ``ticks`` moves the clock on too, and ``datetime.max`` releases every row.
+    A batch writes only the state of its own ids and of the timers that fire, as packed arrays.
 
     The clock is Spark's watermark, which would drop a row that comes in behind it. So it is taken from a second
     copy of each row, and the row itself has no event time: one that comes too late to wait is passed on at once.
     """
     ship_library(rows.sparkSession)
+    names = [*key, *order]
     due_micros = F.least(F.greatest(_micros(due), F.lit(1000)), _micros(instant(datetime.max)) - 1000)
+    now = or_zero(_micros(clock))
+    clocks = F.when(any_of(map(F.isnull, names)), F.array(now)).otherwise(F.array(now, F.lit(None)))
     copies = rows.select(
-        F.expr(f"{row_id} DIV {IDS_PER_VALUE} AS ids"),
-        F.to_json(F.struct("*"), JSON_MICROS).alias("row"),
+        F.expr(f"{key[1]} DIV {IDS_PER_VALUE} AS ids"),
+        *[F.col(name).cast("long") for name in names],
         F.call_function("div", due_micros, F.lit(1000)).alias("due_ms"),
-        F.explode(F.array(_micros(clock), F.lit(None))).alias("clock"),
+        F.explode(clocks).alias("clock"),
     )
     ticking = copies.unionByName(ticks.select(_micros(F.col("tick")).alias("clock")), allowMissingColumns=True)
     timed = ticking.withColumn("clock", F.timestamp_micros("clock")).withWatermark("clock", "0 seconds")
-    released = (
+    return (
         timed.where(F.isnull("clock"))
-        .groupBy("ids")
+        .groupBy(key[0], "ids")
         .applyInPandasWithState(
-            _release, "row string", "rows array<string>, dues array<long>", "update", GroupStateTimeout.EventTimeTimeout
+            lambda _, arrivals, state: _release(names, len(key), arrivals, state),
+            ", ".join(f"{name} long" for name in names),
+            "held binary, passed binary",
+            "update",
+            GroupStateTimeout.EventTimeTimeout,
         )
     )
-    return released.select(F.inline(F.array(F.from_json("row", rows.schema, JSON_MICROS))))
 
 
 def _micros(moment: Column) -> Column:
@@ -52,15 +64,29 @@ def _micros(moment: Column) -> Column:
     return elapsed_micros(instant(datetime.min), moment)
 
 
-def _release(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    held = dict(zip(*state.get)) if state.exists else {}
-    for chunk in arrivals:
-        held.update(zip(chunk["row"].tolist(), chunk["due_ms"].tolist()))
-    now = state.getCurrentWatermarkMs()
-    if waiting := {row: due for row, due in held.items() if due >= now}:
-        state.update((list(waiting), list(waiting.values())))
-        state.setTimeoutTimestamp(min(waiting.values()))
-    else:
-        state.remove()
-    if len(waiting) < len(held):
-        yield pd.DataFrame({"row": [row for row in held if row not in waiting]})
+def _release(
+    names: list[str], key_width: int, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """The state has the rows that are ``held``, each ending with its due time, and the keys that have ``passed``."""
+    held, passed = (np.frombuffer(part, np.int64) for part in (state.get if state.exists else (b"", b"")))
+    held, passed = held.reshape(-1, len(names) + 1), passed.reshape(-1, key_width)
+    for chunk in filter(len, arrivals):
+        arrived = np.column_stack([chunk[name].to_numpy(np.int64) for name in (*names, "due_ms")])
+        held = _first_per_key(np.concatenate([held, arrived]), passed)
+    is_due = held[:, -1] < state.getCurrentWatermarkMs()
+    released, waiting = held[is_due, :-1], held[~is_due]
+    state.update((waiting.tobytes(), passed.tobytes() + released[:, :key_width].tobytes()))
+    if len(waiting):
+        state.setTimeoutTimestamp(int(waiting[:, -1].min()))
+    if len(released):
+        yield pd.DataFrame(released, columns=names)
+
+
+def _first_per_key(rows: np.ndarray, passed: np.ndarray) -> np.ndarray:
+    """The lowest row of each key that has not passed. The second sort is stable, so it keeps the order of the first."""
+    rows = rows[np.lexsort(rows[:, passed.shape[1] :].T[::-1])]
+    keys = np.concatenate([passed, rows[:, : passed.shape[1]]])
+    by_key = np.lexsort(keys.T)
+    keys = keys[by_key]
+    firsts = by_key[np.append(True, (keys[1:] != keys[:-1]).any(axis=1))] - len(passed)
+    return rows[np.sort(firsts[firsts >= 0])]

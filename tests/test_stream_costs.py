@@ -72,6 +72,21 @@ def test_1000_events_cost_allocation_the_same_with_lines_ten_times_as_long(spark
     assert 0 < costs[1][1] < 1.5 * costs[0][1]
 
 
+def test_allocation_keeps_no_state_row_per_event_or_per_book(spark, tmp_path):
+    times = {name: F.lit(str(day(0))) for name in ("ts", "received_at")}
+    values = {"kind": F.expr("IF(id < 6000, 'request', 'return')"), "book_id": F.expr("id % 2000"), **times}
+    columns = [values.get(name, F.col("id")).cast(kind).alias(name) for name, kind in DESK_EVENTS.columns.items()]
+    spark.range(8000).select(columns).write.parquet(f"{tmp_path}/inbox")
+    job = LiveAllocation(OutputFolder(spark, f"{tmp_path}/out"), catalog(spark, 2000))
+    job.settle_until(day(1))
+    relay = job.start(read_feed(spark, f"{tmp_path}/inbox", DESK_EVENTS))
+    relay.awaitTermination()
+    actions = job.output.read("allocation_actions").groupBy("action").count()
+    assert rows_of(actions) == [("granted", 2000), ("loaned", 2000), ("queued", 4000)]
+    for query in (relay.first, relay.second):
+        assert 0 < max(state.numRowsTotal for batch in query.recentProgress for state in batch.stateOperators) <= 20
+
+
 def open_loans(spark, count: int):
     times = {"loan_start": str(day(0)), "loan_due": str(day(14)), "loan_end": None}
     ids = spark.range(count).selectExpr("id AS loan_id", "id AS book_id", "id AS user_id", "bigint(NULL) AS queue_id")
