@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import or_zero
 from lendlake.operators.joins import join_summary, union_all
-from lendlake.session import shuffle_partitions
+from lendlake.operators.rank_blocks import RankBlocks
 from lendlake.sources.shipping import ship_library
-from lendlake.sources.workspace import materialize, release, supersede
+from lendlake.sources.workspace import materialize, supersede, temporary_steps
 
 # A node with more outgoing links than this has them spread over several tasks.
 LINKS_PER_SHARD = 50_000
+# The nodes and links that a task ranks at once, some 50 MB.
+ROWS_PER_RANK_BLOCK = 2_000_000
 RANK_STEPS_PER_PASS = 5
 # A task that contracts edges starts afresh once it holds this many nodes.
 NODES_PER_CONTRACTION = 1_000_000
@@ -116,67 +119,32 @@ def chain_roots(links: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``, within ``tolerance`` of its limit, relatively.
 
-    ``links`` has ``source``, ``target`` and ``weight``. The random jump and the scores of nodes
-    without links spread evenly over all nodes, and the scores add up to 1.
+    ``links`` has ``source`` and ``target``, both among the nodes, and ``weight``. The random jump and the
+    scores of nodes without links spread evenly over all nodes, and the scores add up to 1.
     """
     if not 0 < damping < 1 or not 1e-9 <= tolerance < 1:
         raise ValueError("damping must lie between 0 and 1, and tolerance between 1e-9 and 1")
-    flows = written_flows = materialize(_flows(nodes, links, damping))
-    scores = flows.where(F.isnotnull("shards")).selectExpr("target AS node", "1D AS score", "shards")
-    count, stranded, most_shards = scores.agg(F.count("*"), F.count_if(F.col("shards") == 0), F.max("shards")).first()
-    if count == 0:
-        return scores.drop("shards")
-
-    # A relative change of e in one step bounds the remaining error by e times the number of steps
-    # over which any score can still matter. Half of the tolerance is left for the final scaling.
-    horizon = math.log(count / (1 - damping) ** 2) / -math.log(damping) + 1
-    total, change = float(count), math.inf
-    keys = ["source", "shard"] if most_shards > 1 else ["source"]
-    # The cache spares the links a shuffle in every step. Lost blocks are rebuilt from the written table.
-    flows = flows.repartition(shuffle_partitions(nodes.sparkSession), *keys).persist()
-    try:
-        while change > tolerance / (2 * horizon):
-            # Scores are kept at a mean of 1. Any even share leads to the same scores up to scale.
-            even_share = 1 - damping + damping * stranded / total
-            moved = scores.withColumn("score", F.col("score") * (count / total))
-            for _ in range(RANK_STEPS_PER_PASS):
-                moved = _pass_scores_on(moved, flows, keys, even_share)
-            scores = supersede(scores, moved)
-            total, stranded, change = scores.agg(
-                F.sum("score"),
-                or_zero(F.sum(F.when(F.col("shards") == 0, F.col("score")))),
-                F.max(F.abs(F.col("previous") / F.col("score") - 1)),
-            ).first()
-    finally:
-        flows.unpersist()
-        release(written_flows)
-    return scores.select("node", (F.col("score") / total).alias("score"))
-
-
-def _flows(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """Each link's ``share`` of its source's score, and a loop of share 0 that carries each node's ``shards``."""
-    outgoing = links.groupBy("source").agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / LINKS_PER_SHARD).cast("int").alias("shards")
-    )
-    shares = join_summary(links, outgoing, "source").select(
-        "source",
-        F.pmod(F.hash("target"), "shards").alias("shard"),
-        "target",
-        (F.col("weight") / F.col("total") * damping).alias("share"),
-    )
-    loops = nodes.select(F.col("node").alias("source")).join(outgoing, "source", "left")
-    loops = loops.select("source", F.lit(0), "source", F.lit(0.0), or_zero("shards")).toDF(*shares.columns, "shards")
-    return shares.unionByName(loops, allowMissingColumns=True)
-
-
-def _pass_scores_on(scores: DataFrame, flows: DataFrame, keys: list[str], even_share: float) -> DataFrame:
-    senders = scores.selectExpr("node AS source", "score", "explode(sequence(0, greatest(shards - 1, 0))) AS shard")
-    return (
-        flows.join(senders.hint("shuffle_hash"), keys)
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (F.expr("sum(score * share)") + even_share).alias("score"),
-            F.expr("max(shards) AS shards"),
-            F.expr("max(score) FILTER (WHERE shards IS NOT NULL) AS previous"),
-        )
-    )
+    outgoing = links.groupBy(F.col("source").alias("node")).agg(F.expr("sum(weight) total"), F.expr("count(*) links"))
+    with temporary_steps() as keep:
+        nodes = materialize(nodes.select("node").join(outgoing, "node", "left").fillna(0, ["total", "links"]))
+        count, stranded, n_links = nodes.agg(F.count("*"), F.expr("count_if(links = 0)"), F.sum("links")).first()
+        if count == 0:
+            return keep(nodes.selectExpr("node", "1D AS score"))
+        # As few blocks as keep the cores busy and fit a task, since each sends a sum to every node that it links to.
+        busy = min(nodes.sparkSession.sparkContext.defaultParallelism, math.ceil(n_links / LINKS_PER_SHARD))
+        n_blocks = max(busy, math.ceil((count + n_links) / ROWS_PER_RANK_BLOCK))
+        shards = F.greatest(F.least(F.ceil(F.col("links") / LINKS_PER_SHARD), F.lit(n_blocks)), F.lit(1))
+
+        # A relative change of e in one step bounds the remaining error by e times the number of steps
+        # over which any score can still matter. Half of the tolerance is left for the final scaling.
+        horizon = math.log(count / (1 - damping) ** 2) / -math.log(damping) + 1
+        total, change = float(count), math.inf
+        with closing(RankBlocks(nodes.withColumn("shards", shards), links, n_blocks, damping)) as blocks:
+            scores = blocks.even_scores()
+            while change > tolerance / (2 * horizon):
+                # Scores are kept at a mean of 1. Any even share leads to the same scores up to scale.
+                even_share = 1 - damping + damping * stranded / total
+                scores = supersede(scores, blocks.advance(scores, count / total, even_share, RANK_STEPS_PER_PASS))
+                summary = scores.agg(F.sum("total"), F.sum("stranded"), or_zero(F.max("change")))
+                total, stranded, change = summary.first()
+        return keep(blocks.per_node(scores).withColumn("score", F.col("score") / total))

@@ -11,7 +11,7 @@ from lendlake.operators.readership import Readership
 from lendlake.plans.analytics import book_influence_rank
 from lendlake.plans.sql import definitions
 from tests.messy import messy_database
-from tests.support import assert_matches_sql, loan, rows_of, write_database
+from tests.support import assert_matches_sql, configured, loan, rows_of, write_database
 
 
 @pytest.mark.parametrize("ordinary_reader_books", [0, 4])
@@ -120,3 +120,35 @@ def test_influence_is_within_a_thousandth_of_the_exact_solution(spark, tmp_path,
     scores = dict(book_influence_rank(spark, write_database(tmp_path, {"loans": loans})).collect())
     assert scores == pytest.approx(dict(zip(books, exact)), rel=0.001)
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
+
+
+def rows_shuffled_by(spark, work) -> tuple:
+    """The result of ``work``, and how many rows its jobs wrote to shuffles."""
+    context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
+    context.setJobGroup("counted", "", False)
+    try:
+        result = work()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup("counted") for stage in tracker.getJobInfo(job).stageIds}
+    run = [stage for stage in stages if tracker.getStageInfo(stage)]
+    return result, sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in run)
+
+
+def test_ranking_shuffles_each_link_once_and_splits_a_hub(spark, monkeypatch):
+    draw, size = np.random.default_rng(5), 300
+    weights = draw.integers(1, 4, (size, size)) * (draw.random((size, size)) < 0.05)
+    # Node 0 is linked with all others both ways, but for nine that lead nowhere.
+    weights[0], weights[:, 0], weights[1:10] = 1, 9, 0
+    sources, targets = weights.nonzero()
+    links = spark.createDataFrame(pd.DataFrame({"source": sources, "target": targets, "weight": weights[weights > 0]}))
+    weights[1:10] = 1
+    exact = np.linalg.solve(np.eye(size) - 0.85 * weights.T / weights.sum(axis=1), np.full(size, 0.15 / size))
+
+    monkeypatch.setattr(graphs, "LINKS_PER_SHARD", 100)
+    nodes = spark.range(size).toDF("node")
+    with configured(spark, {"spark.sql.shuffle.partitions": "8"}):
+        scores, shuffled = rows_shuffled_by(spark, lambda: dict(graphs.page_rank(nodes, links).collect()))
+    assert scores == pytest.approx(dict(enumerate(exact)), rel=0.001)
+    assert len(sources) <= shuffled < 2 * len(sources)
