@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 # It lets through about 1% of other keys for a batch of ten million, and nearly all for one of a hundred million.
 FILTER_WORDS = 2**21
 _BITS_PER_KEY = 5
+# A filter passes through the driver. Beyond a small batch it is built only for a table with several times as many
+# rows, since shuffling a smaller one costs no more than shuffling the batch does.
+SMALL_BATCH_ROWS = 10_000
+MIN_ROWS_PER_KEY = 4
 
 
 class BatchKeys:
     """The values that a batch has in some columns, as filters that never lose a row with one of them.
 
     An id must lie within the batch's range, which Parquet answers from its statistics without reading
-    other row groups. Any value must pass a Bloom filter that keeps all bits of a key in one word.
+    other row groups. Any value must pass a Bloom filter that keeps all bits of a key in one word,
+    unless the batch is so large beside the table that this would spare little.
     """
 
     def __init__(self, batch: DataFrame, columns: Sequence[str]) -> None:
@@ -28,12 +33,15 @@ class BatchKeys:
             for name, kind in batch.select(*columns).dtypes
             if kind == "bigint"
         ]
-        self._ranges = batch.agg(*ranges).first().asDict() if ranges else {}
+        self._ranges = batch.agg(F.count("*").alias("_rows"), *ranges).first().asDict()
+        self._rows = self._ranges.pop("_rows")
 
     def narrow(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` is one of the batch's values, and a few others."""
+        """The rows whose ``column`` is one of the batch's values, and others: a few, or a few per row of the batch."""
         if column in self._ranges:
             rows = rows.where(F.col(column).between(*self._ranges[column]))
+        if self._rows > SMALL_BATCH_ROWS and rows.count() < MIN_ROWS_PER_KEY * self._rows:
+            return rows
         word, bits = _filter_place(column)
         words = self._batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)

@@ -143,3 +143,16 @@ def test_a_crowded_filter_loses_no_key_and_a_range_reaches_the_scan(spark, tmp_p
     found = {row.id for row in narrowed.collect()}
     assert found >= set(range(50_000, 60_000, 10)) and len(found) < 2_000
     assert "GreaterThanOrEqual(id,50000), LessThanOrEqual(id,59990)" in executed_plan(narrowed)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("stored", "is_filtered"), [(0, False), (30_000, False), (200_000, True)])
+def test_a_large_batch_broadcasts_its_keys_only_against_a_much_larger_table(spark, stored, is_filtered):
+    def users(*ids: int):
+        return spark.range(*ids).selectExpr("id AS user_id", "concat(id, '@example.org') AS email", "'' AS user_name")
+
+    output = OutputFolder(spark)
+    output.replace(users=users(stored))
+    refused = screen_against(output, STORED["users"], users(0, 200_000, 10)).where("size(broken_rules) = 2")
+    assert ("BroadcastExchange" in executed_plan(refused)) == is_filtered
+    assert rows_of(refused, "user_id") == [(key,) for key in range(0, stored, 10)]
