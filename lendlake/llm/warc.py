@@ -80,13 +80,22 @@ def with_derivatives(records: DataFrame, max_record_bytes: int = MAX_RECORD_BYTE
     return records.withColumns({field.name: derived[field.name] for field in _DERIVED})
 
 
-def write_derivatives(records: DataFrame, out_dir: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def write_derivatives(
+    records: DataFrame,
+    out_dir: str,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    once_read: Callable[[], None] | None = None,
+) -> DataFrame:
     """Derive once, and write the metadata to ``wat`` and the texts to ``wet`` in a new folder, as gzipped WARC files.
 
     The rows of ``with_derivatives``, without their ``record``, are returned and kept there as table ``derivatives``.
+    ``once_read`` is called when ``records`` will not be read again, before the archives are written. A caller that
+    staged its responses on scratch space can free it then, so that both never take up the disk at once.
     """
     derived = with_derivatives(records, max_record_bytes).drop("record")
     derived.write.parquet(f"{out_dir}/derivatives", compression="zstd")
+    if once_read:
+        once_read()
     derived = records.sparkSession.read.schema(derived.schema).parquet(f"{out_dir}/derivatives")
     write_warc(derived, "metadata_record", f"{out_dir}/wat")
     write_warc(derived, "conversion_record", f"{out_dir}/wet")

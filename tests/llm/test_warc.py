@@ -187,6 +187,20 @@ def test_written_derivatives_have_the_text_and_links_that_the_standard_parser_fi
         assert [link["url"] for link in links] == plain.links
 
 
+def test_responses_are_done_with_before_the_archives_are_written(spark, tmp_path, out_dir):
+    staged, written = tmp_path / "crawl.warc", []
+    staged.write_bytes(response(PAGE.encode()))
+
+    def once_read():
+        written.extend(path.name for path in Path(out_dir).iterdir())
+        staged.unlink()
+
+    (row,) = write_derivatives(read_warc(spark, str(staged)), out_dir, once_read=once_read).collect()
+    assert written == ["derivatives"] and parse_record(row.conversion_record).body.decode() == TEXT
+    for folder, column in (("wat", "metadata_record"), ("wet", "conversion_record")):
+        assert list(members_of(f"{out_dir}/{folder}")) == [row[column]]
+
+
 @pytest.mark.parametrize("opening", ["<a x='", "<!--", "<script ", "<a", "<", "&#1", "<a href= ", "<p =\""])
 def test_unclosed_markup_is_read_in_one_pass(opening):
     assert read_page("seen" + opening * 50_000).text.startswith("seen")
