@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import compress, repeat
 from typing import NamedTuple
 
 # The elements that start a new line of text.
@@ -17,14 +18,17 @@ _BLOCKS = frozenset(
 )
 # The attribute that holds the address, for each element that links to something.
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src", "form": "action"}
+_LINE_BREAKS = dict.fromkeys(_BLOCKS, "\n")
+# All white space but the plain space. U+3000 is the last.
+_OTHER_SPACES = [space for space in map(chr, range(0x3001)) if space.isspace() and space != " "]
 
-_REST_OF_TAG = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
+_REST_OF_TAG = r"""[^>=]*(?:=(?:\s*"[^"]*"|\s*'[^']*'|)[^>=]*)*"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|template)(?=[\s>]).*?(?:</\1\s*>|\Z)"
-    rf"|/?([a-z][^\s/>]*)({_REST_OF_TAG})>?"
+    r"|(?i:(script|style|template)(?=[\s>]).*?(?:</\1\s*>|\Z))"
+    rf"|/?((?i:[a-z])[^\s/>]*)(?:>|({_REST_OF_TAG})>?)"
     r"|[!?][^>]*>?)",
-    re.IGNORECASE | re.DOTALL,
+    re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # In an address, "&copy=1" is a parameter and not a character reference.
@@ -41,21 +45,31 @@ class Page(NamedTuple):
 
 def read_page(markup: str) -> Page:
     """The text with one line per block, the first title, and links as pairs such as ``("A@/href", "/about")``."""
+    # With one kind of space left, a line feed can mark where a block starts, and most lines need only be stripped.
+    for space in _OTHER_SPACES:
+        markup = markup.replace(space, " ")
     parts = _MARKUP.split(markup)
-    lines, links, title_line = [[parts[0]]], [], None
-    for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
-        tag = tag and tag.lower()
-        if tag == "title" and title_line is None:
-            title_line = len(lines)
-        if tag in _BLOCKS:
-            lines.append([])
-        elif attributes and tag in _LINK_ATTRIBUTES:
-            wanted = _LINK_ATTRIBUTES[tag]
-            values = ("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == wanted)
-            links += [(f"{tag.upper()}@/{wanted}", _plain(_BARE_AMPERSAND.sub("&amp;", value))) for value in values]
-        lines[-1].append(text)
-    lines = [_plain("".join(line)) for line in lines]
-    return Page("\n".join(filter(None, lines)), lines[title_line] if title_line else None, links)
+    tags = [tag and tag.lower() for tag in parts[2::4]]
+    breaks = list(map(_LINE_BREAKS.get, tags, repeat("")))
+    texts_and_tags = parts[::2]
+    texts_and_tags[1::2] = breaks
+    lines = "".join(texts_and_tags).split("\n")
+    title = _plain(lines[breaks[: tags.index("title") + 1].count("\n")]) if "title" in tags else None
+    lines = [_plain(line) if "&" in line or "  " in line else line.strip() for line in lines if line]
+    return Page("\n".join(filter(None, lines)), title, _links(tags, parts[3::4]))
+
+
+def _links(tags: list[str | None], attributes: list[str | None]) -> list[tuple[str, str]]:
+    links = []
+    for tag, its_attributes in zip(compress(tags, attributes), filter(None, attributes)):
+        if tag not in _BLOCKS and (wanted := _LINK_ATTRIBUTES.get(tag)):
+            for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(its_attributes):
+                if name.lower() == wanted:
+                    address = double_quoted or single_quoted or bare
+                    if "&" in address:
+                        address = _BARE_AMPERSAND.sub("&amp;", address)
+                    links.append((f"{tag.upper()}@/{wanted}", _plain(address)))
+    return links
 
 
 def _plain(text: str) -> str:

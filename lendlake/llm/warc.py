@@ -9,12 +9,13 @@ date, so a retried task writes the same bytes. No step shuffles.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import json
 import re
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
-from uuid import NAMESPACE_URL, uuid5
+from uuid import NAMESPACE_URL
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ _LOOKS_LIKE_HTML = re.compile(r"(?i)\s*<(?:!doctype html|!--|(?:html|head|body|t
 _GZIP_LEVEL = 6
 _RECORD_START = b"WARC/1."
 _LENGTH = re.compile("[0-9]{1,18}")
+_ID_NAMESPACE = NAMESPACE_URL.bytes
+_JSON = json.JSONEncoder(check_circular=False)
 _DERIVED = pa.struct(
     {
         "status": pa.string(),
@@ -166,39 +169,51 @@ def _derive(data: bytes, max_bytes: int) -> dict:
         source = warc_records.parse_record(data)
     except ValueError:
         return {"status": "malformed"}
-    if source.get("WARC-Type") != "response":
+    field, block = source.fields.get, source.body
+    if field("warc-type") != "response":
         return {"status": "not_response"}
 
-    response = Message.parse(source.body) if source.body.startswith(b"HTTP/") else Message("", [], source.body)
-    declared_block, declared_payload = source.get("WARC-Block-Digest"), source.get("WARC-Payload-Digest")
-    block_digest, payload_digest = labelled_digest(source.body), declared_payload or labelled_digest(response.body)
+    response = Message.parse(block) if block.startswith(b"HTTP/") else Message("", [], {}, block)
+    declared_block, declared_payload = field("warc-block-digest"), field("warc-payload-digest")
+    block_digest, payload_digest = labelled_digest(block), declared_payload or labelled_digest(response.body)
     status, page = _page_of(response, max_bytes)
+    source_id, target_uri = field("warc-record-id"), field("warc-target-uri")
+    inherited = {
+        "WARC-Refers-To": source_id,
+        "WARC-Date": field("warc-date"),
+        "WARC-Target-URI": target_uri,
+        "WARC-Truncated": field("warc-truncated"),
+    }
 
-    def new_id(kind: str) -> str:
-        return f"<{uuid5(NAMESPACE_URL, ' '.join([kind, source.get('WARC-Record-ID'), block_digest])).urn}>"
-
-    def new_record(kind: str, record_id: str, block: str, own_headers: dict) -> bytes:
-        inherited = {name: source.get(name) for name in ("WARC-Date", "WARC-Target-URI", "WARC-Truncated")}
-        identity = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Refers-To": source.get("WARC-Record-ID")}
-        return format_record({**identity, **inherited, **own_headers}, block.encode(errors="replace"))
+    def new_record(kind: str, record_id: str, content: str, own_headers: dict) -> bytes:
+        headers = {"WARC-Type": kind, "WARC-Record-ID": record_id, **inherited, **own_headers}
+        return format_record(headers, content.encode(errors="replace"))
 
-    metadata_id, conversion_id = new_id("metadata"), new_id("conversion") if page else None
+    metadata_id = _record_id(f"metadata {source_id} {block_digest}")
+    conversion_id = _record_id(f"conversion {source_id} {block_digest}") if page else None
     envelope = _envelope(source, declared_block or block_digest, response, payload_digest, page)
     metadata_headers = {"WARC-Concurrent-To": conversion_id, "Content-Type": "application/json"}
     text_headers = {"WARC-Source-Payload-Digest": payload_digest, "Content-Type": "text/plain; charset=utf-8"}
     return {
         "status": status,
-        "refers_to": source.get("WARC-Record-ID"),
-        "target_uri": source.get("WARC-Target-URI"),
+        "refers_to": source_id,
+        "target_uri": target_uri,
         "payload_digest": payload_digest,
-        "digests_match": not (contradicts(declared_block, source.body) or contradicts(declared_payload, response.body)),
+        "digests_match": not (contradicts(declared_block, block) or contradicts(declared_payload, response.body)),
         "metadata_id": metadata_id,
-        "metadata_record": new_record("metadata", metadata_id, json.dumps(envelope), metadata_headers),
+        "metadata_record": new_record("metadata", metadata_id, _JSON.encode(envelope), metadata_headers),
         "conversion_id": conversion_id,
         "conversion_record": new_record("conversion", conversion_id, page.text, text_headers) if page else None,
     }
 
 
+def _record_id(name: str) -> str:
+    """The version 5 UUID of a name as a record id, spelled straight from its hash."""
+    digits = hashlib.sha1(_ID_NAMESPACE + name.encode()).hexdigest()
+    variant = "89ab"[int(digits[16], 16) % 4]
+    return f"<urn:uuid:{digits[:8]}-{digits[8:12]}-5{digits[13:16]}-{variant}{digits[17:20]}-{digits[20:32]}>"
+
+
 def _page_of(response: Message, max_bytes: int) -> tuple[str, Page | None]:
     media_type = response.get("Content-Type", "").partition(";")[0].strip().lower()
     if media_type not in (*_HTML_TYPES, "text/plain", ""):

@@ -8,50 +8,58 @@ import zlib
 from base64 import b32encode
 from collections.abc import Mapping
 from contextlib import suppress
-from dataclasses import dataclass
-from functools import cached_property
+from itertools import product
+from typing import NamedTuple
 
 END_OF_RECORD = b"\r\n\r\n"
 
-_END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
+# These two start with a fixed character, which is found much faster than an optional one.
+_END_OF_HEADERS = re.compile(rb"\n\r?\n")
+_INDENT = re.compile(r"\n[ \t]")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _CHUNK_HEADER = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _GZIP_MAGIC = b"\x1f\x8b"
+_BASE32_PAIRS = ["".join(pair) for pair in product("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", repeat=2)]
 
 
 class TooLarge(ValueError):
     """A compressed body would inflate to more than may be held."""
 
 
-@dataclass(frozen=True)
-class Message:
-    """A first line, header fields in their order and with their repeats, and a body."""
+class Message(NamedTuple):
+    """A first line, header fields in their order and with their repeats, and a body.
+
+    ``fields`` has the first value of each field under its name in lower case.
+    """
 
     first_line: str
     headers: list[tuple[str, str]]
+    fields: dict[str, str]
     body: bytes
 
     @classmethod
     def parse(cls, data: bytes) -> Message:
-        head, *body = _END_OF_HEADERS.split(data, maxsplit=1)
+        end = _END_OF_HEADERS.search(data)
+        head, body = (data[: end.start()], data[end.end() :]) if end else (data, b"")
         try:
             text = head.decode()
         except UnicodeDecodeError:
             text = head.decode("latin-1")
-        first_line, *lines = _FOLDED_LINE.sub(" ", text).split("\n")
-        fields = (line.partition(":") for line in lines)
-        headers = [(name.strip(), value.strip()) for name, colon, value in fields if colon]
-        return cls(first_line.strip(), headers, b"".join(body))
-
-    @cached_property
-    def _first_values(self) -> dict[str, str]:
-        return {name.lower(): value for name, value in reversed(self.headers)}
+        if _INDENT.search(text):
+            text = _FOLDED_LINE.sub(" ", text)
+        first_line, *lines = text.split("\n")
+        headers = []
+        for line in lines:
+            name, colon, value = line.partition(":")
+            if colon:
+                headers.append((name.strip(), value.strip()))
+        return cls(first_line.strip(), headers, {name.lower(): value for name, value in reversed(headers)}, body)
 
     def get(self, name: str, default: str | None = None) -> str | None:
         """The first value of a field, whose name may be in any case."""
-        return self._first_values.get(name.lower(), default)
+        return self.fields.get(name.lower(), default)
 
 
 def parse_record(data: bytes) -> Message:
@@ -61,7 +69,7 @@ def parse_record(data: bytes) -> Message:
     is_record = record.first_line.startswith("WARC/") and record.get("WARC-Record-ID")
     if not is_record or not 0 <= length <= len(record.body):
         raise ValueError("not a whole WARC record")
-    return Message(record.first_line, record.headers, record.body[:length])
+    return Message(record.first_line, record.headers, record.fields, record.body[:length])
 
 
 def format_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
@@ -72,8 +80,9 @@ def format_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
 
 
 def labelled_digest(data: bytes) -> str:
-    """The digest in the form that web archives use."""
-    return "sha1:" + b32encode(hashlib.sha1(data).digest()).decode()
+    """The digest in the form that web archives use: SHA-1 in Base32, here spelled ten bits at a time."""
+    bits = int.from_bytes(hashlib.sha1(data).digest(), "big")
+    return "sha1:" + "".join([_BASE32_PAIRS[bits >> shift & 1023] for shift in range(150, -1, -10)])
 
 
 def contradicts(declared: str | None, data: bytes) -> bool:

@@ -1,5 +1,6 @@
 """All pages, addresses and damaged records here are made up for the tests."""
 
+import cProfile
 import gzip
 import json
 import tracemalloc
@@ -8,6 +9,7 @@ from base64 import b32encode
 from hashlib import sha1
 from html.parser import HTMLParser
 from pathlib import Path
+from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -205,3 +207,27 @@ def test_responses_are_done_with_before_the_archives_are_written(spark, tmp_path
 def test_unclosed_markup_is_read_in_one_pass(opening):
     assert read_page("seen" + opening * 50_000).text.startswith("seen")
     assert read_page("seen&#" + "9" * 5000).text == "seen\ufffd"
+
+
+def calls_to_derive(record: bytes) -> int:
+    with cProfile.Profile() as profile:
+        assert warc._derive(record, warc.MAX_RECORD_BYTES)["status"] == "converted"
+    return sum(entry.callcount for entry in profile.getstats())
+
+
+def test_a_plain_paragraph_costs_only_a_few_calls():
+    short, long = (response(b"<p>Some\nplain words</p>" * n) for n in (100, 1100))
+    assert calls_to_derive(long) - calls_to_derive(short) <= 5 * 1000
+
+
+def test_every_kind_of_white_space_parts_words_but_not_lines():
+    markup = "<TITLE>_a_b</TITLE><p_id='>'>c_<b>_d&#10;e</b>_<p>_<p>&am<i>p;_<a_href_=_'_/x__y'>f_g<p>_h_i_"
+    for space in filter(str.isspace, map(chr, range(0x110000))):
+        assert read_page(markup.replace("_", space)) == ("a b\nc d e\n& f g\nh i", "a b", [("A@/href", "/x y")])
+
+
+def test_ids_and_digests_are_spelled_as_by_the_standard_library():
+    for record in (response(b"page %d" % n) for n in range(100)):
+        row, block_digest = warc._derive(record, warc.MAX_RECORD_BYTES), digest(parse_record(record).body)
+        for kind in ("metadata", "conversion"):
+            assert row[f"{kind}_id"] == f"<{uuid5(NAMESPACE_URL, f'{kind} <urn:test:1> {block_digest}').urn}>"
